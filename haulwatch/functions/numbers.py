@@ -31,7 +31,8 @@ def power_of_two_floor(value: Column) -> Column:
     # The logarithm only proposes the nearest power; an integer comparison makes it exact.
     exponent = F.least(F.floor(F.log2(value) + 0.5), F.lit(62)).cast("int")
     nearest = F.call_function("shiftleft", F.lit(1).cast("bigint"), exponent)
-    return F.when(value <= 0, 0).when(nearest > value, F.shiftright(nearest, 1)).otherwise(nearest)
+    lower = F.shiftright(nearest, 1)
+    return F.when(value <= 0, 0).when(value < nearest, lower).when(value >= nearest, nearest)
 
 
 def stable_mean(column: str) -> Column:

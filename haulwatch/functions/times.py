@@ -89,6 +89,5 @@ def time_label(time: Column | str) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read a padded or unpadded UTC time, dropping any fraction. Null if no such time exists."""
-    parts = F.split(text, "[-:. ]")
-    fields = [parts[index].try_cast("int") for index in range(6)]
-    return F.when(text.rlike(_TIME_TEXT), F.try_make_timestamp(*fields, F.lit("UTC")))
+    in_utc = F.concat(F.substring_index(text, ".", 1), F.lit("Z"))
+    return F.when(text.rlike(_TIME_TEXT), in_utc.try_cast("timestamp"))

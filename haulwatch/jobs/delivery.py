@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.errors import DeliveryError
-from haulwatch.jobs.reporting import observed, publish
+from haulwatch.jobs.reporting import publish
 from haulwatch.model import Model
 from haulwatch.operators.documents import ANOMALIES, ROLLUP_VIEWS, anomaly_documents, rollup_documents
 from haulwatch.operators.scoring import score
 from haulwatch.operators.validation import scorable_in_time
 from haulwatch.schemas import conform
+from haulwatch.session import observed
 from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.sources.search_index import BulkSettings, Transport, send
 from haulwatch.sources.versions import Version, VersionedFolder

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from haulwatch.jobs.reporting import observed, publish, write_counted
+from haulwatch.jobs.reporting import publish
 from haulwatch.model import ALERT_PERCENT, Model
 from haulwatch.operators.alerts import verdict_counts
 from haulwatch.operators.documents import ANOMALIES, anomaly_documents
@@ -12,6 +12,7 @@ from haulwatch.operators.scoring import score
 from haulwatch.operators.validation import DETECTION_COLUMNS, rejects, scorable_in_time
 from haulwatch.schemas import conform, ddl
 from haulwatch.session import in_parallel, local_frame
+from haulwatch.session import observed
 from haulwatch.sources.versions import Version, VersionedFolder
 
 
@@ -36,7 +37,7 @@ def write_anomalies(
     _, quarantined = in_parallel(
         log.sparkSession,
         partial(version.write, ANOMALIES.name, anomaly_documents(scored), format="json"),
-        partial(write_counted, version, "quarantine", rejects(log, DETECTION_COLUMNS)),
+        partial(version.write, "quarantine", rejects(log, DETECTION_COLUMNS)),
     )
     return {**verdicts.get, "quarantined": quarantined}
 

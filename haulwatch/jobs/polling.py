@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.functions.times import DAY, EPOCH, as_utc
 from haulwatch.jobs.detection import all_anomalies, write_anomalies
-from haulwatch.jobs.reporting import observed, publish
+from haulwatch.jobs.reporting import publish
 from haulwatch.model import Model
 from haulwatch.operators.alerts import verdict_counts
 from haulwatch.operators.changes import first_scorable_versions
 from haulwatch.operators.scoring import score
 from haulwatch.operators.validation import time_slice, time_span
 from haulwatch.schemas import FEED_COLUMNS, conform
+from haulwatch.session import observed
 from haulwatch.sources.versions import Version, VersionedFolder
 
 POLL_SECONDS = 5

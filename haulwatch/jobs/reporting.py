@@ -1,29 +1,13 @@
-"""What a run reports. Counts ride along with the writes, so reporting costs no extra pass."""
+"""What a run reports, in the log and in the manifest of its output."""
 
 import json
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
-
 from haulwatch.sources.versions import Version
 
 logger = logging.getLogger("haulwatch")
 
 
-def observed(frame: DataFrame, *counts: Column) -> tuple[DataFrame, Observation]:
-    """``frame``, and an observation that holds ``counts`` once the frame has been computed."""
-    observation = Observation()
-    return frame.observe(observation, *counts), observation
-
-
-def write_counted(version: Version, name: str, frame: DataFrame, **options: str) -> int:
-    """Write a dataset and return its number of rows."""
-    frame, observation = observed(frame, F.count("*").alias("rows"))
-    version.write(name, frame, **options)
-    return observation.get["rows"]
-
-
 def report(job: str, **figures: object) -> None:
     """Log a run's figures as one line of JSON."""
     logger.info("%s %s", job, json.dumps(figures))

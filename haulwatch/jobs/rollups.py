@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.jobs.reporting import publish, write_counted
+from haulwatch.jobs.reporting import publish
 from haulwatch.operators import sketches
 from haulwatch.operators.documents import ROLLUP_VIEWS, View, rollup_documents
 from haulwatch.operators.rollups import TIME_PERCENTILES, VOLUME_MEASURES
@@ -24,12 +24,12 @@ def publish_views(log: DataFrame, output: str, grain: str = "second") -> Version
     version = VersionedFolder(log.sparkSession, output).begin()
 
     def write_view(view: View) -> int:
-        return write_counted(version, view.name, rollup_documents(log, view, grain), format="json")
+        return version.write(view.name, rollup_documents(log, view, grain), format="json")
 
     *written, quarantined = in_parallel(
         log.sparkSession,
         *(partial(write_view, view) for view in ROLLUP_VIEWS),
-        partial(write_counted, version, "quarantine", rejects(log)),
+        partial(version.write, "quarantine", rejects(log)),
     )
     documents = {view.name: count for view, count in zip(ROLLUP_VIEWS, written)}
     return publish(version, "rollups", documents=documents, quarantined=quarantined)
@@ -47,4 +47,4 @@ def publish_daily_summaries(log: DataFrame, output: str) -> Version:
     """Store ``summaries``: a small sketch of the transfer times per date and protocol."""
     summaries = sketches.daily_summaries(conform(log))
     version = VersionedFolder(log.sparkSession, output).begin()
-    return publish(version, "summaries", summaries=write_counted(version, "summaries", summaries))
+    return publish(version, "summaries", summaries=version.write("summaries", summaries))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulwatch.errors import SetupError
 from haulwatch.functions.times import instant
 from haulwatch.jobs.detection import detect_anomalies
-from haulwatch.jobs.reporting import publish, report, write_counted
+from haulwatch.jobs.reporting import publish, report
 from haulwatch.model import Model
 from haulwatch.operators.kmeans import KMeansSettings
 from haulwatch.operators.scoring import score
@@ -38,7 +38,7 @@ def train_and_save(
     model, quarantined = in_parallel(
         spark,
         lambda: train_model(scorable(log), settings, sampling),
-        lambda: write_counted(set_aside, "quarantine", rejects(log, FEATURE_COLUMNS)),
+        lambda: set_aside.write("quarantine", rejects(log, FEATURE_COLUMNS)),
     )
     publish(set_aside, "train", quarantined=quarantined)
     return _save(ModelStore(spark, model_folder), model, "train", settings=asdict(settings))

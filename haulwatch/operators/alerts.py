@@ -7,7 +7,7 @@ from haulwatch.functions.numbers import power_of_two_floor
 from haulwatch.functions.times import EPOCH, floor_time
 from haulwatch.model import Model
 from haulwatch.operators.rollups import bucket, time_percentiles
-from haulwatch.operators.scoring import IS_ANOMALY, assign, measure, score
+from haulwatch.operators.scoring import IS_ANOMALY, ClusterSpace, assign, score
 from haulwatch.operators.skew import join_group_values
 from haulwatch.operators.validation import FEATURE_COLUMNS, is_usable, time_span
 
@@ -29,14 +29,17 @@ def farthest(rows: DataFrame, model: Model, places: int = 100) -> DataFrame:
 
 def causes(rows: DataFrame, model: Model) -> DataFrame:
     """For each anomaly, the feature that makes up most of its squared distance, and how much."""
+    space = ClusterSpace(model)
     return (
-        measure(rows, model)
+        space.with_nearest(rows)
         .selectExpr(
             "transfer_id",
             "distance",
-            "center.*",
-            "scaled_time - center.time AS time_gap",
-            "scaled_size - center.size AS size_gap",
+            f"{space.cluster_id()} AS cluster_id",
+            f"{space.threshold()} AS threshold",
+            f"{space.protocol_term()} AS protocol_term",
+            f"scaled_size - {space.of_cluster(lambda cluster: cluster.center[-2])} AS size_gap",
+            f"scaled_time - {space.of_cluster(lambda cluster: cluster.center[-1])} AS time_gap",
         )
         .where(IS_ANOMALY)
         .selectExpr("*", "time_gap * time_gap AS time_term", "size_gap * size_gap AS size_term")

@@ -8,24 +8,17 @@ mapping, and ``by``, the column that holds each row's key into it. A single mode
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.errors import ModelError
 from haulwatch.functions.numbers import stable_mean, stable_stdev
 from haulwatch.model import MAX_PROTOCOLS, Scaler
 from haulwatch.operators.skew import with_running_sum
+from haulwatch.operators.slots import Slots, constant_array
 from haulwatch.session import collect_at_most, local_frame
 
-SCALING_FIELDS = (
-    "position int, _size_mean double, _size_divisor double, _time_mean double, _time_divisor double"
-)
-SCALED_MEASURES = (
-    "(file_size - _size_mean) / _size_divisor AS scaled_size",
-    "(transfer_time - _time_mean) / _time_divisor AS scaled_time",
-)
 NO_ROWS = Scaler(protocols=(), means=(0.0, 0.0), stdevs=(0.0, 0.0))
 
 
@@ -92,45 +85,12 @@ def describe_scaler(spark: SparkSession, scaler: Scaler) -> DataFrame:
     return local_frame(spark, rows, "feature string, row_count bigint, mean double, stdev double")
 
 
-def scaling_values(scaler: Scaler, position: int) -> tuple:
-    """The ``SCALING_FIELDS`` of the protocol at ``position``."""
-    size_divisor, time_divisor = scaler.divisors[-2:].tolist()
-    return position, scaler.means[-2], size_divisor, scaler.means[-1], time_divisor
-
-
-def join_protocol_values(
-    rows: DataFrame, by: str | None, entries: Iterable[Sequence], fields: str, how: str
-) -> DataFrame:
-    """Give each row what its model says about its protocol, and its scaled size and time.
-
-    An entry is (model key, protocol, ``scaling_values``, values of ``fields``).
-    """
-    entries = list(entries)
-    if len(entries) > MAX_PROTOCOLS:
-        raise ModelError(f"cannot broadcast more than {MAX_PROTOCOLS:,} protocols")
-    keys, schema = ["protocol"], f"protocol string, {SCALING_FIELDS}, {fields}"
-    if by in (None, "protocol"):
-        entries = [entry[1:] for entry in entries]
-    else:
-        keys, schema = [by, *keys], f"{by} {dict(rows.dtypes)[by]}, {schema}"
-    lookup = F.broadcast(local_frame(rows.sparkSession, entries, schema))
-    return rows.join(lookup, keys, how).selectExpr("*", *SCALED_MEASURES)
-
-
 def with_features(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    """Add the standardised vector as ``features``; it is null for an unknown protocol."""
-    present = scaler.indicator(1.0).tolist()
-    entries = [
-        (None, protocol, *scaling_values(scaler, position), present[position])
-        for position, protocol in enumerate(scaler.protocols)
-    ]
-    absent = F.from_json(F.lit(str(scaler.indicator(0.0).tolist())), "array<double>")
-    position = F.col("position")
-    vector = F.concat(
-        F.slice(absent, 1, position),
-        F.array("_present"),
-        F.slice(absent, position + 2, len(scaler.protocols)),
-        F.array("scaled_size", "scaled_time"),
-    )
-    joined = join_protocol_values(rows, None, entries, "_present double", "left")
-    return joined.select(*rows.columns, vector.alias("features"))
+    """The rows whose protocol the scaler knows, with their standardised vector as ``features``."""
+    slots = Slots({None: scaler})
+    absent = constant_array(scaler.indicator(0.0).tolist())
+    vector = f"""concat(slice({absent}, 1, position),
+                        array({slots.constant(scaler.indicator(1.0))}),
+                        slice({absent}, position + 2, {len(scaler.protocols)}),
+                        array(scaled_size, scaled_time))"""
+    return slots.locate(rows).select(*rows.columns, F.expr(vector).alias("features"))

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from haulwatch.functions.times import utc_date
 from haulwatch.model import Model, Scaler
 from haulwatch.operators.features import measure_moments
-from haulwatch.operators.scoring import assign, measure
+from haulwatch.operators.scoring import ClusterSpace, assign, score
+from haulwatch.operators.slots import Slots
 from haulwatch.operators.validation import outbound
 from haulwatch.session import local_frame
 
 
 def cost(rows: DataFrame, model: Model) -> DataFrame:
     """One row: the summed squared distance and the mean distance of the rows to their centers."""
-    return measure(rows, model, keep_unknown=True).selectExpr(
+    return score(rows, model).selectExpr(
         "count(distance) AS row_count",
         "count_if(distance IS NULL) AS unknown_count",
-        "coalesce(sum(array_min(squared_distances)), 0) AS total_cost",
+        "coalesce(sum(distance * distance), 0) AS total_cost",
         "avg(distance) AS mean_distance",
     )
 
@@ -28,17 +29,14 @@ def separation(rows: DataFrame, model: Model) -> DataFrame:
 
     ``separation`` is the simplified silhouette: 1 for a cluster on its own, 0 for one that blends.
     """
-    others = """concat(slice(squared_distances, 1, nearest),
-                       slice(squared_distances, nearest + 2, size(centers))) AS others"""
+    space = ClusterSpace(model)
     pairs = (
-        measure(rows, model)
-        .selectExpr("*", others)
-        .selectExpr("*", "int(array_position(others, array_min(others))) - 1 AS other")
+        space.with_rival(rows)
         .selectExpr(
-            "center.cluster_id",
-            "centers[if(other < nearest, other, other + 1)].cluster_id AS rival",
+            f"{space.cluster_id()} AS cluster_id",
+            f"if(rival IS NULL, NULL, {space.cluster_id('rival')}) AS rival",
             "distance AS own",
-            "sqrt(array_min(others)) AS next",
+            "rival_distance AS next",
         )
         .groupBy("cluster_id", "rival")
         .agg(
@@ -99,8 +97,8 @@ def feature_drift(rows: DataFrame, scaler: Scaler) -> DataFrame:
         "position int, feature string, saved_mean double, divisor double",
     )
     # An unknown protocol gets position -1, which no feature has; null marks the date's total.
-    positioned = rows.join(_known_protocols(rows, scaler), "protocol", "left").withColumns(
-        {"log_date": utc_date("inserted_time"), "position": F.coalesce("position", F.lit(-1))}
+    positioned = Slots({None: scaler}).locate(rows, keep_unknown=True).withColumns(
+        {"log_date": utc_date("inserted_time"), "position": F.expr("if(is_known, position, -1)")}
     )
     size_position = len(scaler.protocols)
     share = "coalesce(counts[position], 0) / total.row_count"
@@ -157,10 +155,5 @@ def unseen_protocols(log: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _known_protocols(rows: DataFrame, scaler: Scaler) -> DataFrame:
-    listed = enumerate(scaler.protocols)
-    return F.broadcast(local_frame(rows.sparkSession, listed, "position int, protocol string"))
-
-
 def _plain_spelling(column: str) -> Column:
     return F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)

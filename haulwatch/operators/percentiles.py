@@ -17,11 +17,14 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.operators.skew import GROUP_LIMIT, largest_groups
-from haulwatch.session import checkpoint
+from haulwatch.operators.skew import GROUP_LIMIT, largest_groups, source_bytes
+from haulwatch.session import checkpoint, held_in_plan
 
-_SEARCH_STEPS = 8
-_SLICES = 1 << _SEARCH_STEPS
+_MAX_CUTS = 1_023
+# The sample has about this many rows of a group that is just at the limit.
+_SAMPLED_AT_LIMIT = 256
+# An input no larger than one group of rows of this size is not searched for large groups.
+_BYTES_PER_ROW = 100
 
 
 def ranked_percentiles(
@@ -74,84 +77,123 @@ def order_statistics(
     ``indexes`` maps each result column to a SQL expression over ``row_count`` that gives its
     0-based index. A row stands for ``weight`` equal rows. Keys and values must not be null.
     """
-    if group_limit < 4 * _SLICES:
-        raise ValueError(f"thinning cannot bring a group below {4 * _SLICES} rows")
+    if group_limit < _MAX_CUTS:
+        raise ValueError(f"thinning cannot bring a group below {_MAX_CUTS} rows")
     keys = list(keys)
     weighted = rows.selectExpr(*keys, f"{value} AS _value", f"bigint({weight or 1}) AS _weight")
     ranked = _with_ranks(_thin_large_groups(weighted, keys, indexes.values(), group_limit), keys)
     picks = [
-        F.expr(f"min(if(_through > {index}, _value, NULL)) AS {name}")
+        f"min(if(_through > {index}, _value, NULL)) {_over_group(keys)} AS {name}"
         for name, index in indexes.items()
     ]
-    return ranked.groupBy(*keys, "row_count").agg(*picks)
+    last_rows = ranked.selectExpr("*", *picks).where("_through = row_count")
+    return last_rows.select(*keys, "row_count", *indexes)
 
 
 def _with_ranks(weighted: DataFrame, keys: list[str]) -> DataFrame:
     """Add the group's total weight as ``row_count`` and the weight so far as ``_through``."""
-    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING"
     return weighted.selectExpr(
         "*",
-        f"sum(_weight) OVER ({ordered} AND CURRENT ROW) AS _through",
-        f"sum(_weight) OVER ({ordered} AND UNBOUNDED FOLLOWING) AS row_count",
+        f"sum(_weight) {_over_group(keys, until='CURRENT ROW')} AS _through",
+        f"sum(_weight) {_over_group(keys)} AS row_count",
     )
 
 
+def _over_group(keys: list[str], until: str = "UNBOUNDED FOLLOWING") -> str:
+    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _value {frame})"
+
+
 def _thin_large_groups(
     weighted: DataFrame, keys: list[str], indexes: Collection[str], group_limit: int
 ) -> DataFrame:
     """Rows with the same values at ``indexes`` as ``weighted``, but without large groups."""
+    if source_bytes(weighted) <= group_limit * _BYTES_PER_ROW:
+        return weighted
     large = largest_groups(_sample_cuts(weighted, keys, group_limit), "_sampled")
     if large.isEmpty():
         return weighted
 
-    counted = (
-        _with_slice(weighted.join(large, keys))
-        .groupBy(*keys, "_slice")
-        .agg(
-            F.min("_value").alias("_value"),
-            F.max("_value").alias("_top"),
-            F.sum("_weight").alias("_weight"),
-        )
-    )
-    holds_index = " OR ".join(
-        f"{index} BETWEEN _through - _weight AND _through - 1" for index in indexes
+    # Each index adds at most two stretches to a large group's first one.
+    stretches = held_in_plan(_stretches(weighted.join(large, keys), keys, indexes))
+    closed = stretches.where("NOT _is_open")
+    is_within = F.col("_value").between(F.col("_bottom"), F.col("_top"))
+    same_group = [F.col(f"row.{key}") == F.col(f"stretch.{key}") for key in keys]
+    thinned = (
+        weighted.alias("row")
+        .join(F.broadcast(closed.alias("stretch")), [*same_group, is_within], "anti")
+        .union(closed.select(*keys, "_bottom", "_weight"))
     )
-    slices = checkpoint(_with_ranks(counted, keys).selectExpr("*", f"{holds_index} AS _wanted"))
-    # At most one row per large group and index.
-    wanted = slices.where("_wanted").selectExpr(*keys, "_value AS _bottom", "_top")
-    kept = (
-        weighted.join(F.broadcast(wanted), keys)
-        .where("_value BETWEEN _bottom AND _top")
-        .groupBy(*keys, "_value")
-        .agg(F.sum("_weight").alias("_weight"))
-    )
-    thinned = checkpoint(kept.union(slices.where("NOT _wanted").select(kept.columns)))
+    if stretches.where(f"_open_rows > {group_limit}").isEmpty():
+        return thinned
+    still_large = checkpoint(thinned.join(large, keys, "semi"))
     ordinary = weighted.join(large, keys, "anti")
-    return ordinary.unionByName(_thin_large_groups(thinned, keys, indexes, group_limit))
+    return ordinary.unionByName(_thin_large_groups(still_large, keys, indexes, group_limit))
 
 
 def _sample_cuts(weighted: DataFrame, keys: list[str], group_limit: int) -> DataFrame:
     """The groups that look larger than the limit, each with some of its values as ``_cuts``.
 
-    Sampled rows compete for a fixed number of slots per group, so the sample of even the largest
+    Sampled rows compete for a fixed number of places per group, so the sample of even the largest
     group is reduced in parallel and ends as a short array.
     """
     return (
-        weighted.sample(_SLICES / group_limit, seed=1)
-        .selectExpr("*", f"int(rand(2) * {_SLICES - 1}) AS _slot", "rand(3) AS _ticket")
-        .groupBy(*keys, "_slot")
+        weighted.sample(_SAMPLED_AT_LIMIT / group_limit, seed=1)
+        .selectExpr("*", f"int(rand(2) * {_MAX_CUTS}) AS _place", "rand(3) AS _ticket")
+        .groupBy(*keys, "_place")
         .agg(F.expr("min_by(_value, _ticket) AS _cut"), F.expr("count(*) AS _sampled"))
         .groupBy(keys)
-        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"), F.expr("sum(_sampled) AS _sampled"))
-        .where(f"_sampled > {_SLICES}")
+        .agg(F.expr("sort_array(collect_set(_cut)) AS _cuts"), F.expr("sum(_sampled) AS _sampled"))
+        .where(f"_sampled > {_SAMPLED_AT_LIMIT}")
+    )
+
+
+def _stretches(rows: DataFrame, keys: list[str], indexes: Collection[str]) -> DataFrame:
+    """Divide each group's values, from ``_bottom`` to ``_top``, into stretches with a ``_weight``.
+
+    A slice that holds a wanted index is a stretch of its own, and ``_is_open`` unless its values are
+    all equal. The slices in between are run together.
+    """
+    slices = (
+        _with_slice(rows)
+        .groupBy(*keys, "_slice", "_is_cut")
+        .agg(
+            F.expr("min(_value) AS _value"),
+            F.expr("max(_value) AS _top"),
+            F.expr("sum(_weight) AS _weight"),
+            F.expr("count(*) AS _rows"),
+        )
+    )
+    indexes_below, indexes_through = (
+        " + ".join(f"int({index} < {rank})" for index in indexes)
+        for rank in ("_through - _weight", "_through")
+    )
+    return (
+        _with_ranks(slices, keys)
+        .selectExpr("*", f"{indexes_below} AS _passed", f"{indexes_through} AS _reached")
+        .groupBy(*keys, "_passed", "_reached")
+        .agg(
+            F.expr("min(_value) AS _bottom"),
+            F.expr("max(_top) AS _top"),
+            F.expr("sum(_weight) AS _weight"),
+            F.expr("sum(_rows) AS _rows"),
+            F.expr("_reached > _passed AND min(_value) < max(_top) AS _is_open"),
+        )
+        .selectExpr(
+            "*", f"sum(if(_is_open, _rows, 0)) OVER (PARTITION BY {', '.join(keys)}) AS _open_rows"
+        )
     )
 
 
 def _with_slice(rows: DataFrame) -> DataFrame:
-    """Add ``_slice``, the number of ``_cuts`` at or below the value, by binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(_SEARCH_STEPS)):
-        step = 1 << power
-        advance = f"if(get(_cuts, _slice + {step - 1}) <= _value, _slice + {step}, _slice)"
-        rows = rows.withColumn("_slice", F.expr(advance))
-    return rows
+    """Add ``_slice``, the number of ``_cuts`` below the value, found by an unrolled binary search.
+
+    ``_is_cut`` sets apart the values that equal a cut. A value that very many rows share is all but
+    sure to be one, and so ends up as a single row.
+    """
+    found, steps = "0", []
+    for power in reversed(range(_MAX_CUTS.bit_length())):
+        step, name = 1 << power, f"_step{power}" if power else "_slice"
+        steps.append(f"{found} + if(get(_cuts, {found} + {step - 1}) < _value, {step}, 0) AS {name}")
+        found = name
+    return rows.selectExpr("*", *steps, "get(_cuts, _slice) <=> _value AS _is_cut")

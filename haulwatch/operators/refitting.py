@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from haulwatch.functions.times import utc_date
 from haulwatch.model import ALERT_PERCENT, MAX_PROTOCOLS, Model
 from haulwatch.operators.kmeans import KMeansSettings, cluster_sizes, mean_centers, refine
-from haulwatch.operators.scoring import measure
+from haulwatch.operators.scoring import ClusterSpace
 from haulwatch.operators.thresholds import distance_percentiles
 from haulwatch.operators.tiles import Tiles
 from haulwatch.operators.validation import FEATURE_COLUMNS
@@ -75,7 +75,7 @@ def daily_updates(rows: DataFrame, model: Model) -> DataFrame:
 
 def _trimmed_sums(vectors: DataFrame, model: Model) -> np.ndarray:
     """Cluster sums of the rows within their cluster's threshold, and of those beyond it."""
-    measured = measure(vectors, model)
+    measured = ClusterSpace(model).with_nearest(vectors)
     limits = [0.0] * len(model.clusters)
     for nearest, _, limit in distance_percentiles(measured, ["nearest"], [ALERT_PERCENT]).collect():
         limits[nearest] = limit

@@ -1,19 +1,24 @@
 """Scoring with a frozen model: nearest center, distance, threshold and verdict.
 
-The model travels as a broadcast table with one row per protocol, and distances are plain column
-arithmetic. Scored rows are never shuffled, and the same code scores batches and streams.
+The model becomes constants and the distances plain arithmetic on them, so scoring takes no shuffle
+and runs at nearly the speed of the scan. The same code scores batches and streams.
 """
 
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulwatch.errors import ModelError
-from haulwatch.functions.evaluation import evaluated_once
-from haulwatch.model import ALERT_PERCENT, MAX_PROTOCOL_CLUSTER_PAIRS, THRESHOLD_PERCENTS, Model
-from haulwatch.operators.features import join_protocol_values, scaling_values
-
+from haulwatch.model import (
+    ALERT_PERCENT,
+    MAX_PROTOCOL_CLUSTER_PAIRS,
+    THRESHOLD_PERCENTS,
+    Cluster,
+    Model,
+)
+from haulwatch.operators.slots import Slots, constant_at
+
+# One model, or several keyed by the value that their rows have in some column.
 Models = Model | Mapping[Hashable, Model]
 
 # The anomaly rule. Both comparisons are strict, and unusually fast counts as much as slow.
@@ -25,7 +30,6 @@ _STATUS = f"""
          WHEN {IS_ANOMALY} THEN 'anomaly'
          ELSE 'normal' END
 """
-_CENTER = "cluster_id bigint, threshold double, protocol_term double, size double, time double"
 
 
 def score(
@@ -41,85 +45,104 @@ def score(
     ``no_threshold`` if its cluster had no training rows. With ``strict``, an unknown protocol
     fails the job instead.
     """
-    cluster_id = "center.cluster_id"
-    if strict:
-        refusal = "raise_error(concat('the model does not know the protocol ', protocol))"
-        cluster_id = f"coalesce({cluster_id}, {refusal})"
+    space = ClusterSpace(models, by)
+    unknown = "raise_error(concat('the model does not know ', protocol))" if strict else "NULL"
     return (
-        measure(rows, models, by, percent, keep_unknown=True)
-        .selectExpr(*_quoted(rows), f"{cluster_id} AS cluster_id", "distance", "center.threshold")
-        .selectExpr("*", f"{_STATUS} AS status")
-        .selectExpr("*", "status != 'normal' AS is_flagged")
+        space.with_nearest(rows, keep_unknown=True)
+        .selectExpr(
+            *_quoted(rows),
+            f"if(is_known, {space.cluster_id()}, {unknown}) AS cluster_id",
+            "if(is_known, distance, NULL) AS distance",
+            f"if(is_known, {space.threshold(percent)}, NULL) AS threshold",
+        )
+        .selectExpr("*", f"{_STATUS} AS status", f"{_STATUS} != 'normal' AS is_flagged")
     )
 
 
 def assign(rows: DataFrame, models: Models, by: str | None = None) -> DataFrame:
     """The rows whose protocol the model knows, with their ``cluster_id`` and ``distance``."""
-    return measure(rows, models, by).selectExpr(*_quoted(rows), "center.cluster_id", "distance")
+    space = ClusterSpace(models, by)
+    placed = space.with_nearest(rows)
+    return placed.selectExpr(*_quoted(rows), f"{space.cluster_id()} AS cluster_id", "distance")
 
 
-def measure(
-    rows: DataFrame,
-    models: Models,
-    by: str | None = None,
-    percent: int = ALERT_PERCENT,
-    keep_unknown: bool = False,
-) -> DataFrame:
-    """Add everything that is known of a row's place among the centers.
+class ClusterSpace:
+    """The centers of one or several models as SQL, for placing rows among them.
 
-    ``position``, ``scaled_size`` and ``scaled_time`` are the row's vector in short form.
-    ``centers`` and ``squared_distances`` have one element per cluster, in order of id. ``nearest``
-    is the index of the first closest one, ``center`` that element, and ``distance`` how far it is.
+    Clusters are addressed by their index in order of id. A model with fewer clusters than another
+    repeats its last one, which as the later of two equals is never anyone's nearest.
     """
-    if percent not in THRESHOLD_PERCENTS:
-        raise ValueError(f"models keep thresholds only at the percents {THRESHOLD_PERCENTS}")
-    models = {None: models} if isinstance(models, Model) else models
-    k = max((len(model.clusters) for model in models.values()), default=1)
-    protocols = sum(len(model.scaler.protocols) for model in models.values())
-    if protocols * k > MAX_PROTOCOL_CLUSTER_PAIRS:
-        raise ModelError(f"{protocols:,} protocols by {k:,} clusters is too large to broadcast")
-
-    # The hot loop reads each center from columns of its own, which compiles to much less code
-    # than indexing into ``centers`` would.
-    columns = ", ".join(f"_term{i} double, _size{i} double, _time{i} double" for i in range(k))
-    squares = ", ".join(
-        f"_term{i} + (scaled_size - _size{i}) * (scaled_size - _size{i})"
-        f" + (scaled_time - _time{i}) * (scaled_time - _time{i})"
-        for i in range(k)
-    )
-    joined = join_protocol_values(
-        rows,
-        by,
-        _entries(models, k, percent),
-        f"centers array<struct<{_CENTER}>>, {columns}",
-        "left" if keep_unknown else "inner",
-    )
-    squared_distances = evaluated_once(F.expr(f"array({squares})")).alias("squared_distances")
-    return (
-        joined.select(
-            *_quoted(rows), "position", "scaled_size", "scaled_time", "centers", squared_distances
-        )
-        .selectExpr(
-            "*",
-            "int(array_position(squared_distances, array_min(squared_distances))) - 1 AS nearest",
-            "sqrt(array_min(squared_distances)) AS distance",
-        )
-        .selectExpr("*", "centers[nearest] AS center")
-    )
-
 
-def _entries(models: Mapping[Hashable, Model], k: int, percent: int) -> Iterator[tuple]:
-    """The broadcast table's rows. A model with fewer than ``k`` centers is padded with nulls."""
-    for key, model in models.items():
-        scaler = model.scaler
-        for position, terms in enumerate(scaler.protocol_terms(model.centers).tolist()):
-            centers = [
-                (cluster.cluster_id, cluster.thresholds.get(percent), term, *cluster.center[-2:])
-                for cluster, term in zip(model.clusters, terms)
-            ]
-            flat = [number for center in centers for number in center[2:]]
-            flat += [None] * (3 * k - len(flat))
-            yield key, scaler.protocols[position], *scaling_values(scaler, position), centers, *flat
+    def __init__(self, models: Models, by: str | None = None) -> None:
+        self._models = {None: models} if isinstance(models, Model) else models
+        self._slots = Slots({key: model.scaler for key, model in self._models.items()}, by)
+        self.k = max((len(model.clusters) for model in self._models.values()), default=1)
+        if len(self._slots.pairs) * self.k > MAX_PROTOCOL_CLUSTER_PAIRS:
+            raise ModelError(f"{self.k:,} clusters of so many protocols are too many to send to tasks")
+        self._squared_columns = [f"squared_{index}" for index in range(self.k)]
+        terms = {
+            key: model.scaler.protocol_terms(model.centers).tolist()
+            for key, model in self._models.items()
+        }
+        self._terms = [self._padded(terms[key][position]) for key, position in self._slots.pairs]
+
+    def with_nearest(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        """Add what ``Slots.locate`` adds, the index of the ``nearest`` cluster and its ``distance``."""
+        measured = self._with_squared_distances(rows, keep_unknown)
+        return _with_closest(measured, self._squared_columns, "nearest", "distance")
+
+    def with_rival(self, rows: DataFrame) -> DataFrame:
+        """Like ``with_nearest``, and add the second nearest as ``rival`` and ``rival_distance``."""
+        others = [f"if(nearest = {i}, NULL, {name})" for i, name in enumerate(self._squared_columns)]
+        return _with_closest(self.with_nearest(rows), others, "rival", "rival_distance")
+
+    def of_cluster(
+        self, value: Callable[[Cluster], float | None], index: str = "nearest", kind: str = "double"
+    ) -> str:
+        """SQL for a ``value`` of the cluster at ``index`` in the row's model."""
+        numbers = {key: number for number, key in enumerate(self._models)}
+        model = self._slots.constant((numbers[key] for key, _ in self._slots.pairs), "int")
+        clusters = (each for own in self._models.values() for each in self._padded(own.clusters))
+        return constant_at(f"{model} * {self.k} + {index}", map(value, clusters), kind)
+
+    def cluster_id(self, index: str = "nearest") -> str:
+        """SQL for the id of the cluster at ``index``."""
+        return self.of_cluster(lambda cluster: cluster.cluster_id, index, "bigint")
+
+    def threshold(self, percent: int = ALERT_PERCENT) -> str:
+        """SQL for the nearest cluster's threshold, which is null if it had no training rows."""
+        if percent not in THRESHOLD_PERCENTS:
+            raise ValueError(f"models keep thresholds only at the percents {THRESHOLD_PERCENTS}")
+        return self.of_cluster(lambda cluster: cluster.thresholds.get(percent))
+
+    def protocol_term(self) -> str:
+        """SQL for what the protocol dimensions add to the squared distance to the nearest center."""
+        terms = (term for own in self._terms for term in own)
+        return constant_at(f"slot * {self.k} + nearest", terms)
+
+    def _with_squared_distances(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        clusters = [self._padded(self._models[key].clusters) for key, _ in self._slots.pairs]
+        squares = []
+        for index, name in enumerate(self._squared_columns):
+            term = self._slots.constant(terms[index] for terms in self._terms)
+            size, time = (
+                f"({column} - {self._slots.constant(own[index].center[axis] for own in clusters)})"
+                for column, axis in (("scaled_size", -2), ("scaled_time", -1))
+            )
+            squares.append(f"{term} + {size} * {size} + {time} * {time} AS {name}")
+        return self._slots.locate(rows, keep_unknown).selectExpr("*", *squares)
+
+    def _padded(self, per_cluster: list | tuple) -> list:
+        return [*per_cluster, *[per_cluster[-1]] * (self.k - len(per_cluster))]
+
+
+def _with_closest(rows: DataFrame, squares: list[str], index: str, distance: str) -> DataFrame:
+    """Add the index of the first least of ``squares``, nulls aside, and its square root."""
+    first = " ".join(f"WHEN {square} THEN {place}" for place, square in enumerate(squares))
+    # As a generator of one row, this is not pasted into later filters and computed again there.
+    closest = f"stack(1, CASE _least {first} END, sqrt(_least)) AS ({index}, {distance})"
+    with_least = rows.selectExpr("*", f"least({', '.join(squares)}, NULL) AS _least")
+    return with_least.selectExpr("* EXCEPT (_least)", closest)
 
 
 def _quoted(rows: DataFrame) -> list[str]:

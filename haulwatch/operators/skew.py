@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.session import checkpoint
+from haulwatch.session import checkpoint, held_in_plan
 
 BROADCAST_BYTES = 64 << 20
 
@@ -16,6 +16,12 @@ GROUP_LIMIT = 100_000
 MAX_SPLIT_GROUPS = 4_096
 
 
+def source_bytes(frame: DataFrame) -> int:
+    """The size of all that ``frame`` reads, without running it; huge where Spark cannot tell."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def fits_broadcast(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure a frame of atomic columns. Pass a stored one, as this reads it once."""
     lengths = [
@@ -32,8 +38,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 def largest_groups(groups: DataFrame, size: str) -> DataFrame:
     """Fix the ``MAX_SPLIT_GROUPS`` largest of ``groups`` as a broadcast table."""
-    largest = groups.orderBy(F.desc(size)).limit(MAX_SPLIT_GROUPS)
-    return F.broadcast(groups.sparkSession.createDataFrame(largest.toArrow(), largest.schema))
+    return F.broadcast(held_in_plan(groups.orderBy(F.desc(size)).limit(MAX_SPLIT_GROUPS)))
 
 
 def join_group_values(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from haulwatch.functions.numbers import uniform_draw
 from haulwatch.model import Scaler
 from haulwatch.operators import tile_math
-from haulwatch.operators.features import join_protocol_values, scaling_values
+from haulwatch.operators.slots import Slots
 from haulwatch.operators.tile_math import SUMS, Centers, Points
 
 # Grid cells per standard deviation near the mean; they widen logarithmically in the tails.
@@ -131,15 +131,20 @@ class Tiles:
     def _points(
         self, rows: DataFrame, by: str | None, row_counts: Mapping[Hashable, int]
     ) -> DataFrame:
-        entries = []
-        for key, scaler in self.scalers.items():
-            shards = row_counts[key] // _SHARD_ROWS + 1
-            lengths = scaler.protocol_terms(np.zeros((1, scaler.width)))[:, 0].tolist()
-            for position, protocol in enumerate(scaler.protocols):
-                own = (self._scopes[key], shards, lengths[position])
-                entries.append((key, protocol, *scaling_values(scaler, position), *own))
-        fields = "scope int, shards bigint, protocol_length double"
-        return join_protocol_values(rows, by, entries, fields, "inner")
+        slots = Slots(self.scalers, by)
+        keys = [key for key, _ in slots.pairs]
+        lengths = (
+            length
+            for scaler in self.scalers.values()
+            for length in scaler.protocol_terms(np.zeros((1, scaler.width)))[:, 0]
+        )
+        shards = slots.constant((row_counts[key] // _SHARD_ROWS + 1 for key in keys), "bigint")
+        return slots.locate(rows).selectExpr(
+            "*",
+            f"{slots.constant(map(self._scopes.get, keys), 'int')} AS scope",
+            f"{slots.constant(lengths)} AS protocol_length",
+            f"pmod(xxhash64(transfer_id), {shards}) AS shard",
+        )
 
 
 def _pack(points: DataFrame) -> DataFrame:
@@ -154,13 +159,7 @@ def _pack(points: DataFrame) -> DataFrame:
         "reach": f"hypot({', '.join(extents)})",
     }
     return (
-        points.groupBy(
-            "scope",
-            "position",
-            "protocol_length",
-            *cells,
-            F.expr("pmod(xxhash64(transfer_id), shards)"),
-        )
+        points.groupBy("scope", "position", "protocol_length", *cells, "shard")
         .agg(
             *(F.expr(f"{aggregate} AS {name}") for name, aggregate in summary.items()),
             F.expr("collect_list(struct(transfer_id, scaled_size, scaled_time)) AS members"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from haulwatch.errors import NoTrainingRowsError
 from haulwatch.functions.numbers import uniform_draw
 from haulwatch.model import Model, Scaler
-from haulwatch.operators.features import fit_scalers, join_protocol_values, scaling_values
+from haulwatch.operators.features import fit_scalers
 from haulwatch.operators.kmeans import KMeansSettings, best_fit, fit_from_random_starts
+from haulwatch.operators.slots import Slots
 from haulwatch.operators.thresholds import calibrate_all
 from haulwatch.operators.tiles import Tiles
 from haulwatch.session import local_frame
@@ -115,14 +116,8 @@ def _sample(
     sampling: Sampling,
     seed: int,
 ) -> DataFrame:
-    entries = []
-    for key, scaler in scalers.items():
-        for position, protocol in enumerate(scaler.protocols):
-            protocol_rows = scaler.means[position] * scaler.row_count
-            chance = max(sampling.fraction, sampling.min_rows / protocol_rows)
-            entries.append((key, protocol, *scaling_values(scaler, position), chance))
-    return (
-        join_protocol_values(rows, by, entries, "_chance double", "inner")
-        .where(uniform_draw("transfer_id", "sampling", seed) < F.col("_chance"))
-        .select(rows.columns)
-    )
+    slots = Slots(scalers, by)
+    sizes = (scalers[key].means[position] * scalers[key].row_count for key, position in slots.pairs)
+    chance = slots.constant(max(sampling.fraction, sampling.min_rows / size) for size in sizes)
+    is_drawn = uniform_draw("transfer_id", "sampling", seed) < F.expr(chance)
+    return slots.locate(rows).where(is_drawn).select(rows.columns)

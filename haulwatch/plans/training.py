@@ -1,6 +1,7 @@
 """Features, training runs and experiments that start from the log alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulwatch.jobs import training as jobs
 from haulwatch.operators import experiments, features, training
@@ -51,7 +52,9 @@ def per_protocol_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save three clusters for each protocol, and describe them as loaded back."""
     log, folder = DataFolder(spark, data_dir).log(), scratch_folder(spark, "models")
     models = jobs.train_per_protocol(log, folder)
-    return training.describe_all_clusters(spark, models, "protocol string")
+    clusters = training.describe_all_clusters(spark, models, "protocol string")
+    # Within one protocol the protocol dimension is constant, so a center is its size and time.
+    return clusters.withColumn("center", F.slice("center", -2, 2))
 
 
 def train_then_detect_job(spark: SparkSession, data_dir: str) -> DataFrame:

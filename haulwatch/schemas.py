@@ -72,6 +72,5 @@ def _is_readable_as(found: str, wanted: str) -> bool:
 
 def _widen(name: str, kind: str) -> Column:
     if kind == "timestamp":
-        since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {name})"
-        return F.expr(f"timestamp_micros({since_epoch})")
+        return F.concat(F.col(name).cast("string"), F.lit("Z")).cast(kind)
     return F.col(name).cast(kind)

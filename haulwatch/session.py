@@ -10,7 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,6 +73,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def observed(frame: DataFrame, *figures: Column) -> tuple[DataFrame, Observation]:
+    """``frame``, and aggregates over it that come with its next action at no extra pass."""
+    observation = Observation()
+    return frame.observe(observation, *figures), observation
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows held in the plan itself, so reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -80,6 +86,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def held_in_plan(frame: DataFrame) -> DataFrame:
+    """Compute a frame whose size the caller has bounded, and hold its rows like ``local_frame``."""
+    return frame.sparkSession.createDataFrame(frame.toArrow(), frame.schema)
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be model-sized, and fail if it is not."""
     rows = frame.limit(limit + 1).collect()

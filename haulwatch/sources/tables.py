@@ -10,6 +10,7 @@ from haulwatch.model import Model, Scaler
 from haulwatch.operators.validation import time_span
 from haulwatch.schemas import EXPORT_COLUMNS, FEED_COLUMNS, TRANSFER_COLUMNS, conform, ddl
 from haulwatch.sources.model_store import import_model, import_scaler
+from haulwatch.sources.versions import VersionedFolder
 
 DECLARED_SCHEMAS = {
     "scan_cursor": "insertedtime timestamp",
@@ -28,6 +29,12 @@ def read_table(
     return conform(spark.read.parquet(path), columns)
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """A log as plain Parquet, or as the current output of an extract, ingest or archive job."""
+    published = VersionedFolder(spark, path).latest()
+    return conform(published.read("transfers")) if published else read_table(spark, path)
+
+
 def read_stream(
     spark: SparkSession,
     path: str,

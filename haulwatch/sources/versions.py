@@ -16,9 +16,11 @@ import re
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatch.errors import NothingPublishedError, SetupError
+from haulwatch.session import observed
 from haulwatch.sources.files import Folder
 
 MANIFEST = "_manifest.json"
@@ -45,13 +47,15 @@ class Version:
 
     def write(
         self, name: str, frame: DataFrame, format: str = "parquet", partition_by: str | None = None
-    ) -> None:
-        """Write ``frame`` to the subfolder ``name``."""
+    ) -> int:
+        """Write ``frame`` to the subfolder ``name``, and return its number of rows."""
         if partition_by:
             # Gives each partition few files, yet splits a large one over many tasks.
             frame = frame.hint("rebalance", partition_by)
+        frame, written = observed(frame, F.expr("count(*) AS rows"))
         frame.write.save(f"{self.path}/{name}", format, partitionBy=partition_by)
         self._manifest["datasets"][name] = {"format": format, "schema": frame.schema.jsonValue()}
+        return written.get["rows"]
 
     def commit(self, **details: Any) -> None:
         """Make the version visible, along with ``details`` that JSON can hold."""

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.jobs.reporting import publish, write_counted
+from haulwatch.jobs.reporting import publish
 from haulwatch.operators import exports
+from haulwatch.schemas import EXPORT_COLUMNS
 from haulwatch.session import cached, in_parallel
 from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.sources.versions import VersionedFolder
@@ -19,6 +20,7 @@ class ExportIngest(StreamJob):
     A batch's good and bad lines become visible in one commit, so each line is in exactly one.
     """
 
+    input_columns = EXPORT_COLUMNS
     _COUNTS = ("good_count", "bad_count", "outbound_count")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -35,8 +37,8 @@ class ExportIngest(StreamJob):
             if version := self._batches.begin_batch(batch_id):
                 good, bad = in_parallel(
                     self.spark,
-                    partial(write_counted, version, "transfers", exports.good_lines(parsed)),
-                    partial(write_counted, version, "quarantine", exports.bad_lines(parsed)),
+                    partial(version.write, "transfers", exports.good_lines(parsed)),
+                    partial(version.write, "quarantine", exports.bad_lines(parsed)),
                 )
                 publish(version, "stream", batch_id=batch_id, kept=good, quarantined=bad)
             sums = [F.sum(name).alias(name) for name in self._COUNTS]

@@ -8,6 +8,7 @@ from haulwatch.model import Model
 from haulwatch.operators.changes import latest_versions, newest_per_key
 from haulwatch.operators.scoring import score
 from haulwatch.operators.validation import FEATURE_COLUMNS, is_usable, outbound
+from haulwatch.schemas import FEED_COLUMNS
 from haulwatch.session import cached
 from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.streaming.job import StreamJob
@@ -21,6 +22,7 @@ class CurrentVerdicts(StreamJob):
     verdict, and stops an older version that comes late from bringing it back.
     """
 
+    input_columns = FEED_COLUMNS
     _VERDICT = {"cluster_id": "bigint", "distance": "double", "status": "string"}
 
     def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
@@ -51,6 +53,8 @@ class UnfinishedTransfers(StreamJob):
     The detector cannot see such transfers, as it has nothing to score them by.
     """
 
+    input_columns = FEED_COLUMNS
+
     def __init__(self, spark: SparkSession, output: str, patience_seconds: int = 600) -> None:
         super().__init__(spark, output)
         self._patience = patience_seconds * MICROS_PER_SECOND
@@ -85,6 +89,7 @@ class FeedLateness(StreamJob):
     A repeat is a copy of its change, so it is looked for only among the changes of its own date.
     """
 
+    input_columns = FEED_COLUMNS
     _LAG_LIMITS = {"over_5s": 5, "over_1h": HOUR, "over_1d": DAY}
     _COUNTS = ("delivered_count", "change_count", *_LAG_LIMITS)
 

@@ -9,6 +9,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from haulwatch.schemas import TRANSFER_COLUMNS, conform
+
 TRIGGER_INTERVAL = "5 seconds"
 
 
@@ -19,6 +21,7 @@ class StreamJob(ABC):
     together with its number and skips a batch that it has, so each row takes effect exactly once.
     """
 
+    input_columns = TRANSFER_COLUMNS
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -40,7 +43,7 @@ class StreamJob(ABC):
         """Look for new rows every few seconds, or without ``follow`` stop after those present."""
         trigger = {"processingTime": TRIGGER_INTERVAL} if follow else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(conform(stream, self.input_columns))
             .writeStream.foreachBatch(self.store)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output}/checkpoint")

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import from_micros, instant
-from haulwatch.jobs.reporting import observed, publish, report
+from haulwatch.jobs.reporting import publish, report
 from haulwatch.model import Model
 from haulwatch.operators.alerts import verdict_counts
 from haulwatch.operators.kmeans import KMeansSettings
 from haulwatch.operators.scoring import score
 from haulwatch.operators.training import train_model
 from haulwatch.operators.validation import DETECTION_COLUMNS, scorable_in_time
+from haulwatch.session import observed
 from haulwatch.sources.model_store import ModelStore
 from haulwatch.sources.versions import VersionedFolder
 from haulwatch.streaming.job import StreamJob
