@@ -127,7 +127,8 @@ def _train_then_detect(spark: SparkSession, args: Namespace) -> None:
 
 def _poll(spark: SparkSession, args: Namespace) -> None:
     """Detect in the rows since the last poll: once up to --until, or else every five seconds."""
-    poller = polling.LogPoller(spark, _model(spark, args), args.output, args.cursor)
+    start = args.cursor or (_database(args).earliest_time(spark) if args.database else None)
+    poller = polling.LogPoller(spark, _model(spark, args), args.output, start)
     if args.until:
         poller.poll(_log(spark, args), args.until)
     else:

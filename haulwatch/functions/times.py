@@ -14,6 +14,8 @@ MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 GRAINS = {"second": SECOND, "minute": MINUTE, "hour": HOUR, "day": DAY}
+# How often the detector looks for new rows.
+POLL_SECONDS = 5
 
 MICROS_PER_SECOND = 1_000_000
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -39,6 +41,11 @@ def from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
+def later(moment: datetime, seconds: float) -> datetime:
+    """``seconds`` after ``moment``, stopping at the end of the calendar, where placeholders lie."""
+    return moment + min(timedelta(seconds=seconds), datetime.max.replace(tzinfo=UTC) - moment)
+
+
 def instant(moment: datetime) -> Column:
     """``moment`` as a timestamp constant that sources can push down."""
     return F.timestamp_micros(F.lit(to_micros(moment)))

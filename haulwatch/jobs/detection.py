@@ -11,8 +11,7 @@ from haulwatch.operators.documents import ANOMALIES, anomaly_documents
 from haulwatch.operators.scoring import score
 from haulwatch.operators.validation import DETECTION_COLUMNS, rejects, scorable_in_time
 from haulwatch.schemas import conform, ddl
-from haulwatch.session import in_parallel, local_frame
-from haulwatch.session import observed
+from haulwatch.session import in_parallel, local_frame, observed
 from haulwatch.sources.versions import Version, VersionedFolder
 
 

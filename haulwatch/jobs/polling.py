@@ -11,7 +11,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.functions.times import DAY, EPOCH, as_utc
+from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, as_utc
 from haulwatch.jobs.detection import all_anomalies, write_anomalies
 from haulwatch.jobs.reporting import publish
 from haulwatch.model import Model
@@ -23,8 +23,6 @@ from haulwatch.schemas import FEED_COLUMNS, conform
 from haulwatch.session import observed
 from haulwatch.sources.versions import Version, VersionedFolder
 
-POLL_SECONDS = 5
-
 
 class LogPoller:
     """Scores a log one half-open slice of ``inserted_time`` after the other.

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.functions.numbers import power_of_two_floor
-from haulwatch.functions.times import EPOCH, floor_time
+from haulwatch.functions.times import EPOCH, POLL_SECONDS, floor_time, utc_date
 from haulwatch.model import Model
 from haulwatch.operators.rollups import bucket, time_percentiles
 from haulwatch.operators.scoring import IS_ANOMALY, ClusterSpace, assign, score
 from haulwatch.operators.skew import join_group_values
-from haulwatch.operators.validation import FEATURE_COLUMNS, is_usable, time_span
+from haulwatch.operators.validation import DETECTION_COLUMNS, FEATURE_COLUMNS, is_usable, time_span
 
 FLAGGED_RATE = "flagged_count / checked_count AS flagged_rate"
 
@@ -123,7 +123,7 @@ def hotspots(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def counts_per_slice(log: DataFrame, model: Model, seconds: int = 5) -> DataFrame:
+def counts_per_slice(log: DataFrame, model: Model, seconds: int = POLL_SECONDS) -> DataFrame:
     """What each poll of a first run would see, check and flag, from the log's earliest row on."""
     first, _ = time_span(log)
     rows = log.where("inserted_time IS NOT NULL").select(
@@ -140,3 +140,17 @@ def counts_per_slice(log: DataFrame, model: Model, seconds: int = 5) -> DataFram
             F.expr("count_if(is_checked AND is_flagged) AS flagged_count"),
         )
     )
+
+
+def outcomes_per_date(log: DataFrame, model: Model) -> DataFrame:
+    """Account for every log row, by date and by what the detector does with it."""
+    outcome = (
+        F.when(is_usable(*DETECTION_COLUMNS), F.col("status"))
+        .when(is_usable(), "quarantined")
+        .otherwise("not_outbound")
+    )
+    return (
+        score(log.select("direction", *DETECTION_COLUMNS), model)
+        .groupBy(utc_date("inserted_time").alias("log_date"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("row_count"))
+    )

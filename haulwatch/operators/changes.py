@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import (
+    DAY,
+    HOUR,
     MICROS_PER_SECOND,
+    MINUTE,
+    POLL_SECONDS,
     add_seconds,
     instant,
     micros_between,
@@ -28,6 +32,8 @@ from haulwatch.operators.validation import (
 )
 from haulwatch.schemas import TRANSFER_COLUMNS
 
+_LOOKBACKS = (POLL_SECONDS, MINUTE, 10 * MINUTE, HOUR, DAY, 7 * DAY)
+
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key, the whole row that is greatest in the column ``order``."""
@@ -77,7 +83,7 @@ def alert_corrections(log: DataFrame, feed: DataFrame, model: Model) -> DataFram
     )
 
 
-def missed_by_cursor(log: DataFrame, feed: DataFrame, poll_seconds: int = 5) -> DataFrame:
+def missed_by_cursor(log: DataFrame, feed: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
     """New outbound transfers that were not yet scorable when the cursor passed their stamp."""
     is_timed = F.isnotnull("transfer_time")
     stamp_if_scorable = F.when(is_usable() & is_timed, F.col("inserted_time"))
@@ -100,6 +106,22 @@ def missed_by_cursor(log: DataFrame, feed: DataFrame, poll_seconds: int = 5) ->
     )
 
 
+def lookback_coverage(
+    log: DataFrame, feed: DataFrame, lookbacks: Sequence[int] = _LOOKBACKS, poll_seconds: int = POLL_SECONDS
+) -> DataFrame:
+    """For each lookback in seconds, how many of the transfers that the cursor misses it reaches."""
+    reached = f"sum(if(polls_behind * {poll_seconds} <= lookback_seconds, transfers, 0))"
+    return (
+        missed_by_cursor(log, feed, poll_seconds)
+        .groupBy("polls_behind")
+        .agg(F.count("*").alias("transfers"))
+        .withColumn("lookback_seconds", F.explode(F.lit(list(lookbacks))))
+        .groupBy("lookback_seconds")
+        .agg(F.expr("sum(transfers) AS missed_count"), F.expr(f"{reached} AS reached_count"))
+        .selectExpr("*", "reached_count / missed_count AS reached_share")
+    )
+
+
 def first_scorable_versions(
     feed: DataFrame, after: datetime | None, until: datetime, period: int, lookback: int
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,8 +92,8 @@ def weekly_backtest(rows: DataFrame, settings: KMeansSettings = KMeansSettings()
     """Judge each week's rows by a model trained on the week before; one row per cluster."""
     weekly = rows.withColumn("week_start", week_start("inserted_time"))
     found = collect_at_most(weekly.select("week_start").distinct(), MAX_PROTOCOLS, "weeks")
-    weeks = {row.week_start for row in found}
-    judged = [week for week in weeks if week - timedelta(weeks=1) in weeks]
+    weeks = sorted(row.week_start for row in found)
+    judged = [week for before, week in pairwise(weeks) if week - before == timedelta(weeks=1)]
 
     # Filed under the week that it will judge, each week trains that week's model.
     history = weekly.withColumn("week_start", F.date_add("week_start", 7))

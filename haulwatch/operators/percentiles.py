@@ -7,9 +7,11 @@ Two definitions are in use, and neither is one of Spark's. For the values 1 to 1
   is type 6 in Hyndman and Fan, "Sample quantiles in statistical packages" (1996).
 
 Ordinary groups are sorted by a window in one shuffle. A group too large for one task is thinned
-first: its value range is cut into slices, each slice is counted, and a slice that holds no wanted
-rank is replaced by one row that carries the count. All ranks stay where they were, so the answer
-is exact. A sample decides which groups to thin and where to cut, which affects only the speed.
+first: its value range is cut into slices, the slices are counted, and those far from every wanted
+rank are replaced by single rows that carry their counts. All ranks stay where they were, so the
+answer is exact. A sample decides which groups to thin and where to cut, which affects only speed.
+
+Keys and values must not be null. With a ``weight`` column, a row stands for that many equal rows.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from haulwatch.operators.skew import GROUP_LIMIT, largest_groups, source_bytes
 from haulwatch.session import checkpoint, held_in_plan
 
+# Both definitions use only values within this many ranks of p * n.
+_REACH = 2
 _MAX_CUTS = 1_023
 # The sample has about this many rows of a group that is just at the limit.
 _SAMPLED_AT_LIMIT = 256
@@ -38,8 +42,12 @@ def ranked_percentiles(
     """Per group, ``row_count`` and for each named fraction the value at index ``floor(n * p)``."""
     if not all(0 <= fraction < 1 for fraction in fractions.values()):
         raise ValueError("a ranked percentile needs a fraction of at least 0 and below 1")
-    indexes = {name: f"floor(row_count * {fraction}d)" for name, fraction in fractions.items()}
-    return order_statistics(rows, keys, value, indexes, weight, group_limit)
+    near = _ranked_near(rows, list(keys), value, fractions.values(), weight, group_limit)
+    picks = [
+        F.expr(f"{_value_at(f'floor(row_count * {fraction}d) + 1')} AS {name}")
+        for name, fraction in fractions.items()
+    ]
+    return near.groupBy(*keys, "row_count").agg(*picks)
 
 
 def interpolated_percentiles(
@@ -53,69 +61,67 @@ def interpolated_percentiles(
     """Per group, ``row_count`` and for each named fraction the value at rank ``p * (n + 1)``."""
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("an interpolated percentile needs a fraction from 0 to 1")
-    indexes, results = {}, []
+    near = _ranked_near(rows, list(keys), value, fractions.values(), weight, group_limit)
+    picks = []
     for name, fraction in fractions.items():
-        rank = f"least(greatest({fraction}d * (row_count + 1), 1), row_count)"
-        below, above = f"_below_{name}", f"_above_{name}"
-        indexes |= {below: f"floor({rank}) - 1", above: f"ceil({rank}) - 1"}
+        rank = f"least({fraction}d * (row_count + 1d), row_count)"
+        below, above = _value_at(f"floor({rank})"), _value_at(rank)
         between = f"{below} + ({rank} - floor({rank})) * ({above} - {below})"
-        results.append(f"if({below} = {above}, {below}, {between}) AS {name}")
-    neighbours = order_statistics(rows, keys, value, indexes, weight, group_limit)
-    return neighbours.selectExpr(*keys, "row_count", *results)
+        picks.append(F.expr(f"if({below} = {above}, {below}, {between}) AS {name}"))
+    return near.groupBy(*keys, "row_count").agg(*picks)
+
+
+def _value_at(rank: str) -> str:
+    """An aggregate over ranked rows: the first value whose 1-based rank is at least ``rank``."""
+    return f"min(if(_through >= {rank}, _value, NULL))"
 
 
-def order_statistics(
+def _ranked_near(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     value: str,
-    indexes: Mapping[str, str],
-    weight: str | None = None,
-    group_limit: int = GROUP_LIMIT,
+    fractions: Collection[float],
+    weight: str | None,
+    group_limit: int,
 ) -> DataFrame:
-    """Per group, ``row_count`` and the values at given places of the ascending order.
-
-    ``indexes`` maps each result column to a SQL expression over ``row_count`` that gives its
-    0-based index. A row stands for ``weight`` equal rows. Keys and values must not be null.
-    """
+    """The few rows of each group that lie around the fractions, with their ranks."""
     if group_limit < _MAX_CUTS:
         raise ValueError(f"thinning cannot bring a group below {_MAX_CUTS} rows")
-    keys = list(keys)
     weighted = rows.selectExpr(*keys, f"{value} AS _value", f"bigint({weight or 1}) AS _weight")
-    ranked = _with_ranks(_thin_large_groups(weighted, keys, indexes.values(), group_limit), keys)
-    picks = [
-        f"min(if(_through > {index}, _value, NULL)) {_over_group(keys)} AS {name}"
-        for name, index in indexes.items()
-    ]
-    last_rows = ranked.selectExpr("*", *picks).where("_through = row_count")
-    return last_rows.select(*keys, "row_count", *indexes)
+    if source_bytes(weighted) > group_limit * _BYTES_PER_ROW:
+        weighted = _thin_large_groups(weighted, keys, fractions, group_limit)
+    is_near = " OR ".join(f"{_has_reached(p)} AND NOT {_has_passed(p)}" for p in fractions)
+    return _with_ranks(weighted, keys).where(is_near)
+
+
+def _has_reached(fraction: float) -> str:
+    return f"(_through + {_REACH}d >= row_count * {fraction}d)"
+
+
+def _has_passed(fraction: float) -> str:
+    return f"(_through - {_REACH}d - _weight >= row_count * {fraction}d)"
 
 
 def _with_ranks(weighted: DataFrame, keys: list[str]) -> DataFrame:
     """Add the group's total weight as ``row_count`` and the weight so far as ``_through``."""
+    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY _value ROWS BETWEEN UNBOUNDED PRECEDING"
     return weighted.selectExpr(
         "*",
-        f"sum(_weight) {_over_group(keys, until='CURRENT ROW')} AS _through",
-        f"sum(_weight) {_over_group(keys)} AS row_count",
+        f"sum(_weight) OVER ({ordered} AND CURRENT ROW) AS _through",
+        f"sum(_weight) OVER ({ordered} AND UNBOUNDED FOLLOWING) AS row_count",
     )
 
 
-def _over_group(keys: list[str], until: str = "UNBOUNDED FOLLOWING") -> str:
-    frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _value {frame})"
-
-
 def _thin_large_groups(
-    weighted: DataFrame, keys: list[str], indexes: Collection[str], group_limit: int
+    weighted: DataFrame, keys: list[str], fractions: Collection[float], group_limit: int
 ) -> DataFrame:
-    """Rows with the same values at ``indexes`` as ``weighted``, but without large groups."""
-    if source_bytes(weighted) <= group_limit * _BYTES_PER_ROW:
-        return weighted
+    """Rows with the same values around ``fractions`` as ``weighted``, but without large groups."""
     large = largest_groups(_sample_cuts(weighted, keys, group_limit), "_sampled")
     if large.isEmpty():
         return weighted
 
-    # Each index adds at most two stretches to a large group's first one.
-    stretches = held_in_plan(_stretches(weighted.join(large, keys), keys, indexes))
+    # These are a few rows per large group and fraction.
+    stretches = held_in_plan(_stretches(weighted.join(large, keys), keys, fractions))
     closed = stretches.where("NOT _is_open")
     is_within = F.col("_value").between(F.col("_bottom"), F.col("_top"))
     same_group = [F.col(f"row.{key}") == F.col(f"stretch.{key}") for key in keys]
@@ -128,7 +134,7 @@ def _thin_large_groups(
         return thinned
     still_large = checkpoint(thinned.join(large, keys, "semi"))
     ordinary = weighted.join(large, keys, "anti")
-    return ordinary.unionByName(_thin_large_groups(still_large, keys, indexes, group_limit))
+    return ordinary.unionByName(_thin_large_groups(still_large, keys, fractions, group_limit))
 
 
 def _sample_cuts(weighted: DataFrame, keys: list[str], group_limit: int) -> DataFrame:
@@ -148,11 +154,11 @@ def _sample_cuts(weighted: DataFrame, keys: list[str], group_limit: int) -> Data
     )
 
 
-def _stretches(rows: DataFrame, keys: list[str], indexes: Collection[str]) -> DataFrame:
-    """Divide each group's values, from ``_bottom`` to ``_top``, into stretches with a ``_weight``.
+def _stretches(rows: DataFrame, keys: list[str], fractions: Collection[float]) -> DataFrame:
+    """Divide each group's values into stretches, each with a ``_bottom``, ``_top`` and ``_weight``.
 
-    A slice that holds a wanted index is a stretch of its own, and ``_is_open`` unless its values are
-    all equal. The slices in between are run together.
+    A slice near a fraction is a stretch of its own, and ``_is_open`` unless its values are all
+    equal. The slices in between are run together.
     """
     slices = (
         _with_slice(rows)
@@ -164,24 +170,22 @@ def _stretches(rows: DataFrame, keys: list[str], indexes: Collection[str]) -> Da
             F.expr("count(*) AS _rows"),
         )
     )
-    indexes_below, indexes_through = (
-        " + ".join(f"int({index} < {rank})" for index in indexes)
-        for rank in ("_through - _weight", "_through")
+    reached, passed = (
+        " + ".join(f"int({test(p)})" for p in fractions) for test in (_has_reached, _has_passed)
     )
+    open_rows = f"sum(if(_is_open, _rows, 0)) OVER (PARTITION BY {', '.join(keys)})"
     return (
         _with_ranks(slices, keys)
-        .selectExpr("*", f"{indexes_below} AS _passed", f"{indexes_through} AS _reached")
-        .groupBy(*keys, "_passed", "_reached")
+        .selectExpr("*", f"{passed} AS _passed", f"if({reached} > {passed}, _through, 0) AS _near")
+        .groupBy(*keys, "_passed", "_near")
         .agg(
             F.expr("min(_value) AS _bottom"),
             F.expr("max(_top) AS _top"),
             F.expr("sum(_weight) AS _weight"),
             F.expr("sum(_rows) AS _rows"),
-            F.expr("_reached > _passed AND min(_value) < max(_top) AS _is_open"),
-        )
-        .selectExpr(
-            "*", f"sum(if(_is_open, _rows, 0)) OVER (PARTITION BY {', '.join(keys)}) AS _open_rows"
+            F.expr("_near > 0 AND min(_value) < max(_top) AS _is_open"),
         )
+        .selectExpr("*", f"{open_rows} AS _open_rows")
     )
 
 

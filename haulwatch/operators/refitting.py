@@ -18,7 +18,7 @@ def warm_start(
     rows: DataFrame, model: Model, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
     """Run k-means from the model's centers; one row per cluster with its final center and size."""
-    with Tiles(rows, {None: model.scaler}, row_counts={None: rows.count()}) as tiles:
+    with Tiles(rows, {None: model.scaler}) as tiles:
         (fit,) = refine(tiles, [(None, model.centers)], settings)
     clusters = zip(model.cluster_ids, fit.centers.tolist(), fit.row_counts)
     return local_frame(
@@ -50,14 +50,17 @@ def daily_updates(rows: DataFrame, model: Model) -> DataFrame:
 
     Dates depend on each other, so each takes a pass, but a pass reads only that date's tiles.
     """
-    dated = rows.where(F.col("protocol").isin(list(model.scaler.protocols))).withColumn(
-        "log_date", utc_date("inserted_time")
+    dated = rows.where(F.col("protocol").isin(list(model.scaler.protocols))).select(
+        "transfer_id", *FEATURE_COLUMNS, utc_date("inserted_time").alias("log_date")
     )
-    dates = dict(sorted(collect_at_most(dated.groupBy("log_date").count(), MAX_PROTOCOLS, "dates")))
+    found = collect_at_most(dated.select("log_date").distinct(), MAX_PROTOCOLS, "dates")
+    dates = sorted(row.log_date for row in found)
     centers = model.centers
     weights = np.array([cluster.training_rows for cluster in model.clusters])
     history = []
-    with Tiles(dated, dict.fromkeys(dates, model.scaler), "log_date", dates) as tiles:
+    # Ranges keep a date's rows together, yet spread a busy date over as many tasks as it needs.
+    by_date = dated.repartitionByRange("log_date", "transfer_id")
+    with Tiles(by_date, dict.fromkeys(dates, model.scaler), "log_date") as tiles:
         for date in dates:
             (sums,) = tiles.cluster_sums([(date, centers)])
             gained = cluster_sizes(sums)

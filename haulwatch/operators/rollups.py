@@ -9,6 +9,7 @@ from haulwatch.functions.numbers import power_of_two_floor
 from haulwatch.functions.times import GRAINS, HOUR, floor_time
 from haulwatch.operators.percentiles import ranked_percentiles
 from haulwatch.operators.validation import outbound, scorable_in_time
+from haulwatch.schemas import TRANSFER_COLUMNS
 
 TIME_PERCENTILES = {"percentile50": 0.5, "percentile90": 0.9, "percentile99": 0.99}
 VOLUME_MEASURES = ("totaltransfer", "mintransfer", "maxtransfer")
@@ -16,7 +17,6 @@ VOLUME_MEASURES = ("totaltransfer", "mintransfer", "maxtransfer")
 VOLUME_VIEWS = {"protocolview": "protocol", "apiview": "api"}
 
 STATS_KEYS = ("second_start", "protocol", "filesize")
-VOLUME_KEYS = ("view_name", "second_start", "group_value")
 COARSE_GRAINS = ("minute", "hour", "day")
 
 
@@ -120,6 +120,18 @@ def view_gaps(log: DataFrame) -> DataFrame:
     return per_second.where("protocol_total != api_total")
 
 
+def repeated_transfers(log: DataFrame) -> DataFrame:
+    """Sets of outbound rows that differ only in their id, and the bytes that the repeats add."""
+    values = [name for name in TRANSFER_COLUMNS if name not in ("transfer_id", "direction")]
+    return (
+        outbound(log, "inserted_time", "file_size")
+        .groupBy(values)
+        .agg(F.min("transfer_id").alias("first_transfer_id"), F.count("*").alias("row_count"))
+        .where("row_count > 1")
+        .selectExpr("first_transfer_id", *values, "row_count", "(row_count - 1) * file_size AS extra_bytes")
+    )
+
+
 def traffic_spikes(
     log: DataFrame, history_seconds: int = 60, factor: int = 5, min_rows: int = 10
 ) -> DataFrame:

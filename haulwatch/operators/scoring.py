@@ -43,7 +43,7 @@ def score(
 
     A transfer that the model cannot judge is flagged too: as ``unknown_protocol``, or as
     ``no_threshold`` if its cluster had no training rows. With ``strict``, an unknown protocol
-    fails the job instead.
+    fails the job instead. Rows that are not scorable pass through with a meaningless verdict.
     """
     space = ClusterSpace(models, by)
     unknown = "raise_error(concat('the model does not know ', protocol))" if strict else "NULL"

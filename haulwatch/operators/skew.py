@@ -32,8 +32,12 @@ def fits_broadcast(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark ``frame`` for broadcast if it measures small enough; otherwise joins shuffle it."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    """Mark ``frame`` for broadcast if it measures small enough.
+
+    A larger one is stored, so that a join shuffles both sides afresh. Only then can adaptive
+    execution split a hot key of the other side over several tasks.
+    """
+    return F.broadcast(frame) if fits_broadcast(frame) else checkpoint(frame)
 
 
 def largest_groups(groups: DataFrame, size: str) -> DataFrame:

@@ -12,10 +12,20 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+TILE_SCHEMA = """
+    scope int, position int, protocol_length double,
+    weight long, size double, time double, variance double, reach double,
+    transfer_ids array<long>, sizes array<double>, times array<double>
+"""
 SUMS = ("row_count", "size_sum", "time_sum", "cost")
 SUMS_SCHEMA = "run long, nearest long, position long, " + ", ".join(f"{s} double" for s in SUMS)
 FARTHEST_SCHEMA = "squared double, transfer_id long, position long, size double, time double"
 
+# Grid cells per standard deviation near the mean; they widen logarithmically in the tails.
+_CELLS_PER_DEVIATION = 8
+_CELLS_PER_AXIS = 1_024
+# Rows packed at a time, which bounds a tile however dense its cell is.
+_PACKED_ROWS = 1 << 19
 # Points measured at a time, so that the table of distances stays in the processor's cache.
 _BLOCK = 4_096
 # Keeps floating-point error from ever deciding that a tile on a border is clear of it.
@@ -75,6 +85,19 @@ def cluster_sums(points: Points, centers: Centers, variance: np.ndarray | float
     return np.reshape(sums, (len(SUMS), *shape)).astype(float)
 
 
+def pack_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a partition's points into tiles: one for each slot and grid cell that has any."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= _PACKED_ROWS:
+            yield _tiles_of(pa.Table.from_batches(waiting))
+            waiting, rows = [], 0
+    if rows:
+        yield _tiles_of(pa.Table.from_batches(waiting))
+
+
 def sum_tiles(
     runs: Mapping[int, Sequence[tuple[int, Centers]]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -116,6 +139,34 @@ def farthest_in_tiles(
         yield pa.record_batch([values[best] for values in columns], names=names)
 
 
+def _tiles_of(points: pa.Table) -> pa.RecordBatch:
+    cells = points["slot"].to_numpy().astype(np.int64)
+    for axis in ("size", "time"):
+        line = np.arcsinh(points[axis].to_numpy()) * _CELLS_PER_DEVIATION + _CELLS_PER_AXIS // 2
+        cells = cells * _CELLS_PER_AXIS + line.clip(0, _CELLS_PER_AXIS - 1).astype(np.int64)
+    order = cells.argsort()
+    starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    offsets = np.append(starts, len(order)).astype(np.int32)
+    weight = np.diff(offsets).astype(np.int64)
+
+    ids, sizes, times = (points[name].to_numpy()[order] for name in ("transfer_id", "size", "time"))
+    size, time = (np.add.reduceat(values, starts) / weight for values in (sizes, times))
+    from_mean = (sizes - size.repeat(weight)) ** 2 + (times - time.repeat(weight)) ** 2
+    shared = ("scope", "position", "protocol_length")
+    members = {"transfer_ids": ids, "sizes": sizes, "times": times}
+    return pa.record_batch(
+        {
+            **{name: points[name].to_numpy()[order[starts]] for name in shared},
+            "weight": weight,
+            "size": size,
+            "time": time,
+            "variance": np.add.reduceat(from_mean, starts) / weight,
+            "reach": np.sqrt(np.maximum.reduceat(from_mean, starts)),
+            **{name: pa.ListArray.from_arrays(offsets, values) for name, values in members.items()},
+        }
+    )
+
+
 def _by_scope(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut batches wherever the scope changes."""
     for batch in batches:

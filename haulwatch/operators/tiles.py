@@ -1,12 +1,12 @@
 """Training rows packed for the many passes that k-means makes over them.
 
-Within a protocol a transfer is a point in a plane of size and time. One shuffle packs neighbouring
+Within a protocol a transfer is a point in a plane of size and time. Each task packs its neighbouring
 points into tiles, each with its mean and its reach. A tile that is clear of every border between
 clusters is then counted whole, and only the few on a border are opened. This is exact, and is the
 idea of Kanungo et al., "An efficient k-means clustering algorithm" (2002), on a fixed grid.
 
 A pass serves any number of runs, so ten restarts or a sweep over k cost no more passes than one
-fit. Tiles are cached with their lineage, so those of a lost executor are simply rebuilt.
+fit. Rows are never shuffled. Tiles are cached with their lineage, so lost ones are simply rebuilt.
 """
 
 from collections import defaultdict
@@ -23,10 +23,6 @@ from haulwatch.operators import tile_math
 from haulwatch.operators.slots import Slots
 from haulwatch.operators.tile_math import SUMS, Centers, Points
 
-# Grid cells per standard deviation near the mean; they widen logarithmically in the tails.
-_CELLS_PER_DEVIATION = 8
-# Rows are dealt into shards of about this many, which bounds a tile however dense its cell is.
-_SHARD_ROWS = 1 << 18
 # Partial sums up to this many rows are collected as they are, which saves a shuffle per pass.
 _DIRECT_SUM_ROWS = 1 << 18
 
@@ -40,25 +36,17 @@ def short_form(scaler: Scaler, centers: np.ndarray) -> Centers:
 class Tiles:
     """The cached tiles of one or several training sets. Use it in a ``with`` block.
 
-    Rows whose protocol their scaler lacks are left out. ``row_counts`` says about how many rows
-    each set has, and defaults to the number that its scaler was fitted on.
+    Rows whose protocol their set's scaler lacks are left out.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        scalers: Mapping[Hashable, Scaler],
-        by: str | None = None,
-        row_counts: Mapping[Hashable, int] | None = None,
-    ) -> None:
+    def __init__(self, rows: DataFrame, scalers: Mapping[Hashable, Scaler], by: str | None = None) -> None:
         self.scalers = scalers
         self._scopes = {key: scope for scope, key in enumerate(scalers)}
-        row_counts = row_counts or {key: scaler.row_count for key, scaler in scalers.items()}
-        self._tiles = _pack(self._points(rows, by, row_counts))
-        self._partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._tiles = self._points(rows, by).mapInArrow(tile_math.pack_tiles, tile_math.TILE_SCHEMA)
+        self._without_ids = self._tiles.drop("transfer_ids")
 
     def __enter__(self) -> "Tiles":
-        self._tiles.persist()
+        self._partitions = self._tiles.persist().select().rdd.getNumPartitions()
         return self
 
     def __exit__(self, *failure: object) -> None:
@@ -72,14 +60,10 @@ class Tiles:
             by_scope[self._scopes[key]].append((run, short))
             results.append(np.zeros((len(SUMS), *short.protocol_terms.shape)))
 
-        sums = (
-            self._tiles.where(f"scope IN ({', '.join(map(str, by_scope))})")
-            if len(by_scope) < len(self._scopes)
-            else self._tiles
-        )
-        sums = sums.drop("transfer_ids").mapInArrow(
-            partial(tile_math.sum_tiles, dict(by_scope)), tile_math.SUMS_SCHEMA
-        )
+        tiles = self._without_ids
+        if len(by_scope) < len(self._scopes):
+            tiles = tiles.where(f"scope IN ({', '.join(map(str, by_scope))})")
+        sums = tiles.mapInArrow(partial(tile_math.sum_tiles, dict(by_scope)), tile_math.SUMS_SCHEMA)
         if self._partitions * sum(result[0].size for result in results) > _DIRECT_SUM_ROWS:
             merged = [F.sum(name).alias(name) for name in SUMS]
             sums = sums.groupBy("run", "nearest", "position").agg(*merged)
@@ -128,51 +112,20 @@ class Tiles:
             for scope, points in drawn.groupby("scope")
         }
 
-    def _points(
-        self, rows: DataFrame, by: str | None, row_counts: Mapping[Hashable, int]
-    ) -> DataFrame:
+    def _points(self, rows: DataFrame, by: str | None) -> DataFrame:
+        """The rows as points, with their set's number and their protocol part's squared length."""
         slots = Slots(self.scalers, by)
-        keys = [key for key, _ in slots.pairs]
         lengths = (
             length
             for scaler in self.scalers.values()
             for length in scaler.protocol_terms(np.zeros((1, scaler.width)))[:, 0]
         )
-        shards = slots.constant((row_counts[key] // _SHARD_ROWS + 1 for key in keys), "bigint")
         return slots.locate(rows).selectExpr(
-            "*",
-            f"{slots.constant(map(self._scopes.get, keys), 'int')} AS scope",
-            f"{slots.constant(lengths)} AS protocol_length",
-            f"pmod(xxhash64(transfer_id), {shards}) AS shard",
-        )
-
-
-def _pack(points: DataFrame) -> DataFrame:
-    axes = ("scaled_size", "scaled_time")
-    cells = [F.expr(f"floor(asinh({axis}) * {_CELLS_PER_DEVIATION})") for axis in axes]
-    extents = [f"greatest(max({axis}) - avg({axis}), avg({axis}) - min({axis}))" for axis in axes]
-    summary = {
-        "weight": "count(*)",
-        "size": "avg(scaled_size)",
-        "time": "avg(scaled_time)",
-        "variance": "var_pop(scaled_size) + var_pop(scaled_time)",
-        "reach": f"hypot({', '.join(extents)})",
-    }
-    return (
-        points.groupBy("scope", "position", "protocol_length", *cells, "shard")
-        .agg(
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in summary.items()),
-            F.expr("collect_list(struct(transfer_id, scaled_size, scaled_time)) AS members"),
-        )
-        .selectExpr(
-            "scope",
+            "slot",
+            f"{slots.constant((self._scopes[key] for key, _ in slots.pairs), 'int')} AS scope",
             "position",
-            "protocol_length",
-            *summary,
-            "members.transfer_id AS transfer_ids",
-            "members.scaled_size AS sizes",
-            "members.scaled_time AS times",
+            f"{slots.constant(lengths)} AS protocol_length",
+            "transfer_id",
+            "scaled_size AS size",
+            "scaled_time AS time",
         )
-        # Keeps each set together, so a pass over one set skips the cached batches of the others.
-        .sortWithinPartitions("scope")
-    )

@@ -36,14 +36,17 @@ def outbound(log: DataFrame, *needed: str) -> DataFrame:
     return log.where(is_usable(*needed))
 
 
-def scorable(log: DataFrame) -> DataFrame:
-    """The outbound rows that have a feature vector, so can be trained on and scored."""
-    return outbound(log, *FEATURE_COLUMNS)
+def scorable(log: DataFrame, *extra: str) -> DataFrame:
+    """The outbound rows that have a feature vector, so can be trained on and scored.
+
+    Of a log's other columns only the ``extra`` ones come along, so none can clash with a score's.
+    """
+    return outbound(log, *FEATURE_COLUMNS).select(*TRANSFER_COLUMNS, *extra)
 
 
 def scorable_in_time(log: DataFrame) -> DataFrame:
     """The scorable rows that also have a place in time."""
-    return outbound(log, *DETECTION_COLUMNS)
+    return outbound(log, *DETECTION_COLUMNS).select(*TRANSFER_COLUMNS)
 
 
 def rejects(log: DataFrame, needed: Sequence[str] = CHECKED_COLUMNS) -> DataFrame:

@@ -1,14 +1,12 @@
 """Detecting anomalies with the saved model, and explaining them."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.functions.times import EPOCH
+from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, later
 from haulwatch.jobs import delivery
 from haulwatch.jobs.detection import detect_anomalies
-from haulwatch.jobs.polling import POLL_SECONDS, LogPoller, LookbackPoller
+from haulwatch.jobs.polling import LogPoller, LookbackPoller
 from haulwatch.operators import alerts, changes
 from haulwatch.operators.documents import ANOMALIES
 from haulwatch.operators.scoring import score
@@ -43,7 +41,7 @@ def poll_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = data.log()
     model, cursor, (first, last) = in_parallel(spark, data.model, data.cursor, lambda: time_span(log))
     start = cursor or first or EPOCH
-    backlog = max(start, last or start) - start + timedelta(seconds=POLL_SECONDS)
+    backlog = later(max(start, last or start), POLL_SECONDS) - start
     for poll in range(1, _CATCH_UP_POLLS + 1):
         LogPoller(spark, model, output, cursor).poll(log, start + backlog * poll / _CATCH_UP_POLLS)
     return LogPoller(spark, model, output).anomalies().drop("status")
@@ -56,7 +54,7 @@ def poll_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     ready = feed.select(F.greatest("visible_time", "inserted_time").alias("ready_time"))
     model, (_, last) = in_parallel(spark, data.model, lambda: time_span(ready, "ready_time"))
     poller = LookbackPoller(spark, model, scratch_folder(spark, "lookback"))
-    poller.catch_up(feed, (last or EPOCH) + timedelta(days=1))
+    poller.catch_up(feed, later(last or EPOCH, DAY))
     return poller.scored()
 
 
@@ -66,6 +64,12 @@ def poll_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.counts_per_slice(data.log(), data.model())
 
 
+def daily_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each day's rows end up: inbound, unscorable, normal, or flagged for some reason."""
+    data = DataFolder(spark, data_dir)
+    return alerts.outcomes_per_date(data.log(), data.model())
+
+
 def anomaly_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts to raise, retract or keep now that the change feed has corrected transfers."""
     data = DataFolder(spark, data_dir)
@@ -107,7 +111,7 @@ def anomaly_rate_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transfers by API and partner host."""
     data = DataFolder(spark, data_dir)
-    return alerts.hotspots(scorable(data.log()), data.model())
+    return alerts.hotspots(scorable(data.log(), "remote_host"), data.model())
 
 
 def slow_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

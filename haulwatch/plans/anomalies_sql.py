@@ -64,6 +64,14 @@ SELECT time_bucket(INTERVAL 5 SECONDS, log.inserted_time, (SELECT min(inserted_t
 FROM log LEFT JOIN scored USING (transfer_id) WHERE log.inserted_time IS NOT NULL GROUP BY 1
 """
 
+DAILY_DETECTION_COUNTS = f"""
+WITH {SCORED_LOG_IN_TIME}
+SELECT log.inserted_time::DATE AS log_date,
+       coalesce(status, if(log.direction = 'send', 'quarantined', 'not_outbound')) AS outcome,
+       count(*) AS row_count
+FROM log LEFT JOIN scored USING (transfer_id) GROUP BY 1, 2
+"""
+
 ANOMALY_CORRECTIONS = f"""
 WITH {FEED},
 earlier AS (WITH {SCORED_LOG_IN_TIME} SELECT transfer_id FROM scored WHERE is_flagged),

@@ -1,11 +1,9 @@
 """Looking after the log itself: validation, text exports, the archive and the change feed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.functions.times import EPOCH
+from haulwatch.functions.times import DAY, EPOCH, later
 from haulwatch.jobs.ingest import archive_log, ingest_export, read_archive
 from haulwatch.jobs.refresh import LogCopy
 from haulwatch.operators import changes, exports
@@ -37,7 +35,7 @@ def archive_time_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     log = data.log()
     archive = archive_log(log, scratch_folder(spark, "archive"))
     start = data.cursor() or time_span(log)[0] or EPOCH
-    day = read_archive(archive, start, start + timedelta(hours=24))
+    day = read_archive(archive, start, later(start, DAY))
     return outbound(day, "transfer_time").select(
         "transfer_id",
         "inserted_time",
@@ -62,3 +60,9 @@ def missed_by_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers that polling every five seconds would lose, and by how many polls."""
     data = DataFolder(spark, data_dir)
     return changes.missed_by_cursor(data.log(), data.feed())
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of those lost transfers that lookbacks from five seconds to a week would reach."""
+    data = DataFolder(spark, data_dir)
+    return changes.lookback_coverage(data.log(), data.feed())

@@ -69,3 +69,11 @@ SELECT transfer_id, slice_end, ready_time,
        1 + (epoch_us(ready_time) - epoch_us(slice_end)) // 5000000 AS polls_behind
 FROM stamped JOIN seen USING (transfer_id) WHERE ready_time >= slice_end
 """
+
+LOOKBACK_COVERAGE = f"""
+SELECT lookback_seconds, count(*) AS missed_count,
+       count(*) FILTER (ready_time < slice_end + to_seconds(lookback_seconds)) AS reached_count,
+       reached_count / missed_count AS reached_share
+FROM ({MISSED_BY_CURSOR}), unnest([5, 60, 600, 3600, 86400, 604800]) lookbacks(lookback_seconds)
+GROUP BY 1
+"""

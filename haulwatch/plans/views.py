@@ -56,6 +56,11 @@ def view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.view_gaps(DataFolder(spark, data_dir).log())
 
 
+def repeated_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers that seem to have been logged more than once, and so inflate the volume views."""
+    return rollups.repeated_transfers(DataFolder(spark, data_dir).log())
+
+
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds with more than five times the rate of the minute before."""
     return rollups.traffic_spikes(DataFolder(spark, data_dir).log())

@@ -91,6 +91,13 @@ SELECT {SECOND} AS second_start,
 FROM log WHERE {SIZED} GROUP BY 1 HAVING protocol_total <> api_total
 """
 
+REPEATED_TRANSFERS = f"""
+WITH {LOG}
+SELECT min(transfer_id) AS first_transfer_id, inserted_time, protocol, file_size, transfer_time, api,
+       count(*) AS row_count, (sum(file_size) - file_size)::BIGINT AS extra_bytes
+FROM log WHERE {SIZED} GROUP BY 2, 3, 4, 5, 6 HAVING row_count > 1
+"""
+
 TRAFFIC_SPIKES = f"""
 WITH {LOG},
 seconds AS (

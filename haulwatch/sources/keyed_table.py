@@ -80,7 +80,7 @@ class KeyedTable:
         version = versions.begin() if batch_id is None else versions.begin_batch(batch_id)
         if version is None:
             return
-        parts = self._store(version, self._parts(), self._marked(rows, is_deleted), batch_id)
+        parts = self._store(version, self._parts(), self._marked(rows, is_deleted), batch_id, is_change=True)
         if len(parts) > _MAX_PARTS:
             # Rewrite a part only once the newer ones outweigh it, so that no row is rewritten often.
             sizes = [size for _, size in parts]
@@ -129,20 +129,30 @@ class KeyedTable:
         return base.join(newest, self.keys, "anti").unionByName(newest)
 
     def _store(
-        self, version: Version, earlier: list[list[int]], rows: DataFrame, batch_id: int | None
+        self,
+        version: Version,
+        earlier: list[list[int]],
+        rows: DataFrame,
+        batch_id: int | None,
+        is_change: bool = False,
     ) -> list[list[int]]:
-        if self._time_key:
-            dated = rows.withColumn("log_date", utc_date(self._time_key))
-            version.write("rows", dated, partition_by="log_date")
-        else:
+        if not self._time_key:
             version.write("rows", rows)
+        elif is_change:
+            # Sorting lets a reader skip dates without a shuffle or a small file for each of them.
+            version.write("rows", self._dated(rows).sortWithinPartitions("log_date"))
+        else:
+            version.write("rows", self._dated(rows), partition_by="log_date")
         parts = [*earlier, [version.number, version.files.size("rows")]]
         version.commit(parts=parts, batch_id=batch_id)
         return parts
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("log_date", utc_date(self._time_key))
+
     def _on_dates_of(self, rows: DataFrame) -> Column:
         if self._time_key:
-            found = rows.select(utc_date(self._time_key)).distinct().take(_MAX_LISTED_DATES + 1)
+            found = self._dated(rows).select("log_date").distinct().take(_MAX_LISTED_DATES + 1)
             if len(found) <= _MAX_LISTED_DATES:
                 return F.col("log_date").isin([date for (date,) in found])
         return F.lit(True)

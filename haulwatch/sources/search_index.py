@@ -4,8 +4,8 @@ Every action names its document's id, so sending it twice, as a retried request
 leaves the index as sending it once would.
 """
 
-import hashlib
 import json
+import os
 import random
 import sys
 import time
@@ -66,18 +66,21 @@ class HttpBulk:
 
 @dataclass(frozen=True)
 class BulkFiles:
-    """Leaves each request as a file in a shared folder, for an index that Spark cannot reach."""
+    """Leaves each request as a file in a shared folder, for an index that Spark cannot reach.
+
+    Whatever posts the files should take them in order of name, which is their order in time.
+    """
 
     folder: str
 
     def __call__(self, actions: Sequence[bytes]) -> list[int]:
-        payload = b"".join(actions)
-        system, folder = pyarrow.fs.FileSystem.from_uri(self.folder)
+        location = self.folder if ":/" in self.folder else os.path.abspath(self.folder)
+        system, folder = pyarrow.fs.FileSystem.from_uri(location)
         system.create_dir(folder)
-        unfinished = f"{folder}/_{uuid.uuid4().hex}"
-        with system.open_output_stream(unfinished) as stream:
-            stream.write(payload)
-        system.move(unfinished, f"{folder}/{hashlib.sha256(payload).hexdigest()}.ndjson")
+        name = f"{folder}/{time.time_ns()}-{uuid.uuid4().hex}"
+        with system.open_output_stream(f"{name}.partial") as stream:
+            stream.write(b"".join(actions))
+        system.move(f"{name}.partial", f"{name}.ndjson")
         return [_OK] * len(actions)
 
 

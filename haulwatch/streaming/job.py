@@ -9,10 +9,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from haulwatch.functions.times import POLL_SECONDS
 from haulwatch.schemas import TRANSFER_COLUMNS, conform
 
-TRIGGER_INTERVAL = "5 seconds"
-
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live in one output folder.
@@ -41,7 +40,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, follow: bool = True) -> StreamingQuery:
         """Look for new rows every few seconds, or without ``follow`` stop after those present."""
-        trigger = {"processingTime": TRIGGER_INTERVAL} if follow else {"availableNow": True}
+        trigger = {"processingTime": f"{POLL_SECONDS} seconds"} if follow else {"availableNow": True}
         return (
             self.prepare(conform(stream, self.input_columns))
             .writeStream.foreachBatch(self.store)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from haulwatch.schemas import EXPORT_COLUMNS, FEED_COLUMNS, TRANSFER_COLUMNS
+from haulwatch.schemas import EXPORT_COLUMNS, FEED_COLUMNS, LOG_POSITIONS, LOG_WIDTH, TRANSFER_COLUMNS
 from tests.builders import export_line
 
 _ARROW_TYPES = {
@@ -63,7 +63,7 @@ def write_awkward_tables(folder: Path, seed: int = 0, transfers: int = 1_500) ->
     hosts = ["a.example", "b.example", None]
     log = [_transfer(draw, number) | {"remote_host": draw.choice(hosts)} for number in ids]
     tables = {
-        "transfer_log": (log, TRANSFER_COLUMNS | {"remote_host": "string"}),
+        "transfer_log": (log, _log_columns()),
         "transfer_feed": (_feed(draw, transfers), FEED_COLUMNS),
         "export_lines": (_export(draw, transfers // 2), EXPORT_COLUMNS),
         "scan_cursor": (
@@ -77,6 +77,14 @@ def write_awkward_tables(folder: Path, seed: int = 0, transfers: int = 1_500) ->
     return str(folder)
 
 
+def _log_columns() -> dict[str, str]:
+    """The log's layout. Some of the unused columns are named like those that scoring adds."""
+    names = {place: name for name, place in LOG_POSITIONS.items()}
+    names |= {2: "status", 3: "distance", 4: "remote_host", 5: "position"}
+    in_order = (names.get(place, f"unused_{place}") for place in range(LOG_WIDTH))
+    return {name: TRANSFER_COLUMNS.get(name, "string") for name in in_order}
+
+
 def _stamp(draw: random.Random) -> datetime:
     days = timedelta(days=draw.choice([-8, -7, -1, 0, 0, 0, 1, 2, 7]))
     anchor = draw.choice([_CURSOR + days, _MIDNIGHT + days] * 10 + [datetime(1970, 1, 1)])

@@ -23,9 +23,13 @@ def documents_of(spark):
     return lambda *transfers: addressed_documents(log_of(spark, *transfers), FIVE_SECOND_MODEL)
 
 
+def as_index(documents) -> dict:
+    return {(row.index_name, row.document_id): row.body for row in documents.collect()}
+
+
 def apply_requests(index: dict, folder: str) -> dict:
     """Do to a dict what the request files would do to a search index."""
-    for file in Path(folder).rglob("*.ndjson"):
+    for file in sorted(Path(folder).glob("*.ndjson")):
         lines = iter(file.read_text().splitlines())
         for line in lines:
             ((verb, target),) = json.loads(line).items()
@@ -43,9 +47,20 @@ def test_reruns_send_only_the_difference_and_leave_the_index_equal_to_the_views(
     for number, documents in enumerate([before, before, after]):
         run = deliver(documents, BulkFiles(f"{folder}/{number}"), folder, HASTY)
         sent.append(run.details["sent"])
-        assert apply_requests(index, f"{folder}/{number}") == {row[:2]: row.body for row in documents.collect()}
+        assert apply_requests(index, f"{folder}/{number}") == as_index(documents)
     assert sent == [7, 0, 2]
-    assert_same_rows(summarize(run.read("receipts")), [("transferstats", 1, 0, 0, 0), ("anomalies", 0, 1, 0, 0)])
+    summary = summarize(run.read("receipts"))
+    assert_same_rows(summary, [("transferstats", 1, 0, 0, 0), ("anomalies", 0, 1, 0, 0)])
+
+
+def test_what_a_run_sent_before_it_died_is_put_right_by_the_next(folder, documents_of, stopping_at_commit):
+    transport, wanted = BulkFiles(f"{folder}/sent"), documents_of(transfer(0))
+    deliver(wanted, transport, folder)
+    with stopping_at_commit(2):
+        deliver(documents_of(transfer(0, transfer_time=9.0), transfer(1)), transport, folder)
+    assert len(apply_requests({}, transport.folder)) == 7
+    deliver(wanted, transport, folder)
+    assert apply_requests({}, transport.folder) == as_index(wanted)
 
 
 def test_only_what_the_index_was_too_busy_for_is_sent_again(documents_of):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwatch.errors import SchemaError
+from haulwatch.functions.times import as_utc
 from haulwatch.jobs.ingest import archive_log, extract_outbound, ingest_export, read_archive
 from haulwatch.jobs.polling import LogPoller
 from haulwatch.operators.exports import parse_lines
@@ -112,6 +113,11 @@ def test_a_poll_has_the_database_select_its_slice(spark, folder, database):
     assert_same_rows(poller.anomalies().select("transfer_id"), [(2**40,)])
 
 
+def test_the_database_finds_its_own_earliest_time(spark, database):
+    assert database().earliest_time(spark) == as_utc(at(0.123456))
+    assert database("nothing").earliest_time(spark) is None
+
+
 def test_credentials_are_not_shown():
     # A made-up password.
     assert "sesame" not in repr(DatabaseLog("jdbc:x://host?password=sesame", "t", {"password": "sesame"}))

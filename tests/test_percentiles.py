@@ -109,8 +109,7 @@ def test_thinning_weighted_groups_changes_no_interpolated_percentile(lopsided):
 def test_no_large_group_reaches_the_sort(lopsided):
     rows, groups = lopsided
     weighted = rows.selectExpr("key", "value AS _value", "1L AS _weight")
-    indexes = [f"floor(row_count * {fraction})" for fraction in RANKED.values()]
-    thinned = percentiles._thin_large_groups(weighted, ["key"], indexes, LIMIT)
+    thinned = percentiles._thin_large_groups(weighted, ["key"], RANKED.values(), LIMIT)
     sizes = thinned.groupBy("key").agg(F.count("*"), F.sum("_weight")).collect()
     assert max(left for _, left, _ in sizes) <= 1.5 * LIMIT
     assert {key: weight for key, _, weight in sizes} == {key: len(own) for key, own in groups.items()}

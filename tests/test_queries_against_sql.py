@@ -29,6 +29,7 @@ STATEMENTS = {
     views.top_protocols_and_apis: views_sql.TOP_PROTOCOLS_AND_APIS,
     views.view_reconciliation: views_sql.VIEW_RECONCILIATION,
     views.traffic_spikes: views_sql.TRAFFIC_SPIKES,
+    views.repeated_transfers: views_sql.REPEATED_TRANSFERS,
     views.volume_views_refresh: views_sql.VOLUME_VIEW_CHANGES,
     views.transfer_stats_refresh: views_sql.PERCENTILE_VIEW_CHANGES,
     logs.rejected_transfers: logs_sql.REJECTED_TRANSFERS,
@@ -37,12 +38,14 @@ STATEMENTS = {
     logs.archive_time_slice: logs_sql.ARCHIVE_TIME_SLICE,
     logs.log_upsert_job: logs_sql.MERGED_LOG,
     logs.missed_by_cursor: logs_sql.MISSED_BY_CURSOR,
+    logs.lookback_coverage: logs_sql.LOOKBACK_COVERAGE,
     anomalies.score_transfers: anomalies_sql.SCORED_TRANSFERS,
     anomalies.detect_anomalies_job: anomalies_sql.ANOMALY_DOCUMENTS,
     anomalies.poll_anomalies_job: anomalies_sql.ANOMALIES_SINCE_CURSOR,
     anomalies.poll_with_lookback: anomalies_sql.SCORED_WITH_LOOKBACK,
     anomalies.poll_run_counts: anomalies_sql.POLL_RUN_COUNTS,
     anomalies.anomaly_corrections: anomalies_sql.ANOMALY_CORRECTIONS,
+    anomalies.daily_detection_counts: anomalies_sql.DAILY_DETECTION_COUNTS,
     anomalies.search_index_delivery: anomalies_sql.DOCUMENTS_PER_INDEX,
     anomalies.farthest_transfers: anomalies_sql.FARTHEST_TRANSFERS,
     anomalies.anomaly_causes: anomalies_sql.ANOMALY_CAUSES,

@@ -53,8 +53,9 @@ def test_daily_updates_weigh_each_center_by_its_rows_so_far(spark, data, model):
         labels, _ = nearest(today, centers)
         for index, cluster_id in enumerate(model.cluster_ids):
             own = today[labels == index]
-            if len(own):
-                centers[index] = (weights[index] * centers[index] + own.sum(axis=0)) / (weights[index] + len(own))
+            total = weights[index] * centers[index] + own.sum(axis=0)
             weights[index] += len(own)
+            if len(own):
+                centers[index] = total / weights[index]
             history.append((date, cluster_id, len(own), weights[index], centers[index].tolist()))
     assert_same_rows(saved_model.daily_centroid_updates(spark, data.path), history)

@@ -33,7 +33,8 @@ def test_the_rule_is_strict_per_cluster_and_ties_go_to_the_lowest_id(spark):
         (900, 0.0, 9, 0.0, "no_threshold"),
     ]
     scored = score(points(spark, *(row[:2] for row in expected)), MODEL)
-    assert_same_rows(scored.select("file_size", "transfer_time", "cluster_id", "distance", "status"), expected)
+    verdicts = scored.select("file_size", "transfer_time", "cluster_id", "distance", "status")
+    assert_same_rows(verdicts, expected)
 
 
 def test_an_unknown_protocol_is_flagged_or_when_strict_fails_the_job(spark):
@@ -95,4 +96,5 @@ def test_detection_publishes_quarantines_and_counts_and_a_rerun_adds_nothing(spa
     published = VersionedFolder(spark, folder).current()
     assert published.details == {"checked_count": 2, "flagged_count": 1, "quarantined": 1}
     assert_same_rows(published.read("anomalies"), [(2, "FTP", 0, 6.0, "2016-1-7 9:5:3", "anomaly")])
-    assert_same_rows(published.read("quarantine").select("transfer_id", "reasons"), [(3, ["non_finite_time"])])
+    quarantine = published.read("quarantine").select("transfer_id", "reasons")
+    assert_same_rows(quarantine, [(3, ["non_finite_time"])])

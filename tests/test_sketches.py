@@ -45,7 +45,8 @@ def test_daily_percentiles(spark, data_dir, outbound):
 
 def test_cluster_thresholds(spark, data_dir):
     found = {row[0]: row[1:] for row in estimates.approx_cluster_thresholds(spark, data_dir).collect()}
-    for key, distances in pd.read_parquet(f"{data_dir}/model_distances.parquet").groupby("cluster_id").distance:
+    table = pd.read_parquet(f"{data_dir}/model_distances.parquet")
+    for key, distances in table.groupby("cluster_id").distance:
         count, *percentiles, highest = found.pop(key)
         assert_near_ranks(distances, count, percentiles, (0.75, 0.9, 0.95, 0.99), 0.001)
         assert highest == distances.max()

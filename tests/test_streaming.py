@@ -5,8 +5,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from haulwatch.plans import anomalies_sql, streams_sql
 from haulwatch.operators.kmeans import KMeansSettings
+from haulwatch.plans import anomalies_sql, streams_sql
 from haulwatch.sources.model_store import ModelStore
 from haulwatch.sources.tables import read_stream
 from haulwatch.sources.versions import VersionedFolder
@@ -15,7 +15,16 @@ from haulwatch.streaming.exports import ExportIngest
 from haulwatch.streaming.feed import CurrentVerdicts, FeedLateness, UnfinishedTransfers
 from haulwatch.streaming.retraining import RetrainingPolicy, SwappingDetector
 from haulwatch.streaming.views import FeatureMoments, TransferStats, VolumeViews
-from tests.builders import FIVE_SECOND_MODEL, at, cluster, export_line, lines_of, log_of, plane_model, transfer
+from tests.builders import (
+    FIVE_SECOND_MODEL,
+    at,
+    cluster,
+    export_line,
+    lines_of,
+    log_of,
+    plane_model,
+    transfer,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 SCORING_JOBS = (Anomalies, AnomalyRate, AnomalyEpisodes, CurrentVerdicts)

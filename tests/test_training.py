@@ -9,7 +9,7 @@ import pytest
 
 from haulwatch.errors import NoTrainingRowsError, SetupError
 from haulwatch.jobs.training import recalibrate, train_and_save, train_then_detect
-from haulwatch.operators import kmeans, tiles
+from haulwatch.operators import kmeans, tile_math, tiles
 from haulwatch.operators.features import fit_scaler
 from haulwatch.operators.kmeans import KMeansSettings
 from haulwatch.operators.scoring import score
@@ -48,7 +48,7 @@ def assert_judged_by_own_training_rows(verdicts: pd.DataFrame, rows: pd.DataFram
 
 @pytest.mark.parametrize("direct_sum_rows", [0, 10**9])
 def test_tiles_sum_exactly_what_the_rows_would(larger_sample, monkeypatch, direct_sum_rows):
-    monkeypatch.setattr(tiles, "_SHARD_ROWS", 4_000)
+    monkeypatch.setattr(tile_math, "_PACKED_ROWS", 4_000)
     monkeypatch.setattr(tiles, "_DIRECT_SUM_ROWS", direct_sum_rows)
     rows, vectors = scorable(larger_sample.log()), standardised(trainable_rows(larger_sample))
     scaler = fit_scaler(rows)
@@ -68,7 +68,8 @@ def test_tiles_sum_exactly_what_the_rows_would(larger_sample, monkeypatch, direc
 @pytest.mark.parametrize("tables", ["larger_sample", "awkward"])
 def test_the_trained_model_is_good_and_describes_its_rows(spark, request, tables):
     data = request.getfixturevalue(tables)
-    clusters, vectors = training.train_model_job(spark, data.path).toPandas(), standardised(trainable_rows(data))
+    clusters = training.train_model_job(spark, data.path).toPandas()
+    vectors = standardised(trainable_rows(data))
     assert len(clusters) == 13
     assert_describes(clusters, vectors)
     assert clusters.cluster_cost.sum() <= SLACK * best_cost_of_ten(vectors, 13)
