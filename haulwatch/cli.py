@@ -19,7 +19,7 @@ from haulwatch.model import ALERT_PERCENT, THRESHOLD_PERCENTS, Model
 from haulwatch.operators.kmeans import KMeansSettings
 from haulwatch.operators.training import Sampling
 from haulwatch.plans.catalog import QUERIES
-from haulwatch.session import create_session
+from haulwatch.session import checkpoint, create_session
 from haulwatch.sources.database import DatabaseLog
 from haulwatch.sources.model_store import ModelStore
 from haulwatch.sources.search_index import BulkFiles, HttpBulk
@@ -130,9 +130,9 @@ def _poll(spark: SparkSession, args: Namespace) -> None:
     start = args.cursor or (_database(args).earliest_time(spark) if args.database else None)
     poller = polling.LogPoller(spark, _model(spark, args), args.output, start)
     if args.until:
-        poller.poll(_log(spark, args), args.until)
+        poller.poll(_live_log(spark, args), args.until)
     else:
-        poller.follow(lambda: _log(spark, args))
+        poller.follow(lambda: _live_log(spark, args))
 
 
 def _poll_feed(spark: SparkSession, args: Namespace) -> None:
@@ -270,6 +270,12 @@ def _summary(function: Callable) -> str:
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
+    """The log, for a job that reads it more than once and has to find the same rows each time."""
+    log = _live_log(spark, args)
+    return checkpoint(log) if args.database else log
+
+
+def _live_log(spark: SparkSession, args: Namespace) -> DataFrame:
     return _database(args).read(spark) if args.log.startswith("jdbc:") else read_log(spark, args.log)
 
 

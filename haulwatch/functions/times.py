@@ -98,3 +98,8 @@ def parse_time(text: Column) -> Column:
     """Read a padded or unpadded UTC time, dropping any fraction. Null if no such time exists."""
     in_utc = F.concat(F.substring_index(text, ".", 1), F.lit("Z"))
     return F.when(text.rlike(_TIME_TEXT), in_utc.try_cast("timestamp"))
+
+
+def parse_label(label: Column) -> Column:
+    """The inverse of ``time_label``, which does not pad even the year."""
+    return parse_time(F.concat(F.repeat(F.lit("0"), 5 - F.instr(label, "-")), label))

@@ -12,7 +12,7 @@ from haulwatch.operators.documents import ANOMALIES, ROLLUP_VIEWS, anomaly_docum
 from haulwatch.operators.scoring import score
 from haulwatch.operators.validation import scorable_in_time
 from haulwatch.schemas import conform
-from haulwatch.session import checkpoint, observed
+from haulwatch.session import observed
 from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.sources.search_index import BulkSettings, Transport, send
 from haulwatch.sources.versions import Version, VersionedFolder
@@ -52,12 +52,15 @@ def deliver(
     """
     spark = documents.sparkSession
     ledger = KeyedTable(spark, f"{state}/ledger", _LEDGER_COLUMNS, _ADDRESS)
-    pending = checkpoint(
+    differing = (
         documents.withColumn("fingerprint", F.xxhash64("body"))
         .join(ledger.read().withColumnRenamed("fingerprint", "delivered"), _ADDRESS, "full")
         .where("(fingerprint = delivered) IS NOT TRUE")
         .drop("delivered")
     )
+    run = VersionedFolder(spark, f"{state}/runs").begin()
+    run.write("outbox", differing)
+    pending = run.read("outbox")
     # Until its receipt is in, nobody knows what the index holds of a document. Noting that first
     # lets the next run put it right even if this one dies while it is sending.
     ledger.upsert(pending.withColumn("fingerprint", F.lit(None).cast("bigint")))
@@ -67,7 +70,6 @@ def deliver(
         F.expr("count_if(attempts > 1) AS retried"),
         F.expr(f"count_if(NOT {_IS_ACCEPTED}) AS refused"),
     )
-    run = VersionedFolder(spark, f"{state}/runs").begin()
     run.write("receipts", receipts)
     publish(run, "deliver", **outcome.get)
     ledger.upsert(run.read("receipts").where(_IS_ACCEPTED), is_deleted=F.isnull("fingerprint"))

@@ -1,24 +1,26 @@
 """Scoring transfers with a frozen model and publishing the flagged ones."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from haulwatch.errors import ModelError
 from haulwatch.jobs.reporting import publish
 from haulwatch.model import ALERT_PERCENT, Model
-from haulwatch.operators.alerts import verdict_counts
 from haulwatch.operators.documents import ANOMALIES, anomaly_documents
 from haulwatch.operators.scoring import score
-from haulwatch.operators.validation import DETECTION_COLUMNS, rejects, scorable_in_time
-from haulwatch.schemas import conform, ddl
-from haulwatch.session import in_parallel, local_frame, observed
+from haulwatch.operators.validation import DETECTION_COLUMNS, is_usable, outbound, rejects
+from haulwatch.schemas import TRANSFER_COLUMNS, conform, ddl
+from haulwatch.session import cached, local_frame, observed
 from haulwatch.sources.versions import Version, VersionedFolder
 
 
 def detect_anomalies(
     log: DataFrame, model: Model, output: str, percent: int = ALERT_PERCENT, strict: bool = False
 ) -> Version:
-    """Score the whole log and publish its anomalies, replacing those of any earlier run."""
+    """Score the whole log and publish its anomalies, replacing those of any earlier run.
+
+    With ``strict``, a protocol that the model does not know fails the run instead of being flagged.
+    """
     log = conform(log)
     version = VersionedFolder(log.sparkSession, output).begin()
     return publish(version, "detect", **write_anomalies(version, log, model, percent, strict))
@@ -29,16 +31,18 @@ def write_anomalies(
 ) -> dict[str, int]:
     """Write the flagged transfers as JSON documents, and the unscorable ones to ``quarantine``.
 
-    This is the step that batch, polling and streaming detection share. It returns their counts.
+    This is the step that batch, polling and streaming detection share, and it returns their counts.
+    The log is read once, so the two outputs agree even if it is a table that is being written to.
     """
-    scored = score(scorable_in_time(log), model, percent=percent, strict=strict)
-    scored, verdicts = observed(scored, *verdict_counts())
-    _, quarantined = in_parallel(
-        log.sparkSession,
-        partial(version.write, ANOMALIES.name, anomaly_documents(scored), format="json"),
-        partial(version.write, "quarantine", rejects(log, DETECTION_COLUMNS)),
-    )
-    return {**verdicts.get, "quarantined": quarantined}
+    rows = outbound(log).select(*TRANSFER_COLUMNS, is_usable(*DETECTION_COLUMNS).alias("is_checked"))
+    scored, seen = observed(score(rows, model, percent=percent), F.count_if("is_checked").alias("checked"))
+    with cached(scored.where("is_flagged OR NOT is_checked")) as unusual:
+        flagged = unusual.where("is_checked")
+        if strict and (unknown := flagged.where("cluster_id IS NULL").first()):
+            raise ModelError(f"the model does not know the protocol {unknown.protocol!r}")
+        documents = version.write(ANOMALIES.name, anomaly_documents(flagged), format="json")
+        quarantined = version.write("quarantine", rejects(unusual, DETECTION_COLUMNS))
+    return {"checked_count": seen.get["checked"], "flagged_count": documents, "quarantined": quarantined}
 
 
 def all_anomalies(folder: VersionedFolder) -> DataFrame:

@@ -67,10 +67,9 @@ class StoredView:
         """
         log, feed = conform(log), conform(feed, FEED_COLUMNS)
         table, in_touched_seconds = self.table(log.sparkSession, folder), _touched_by(feed, log)
-        rows = changes.current_log(
-            in_touched_seconds(log.select("*", rollups.bucket())), changes.latest_versions(feed)
-        )
-        stored, fresh = table.read(in_touched_seconds), self.compute(rows)
+        touched = in_touched_seconds(outbound(log, "inserted_time").select("*", rollups.bucket()))
+        fresh = self.compute(checkpoint(changes.current_log(touched, feed)))
+        stored = table.read(in_touched_seconds)
         patch = checkpoint(changes.differences(stored, fresh, [*self.keys], [*self.values]))
         if not patch.isEmpty():
             table.upsert(patch, is_deleted=F.col("change_kind") == "delete")

@@ -5,7 +5,7 @@ time. Every value is standardised, the 0/1 ones too. A model checks itself when
 any instance is safe to score with.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -70,11 +70,13 @@ class Scaler:
         """What a raw 0 or 1 scales to, for each protocol."""
         return self.scale(np.full(self.width, value))[: len(self.protocols)]
 
-    def vector(self, position: int, scaled_size: float, scaled_time: float) -> np.ndarray:
-        """The standardised vector of a transfer whose protocol is at ``position``."""
-        vector = np.append(self.indicator(0.0), [scaled_size, scaled_time])
-        vector[position] = self.indicator(1.0)[position]
-        return vector
+    def vectors(self, points: Iterable[tuple[int, float, float]]) -> np.ndarray:
+        """The full standardised vectors of (protocol position, scaled size, scaled time) points."""
+        points, present = list(points), self.indicator(1.0)
+        vectors = self.scale(np.zeros((len(points), self.width)))
+        for vector, (position, size, time) in zip(vectors, points):
+            vector[[position, -2, -1]] = present[position], size, time
+        return vectors
 
     def protocol_terms(self, centers: np.ndarray) -> np.ndarray:
         """Per protocol and center, what the protocol dimensions add to the squared distance.

@@ -23,6 +23,7 @@ from haulwatch.functions.times import (
 )
 from haulwatch.model import Model
 from haulwatch.operators.scoring import score
+from haulwatch.operators.skew import broadcast_if_small
 from haulwatch.operators.validation import (
     DETECTION_COLUMNS,
     FEATURE_COLUMNS,
@@ -31,6 +32,7 @@ from haulwatch.operators.validation import (
     scorable_in_time,
 )
 from haulwatch.schemas import TRANSFER_COLUMNS
+from haulwatch.session import checkpoint
 
 _LOOKBACKS = (POLL_SECONDS, MINUTE, 10 * MINUTE, HOUR, DAY, 7 * DAY)
 
@@ -47,8 +49,9 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return newest_per_key(feed.select(*TRANSFER_COLUMNS, "change_id"), ["transfer_id"], "change_id")
 
 
-def current_log(log: DataFrame, latest: DataFrame) -> DataFrame:
-    """The log with each of the ``latest`` versions in place of its transfer's row, or added."""
+def current_log(log: DataFrame, feed: DataFrame) -> DataFrame:
+    """The log with each transfer's latest version in place of its row, or added."""
+    latest = latest_versions(feed)
     untouched = log.select(*TRANSFER_COLUMNS).join(latest, "transfer_id", "anti")
     return untouched.unionByName(latest.select(*TRANSFER_COLUMNS))
 
@@ -92,9 +95,11 @@ def missed_by_cursor(log: DataFrame, feed: DataFrame, poll_seconds: int = POLL_S
         F.min(F.when(is_timed, F.col("visible_time"))).alias("ready_time"),
         F.min("visible_time").alias("first_visible"),
     )
+    late = checkpoint(transfers.where("ready_time >= slice_end"))
+    # Looking the few late ids up in the log spares shuffling all of the log's.
+    late_ids = broadcast_if_small(late.select("transfer_id"))
     return (
-        transfers.where("ready_time >= slice_end")
-        .join(log, "transfer_id", "anti")
+        late.join(log.select("transfer_id").join(late_ids, "transfer_id", "semi"), "transfer_id", "anti")
         .withColumn("delay", micros_between("slice_end", "ready_time"))
         .selectExpr(
             "transfer_id",

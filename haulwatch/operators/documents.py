@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.evaluation import evaluated_once
-from haulwatch.functions.times import parse_time, time_label, utc_date
+from haulwatch.functions.times import parse_label, time_label, utc_date
 from haulwatch.operators import rollups
 from haulwatch.operators.skew import with_running_sum
 
@@ -84,7 +84,7 @@ def volume_series(documents: DataFrame, by: str = "protocol") -> DataFrame:
 
     A document that was published several times counts once.
     """
-    second = evaluated_once(parse_time(F.col("insertedat"))).alias("second_start")
+    second = evaluated_once(parse_label(F.col("insertedat"))).alias("second_start")
     series = documents.distinct().select(second, by, *rollups.VOLUME_MEASURES)
     totals = with_running_sum(
         series,

@@ -73,9 +73,12 @@ def restarts(rows: DataFrame, settings: KMeansSettings = KMeansSettings()) -> Da
 
 def reproducible_fit(rows: DataFrame, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """A fit without randomness, naming the transfer at which each of its centers started."""
-    with Tiles(rows, {None: fit_scaler(rows)}) as tiles:
-        centers, started_at = farthest_first(tiles, None, settings.k)
-        fits = refine(tiles, [(None, centers)] if started_at else [], settings)
+    scaler = fit_scaler(rows)
+    with Tiles(rows, {None: scaler}) as tiles:
+        starts = farthest_first(tiles, None, settings.k)
+        centers = scaler.vectors((row.position, row.size, row.time) for row in starts)
+        fits = refine(tiles, [(None, centers)] if starts else [], settings)
+    started_at = [row.transfer_id for row in starts]
     clusters = [
         (cluster_id, *cluster)
         for fit in fits

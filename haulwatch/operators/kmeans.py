@@ -9,6 +9,7 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Row
 
 from haulwatch.model import MAX_CLUSTERS, Scaler
 from haulwatch.operators import tile_math
@@ -50,10 +51,14 @@ def fit_from_random_starts(
 ) -> dict[tuple[Hashable, int], list[Fit]]:
     """The fit of every start, for each training set and each k (by default ``settings.k``)."""
     sample_rows = min(_SAMPLE_ROWS, _ALL_SAMPLE_ROWS // max(len(tiles.scalers), 1))
-    samples = tiles.seeding_samples(sample_rows, settings.seed)
-    problems = [(key, k) for key in samples for k in ks or [settings.k]]
+    ks = ks or [settings.k]
+    samples = {
+        key: _with_enough_vectors(tiles, key, sample, max(ks))
+        for key, sample in tiles.seeding_samples(sample_rows, settings.seed).items()
+    }
+    problems = [(key, k) for key in samples for k in ks]
     runs = [
-        (key, _random_start(tiles, key, samples[key], k, settings, start))
+        (key, _random_start(tiles.scalers[key], samples[key], k, settings, start))
         for key, k in problems
         for start in range(settings.starts)
     ]
@@ -88,20 +93,20 @@ def refine(
     ]
 
 
-def farthest_first(
-    tiles: Tiles, key: Hashable, k: int, centers: np.ndarray | None = None
-) -> tuple[np.ndarray, list[int]]:
-    """Extend ``centers`` towards ``k``, each time by the row farthest from those chosen so far.
+def farthest_first(tiles: Tiles, key: Hashable, k: int, taken: Sequence[tuple] = ()) -> list[Row]:
+    """Choose rows until there are ``k`` with the points ``taken``, each the farthest from those so far.
 
     Nothing is random: ties, including the very first choice, go to the lowest transfer id. Stops
-    early once every row lies on a center. Also returns the ids of the rows that it chose.
+    early once every row lies on a chosen one.
     """
-    scaler, chosen = tiles.scalers[key], []
-    centers = np.empty((0, scaler.width)) if centers is None else centers
-    while len(centers) < k and (row := tiles.farthest(key, centers)) and row.squared > 0:
-        centers = np.vstack([centers, scaler.vector(row.position, row.size, row.time)])
-        chosen.append(row.transfer_id)
-    return centers, chosen
+    points, chosen = list(taken), []
+    while len(points) < k:
+        row = tiles.farthest(key, tiles.scalers[key].vectors(points))
+        if row is None or row.squared == 0:
+            break
+        points.append((row.position, row.size, row.time))
+        chosen.append(row)
+    return chosen
 
 
 def cluster_sizes(sums: np.ndarray) -> np.ndarray:
@@ -118,15 +123,19 @@ def mean_centers(scaler: Scaler, centers: np.ndarray, sums: np.ndarray) -> np.nd
     return np.where(weights > 0, means, centers)
 
 
-def _random_start(
-    tiles: Tiles, key: Hashable, sample: Points, k: int, settings: KMeansSettings, start: int
-) -> np.ndarray:
+def _with_enough_vectors(tiles: Tiles, key: Hashable, sample: Points, k: int) -> Points:
+    """If the sample has fewer than ``k`` distinct vectors, add any others that the set has."""
+    if sample.weight.max() == 1:
+        return sample
+    distinct = sorted(set(zip(sample.position, sample.size, sample.time)))
+    for row in farthest_first(tiles, key, k, distinct):
+        sample = Points(*map(np.append, sample, (row.position, row.size, row.time, 1.0)))
+    return sample
+
+
+def _random_start(scaler: Scaler, sample: Points, k: int, settings: KMeansSettings, start: int) -> np.ndarray:
     """Starting centers that already suit the sample, which saves passes over all rows."""
-    scaler = tiles.scalers[key]
     centers = _spread_out(scaler, sample, k, np.random.default_rng([settings.seed, k, start]))
-    if len(centers) < k and sample.weight.max() > 1:
-        # The sample ran out of distinct vectors, but the rows that it left out may hold more.
-        centers, _ = farthest_first(tiles, key, k, centers)
     for _ in range(settings.max_iterations):
         sums = tile_math.cluster_sums(sample, short_form(scaler, centers))
         centers, before = mean_centers(scaler, centers, sums), centers
@@ -140,7 +149,7 @@ def _spread_out(scaler: Scaler, sample: Points, k: int, random: np.random.Genera
     centers, squared, odds = [], np.inf, sample.weight
     while len(centers) < k and odds.sum() > 0:
         picks = random.choice(len(odds), _CANDIDATES_PER_SEED if centers else 1, p=odds / odds.sum())
-        candidates = np.array([scaler.vector(*point) for point in zip(*sample.take(picks)[:3])])
+        candidates = scaler.vectors(zip(sample.position[picks], sample.size[picks], sample.time[picks]))
         to_candidates = tile_math.squared_distances(sample, short_form(scaler, candidates))
         outcomes = np.minimum(squared, to_candidates)
         best = (outcomes * sample.weight).sum(axis=1).argmin()

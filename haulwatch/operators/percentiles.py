@@ -11,7 +11,8 @@ first: its value range is cut into slices, the slices are counted, and those far
 rank are replaced by single rows that carry their counts. All ranks stay where they were, so the
 answer is exact. A sample decides which groups to thin and where to cut, which affects only speed.
 
-Keys and values must not be null. With a ``weight`` column, a row stands for that many equal rows.
+The input may be read several times and has to be the same each time. Keys and values must not be
+null. With a ``weight`` column, a row stands for that many equal rows.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -19,7 +20,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.operators.skew import GROUP_LIMIT, largest_groups, source_bytes
+from haulwatch.operators.skew import GROUP_LIMIT, estimated_source_rows, largest_groups
 from haulwatch.session import checkpoint, held_in_plan
 
 # Both definitions use only values within this many ranks of p * n.
@@ -27,8 +28,6 @@ _REACH = 2
 _MAX_CUTS = 1_023
 # The sample has about this many rows of a group that is just at the limit.
 _SAMPLED_AT_LIMIT = 256
-# An input no larger than one group of rows of this size is not searched for large groups.
-_BYTES_PER_ROW = 100
 
 
 def ranked_percentiles(
@@ -88,7 +87,7 @@ def _ranked_near(
     if group_limit < _MAX_CUTS:
         raise ValueError(f"thinning cannot bring a group below {_MAX_CUTS} rows")
     weighted = rows.selectExpr(*keys, f"{value} AS _value", f"bigint({weight or 1}) AS _weight")
-    if source_bytes(weighted) > group_limit * _BYTES_PER_ROW:
+    if estimated_source_rows(weighted) > group_limit:
         weighted = _thin_large_groups(weighted, keys, fractions, group_limit)
     is_near = " OR ".join(f"{_has_reached(p)} AND NOT {_has_passed(p)}" for p in fractions)
     return _with_ranks(weighted, keys).where(is_near)

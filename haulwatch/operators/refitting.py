@@ -9,7 +9,7 @@ from haulwatch.model import ALERT_PERCENT, MAX_PROTOCOLS, Model
 from haulwatch.operators.kmeans import KMeansSettings, cluster_sizes, mean_centers, refine
 from haulwatch.operators.scoring import ClusterSpace
 from haulwatch.operators.thresholds import distance_percentiles
-from haulwatch.operators.tiles import Tiles
+from haulwatch.operators.tiles import FiledTiles, Tiles
 from haulwatch.operators.validation import FEATURE_COLUMNS
 from haulwatch.session import cached, collect_at_most, local_frame
 
@@ -58,9 +58,7 @@ def daily_updates(rows: DataFrame, model: Model) -> DataFrame:
     centers = model.centers
     weights = np.array([cluster.training_rows for cluster in model.clusters])
     history = []
-    # Ranges keep a date's rows together, yet spread a busy date over as many tasks as it needs.
-    by_date = dated.repartitionByRange("log_date", "transfer_id")
-    with Tiles(by_date, dict.fromkeys(dates, model.scaler), "log_date") as tiles:
+    with FiledTiles(dated, dict.fromkeys(dates, model.scaler), "log_date") as tiles:
         for date in dates:
             (sums,) = tiles.cluster_sums([(date, centers)])
             gained = cluster_sizes(sums)

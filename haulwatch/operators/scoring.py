@@ -5,6 +5,7 @@ and runs at nearly the speed of the scan. The same code scores batches and strea
 """
 
 from collections.abc import Callable, Hashable, Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -32,26 +33,19 @@ _STATUS = f"""
 """
 
 
-def score(
-    rows: DataFrame,
-    models: Models,
-    by: str | None = None,
-    percent: int = ALERT_PERCENT,
-    strict: bool = False,
-) -> DataFrame:
+def score(rows: DataFrame, models: Models, by: str | None = None, percent: int = ALERT_PERCENT) -> DataFrame:
     """Add ``cluster_id``, ``distance``, ``threshold``, ``status`` and ``is_flagged``.
 
     A transfer that the model cannot judge is flagged too: as ``unknown_protocol``, or as
-    ``no_threshold`` if its cluster had no training rows. With ``strict``, an unknown protocol
-    fails the job instead. Rows that are not scorable pass through with a meaningless verdict.
+    ``no_threshold`` if its cluster had no training rows. Rows that are not scorable pass through
+    with a meaningless verdict.
     """
     space = ClusterSpace(models, by)
-    unknown = "raise_error(concat('the model does not know ', protocol))" if strict else "NULL"
     return (
         space.with_nearest(rows, keep_unknown=True)
         .selectExpr(
             *_quoted(rows),
-            f"if(is_known, {space.cluster_id()}, {unknown}) AS cluster_id",
+            f"if(is_known, {space.cluster_id()}, NULL) AS cluster_id",
             "if(is_known, distance, NULL) AS distance",
             f"if(is_known, {space.threshold(percent)}, NULL) AS threshold",
         )
@@ -74,16 +68,14 @@ class ClusterSpace:
     """
 
     def __init__(self, models: Models, by: str | None = None) -> None:
-        self._models = {None: models} if isinstance(models, Model) else models
-        self._slots = Slots({key: model.scaler for key, model in self._models.items()}, by)
-        self.k = max((len(model.clusters) for model in self._models.values()), default=1)
+        models = {None: models} if isinstance(models, Model) else models
+        self._slots = Slots({key: model.scaler for key, model in models.items()}, by)
+        self.k = max((len(model.clusters) for model in models.values()), default=1)
         if len(self._slots.pairs) * self.k > MAX_PROTOCOL_CLUSTER_PAIRS:
             raise ModelError(f"{self.k:,} clusters of so many protocols are too many to send to tasks")
         self._squared_columns = [f"squared_{index}" for index in range(self.k)]
-        terms = {
-            key: model.scaler.protocol_terms(model.centers).tolist()
-            for key, model in self._models.items()
-        }
+        self._clusters = [self._padded(model.clusters) for model in models.values()]
+        terms = {key: model.scaler.protocol_terms(model.centers).tolist() for key, model in models.items()}
         self._terms = [self._padded(terms[key][position]) for key, position in self._slots.pairs]
 
     def with_nearest(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -100,10 +92,7 @@ class ClusterSpace:
         self, value: Callable[[Cluster], float | None], index: str = "nearest", kind: str = "double"
     ) -> str:
         """SQL for a ``value`` of the cluster at ``index`` in the row's model."""
-        numbers = {key: number for number, key in enumerate(self._models)}
-        model = self._slots.constant((numbers[key] for key, _ in self._slots.pairs), "int")
-        clusters = (each for own in self._models.values() for each in self._padded(own.clusters))
-        return constant_at(f"{model} * {self.k} + {index}", map(value, clusters), kind)
+        return constant_at(f"scope * {self.k} + {index}", map(value, chain(*self._clusters)), kind)
 
     def cluster_id(self, index: str = "nearest") -> str:
         """SQL for the id of the cluster at ``index``."""
@@ -117,18 +106,15 @@ class ClusterSpace:
 
     def protocol_term(self) -> str:
         """SQL for what the protocol dimensions add to the squared distance to the nearest center."""
-        terms = (term for own in self._terms for term in own)
-        return constant_at(f"slot * {self.k} + nearest", terms)
+        return constant_at(f"slot * {self.k} + nearest", chain(*self._terms))
 
     def _with_squared_distances(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        clusters = [self._padded(self._models[key].clusters) for key, _ in self._slots.pairs]
         squares = []
         for index, name in enumerate(self._squared_columns):
             term = self._slots.constant(terms[index] for terms in self._terms)
-            size, time = (
-                f"({column} - {self._slots.constant(own[index].center[axis] for own in clusters)})"
-                for column, axis in (("scaled_size", -2), ("scaled_time", -1))
-            )
+            centers = [clusters[index].center for clusters in self._clusters]
+            size = f"(scaled_size - {constant_at('scope', (center[-2] for center in centers))})"
+            time = f"(scaled_time - {constant_at('scope', (center[-1] for center in centers))})"
             squares.append(f"{term} + {size} * {size} + {time} * {time} AS {name}")
         return self._slots.locate(rows, keep_unknown).selectExpr("*", *squares)
 

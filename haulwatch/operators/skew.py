@@ -15,11 +15,16 @@ GROUP_LIMIT = 100_000
 # them. Any other group holds under 1/4096 of the rows and goes the ordinary, equally exact way.
 MAX_SPLIT_GROUPS = 4_096
 
+_STORED_BYTES_PER_VALUE = 5
 
-def source_bytes(frame: DataFrame) -> int:
-    """The size of all that ``frame`` reads, without running it; huge where Spark cannot tell."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+def estimated_source_rows(frame: DataFrame) -> int:
+    """Guess from the sizes of its sources how many rows ``frame`` reads; huge if one has no size."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(
+        int(str(source.stats().sizeInBytes())) // (_STORED_BYTES_PER_VALUE * max(source.output().size(), 1))
+        for source in map(leaves.apply, range(leaves.size()))
+    )
 
 
 def fits_broadcast(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:

@@ -42,6 +42,7 @@ class Slots:
 
     def __init__(self, scalers: Mapping[Hashable, Scaler], by: str | None = None) -> None:
         self._scalers, self._by = scalers, by
+        self.scopes = {key: scope for scope, key in enumerate(scalers)}
         self.pairs = [
             (key, position)
             for key, scaler in scalers.items()
@@ -55,10 +56,10 @@ class Slots:
         return constant_at("slot", values, kind)
 
     def locate(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add ``slot`` and the row's vector in short form: ``position`` and the scaled measures.
+        """Add ``slot``, ``scope``, which numbers the row's model, and its vector in short form.
 
-        Rows without a slot are dropped, or with ``keep_unknown`` are kept with ``is_known`` false
-        and meaningless values.
+        That is the protocol's ``position`` with ``scaled_size`` and ``scaled_time``. Rows without a
+        slot are dropped, or with ``keep_unknown`` stay with ``is_known`` false and meaningless values.
         """
         located = self._with_place(rows).selectExpr(
             "* EXCEPT (_place)",
@@ -68,9 +69,9 @@ class Slots:
         if not keep_unknown:
             located = located.where("is_known")
         position = self.constant((position for _, position in self.pairs), "int")
-        return located.selectExpr(
+        scope = self.constant((self.scopes[key] for key, _ in self.pairs), "int")
+        return located.selectExpr("*", f"{position} AS position", f"{scope} AS scope").selectExpr(
             "*",
-            f"{position} AS position",
             f"{self._scaled('file_size', -2)} AS scaled_size",
             f"{self._scaled('transfer_time', -1)} AS scaled_time",
         )
@@ -89,7 +90,6 @@ class Slots:
         return rows.join(F.broadcast(table), list(keys), "left")
 
     def _scaled(self, measure: str, index: int) -> str:
-        scalers = [self._scalers[key] for key, _ in self.pairs]
-        mean = self.constant(scaler.means[index] for scaler in scalers)
-        divisor = self.constant(scaler.divisors[index] for scaler in scalers)
+        mean = constant_at("scope", (scaler.means[index] for scaler in self._scalers.values()))
+        divisor = constant_at("scope", (scaler.divisors[index] for scaler in self._scalers.values()))
         return f"coalesce(({measure} - {mean}) / {divisor}, 0)"

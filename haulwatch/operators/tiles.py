@@ -22,6 +22,7 @@ from haulwatch.model import Scaler
 from haulwatch.operators import tile_math
 from haulwatch.operators.slots import Slots
 from haulwatch.operators.tile_math import SUMS, Centers, Points
+from haulwatch.session import scratch_folder
 
 # Partial sums up to this many rows are collected as they are, which saves a shuffle per pass.
 _DIRECT_SUM_ROWS = 1 << 18
@@ -41,12 +42,14 @@ class Tiles:
 
     def __init__(self, rows: DataFrame, scalers: Mapping[Hashable, Scaler], by: str | None = None) -> None:
         self.scalers = scalers
-        self._scopes = {key: scope for scope, key in enumerate(scalers)}
-        self._tiles = self._points(rows, by).mapInArrow(tile_math.pack_tiles, tile_math.TILE_SCHEMA)
-        self._without_ids = self._tiles.drop("transfer_ids")
+        slots = Slots(scalers, by)
+        self._scopes = slots.scopes
+        self._tiles = self._points(rows, slots).mapInArrow(tile_math.pack_tiles, tile_math.TILE_SCHEMA)
 
     def __enter__(self) -> "Tiles":
-        self._partitions = self._tiles.persist().select().rdd.getNumPartitions()
+        self._tiles = self._keep(self._tiles)
+        self._without_ids = self._tiles.drop("transfer_ids")
+        self._partitions = self._without_ids.rdd.getNumPartitions()
         return self
 
     def __exit__(self, *failure: object) -> None:
@@ -112,9 +115,11 @@ class Tiles:
             for scope, points in drawn.groupby("scope")
         }
 
-    def _points(self, rows: DataFrame, by: str | None) -> DataFrame:
+    def _keep(self, tiles: DataFrame) -> DataFrame:
+        return tiles.persist()
+
+    def _points(self, rows: DataFrame, slots: Slots) -> DataFrame:
         """The rows as points, with their set's number and their protocol part's squared length."""
-        slots = Slots(self.scalers, by)
         lengths = (
             length
             for scaler in self.scalers.values()
@@ -122,10 +127,19 @@ class Tiles:
         )
         return slots.locate(rows).selectExpr(
             "slot",
-            f"{slots.constant((self._scopes[key] for key, _ in slots.pairs), 'int')} AS scope",
+            "scope",
             "position",
             f"{slots.constant(lengths)} AS protocol_length",
             "transfer_id",
             "scaled_size AS size",
             "scaled_time AS time",
         )
+
+
+class FiledTiles(Tiles):
+    """Tiles that are written to the shared folder by set, for passes that each take only one set."""
+
+    def _keep(self, tiles: DataFrame) -> DataFrame:
+        folder = scratch_folder(tiles.sparkSession, "tiles")
+        tiles.hint("rebalance", "scope").write.parquet(folder, partitionBy="scope")
+        return tiles.sparkSession.read.schema(tiles.schema).parquet(folder)

@@ -10,13 +10,15 @@ SCORABLE = f"{OUTBOUND} AND protocol IS NOT NULL AND file_size IS NOT NULL AND i
 SCORABLE_IN_TIME = f"{SCORABLE} AND inserted_time IS NOT NULL"
 
 SECOND = "date_trunc('second', inserted_time)"
-LABEL = "strftime(inserted_time, '%Y-%-m-%-d %-H:%-M:%-S')"
+LABEL = "year(inserted_time) || strftime(inserted_time, '-%-m-%-d %-H:%-M:%-S')"
 VOLUME = """sum(file_size)::BIGINT AS totaltransfer, min(file_size) AS mintransfer,
     max(file_size) AS maxtransfer"""
 
 # The log and the feed with their times as plain UTC timestamps, whatever the connection's zone.
 LOG = """log AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(inserted_time)) AS inserted_time) FROM transfer_log)"""
+    SELECT transfer_id, make_timestamp(epoch_us(inserted_time)) AS inserted_time, direction, protocol,
+           file_size, transfer_time, api, remote_host
+    FROM transfer_log)"""
 FEED = """feed AS (
     SELECT * REPLACE (make_timestamp(epoch_us(inserted_time)) AS inserted_time,
                       make_timestamp(epoch_us(visible_time)) AS visible_time)

@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation dominates the time of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -93,10 +94,10 @@ def held_in_plan(frame: DataFrame) -> DataFrame:
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that has to be model-sized, and fail if it is not."""
-    rows = frame.limit(limit + 1).collect()
+    rows = frame.limit(limit + 1).toArrow()
     if len(rows) > limit:
         raise ModelError(f"found more than {limit:,} {what}, which is too many for a model")
-    return rows
+    return [Row(**values) for values in rows.to_pylist()]
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -6,6 +6,7 @@ sets of changes have piled up they are written out as one.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +90,8 @@ class KeyedTable:
 
     def accumulate(self, rows: DataFrame, aggregates: Sequence[Column], batch_id: int) -> None:
         """Upsert what ``aggregates`` make of each key's ``rows`` together with its stored row."""
-        with cached(rows.select(*self.columns)) as partials:
+        partials = rows.select(*self.columns)
+        with cached(partials) if self._parts() else nullcontext():
             together = self.matching(partials).union(partials)
             self.upsert(together.groupBy(self.keys).agg(*aggregates), batch_id=batch_id)
 

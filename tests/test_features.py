@@ -1,4 +1,3 @@
-import numpy as np
 import pytest
 
 from haulwatch.operators.features import NO_ROWS, fit_scaler, vocabulary, with_features
@@ -43,7 +42,7 @@ def test_merged_scalers_equal_the_scaler_of_all_rows(awkward):
 
 def test_protocol_terms_equal_the_distance_over_the_protocol_dimensions(awkward_model):
     scaler, centers = awkward_model.scaler, awkward_model.centers
-    vectors = np.array([scaler.vector(position, 0, 0) for position in range(len(scaler.protocols))])
+    vectors = scaler.vectors((position, 0, 0) for position in range(len(scaler.protocols)))
     expected = ((vectors[:, None, :-2] - centers[None, :, :-2]) ** 2).sum(axis=2)
     assert scaler.protocol_terms(centers) == pytest.approx(expected)
     assert scaler.protocol_terms(vectors).diagonal().tolist() == [0] * len(vectors)

@@ -21,14 +21,17 @@ def evaluate(spark):
     return on_values
 
 
-def test_labels_are_unpadded_utc_seconds(evaluate):
+def test_labels_are_unpadded_utc_seconds_and_can_be_read_back(evaluate):
     expected = {
         datetime(2016, 1, 7, 9, 5, 3, 999_999): "2016-1-7 9:5:3",
         datetime(2024, 12, 31, 23, 59, 59): "2024-12-31 23:59:59",
         datetime(2024, 10, 6, 2, 15): "2024-10-6 2:15:0",
         datetime(1969, 12, 31, 23, 59, 59, 500_000): "1969-12-31 23:59:59",
+        datetime(1, 1, 3): "1-1-3 0:0:0",
     }
+    seconds = {label: time.replace(microsecond=0) for time, label in expected.items()}
     assert evaluate(times.time_label, "timestamp", expected) == expected
+    assert evaluate(times.parse_label, "string", seconds) == seconds
 
 
 def test_times_are_parsed_only_if_they_exist(evaluate):

@@ -2,7 +2,7 @@ import pytest
 
 from haulwatch.jobs import refresh
 from haulwatch.jobs.refresh import PERCENTILE_VIEW, VOLUME_VIEWS, LogCopy
-from haulwatch.operators.changes import current_log, latest_versions
+from haulwatch.operators.changes import current_log
 from haulwatch.plans.logs_sql import MERGED_LOG
 from haulwatch.plans.views_sql import VOLUME_VIEW_CHANGES
 from tests.builders import at, feed_of, log_of, transfer
@@ -30,7 +30,7 @@ def test_a_patched_view_equals_the_view_of_the_changed_log(spark, folder, awkwar
     view.refresh(log, feed, folder)
     assert view.refresh(log, feed, folder).isEmpty()
     stored = view.table(spark, folder).read()
-    assert_same_rows(stored, view.compute(current_log(log, latest_versions(feed))).select(stored.columns))
+    assert_same_rows(stored, view.compute(current_log(log, feed)).select(stored.columns))
 
 
 def test_a_transfer_that_moves_twice_leaves_no_document_behind(spark, folder):

@@ -3,8 +3,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 
+from haulwatch.errors import ModelError
 from haulwatch.jobs.detection import detect_anomalies
 from haulwatch.model import Model
 from haulwatch.operators import alerts, model_health
@@ -37,12 +37,13 @@ def test_the_rule_is_strict_per_cluster_and_ties_go_to_the_lowest_id(spark):
     assert_same_rows(verdicts, expected)
 
 
-def test_an_unknown_protocol_is_flagged_or_when_strict_fails_the_job(spark):
+def test_an_unknown_protocol_is_flagged_or_when_strict_fails_the_job(spark, folder):
     log = log_of(spark, transfer(protocol="ftp"))
     verdict = score(log, MODEL).drop(*log.columns)
     assert_same_rows(verdict, [(None, None, None, "unknown_protocol", True)])
-    with pytest.raises(PySparkException, match="does not know ftp"):
-        score(log, MODEL, strict=True).collect()
+    with pytest.raises(ModelError, match="does not know the protocol 'ftp'"):
+        detect_anomalies(log, MODEL, folder, strict=True)
+    assert VersionedFolder(spark, folder).latest() is None
 
 
 def test_the_threshold_percentile_can_be_chosen(spark):
