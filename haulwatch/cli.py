@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulwatch.errors import HaulwatchError, SetupError
 from haulwatch.functions.times import DAY, GRAINS
 from haulwatch.jobs import delivery, detection, ingest, polling, refresh, rollups, training
-from haulwatch.model import ALERT_PERCENT, THRESHOLD_PERCENTS, Model
+from haulwatch.model import ALERT_PERCENT, THRESHOLD_PERCENTS
 from haulwatch.operators.kmeans import KMeansSettings
+from haulwatch.operators.scoring import Models
 from haulwatch.operators.training import Sampling
 from haulwatch.plans.catalog import QUERIES
 from haulwatch.session import checkpoint, create_session
@@ -56,7 +57,7 @@ def _json_file(path: str) -> dict:
 
 _OPTIONS = {
     "--log": dict(
-        required=True, help="Parquet, the output of extract, ingest or archive, or a jdbc: URL"
+        required=True, help="Parquet, the output of extract, ingest, archive or copy-log, or a jdbc: URL"
     ),
     "--database": dict(
         type=_json_file,
@@ -104,6 +105,11 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     training.train_and_save(_log(spark, args), args.model, _fit_settings(args), sampling)
 
 
+def _train_per_protocol(spark: SparkSession, args: Namespace) -> None:
+    """Train a small model for each protocol, for detection to use in place of a joint one."""
+    training.train_per_protocol(_log(spark, args), args.model)
+
+
 def _import_model(spark: SparkSession, args: Namespace) -> None:
     """Check a model that is kept as four tables, and save it in a model folder."""
     ModelStore(spark, args.model).save(DataFolder(spark, args.data).model())
@@ -213,6 +219,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[Command, Sequence[str]] = {
     _rollups: (*_LOG, "--output", "--grain"),
     _train: (*_LOG, "--model", *_FIT, "--sample"),
+    _train_per_protocol: (*_LOG, "--model"),
     _import_model: ("--data", "--model"),
     _recalibrate: (*_LOG, "--model"),
     _detect: (*_LOG, "--model", "--output", "--percent", "--strict"),
@@ -285,10 +292,10 @@ def _database(args: Namespace) -> DatabaseLog:
     return DatabaseLog(args.log, **args.database)
 
 
-def _model(spark: SparkSession, args: Namespace) -> Model:
+def _model(spark: SparkSession, args: Namespace) -> Models:
     if not args.model:
         raise SetupError("this job needs --model")
-    return ModelStore(spark, args.model).load()
+    return ModelStore(spark, args.model).load_all()
 
 
 def _fit_settings(args: Namespace) -> KMeansSettings:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from haulwatch.errors import DeliveryError
 from haulwatch.jobs.reporting import publish
-from haulwatch.model import Model
 from haulwatch.operators.documents import ANOMALIES, ROLLUP_VIEWS, anomaly_documents, rollup_documents
-from haulwatch.operators.scoring import score
+from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import scorable_in_time
 from haulwatch.schemas import conform
 from haulwatch.session import observed
@@ -22,7 +21,7 @@ _LEDGER_COLUMNS = {"index_name": "string", "document_id": "string", "fingerprint
 _IS_ACCEPTED = "http_status BETWEEN 200 AND 299"
 
 
-def addressed_documents(log: DataFrame, model: Model, index_prefix: str = "") -> DataFrame:
+def addressed_documents(log: DataFrame, model: Models, index_prefix: str = "") -> DataFrame:
     """The documents of all four views as (``index_name``, ``document_id``, JSON ``body``).
 
     Each view has its own index, and a document's id is a digest of its key.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from haulwatch.errors import ModelError
 from haulwatch.jobs.reporting import publish
-from haulwatch.model import ALERT_PERCENT, Model
+from haulwatch.model import ALERT_PERCENT
 from haulwatch.operators.documents import ANOMALIES, anomaly_documents
-from haulwatch.operators.scoring import score
+from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import DETECTION_COLUMNS, is_usable, outbound, rejects
 from haulwatch.schemas import TRANSFER_COLUMNS, conform, ddl
 from haulwatch.session import cached, local_frame, observed
@@ -15,7 +15,7 @@ from haulwatch.sources.versions import Version, VersionedFolder
 
 
 def detect_anomalies(
-    log: DataFrame, model: Model, output: str, percent: int = ALERT_PERCENT, strict: bool = False
+    log: DataFrame, model: Models, output: str, percent: int = ALERT_PERCENT, strict: bool = False
 ) -> Version:
     """Score the whole log and publish its anomalies, replacing those of any earlier run.
 
@@ -27,7 +27,7 @@ def detect_anomalies(
 
 
 def write_anomalies(
-    version: Version, log: DataFrame, model: Model, percent: int = ALERT_PERCENT, strict: bool = False
+    version: Version, log: DataFrame, model: Models, percent: int = ALERT_PERCENT, strict: bool = False
 ) -> dict[str, int]:
     """Write the flagged transfers as JSON documents, and the unscorable ones to ``quarantine``.
 

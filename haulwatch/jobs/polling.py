@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, as_utc
 from haulwatch.jobs.detection import all_anomalies, write_anomalies
 from haulwatch.jobs.reporting import publish
-from haulwatch.model import Model
 from haulwatch.operators.alerts import verdict_counts
 from haulwatch.operators.changes import first_scorable_versions
-from haulwatch.operators.scoring import score
+from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import time_slice, time_span
 from haulwatch.schemas import FEED_COLUMNS, conform
 from haulwatch.session import observed
@@ -32,7 +31,7 @@ class LogPoller:
     """
 
     def __init__(
-        self, spark: SparkSession, model: Model, output: str, start: datetime | None = None
+        self, spark: SparkSession, model: Models, output: str, start: datetime | None = None
     ) -> None:
         self._model, self._start = model, start
         self._output = VersionedFolder(spark, output)
@@ -82,7 +81,7 @@ class LookbackPoller:
     """
 
     def __init__(
-        self, spark: SparkSession, model: Model, output: str, period: int = DAY, lookback: int = DAY
+        self, spark: SparkSession, model: Models, output: str, period: int = DAY, lookback: int = DAY
     ) -> None:
         self._model, self._period, self._lookback = model, period, lookback
         self._output = VersionedFolder(spark, output)

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulwatch.errors import NothingPublishedError
+from haulwatch.jobs.reporting import report
 from haulwatch.operators import changes, rollups
-from haulwatch.operators.skew import fits_broadcast
+from haulwatch.operators.skew import prefilter
 from haulwatch.operators.validation import outbound
-from haulwatch.schemas import FEED_COLUMNS, TRANSFER_COLUMNS, conform
+from haulwatch.schemas import FEED_COLUMNS, conform
 from haulwatch.session import checkpoint
 from haulwatch.sources.keyed_table import KeyedTable
+from haulwatch.sources.tables import log_copy_table
 
 
 class LogCopy:
@@ -22,8 +25,7 @@ class LogCopy:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        columns = {**TRANSFER_COLUMNS, "last_change_id": "bigint", "origin": "string"}
-        self.table = KeyedTable(spark, folder, columns, ["transfer_id"])
+        self.table = log_copy_table(spark, folder)
 
     def store(self, log: DataFrame) -> None:
         """Start over from a snapshot of the log."""
@@ -32,14 +34,12 @@ class LogCopy:
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the versions in ``feed`` that are newer than the stored ones."""
-        stored = self.table.read().select("transfer_id", "last_change_id", "origin")
-        newer = (
-            changes.latest_versions(conform(feed, FEED_COLUMNS))
-            .join(stored, "transfer_id", "left")
-            .where("last_change_id IS NULL OR last_change_id < change_id")
-        )
+        latest = checkpoint(changes.latest_versions(conform(feed, FEED_COLUMNS)))
+        stored = self.table.matching(latest).select("transfer_id", "last_change_id", "origin")
+        newer = latest.join(stored, "transfer_id", "left").where("(change_id <= last_change_id) IS NOT TRUE")
         origin = F.expr("if(origin IN ('log', 'updated'), 'updated', 'inserted')")
-        self.table.upsert(newer.withColumns({"last_change_id": F.col("change_id"), "origin": origin}))
+        merged = newer.withColumns({"last_change_id": F.col("change_id"), "origin": origin})
+        report("merge", merged=self.table.upsert(merged))
 
 
 @dataclass(frozen=True)
@@ -66,13 +66,17 @@ class StoredView:
         Applying the same feed again therefore finds nothing to do.
         """
         log, feed = conform(log), conform(feed, FEED_COLUMNS)
-        table, in_touched_seconds = self.table(log.sparkSession, folder), _touched_by(feed, log)
+        table = self.table(log.sparkSession, folder)
+        if not table.exists():
+            raise NothingPublishedError(f"{folder} holds no view to refresh")
+        in_touched_seconds = prefilter(_touched_seconds(log, feed))
         touched = in_touched_seconds(outbound(log, "inserted_time").select("*", rollups.bucket()))
         fresh = self.compute(checkpoint(changes.current_log(touched, feed)))
         stored = table.read(in_touched_seconds)
         patch = checkpoint(changes.differences(stored, fresh, [*self.keys], [*self.values]))
-        if not patch.isEmpty():
+        if patched := patch.count():
             table.upsert(patch, is_deleted=F.col("change_kind") == "delete")
+        report("refresh", output=folder, patched=patched)
         return patch
 
 
@@ -88,16 +92,8 @@ PERCENTILE_VIEW = StoredView(
 )
 
 
-def _touched_by(feed: DataFrame, log: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the seconds that any version of a changed transfer has ever been in.
-
-    If they are too many to broadcast it lets every second through, which gives the same result.
-    """
+def _touched_seconds(log: DataFrame, feed: DataFrame) -> DataFrame:
+    """The seconds that any version of a changed transfer has ever been in."""
     replaced = log.join(feed.select("transfer_id").distinct(), "transfer_id", "semi")
-    before, after = (
-        outbound(rows, "inserted_time").select(rollups.bucket()) for rows in (replaced, feed)
-    )
-    seconds = checkpoint(before.union(after).distinct())
-    if not fits_broadcast(seconds):
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(seconds), "second_start", "semi")
+    before, after = (outbound(rows, "inserted_time").select(rollups.bucket()) for rows in (replaced, feed))
+    return before.union(after)

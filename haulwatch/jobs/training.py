@@ -47,10 +47,7 @@ def train_and_save(
 def train_per_protocol(
     log: DataFrame, model_folder: str, settings: KMeansSettings = KMeansSettings(k=3)
 ) -> dict[Hashable, Model]:
-    """Train and save a model for each protocol, so that each is judged on its own scale.
-
-    Score with the result by ``score(rows, models, by="protocol")``.
-    """
+    """Train and save a model for each protocol, so that each is judged on its own scale."""
     store = ModelStore(log.sparkSession, model_folder)
     models = train_models(scorable(conform(log)), "protocol", settings)
     version = store.save_all(models, settings=asdict(settings))

@@ -23,6 +23,7 @@ ALERT_PERCENT = 99
 # Models are collected and broadcast. These bounds are what makes that safe at any data size.
 MAX_PROTOCOLS = 100_000
 MAX_CLUSTERS = 1_000
+MAX_PERIODS = 10_000
 MAX_PROTOCOL_CLUSTER_PAIRS = 2_000_000
 
 

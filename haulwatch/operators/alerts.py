@@ -8,8 +8,9 @@ from haulwatch.functions.times import EPOCH, POLL_SECONDS, floor_time, utc_date
 from haulwatch.model import Model
 from haulwatch.operators.rollups import bucket, time_percentiles
 from haulwatch.operators.scoring import IS_ANOMALY, ClusterSpace, assign, score
-from haulwatch.operators.skew import join_group_values
+from haulwatch.operators.skew import join_group_values, prefilter
 from haulwatch.operators.validation import DETECTION_COLUMNS, FEATURE_COLUMNS, is_usable, time_span
+from haulwatch.session import checkpoint
 
 FLAGGED_RATE = "flagged_count / checked_count AS flagged_rate"
 
@@ -63,9 +64,10 @@ def among_peers(rows: DataFrame, model: Model) -> DataFrame:
     """
     keys = ["second_start", "protocol", "file_size"]
     timed = rows.select("transfer_id", bucket(), *FEATURE_COLUMNS)
-    anomalies = score(timed, model).where("status = 'anomaly'").select(timed.columns)
+    anomalies = checkpoint(score(timed, model).where("status = 'anomaly'").select(timed.columns))
     troubled = anomalies.groupBy(keys).agg(F.count("*").alias("peer_anomalies"))
-    groups = time_percentiles(timed, keys).join(troubled, keys)
+    peers = timed.transform(prefilter(anomalies.select(keys)))
+    groups = time_percentiles(peers, keys).join(troubled, keys)
     return join_group_values(anomalies, groups, keys).selectExpr(
         "transfer_id",
         "second_start",

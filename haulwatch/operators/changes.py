@@ -23,7 +23,7 @@ from haulwatch.functions.times import (
 )
 from haulwatch.model import Model
 from haulwatch.operators.scoring import score
-from haulwatch.operators.skew import broadcast_if_small
+from haulwatch.operators.skew import broadcast_if_small, prefilter
 from haulwatch.operators.validation import (
     DETECTION_COLUMNS,
     FEATURE_COLUMNS,
@@ -141,7 +141,7 @@ def first_scorable_versions(
     if after is not None:
         first_end = period_end(instant(after), period)
         in_reach = visible.where(F.col("inserted_time") >= add_seconds(first_end, -period - lookback))
-        visible = visible.join(in_reach.select("transfer_id").distinct(), "transfer_id", "semi")
+        visible = visible.transform(prefilter(in_reach.select("transfer_id")))
         first_seen = F.greatest(first_seen, first_end)
 
     versions = visible.select(

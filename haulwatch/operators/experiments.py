@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import week_start
-from haulwatch.model import ALERT_PERCENT, MAX_PROTOCOLS, Model
+from haulwatch.model import ALERT_PERCENT, MAX_PERIODS, Model
 from haulwatch.operators.features import fit_scaler
 from haulwatch.operators.kmeans import (
     KMeansSettings,
@@ -94,7 +94,7 @@ def reproducible_fit(rows: DataFrame, settings: KMeansSettings = KMeansSettings(
 def weekly_backtest(rows: DataFrame, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Judge each week's rows by a model trained on the week before; one row per cluster."""
     weekly = rows.withColumn("week_start", week_start("inserted_time"))
-    found = collect_at_most(weekly.select("week_start").distinct(), MAX_PROTOCOLS, "weeks")
+    found = collect_at_most(weekly.select("week_start").distinct(), MAX_PERIODS, "weeks")
     weeks = sorted(row.week_start for row in found)
     judged = [week for before, week in pairwise(weeks) if week - before == timedelta(weeks=1)]
 

@@ -19,7 +19,9 @@ from haulwatch.operators.tiles import Tiles, short_form
 # Rows in the seeding sample of one training set, and in those of all sets together.
 _SAMPLE_ROWS = 4_096
 _ALL_SAMPLE_ROWS = 1 << 21
-_CANDIDATES_PER_SEED = 4
+# It is the best start that counts, so starts should differ. They take turns at these recipes: how
+# many candidates to try for each center, and how many spare centers to begin with and merge away.
+_RECIPES = ((2, 2), (4, 0), (1, 0))
 
 
 @dataclass(frozen=True)
@@ -135,7 +137,27 @@ def _with_enough_vectors(tiles: Tiles, key: Hashable, sample: Points, k: int) ->
 
 def _random_start(scaler: Scaler, sample: Points, k: int, settings: KMeansSettings, start: int) -> np.ndarray:
     """Starting centers that already suit the sample, which saves passes over all rows."""
-    centers = _spread_out(scaler, sample, k, np.random.default_rng([settings.seed, k, start]))
+    random = np.random.default_rng([settings.seed, k, start])
+    tries, spare = _RECIPES[start % len(_RECIPES)]
+    centers = _settled(scaler, sample, _spread_out(scaler, sample, k + spare, tries, random), settings)
+    if len(centers) <= k:
+        return centers
+    while len(centers) > k:
+        centers = _with_cheapest_merge(scaler, sample, centers)
+    return _settled(scaler, sample, centers, settings)
+
+
+def _with_cheapest_merge(scaler: Scaler, sample: Points, centers: np.ndarray) -> np.ndarray:
+    """Merge the two clusters whose union adds least to the cost (Ward's criterion)."""
+    sizes = tile_math.cluster_sums(sample, short_form(scaler, centers))[0].sum(axis=1).clip(min=1e-9)
+    gaps = np.array([((centers - center) ** 2).sum(axis=1) for center in centers])
+    np.fill_diagonal(gaps, np.inf)
+    pair = list(divmod((gaps / np.add.outer(1 / sizes, 1 / sizes)).argmin(), len(centers)))
+    merged = np.average(centers[pair], axis=0, weights=sizes[pair])
+    return np.vstack([np.delete(centers, pair, axis=0), merged])
+
+
+def _settled(scaler: Scaler, sample: Points, centers: np.ndarray, settings: KMeansSettings) -> np.ndarray:
     for _ in range(settings.max_iterations):
         sums = tile_math.cluster_sums(sample, short_form(scaler, centers))
         centers, before = mean_centers(scaler, centers, sums), centers
@@ -144,11 +166,13 @@ def _random_start(scaler: Scaler, sample: Points, k: int, settings: KMeansSettin
     return centers
 
 
-def _spread_out(scaler: Scaler, sample: Points, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on a weighted sample."""
+def _spread_out(
+    scaler: Scaler, sample: Points, k: int, tries: int, random: np.random.Generator
+) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007) on a weighted sample, best of ``tries`` per center."""
     centers, squared, odds = [], np.inf, sample.weight
     while len(centers) < k and odds.sum() > 0:
-        picks = random.choice(len(odds), _CANDIDATES_PER_SEED if centers else 1, p=odds / odds.sum())
+        picks = random.choice(len(odds), tries if centers else 1, p=odds / odds.sum())
         candidates = scaler.vectors(zip(sample.position[picks], sample.size[picks], sample.time[picks]))
         to_candidates = tile_math.squared_distances(sample, short_form(scaler, candidates))
         outcomes = np.minimum(squared, to_candidates)

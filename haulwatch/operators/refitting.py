@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import utc_date
-from haulwatch.model import ALERT_PERCENT, MAX_PROTOCOLS, Model
+from haulwatch.model import ALERT_PERCENT, MAX_PERIODS, Model
 from haulwatch.operators.kmeans import KMeansSettings, cluster_sizes, mean_centers, refine
 from haulwatch.operators.scoring import ClusterSpace
 from haulwatch.operators.thresholds import distance_percentiles
@@ -53,7 +53,7 @@ def daily_updates(rows: DataFrame, model: Model) -> DataFrame:
     dated = rows.where(F.col("protocol").isin(list(model.scaler.protocols))).select(
         "transfer_id", *FEATURE_COLUMNS, utc_date("inserted_time").alias("log_date")
     )
-    found = collect_at_most(dated.select("log_date").distinct(), MAX_PROTOCOLS, "dates")
+    found = collect_at_most(dated.select("log_date").distinct(), MAX_PERIODS, "dates")
     dates = sorted(row.log_date for row in found)
     centers = model.centers
     weights = np.array([cluster.training_rows for cluster in model.clusters])

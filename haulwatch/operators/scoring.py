@@ -19,7 +19,7 @@ from haulwatch.model import (
 )
 from haulwatch.operators.slots import Slots, constant_at
 
-# One model, or several keyed by the value that their rows have in some column.
+# One model, or several keyed by the value that their rows have in a column, by default ``protocol``.
 Models = Model | Mapping[Hashable, Model]
 
 # The anomaly rule. Both comparisons are strict, and unusually fast counts as much as slow.

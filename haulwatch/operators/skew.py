@@ -1,6 +1,6 @@
 """Joins and running sums that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +45,17 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else checkpoint(frame)
 
 
+def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows with one of ``keys``, for where the others would only cost time.
+
+    It never shuffles the rows. If the keys are too many to broadcast, it lets all rows through.
+    """
+    keys = checkpoint(keys.distinct())
+    if not fits_broadcast(keys):
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "semi")
+
+
 def largest_groups(groups: DataFrame, size: str) -> DataFrame:
     """Fix the ``MAX_SPLIT_GROUPS`` largest of ``groups`` as a broadcast table."""
     return F.broadcast(held_in_plan(groups.orderBy(F.desc(size)).limit(MAX_SPLIT_GROUPS)))

@@ -8,6 +8,7 @@ sets of changes have piled up they are written out as one.
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ _MAX_PARTS = 6
 _MAX_LISTED_DATES = 1_000
 
 
+class _Part(NamedTuple):
+    """The base or a set of changes: the version that holds it, and its size in bytes."""
+
+    version: int
+    size: int
+
+
 class KeyedTable:
     """The table in ``folder``, which need not exist yet. Keys must not be null.
 
@@ -47,9 +55,13 @@ class KeyedTable:
         self._time_key, self._merge = time_key, merge
         self._versions = VersionedFolder(spark, folder)
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return bool(self._parts())
+
     def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``restrict`` may select among the stored rows by their keys."""
-        parts = [self._scan(number) for number, _ in self._parts()]
+        parts = [self._scan(part) for part in self._parts()]
         if not parts:
             return local_frame(self.spark, [], ddl(self.columns))
         rows = self._overlay([restrict(part) for part in parts] if restrict else parts)
@@ -60,7 +72,7 @@ class KeyedTable:
 
         ``rows`` is read several times, so should be cached.
         """
-        if not self._parts():
+        if not self.exists():
             return self.read()
         on = list(on or self.keys)
         wanted, is_near = broadcast_if_small(rows.select(on).distinct()), self._on_dates_of(rows)
@@ -68,30 +80,35 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which has one row per key, the whole table."""
-        self._store(self._versions.begin(), [], self._marked(rows, None), None)
+        self._rewrite(self._marked(rows), kept=[], batch_id=None)
 
-    def upsert(
-        self, rows: DataFrame, is_deleted: Column | None = None, batch_id: int | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, is_deleted: Column | None = None, batch_id: int | None = None) -> int:
         """Store ``rows``, one per key, and remove the keys of those that are ``is_deleted``.
 
-        All of it takes effect or none does. A ``batch_id`` that was stored last is skipped.
+        All of it takes effect or none does. A ``batch_id`` that was stored last is skipped. Returns
+        the number of rows written.
         """
-        versions = self._versions
-        version = versions.begin() if batch_id is None else versions.begin_batch(batch_id)
+        version = self._versions.begin() if batch_id is None else self._versions.begin_batch(batch_id)
         if version is None:
-            return
-        parts = self._store(version, self._parts(), self._marked(rows, is_deleted), batch_id, is_change=True)
-        if len(parts) > _MAX_PARTS:
+            return 0
+        rows = self._marked(rows, is_deleted)
+        if self._time_key:
+            # Sorting lets a reader skip dates without a shuffle or a small file for each of them.
+            rows = self._dated(rows).sortWithinPartitions("log_date")
+        written = version.write("rows", rows)
+        _commit(version, self._parts(), batch_id)
+
+        sizes = [part.size for part in self._parts()]
+        if len(sizes) > _MAX_PARTS:
             # Rewrite a part only once the newer ones outweigh it, so that no row is rewritten often.
-            sizes = [size for _, size in parts]
-            outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-            self.compact(keep=next(outweighed, len(parts) - 2))
+            outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+            self.compact(keep=next(outweighed, len(sizes) - 2))
+        return written
 
     def accumulate(self, rows: DataFrame, aggregates: Sequence[Column], batch_id: int) -> None:
         """Upsert what ``aggregates`` make of each key's ``rows`` together with its stored row."""
         partials = rows.select(*self.columns)
-        with cached(partials) if self._parts() else nullcontext():
+        with cached(partials) if self.exists() else nullcontext():
             together = self.matching(partials).union(partials)
             self.upsert(together.groupBy(self.keys).agg(*aggregates), batch_id=batch_id)
 
@@ -99,20 +116,19 @@ class KeyedTable:
         """Rewrite all but the oldest ``keep`` parts as one. The table's rows stay the same."""
         parts = self._parts()
         if len(parts) > keep + 1:
-            rows = self._overlay([self._scan(number) for number, _ in parts[keep:]])
+            rows = self._overlay([self._scan(part) for part in parts[keep:]])
             rows = rows if keep else rows.where("NOT is_deleted")
-            batch_id = self._versions.current().details["batch_id"]
-            self._store(self._versions.begin(), parts[:keep], rows, batch_id)
+            self._rewrite(rows, parts[:keep], self._versions.current().details["batch_id"])
 
-    def _parts(self) -> list[list[int]]:
-        """The [version, bytes] of each part in force, oldest first."""
+    def _parts(self) -> list[_Part]:
+        """The parts in force, oldest first."""
         latest = self._versions.latest()
-        return latest.details["parts"] if latest else []
+        return [_Part(*part) for part in latest.details["parts"]] if latest else []
 
-    def _scan(self, number: int) -> DataFrame:
-        return self._versions.version(number).read("rows")
+    def _scan(self, part: _Part) -> DataFrame:
+        return self._versions.version(part.version).read("rows")
 
-    def _marked(self, rows: DataFrame, is_deleted: Column | None) -> DataFrame:
+    def _marked(self, rows: DataFrame, is_deleted: Column | None = None) -> DataFrame:
         mark = F.lit(False) if is_deleted is None else is_deleted
         return rows.select(*self.columns, mark.alias("is_deleted"))
 
@@ -123,31 +139,20 @@ class KeyedTable:
             return base
         if self._merge:
             stacked = reduce(DataFrame.union, changes, base).drop("is_deleted")
-            return self._marked(self._merge(stacked), None)
+            return self._marked(self._merge(stacked))
         newest = changes[0]
         if len(changes) > 1:
             aged = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(changes)]
             newest = newest_per_key(reduce(DataFrame.union, aged), self.keys, "_part").drop("_part")
         return base.join(newest, self.keys, "anti").unionByName(newest)
 
-    def _store(
-        self,
-        version: Version,
-        earlier: list[list[int]],
-        rows: DataFrame,
-        batch_id: int | None,
-        is_change: bool = False,
-    ) -> list[list[int]]:
-        if not self._time_key:
-            version.write("rows", rows)
-        elif is_change:
-            # Sorting lets a reader skip dates without a shuffle or a small file for each of them.
-            version.write("rows", self._dated(rows).sortWithinPartitions("log_date"))
-        else:
+    def _rewrite(self, rows: DataFrame, kept: list[_Part], batch_id: int | None) -> None:
+        version = self._versions.begin()
+        if self._time_key:
             version.write("rows", self._dated(rows), partition_by="log_date")
-        parts = [*earlier, [version.number, version.files.size("rows")]]
-        version.commit(parts=parts, batch_id=batch_id)
-        return parts
+        else:
+            version.write("rows", rows)
+        _commit(version, kept, batch_id)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("log_date", utc_date(self._time_key))
@@ -158,3 +163,7 @@ class KeyedTable:
             if len(found) <= _MAX_LISTED_DATES:
                 return F.col("log_date").isin([date for (date,) in found])
         return F.lit(True)
+
+
+def _commit(version: Version, earlier: list[_Part], batch_id: int | None) -> None:
+    version.commit(parts=[*earlier, _Part(version.number, version.files.size("rows"))], batch_id=batch_id)

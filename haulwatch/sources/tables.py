@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulwatch.model import Model, Scaler
 from haulwatch.operators.validation import time_span
 from haulwatch.schemas import EXPORT_COLUMNS, FEED_COLUMNS, TRANSFER_COLUMNS, conform, ddl
+from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.sources.model_store import import_model, import_scaler
 from haulwatch.sources.versions import VersionedFolder
 
@@ -30,9 +31,17 @@ def read_table(
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """A log as plain Parquet, or as the current output of an extract, ingest or archive job."""
+    """A log as plain Parquet, as a stored copy, or as the output of an extract, ingest or archive."""
     published = VersionedFolder(spark, path).latest()
-    return conform(published.read("transfers")) if published else read_table(spark, path)
+    if published is None:
+        return read_table(spark, path)
+    return log_copy_table(spark, path).read() if "parts" in published.details else published.read("transfers")
+
+
+def log_copy_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """A copy of the log in which each row also says which change it shows and where it came from."""
+    columns = {**TRANSFER_COLUMNS, "last_change_id": "bigint", "origin": "string"}
+    return KeyedTable(spark, folder, columns, ["transfer_id"])
 
 
 def read_stream(

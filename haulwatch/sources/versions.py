@@ -68,7 +68,9 @@ class Version:
 
     def reader(self, name: str) -> DataFrameReader:
         """A reader for a dataset's format and schema, which fails on a damaged record."""
-        dataset = self._manifest["datasets"][name]
+        dataset = self._manifest["datasets"].get(name)
+        if dataset is None:
+            raise NothingPublishedError(f"{self.path} has no dataset named {name}")
         reader = self.spark.read.format(dataset["format"]).option("mode", "FAILFAST")
         return reader.schema(StructType.fromJson(dataset["schema"]))
 

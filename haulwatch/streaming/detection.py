@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from haulwatch.functions.times import MINUTE, add_seconds, floor_time, instant
 from haulwatch.jobs.detection import all_anomalies, write_anomalies
 from haulwatch.jobs.reporting import publish
-from haulwatch.model import Model
 from haulwatch.operators import episodes
 from haulwatch.operators.alerts import FLAGGED_RATE, verdict_counts
 from haulwatch.operators.changes import differences
-from haulwatch.operators.scoring import score
+from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import scorable_in_time, time_span
 from haulwatch.session import cached
 from haulwatch.sources.keyed_table import KeyedTable
@@ -21,7 +20,7 @@ from haulwatch.streaming.job import StreamJob
 class Anomalies(StreamJob):
     """Appends a document for each flagged transfer, and reports every batch's counts."""
 
-    def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
+    def __init__(self, spark: SparkSession, output: str, model: Models) -> None:
         super().__init__(spark, output)
         self._model = model
         self._batches = VersionedFolder(spark, f"{output}/batches")
@@ -38,7 +37,7 @@ class Anomalies(StreamJob):
 class AnomalyRate(StreamJob):
     """Per protocol, the share of flagged transfers in periods that start at every minute."""
 
-    def __init__(self, spark: SparkSession, output: str, model: Model, minutes: int = 5) -> None:
+    def __init__(self, spark: SparkSession, output: str, model: Models, minutes: int = 5) -> None:
         super().__init__(spark, output)
         self._model, self._minutes = model, minutes
         keys = {"period_start": "timestamp", "protocol": "string"}
@@ -74,7 +73,7 @@ class AnomalyEpisodes(StreamJob):
         self,
         spark: SparkSession,
         output: str,
-        model: Model,
+        model: Models,
         gap_seconds: int = episodes.EPISODE_GAP_SECONDS,
     ) -> None:
         super().__init__(spark, output)

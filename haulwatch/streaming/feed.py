@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import DAY, HOUR, MICROS_PER_SECOND, floor_time, micros_between
-from haulwatch.model import Model
 from haulwatch.operators.changes import latest_versions, newest_per_key
-from haulwatch.operators.scoring import score
+from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import FEATURE_COLUMNS, is_usable, outbound
 from haulwatch.schemas import FEED_COLUMNS
 from haulwatch.session import cached
@@ -25,7 +24,7 @@ class CurrentVerdicts(StreamJob):
     input_columns = FEED_COLUMNS
     _VERDICT = {"cluster_id": "bigint", "distance": "double", "status": "string"}
 
-    def __init__(self, spark: SparkSession, output: str, model: Model) -> None:
+    def __init__(self, spark: SparkSession, output: str, model: Models) -> None:
         super().__init__(spark, output)
         self._model = model
         self._verdicts = KeyedTable(

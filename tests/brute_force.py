@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 
 from haulwatch.model import Model
+from haulwatch.schemas import TRANSFER_COLUMNS
 from haulwatch.sources.tables import DataFolder
 
 
 def trainable_rows(data: DataFolder) -> pd.DataFrame:
-    log = pd.read_parquet(f"{data.path}/transfer_log.parquet")
+    log = pd.read_parquet(f"{data.path}/transfer_log.parquet", columns=list(TRANSFER_COLUMNS))
     is_complete = log.protocol.notna() & log.file_size.notna() & np.isfinite(log.transfer_time)
     return log[(log.direction == "send") & is_complete].sort_values("transfer_id")
 

@@ -3,9 +3,9 @@ from pathlib import Path
 import pytest
 
 from haulwatch import cli
-from haulwatch.jobs.refresh import LogCopy
 from haulwatch.plans import anomalies_sql, logs_sql, views_sql
 from haulwatch.sources.model_store import ModelStore
+from haulwatch.sources.tables import read_log
 from haulwatch.sources.versions import VersionedFolder
 from tests.comparison import assert_matches_sql
 
@@ -50,6 +50,13 @@ def test_one_jobs_output_is_the_next_ones_log(spark, folder, haulwatch):
     assert list(Path(folder, "requests").rglob("*.ndjson"))
 
 
+def test_detection_works_with_a_model_per_protocol(spark, folder, haulwatch):
+    haulwatch("train-per-protocol --log LOG --model OUT/model")
+    haulwatch("detect --log LOG --model OUT/model --output OUT --strict")
+    counts = VersionedFolder(spark, folder).current().details
+    assert 0 < counts["flagged_count"] <= 0.01 * counts["checked_count"]
+
+
 def test_the_feed_commands(spark, sample, folder, haulwatch):
     haulwatch("copy-log --log LOG --output OUT/copy")
     haulwatch("merge-feed --feed FEED --output OUT/copy")
@@ -57,7 +64,7 @@ def test_the_feed_commands(spark, sample, folder, haulwatch):
     haulwatch("refresh-view --view volumes --log LOG --feed FEED --output OUT/view")
     haulwatch("import-model --data DATA --model OUT/model")
     haulwatch("poll-feed --feed FEED --model OUT/model --output OUT/polls")
-    assert_matches_sql(LogCopy(spark, f"{folder}/copy").table.read(), logs_sql.MERGED_LOG, sample.path)
+    assert_matches_sql(read_log(spark, f"{folder}/copy"), logs_sql.MERGED_LOG, sample.path)
     scored = VersionedFolder(spark, f"{folder}/polls").read_all("scored")
     assert_matches_sql(scored, anomalies_sql.SCORED_WITH_LOOKBACK, sample.path)
 

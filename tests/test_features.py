@@ -48,10 +48,12 @@ def test_protocol_terms_equal_the_distance_over_the_protocol_dimensions(awkward_
     assert scaler.protocol_terms(vectors).diagonal().tolist() == [0] * len(vectors)
 
 
-def test_the_split_is_seventy_to_thirty_within_every_protocol(spark, larger_sample):
-    split = train_test_split(spark, larger_sample.path).join(larger_sample.log(), "transfer_id")
+@pytest.mark.parametrize("tables", ["larger_sample", "awkward"])
+def test_the_split_is_seventy_to_thirty_within_every_protocol(spark, request, tables):
+    data = request.getfixturevalue(tables)
+    split = train_test_split(spark, data.path).join(data.log(), "transfer_id")
     counts = split.groupBy("protocol").pivot("subset", ["train", "test"]).count().fillna(0)
-    assert split.count() == larger_sample.log().where("direction = 'send'").count()
+    assert split.count() == data.log().where("direction = 'send'").count()
     for _, train, test in counts.collect():
         assert abs(train - 0.7 * (train + test)) <= 2 * (train + test) ** 0.5
 

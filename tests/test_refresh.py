@@ -1,8 +1,10 @@
 import pytest
 
-from haulwatch.jobs import refresh
+from haulwatch.errors import NothingPublishedError
 from haulwatch.jobs.refresh import PERCENTILE_VIEW, VOLUME_VIEWS, LogCopy
+from haulwatch.operators import skew
 from haulwatch.operators.changes import current_log
+from haulwatch.plans.logs import log_upsert_job
 from haulwatch.plans.logs_sql import MERGED_LOG
 from haulwatch.plans.views_sql import VOLUME_VIEW_CHANGES
 from tests.builders import at, feed_of, log_of, transfer
@@ -43,7 +45,17 @@ def test_a_transfer_that_moves_twice_leaves_no_document_behind(spark, folder):
 
 
 def test_the_patch_is_the_same_when_too_many_seconds_are_touched_to_list(folder, awkward, monkeypatch):
-    monkeypatch.setattr(refresh, "fits_broadcast", lambda seconds: False)
+    monkeypatch.setattr(skew, "fits_broadcast", lambda seconds: False)
     VOLUME_VIEWS.store(awkward.log(), folder)
     patch = VOLUME_VIEWS.refresh(awkward.log(), awkward.feed(), folder)
     assert_matches_sql(patch, VOLUME_VIEW_CHANGES, awkward.path)
+
+
+def test_the_merge_is_the_same_when_the_changes_are_too_many_to_broadcast(spark, awkward, monkeypatch):
+    monkeypatch.setattr(skew, "fits_broadcast", lambda ids: False)
+    assert_matches_sql(log_upsert_job(spark, awkward.path), MERGED_LOG, awkward.path)
+
+
+def test_a_view_that_was_never_stored_cannot_be_refreshed(folder, awkward):
+    with pytest.raises(NothingPublishedError):
+        VOLUME_VIEWS.refresh(awkward.log(), awkward.feed(), folder)

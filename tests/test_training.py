@@ -28,6 +28,11 @@ QUICK = KMeansSettings(k=2, starts=2)
 SLACK = 1.1
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_describes(clusters: pd.DataFrame, vectors: np.ndarray) -> None:
     clusters = clusters.sort_values("cluster_id").replace({np.nan: None})
     figures = clusters[["cluster_id", "row_count", "cluster_cost", "threshold"]]
@@ -65,9 +70,7 @@ def test_tiles_sum_exactly_what_the_rows_would(larger_sample, monkeypatch, direc
         assert moved == pytest.approx(brute_force.means(vectors, labels, centers), abs=1e-9)
 
 
-@pytest.mark.parametrize("tables", ["larger_sample", "awkward"])
-def test_the_trained_model_is_good_and_describes_its_rows(spark, request, tables):
-    data = request.getfixturevalue(tables)
+def test_the_trained_model_is_good_and_describes_its_rows(spark, data):
     clusters = training.train_model_job(spark, data.path).toPandas()
     vectors = standardised(trainable_rows(data))
     assert len(clusters) == 13
@@ -75,24 +78,24 @@ def test_the_trained_model_is_good_and_describes_its_rows(spark, request, tables
     assert clusters.cluster_cost.sum() <= SLACK * best_cost_of_ten(vectors, 13)
 
 
-def test_centers_from_a_sample_get_their_thresholds_from_all_rows(spark, larger_sample):
-    clusters = training.sampled_training(spark, larger_sample.path).toPandas()
-    vectors = standardised(trainable_rows(larger_sample))
+def test_centers_from_a_sample_get_their_thresholds_from_all_rows(spark, data):
+    clusters = training.sampled_training(spark, data.path).toPandas()
+    vectors = standardised(trainable_rows(data))
     assert_describes(clusters, vectors)
     assert clusters.cluster_cost.sum() <= 2 * len(vectors)
 
 
-def test_each_protocol_gets_a_good_model_on_its_own_scale(spark, larger_sample):
-    clusters = training.per_protocol_models(spark, larger_sample.path).toPandas()
-    for protocol, rows in trainable_rows(larger_sample).groupby("protocol"):
+def test_each_protocol_gets_a_good_model_on_its_own_scale(spark, data):
+    clusters = training.per_protocol_models(spark, data.path).toPandas()
+    for protocol, rows in trainable_rows(data).groupby("protocol"):
         own, vectors = clusters[clusters.protocol == protocol], standardised(rows)[:, -2:]
         assert_describes(own, vectors)
         assert own.cluster_cost.sum() <= SLACK * best_cost_of_ten(vectors, 3) + 1e-9
 
 
-def test_the_sweep_reports_a_good_fit_for_every_k(spark, sample):
-    vectors = standardised(trainable_rows(sample))
-    fits = sorted(training.k_sweep(spark, sample.path).collect())
+def test_the_sweep_reports_a_good_fit_for_every_k(spark, data):
+    vectors = standardised(trainable_rows(data))
+    fits = sorted(training.k_sweep(spark, data.path).collect())
     assert [(fit.k, len(fit.centers)) for fit in fits] == [(5, 5), (9, 9), (13, 13), (17, 17)]
     for fit in fits:
         _, distances = brute_force.nearest(vectors, fit.centers)
@@ -100,9 +103,9 @@ def test_the_sweep_reports_a_good_fit_for_every_k(spark, sample):
         assert fit.total_cost <= SLACK * best_cost_of_ten(vectors, fit.k)
 
 
-def test_every_start_is_reported_with_its_cost_and_alerts(spark, sample):
-    vectors = standardised(trainable_rows(sample))
-    starts = sorted(training.kmeans_restarts(spark, sample.path).collect())
+def test_every_start_is_reported_with_its_cost_and_alerts(spark, data):
+    vectors = standardised(trainable_rows(data))
+    starts = sorted(training.kmeans_restarts(spark, data.path).collect())
     assert [start.start_no for start in starts] == list(range(1, 11))
     assert [start for start in starts if start.is_best] == [min(starts, key=lambda start: start.total_cost)]
     assert len({str(start.centers) for start in starts}) == 10
@@ -113,24 +116,24 @@ def test_every_start_is_reported_with_its_cost_and_alerts(spark, sample):
         assert start.anomaly_count == (distances > limits[labels] + 1e-12).sum()
 
 
-def test_the_reproducible_fit_is_farthest_first_followed_by_lloyd(spark, larger_sample):
-    rows = trainable_rows(larger_sample)
+def test_the_reproducible_fit_is_farthest_first_followed_by_lloyd(spark, data):
+    rows = trainable_rows(data)
     vectors, chosen = standardised(rows), [0]
     while len(chosen) < 13:
         chosen.append(brute_force.nearest(vectors, vectors[chosen])[1].argmax())
     centers = brute_force.lloyd(vectors, vectors[chosen])
     sizes = np.bincount(brute_force.nearest(vectors, centers)[0], minlength=13)
     assert_same_rows(
-        training.deterministic_training(spark, larger_sample.path),
+        training.deterministic_training(spark, data.path),
         zip(range(13), rows.transfer_id.iloc[chosen], centers.tolist(), sizes.tolist()),
     )
 
 
-def test_each_week_is_judged_by_a_model_of_the_week_before(spark, awkward):
-    rows = trainable_rows(awkward).dropna(subset="inserted_time")
+def test_each_week_is_judged_by_a_model_of_the_week_before(spark, data):
+    rows = trainable_rows(data).dropna(subset="inserted_time")
     mondays = [day - timedelta(days=day.weekday()) for day in rows.inserted_time.dt.date]
     weeks = dict(iter(rows.groupby(np.array(mondays))))
-    result = training.weekly_retrain_backtest(spark, awkward.path).toPandas().sort_values("cluster_id")
+    result = training.weekly_retrain_backtest(spark, data.path).toPandas().sort_values("cluster_id")
     assert set(result.week_start) == {week for week in weeks if week - timedelta(weeks=1) in weeks}
     for week, clusters in result.groupby("week_start"):
         history, centers = weeks[week - timedelta(weeks=1)], np.stack(clusters.center)
@@ -152,21 +155,26 @@ def test_held_out_transfers_raise_about_one_alarm_in_a_hundred(spark, larger_sam
     assert caplog.text.count("alarm_rate") == 2
 
 
-def test_only_the_history_before_the_cursor_is_trained_on(spark, sample):
-    verdicts = training.train_then_detect_job(spark, sample.path).toPandas()
-    rows = trainable_rows(sample).dropna(subset="inserted_time")
+def test_only_the_training_subset_is_trained_on(spark, awkward):
+    verdicts = training.holdout_evaluation(spark, awkward.path).toPandas()
+    assert_judged_by_own_training_rows(verdicts, trainable_rows(awkward), "subset")
+
+
+def test_only_the_history_before_the_cursor_is_trained_on(spark, data):
+    verdicts = training.train_then_detect_job(spark, data.path).toPandas()
+    rows = trainable_rows(data).dropna(subset="inserted_time")
     assert_judged_by_own_training_rows(verdicts, rows, "phase")
-    history = rows[rows.inserted_time < sample.cursor()]
+    history = rows[rows.inserted_time < data.cursor()]
     assert set(verdicts.query("phase == 'train'").transfer_id) == set(history.transfer_id)
 
 
-def test_the_comparison_lists_exactly_the_verdicts_that_change(spark, sample):
-    rows = scorable(sample.log())
+def test_the_comparison_lists_exactly_the_verdicts_that_change(spark, data):
+    rows = scorable(data.log())
     saved, fresh = (
         score(rows, model).toPandas().set_index("transfer_id").sort_index()
-        for model in (sample.model(), train_model(rows))
+        for model in (data.model(), train_model(rows))
     )
-    changes = training.retrained_model_comparison(spark, sample.path).toPandas()
+    changes = training.retrained_model_comparison(spark, data.path).toPandas()
     assert sorted(changes.transfer_id) == list(saved.index[saved.status != fresh.status]) != []
     for change in changes.fillna(-1).itertuples():
         shares = saved.cluster_id[fresh.cluster_id == change.fresh_cluster_id].fillna(-1).value_counts(True)
