@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.errors import HaulwatchError, SetupError
@@ -81,7 +82,7 @@ _OPTIONS = {
     "--cursor": dict(type=datetime.fromisoformat, help="where detection begins; UTC by default"),
     "--until": dict(type=datetime.fromisoformat, help="where the poll ends; UTC by default"),
     "--period": dict(type=int, default=DAY, help="seconds between polls"),
-    "--lookback": dict(type=int, default=DAY, help="seconds that each poll looks back"),
+    "--lookback": dict(type=int, default=0, help="seconds that each poll looks back for late rows"),
     "--once": dict(action="store_true", help="work off what is there and stop"),
     "--retrain-after": dict(type=int, metavar="ROWS", help="retrain after judging this many rows"),
     "--index": dict(required=True, help="a search index's URL, or a folder for request files"),
@@ -134,7 +135,7 @@ def _train_then_detect(spark: SparkSession, args: Namespace) -> None:
 def _poll(spark: SparkSession, args: Namespace) -> None:
     """Detect in the rows since the last poll: once up to --until, or else every five seconds."""
     start = args.cursor or (_database(args).earliest_time(spark) if args.database else None)
-    poller = polling.LogPoller(spark, _model(spark, args), args.output, start)
+    poller = polling.LogPoller(spark, _model(spark, args), args.output, start, args.lookback)
     if args.until:
         poller.poll(_live_log(spark, args), args.until)
     else:
@@ -224,7 +225,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     _recalibrate: (*_LOG, "--model"),
     _detect: (*_LOG, "--model", "--output", "--percent", "--strict"),
     _train_then_detect: (*_LOG, "--cursor", "--output", *_FIT),
-    _poll: (*_LOG, "--model", "--output", "--cursor", "--until"),
+    _poll: (*_LOG, "--model", "--output", "--cursor", "--until", "--lookback"),
     _poll_feed: ("--feed", "--model", "--output", "--until", "--period", "--lookback"),
     _stream: ("job", "--input", "--output", "--model?", "--once"),
     _stream_with_newest_model: ("--input", "--output", "--model", "--once", "--retrain-after", *_FIT),
@@ -251,7 +252,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("haulwatch").setLevel(logging.INFO)
     try:
         args.run(create_session(), args)
-    except HaulwatchError as error:
+    except (HaulwatchError, AnalysisException) as error:
         print(f"haulwatch: {error}", file=sys.stderr)
         return 1
     return 0

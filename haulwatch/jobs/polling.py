@@ -8,16 +8,19 @@ Errors are never caught here: they end the run with the cursor where it was.
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, as_utc
 from haulwatch.jobs.detection import all_anomalies, write_anomalies
 from haulwatch.jobs.reporting import publish
 from haulwatch.operators.alerts import verdict_counts
 from haulwatch.operators.changes import first_scorable_versions
+from haulwatch.operators.documents import ANOMALIES
 from haulwatch.operators.scoring import Models, score
-from haulwatch.operators.validation import time_slice, time_span
+from haulwatch.operators.validation import DETECTION_COLUMNS, is_usable, time_slice, time_span
 from haulwatch.schemas import FEED_COLUMNS, conform
 from haulwatch.session import observed
 from haulwatch.sources.versions import Version, VersionedFolder
@@ -28,12 +31,20 @@ class LogPoller:
 
     ``start`` is the cursor to begin at if ``output`` has none yet. Without either, the first poll
     begins at the log's earliest row.
+
+    A row that appears or gets its time behind the cursor is missed, unless it is stamped within the
+    ``lookback`` seconds that every poll checks again. What is checked again is not published again.
     """
 
     def __init__(
-        self, spark: SparkSession, model: Models, output: str, start: datetime | None = None
+        self,
+        spark: SparkSession,
+        model: Models,
+        output: str,
+        start: datetime | None = None,
+        lookback: int = 0,
     ) -> None:
-        self._model, self._start = model, start
+        self._model, self._start, self._lookback = model, start, timedelta(seconds=lookback)
         self._output = VersionedFolder(spark, output)
 
     @property
@@ -52,19 +63,13 @@ class LogPoller:
         if start is None or as_utc(end) <= as_utc(start):
             return None
         version = self._output.begin()
-        counts = write_anomalies(version, time_slice(log, start, end), self._model)
+        counts = write_anomalies(version, self._unpublished(log, start, end), self._model)
         return publish(version, "poll", start=_text(start), cursor=_text(end), **counts)
 
-    def follow(
-        self,
-        read_log: Callable[[], DataFrame],
-        every_seconds: float = POLL_SECONDS,
-        settle_seconds: float = 0,
-    ) -> None:
-        """Poll until interrupted, staying ``settle_seconds`` behind the clock for slow writers."""
+    def follow(self, read_log: Callable[[], DataFrame], every_seconds: float = POLL_SECONDS) -> None:
+        """Poll up to the present, again and again until interrupted."""
         while True:
-            began = time.monotonic()
-            end = datetime.now(UTC) - timedelta(seconds=settle_seconds)
+            began, end = time.monotonic(), datetime.now(UTC)
             self.poll(read_log(), end)
             time.sleep(max(0.0, began + every_seconds - time.monotonic()))
 
@@ -72,6 +77,22 @@ class LogPoller:
         """The documents of all polls so far."""
         return all_anomalies(self._output)
 
+    def _unpublished(self, log: DataFrame, start: datetime, end: datetime) -> DataFrame:
+        """The slice with its lookback, less what the polls that it overlaps have published."""
+        reach = as_utc(start) - self._lookback
+        polls = takewhile(lambda poll: _cursor_after(poll) > reach, self._output.newest_first())
+        overlapping = [poll.number for poll in polls]
+        rows = time_slice(log, reach, end)
+        if not overlapping:
+            return rows
+        flagged = self._output.read_all(ANOMALIES.name, overlapping)
+        set_aside = self._output.read_all("quarantine", overlapping).withColumn("_is_sound", F.lit(False))
+        return (
+            rows.withColumn("_is_sound", is_usable(*DETECTION_COLUMNS))
+            .join(flagged, "transfer_id", "anti")
+            .join(set_aside, ["transfer_id", "_is_sound"], "anti")
+        )
+
 
 class LookbackPoller:
     """Scores a change feed, looking back so that late rows and late times are not lost.
@@ -114,7 +135,11 @@ class LookbackPoller:
 
 def _saved_cursor(output: VersionedFolder) -> datetime | None:
     latest = output.latest()
-    return datetime.fromisoformat(latest.details["cursor"]) if latest else None
+    return _cursor_after(latest) if latest else None
+
+
+def _cursor_after(poll: Version) -> datetime:
+    return datetime.fromisoformat(poll.details["cursor"])
 
 
 def _text(moment: datetime) -> str:

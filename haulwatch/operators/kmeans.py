@@ -7,10 +7,12 @@ iteration. Only centers and a bounded seeding sample ever leave the executors.
 
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Row
 
+from haulwatch.errors import SetupError
 from haulwatch.model import MAX_CLUSTERS, Scaler
 from haulwatch.operators import tile_math
 from haulwatch.operators.tile_math import Points
@@ -19,9 +21,9 @@ from haulwatch.operators.tiles import Tiles, short_form
 # Rows in the seeding sample of one training set, and in those of all sets together.
 _SAMPLE_ROWS = 4_096
 _ALL_SAMPLE_ROWS = 1 << 21
-# It is the best start that counts, so starts should differ. They take turns at these recipes: how
-# many candidates to try for each center, and how many spare centers to begin with and merge away.
-_RECIPES = ((2, 2), (4, 0), (1, 0))
+# Starts take turns at how many candidates they try for each center. More give better starts on
+# average, but also more alike ones, and it is the best start that counts.
+_CANDIDATES = (4, 1)
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class KMeansSettings:
 
     def __post_init__(self) -> None:
         if not 1 <= self.k <= MAX_CLUSTERS or self.starts < 1:
-            raise ValueError(f"k must be from 1 to {MAX_CLUSTERS}, with at least one start")
+            raise SetupError(f"k must be from 1 to {MAX_CLUSTERS}, with at least one start")
 
 
 @dataclass(frozen=True, eq=False)
@@ -136,50 +138,56 @@ def _with_enough_vectors(tiles: Tiles, key: Hashable, sample: Points, k: int) ->
 
 
 def _random_start(scaler: Scaler, sample: Points, k: int, settings: KMeansSettings, start: int) -> np.ndarray:
-    """Starting centers that already suit the sample, which saves passes over all rows."""
+    """Starting centers that already suit the sample, which saves passes over all rows.
+
+    Seeding tends to give every outlier a center of its own, and iterating never undoes that. So one
+    trade is tried as well: two clusters are merged, and the center that this frees is put elsewhere.
+    """
     random = np.random.default_rng([settings.seed, k, start])
-    tries, spare = _RECIPES[start % len(_RECIPES)]
-    centers = _settled(scaler, sample, _spread_out(scaler, sample, k + spare, tries, random), settings)
-    if len(centers) <= k:
+    spread_out = partial(_spread_out, scaler, sample, _CANDIDATES[start % len(_CANDIDATES)], random)
+    centers = _settled(scaler, sample, spread_out(scaler.vectors([]), k), settings)
+    spare = spread_out(centers, k + 1)[k:]
+    if k == 1 or not len(spare):
         return centers
-    while len(centers) > k:
-        centers = _with_cheapest_merge(scaler, sample, centers)
-    return _settled(scaler, sample, centers, settings)
+    traded = _settled(scaler, sample, np.vstack([_merge_cheapest(scaler, sample, centers), spare]), settings)
+    return min(centers, traded, key=lambda each: _sample_sums(scaler, sample, each)[-1].sum())
 
 
-def _with_cheapest_merge(scaler: Scaler, sample: Points, centers: np.ndarray) -> np.ndarray:
-    """Merge the two clusters whose union adds least to the cost (Ward's criterion)."""
-    sizes = tile_math.cluster_sums(sample, short_form(scaler, centers))[0].sum(axis=1).clip(min=1e-9)
-    gaps = np.array([((centers - center) ** 2).sum(axis=1) for center in centers])
-    np.fill_diagonal(gaps, np.inf)
-    pair = list(divmod((gaps / np.add.outer(1 / sizes, 1 / sizes)).argmin(), len(centers)))
-    merged = np.average(centers[pair], axis=0, weights=sizes[pair])
-    return np.vstack([np.delete(centers, pair, axis=0), merged])
+def _spread_out(
+    scaler: Scaler, sample: Points, tries: int, random: np.random.Generator, centers: np.ndarray, k: int
+) -> np.ndarray:
+    """Extend ``centers`` to ``k`` by k-means++ (Arthur and Vassilvitskii, 2007), best of ``tries`` each."""
+    squared = tile_math.squared_distances(sample, short_form(scaler, centers)).min(axis=0, initial=np.inf)
+    while len(centers) < k and squared.any():
+        odds = sample.weight * squared if len(centers) else sample.weight
+        picks = random.choice(len(odds), tries if len(centers) else 1, p=odds / odds.sum())
+        candidates = scaler.vectors(zip(sample.position[picks], sample.size[picks], sample.time[picks]))
+        outcomes = np.minimum(squared, tile_math.squared_distances(sample, short_form(scaler, candidates)))
+        best = (outcomes * sample.weight).sum(axis=1).argmin()
+        centers, squared = np.vstack([centers, candidates[best]]), outcomes[best]
+    return centers
 
 
 def _settled(scaler: Scaler, sample: Points, centers: np.ndarray, settings: KMeansSettings) -> np.ndarray:
     for _ in range(settings.max_iterations):
-        sums = tile_math.cluster_sums(sample, short_form(scaler, centers))
-        centers, before = mean_centers(scaler, centers, sums), centers
+        centers, before = mean_centers(scaler, centers, _sample_sums(scaler, sample, centers)), centers
         if _longest_move(before, centers) <= settings.tolerance:
             break
     return centers
 
 
-def _spread_out(
-    scaler: Scaler, sample: Points, k: int, tries: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) on a weighted sample, best of ``tries`` per center."""
-    centers, squared, odds = [], np.inf, sample.weight
-    while len(centers) < k and odds.sum() > 0:
-        picks = random.choice(len(odds), tries if centers else 1, p=odds / odds.sum())
-        candidates = scaler.vectors(zip(sample.position[picks], sample.size[picks], sample.time[picks]))
-        to_candidates = tile_math.squared_distances(sample, short_form(scaler, candidates))
-        outcomes = np.minimum(squared, to_candidates)
-        best = (outcomes * sample.weight).sum(axis=1).argmin()
-        centers.append(candidates[best])
-        squared, odds = outcomes[best], outcomes[best] * sample.weight
-    return np.array(centers)
+def _merge_cheapest(scaler: Scaler, sample: Points, centers: np.ndarray) -> np.ndarray:
+    """Merge the two clusters whose union adds least to the cost (Ward's criterion)."""
+    sizes = _sample_sums(scaler, sample, centers)[0].sum(axis=1).clip(min=1e-9)
+    gaps = np.array([((centers - center) ** 2).sum(axis=1) for center in centers])
+    np.fill_diagonal(gaps, np.inf)
+    pair = list(divmod((gaps / np.add.outer(1 / sizes, 1 / sizes)).argmin(), len(centers)))
+    merged = np.average(centers[pair], axis=0, weights=sizes[pair])
+    return np.vstack([np.delete(centers, pair, axis=0), merged])
+
+
+def _sample_sums(scaler: Scaler, sample: Points, centers: np.ndarray) -> np.ndarray:
+    return tile_math.cluster_sums(sample, short_form(scaler, centers))
 
 
 def _longest_move(before: np.ndarray, after: np.ndarray) -> float:

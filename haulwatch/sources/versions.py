@@ -13,6 +13,7 @@ also holds what must be saved together with the data, such as a cursor or the ru
 
 import json
 import re
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -101,10 +102,13 @@ class VersionedFolder:
             raise SetupError(f"{self._folder.path} was written by a stream with another checkpoint")
         return None if batch_id == stored else self.begin()
 
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions, each read only when it is asked for."""
+        return map(self.version, filter(self._is_finished, range(self._newest(), 0, -1)))
+
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        numbers = range(self._newest(), 0, -1)
-        return next((self.version(number) for number in numbers if self._is_finished(number)), None)
+        return next(self.newest_first(), None)
 
     def current(self) -> Version:
         """The newest finished version. Raises NothingPublishedError if there is none."""
@@ -123,9 +127,9 @@ class VersionedFolder:
         """The numbers of all finished versions, ascending."""
         return sorted(self._numbers(f"v*/{MANIFEST}"))
 
-    def read_all(self, name: str) -> DataFrame:
-        """A dataset from every finished version, for jobs whose runs add up rather than replace."""
-        paths = [f"{self.path_of(number)}/{name}" for number in self.finished()]
+    def read_all(self, name: str, numbers: Sequence[int] | None = None) -> DataFrame:
+        """A dataset from the given versions, by default all finished ones, for runs that add up."""
+        paths = [f"{self.path_of(number)}/{name}" for number in numbers or self.finished()]
         return self.current().reader(name).load(paths)
 
     def path_of(self, number: int) -> str:

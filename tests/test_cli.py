@@ -63,7 +63,7 @@ def test_the_feed_commands(spark, sample, folder, haulwatch):
     haulwatch("store-view --view volumes --log LOG --output OUT/view")
     haulwatch("refresh-view --view volumes --log LOG --feed FEED --output OUT/view")
     haulwatch("import-model --data DATA --model OUT/model")
-    haulwatch("poll-feed --feed FEED --model OUT/model --output OUT/polls")
+    haulwatch("poll-feed --feed FEED --model OUT/model --output OUT/polls --lookback 86400")
     assert_matches_sql(read_log(spark, f"{folder}/copy"), logs_sql.MERGED_LOG, sample.path)
     scored = VersionedFolder(spark, f"{folder}/polls").read_all("scored")
     assert_matches_sql(scored, anomalies_sql.SCORED_WITH_LOOKBACK, sample.path)
@@ -80,4 +80,6 @@ def test_a_failure_is_one_line_and_a_nonzero_status(haulwatch, capsys):
     haulwatch("detect --log LOG --model OUT/missing --output OUT", status=1)
     haulwatch("train-then-detect --log LOG --output OUT", status=1)
     haulwatch("extract --log LOG --output OUT", status=1)
-    assert len(capsys.readouterr().err.splitlines()) == 3
+    haulwatch("train --log LOG --model OUT --k 0", status=1)
+    haulwatch("rollups --log OUT/missing --output OUT", status=1)
+    assert len(capsys.readouterr().err.splitlines()) == 5

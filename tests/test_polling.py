@@ -6,6 +6,7 @@ import pytest
 from haulwatch.functions.times import as_utc
 from haulwatch.jobs.polling import LogPoller, LookbackPoller
 from haulwatch.plans.anomalies_sql import SCORED_WITH_LOOKBACK
+from haulwatch.sources.versions import VersionedFolder
 from tests.builders import FIVE_SECOND_MODEL, at, feed_of, log_of, transfer
 from tests.comparison import assert_matches_sql, assert_same_rows
 
@@ -62,6 +63,23 @@ def test_following_polls_up_to_the_clock_until_an_error_ends_it(restarted, log):
     assert flagged(restarted()) == [1, 2, 3] and restarted().cursor > began
 
 
+def test_looking_back_in_the_log_finds_late_rows_and_publishes_nothing_twice(spark, folder):
+    slow, running = transfer(1, transfer_time=9.0), transfer(2, transfer_time=None)
+    finished, late = transfer(2, transfer_time=9.0), transfer(3, transfer_time=9.0)
+    logs = {
+        5: [slow, running],
+        6: [slow, running, late],
+        7: [slow, finished, late],
+        14: [slow, finished, late],
+        15: [slow, finished, late, late],
+    }
+    for end, rows in logs.items():
+        poller = LogPoller(spark, FIVE_SECOND_MODEL, folder, lookback=10)
+        poller.poll(log_of(spark, *rows), at(end))
+    assert flagged(poller) == [1, 2, 3]
+    assert VersionedFolder(spark, folder).read_all("quarantine").count() == 1
+
+
 def test_the_lookback_scores_late_rows_and_late_times_once(spark, folder):
     feed = feed_of(
         spark,

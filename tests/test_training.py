@@ -70,6 +70,18 @@ def test_tiles_sum_exactly_what_the_rows_would(larger_sample, monkeypatch, direc
         assert moved == pytest.approx(brute_force.means(vectors, labels, centers), abs=1e-9)
 
 
+def test_tiles_that_are_lost_between_passes_are_rebuilt(spark, awkward):
+    rows, run = scorable(awkward.log()), [(None, standardised(trainable_rows(awkward))[:3])]
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+    with tiles.Tiles(rows, {None: fit_scaler(rows)}) as packed:
+        (before,) = packed.cluster_sums(run)
+        (cached,) = spark.sparkContext._jsc.getPersistentRDDs()
+        blocks.removeRdd(cached, True)
+        (after,) = packed.cluster_sums(run)
+    assert after.tolist() == before.tolist()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_the_trained_model_is_good_and_describes_its_rows(spark, data):
     clusters = training.train_model_job(spark, data.path).toPandas()
     vectors = standardised(trainable_rows(data))
