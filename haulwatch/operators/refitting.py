@@ -11,7 +11,7 @@ from haulwatch.operators.scoring import ClusterSpace
 from haulwatch.operators.thresholds import distance_percentiles
 from haulwatch.operators.tiles import FiledTiles, Tiles
 from haulwatch.operators.validation import FEATURE_COLUMNS
-from haulwatch.session import cached, collect_at_most, local_frame
+from haulwatch.session import collect_at_most, local_frame
 
 
 def warm_start(
@@ -33,10 +33,9 @@ def trimmed(rows: DataFrame, model: Model, iterations: int = 5) -> DataFrame:
     if iterations < 1:
         raise ValueError("a refit needs at least one iteration")
     scaler, centers = model.scaler, model.centers
-    with cached(rows.select(*FEATURE_COLUMNS)) as vectors:
-        for _ in range(iterations):
-            kept, left_out = _trimmed_sums(vectors, Model.of_centers(scaler, centers))
-            centers = mean_centers(scaler, centers, kept)
+    for _ in range(iterations):
+        kept, left_out = _trimmed_sums(rows, Model.of_centers(scaler, centers))
+        centers = mean_centers(scaler, centers, kept)
     counts = (cluster_sizes(sums).tolist() for sums in (kept, left_out))
     return local_frame(
         rows.sparkSession,
@@ -74,9 +73,9 @@ def daily_updates(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _trimmed_sums(vectors: DataFrame, model: Model) -> np.ndarray:
+def _trimmed_sums(rows: DataFrame, model: Model) -> np.ndarray:
     """Cluster sums of the rows within their cluster's threshold, and of those beyond it."""
-    measured = ClusterSpace(model).with_nearest(vectors)
+    measured = ClusterSpace(model).with_nearest(rows)
     limits = [0.0] * len(model.clusters)
     for nearest, _, limit in distance_percentiles(measured, ["nearest"], [ALERT_PERCENT]).collect():
         limits[nearest] = limit

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Polls and micro-batches repeat their plans, whose code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every Column operation dominates the time of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
