@@ -120,40 +120,23 @@ def build_grammar() -> Automaton:
     return tabulate(reduce(compose, cascade), [*WORD_CLASSES, "insult", "other"])
 
 
-class TermFinder:
-    """Finds lexicon entries, which are lower-case words or stems, in one pass over a text."""
-
-    def __init__(self, terms: list[str]) -> None:
-        spellings = {}
-        for number, term in enumerate(terms):
-            spellings.setdefault(term.removesuffix(STEM_MARK), []).append((number, term.endswith(STEM_MARK)))
-        self._automaton = ahocorasick.Automaton()
-        for spelling, entries in spellings.items():
-            self._automaton.add_word(spelling, (len(spelling), entries))
-        self._automaton.make_automaton()
-
-    def find(self, lowered: str) -> Iterator[tuple[int, int]]:
-        """The position and the number of each entry that occurs."""
-        for last, (length, entries) in self._automaton.iter(lowered) if len(self._automaton) else ():
-            start = last + 1 - length
-            if start == 0 or not lowered[start - 1].isalnum():
-                goes_on = lowered[last + 1 : last + 2].isalnum()
-                yield from ((start, number) for number, is_stem in entries if is_stem or not goes_on)
-
-
 class ClauseMatcher:
     """Runs the grammar with a lexicon of ``insults``, each with a severity from 0 to 1."""
 
     def __init__(self, insults: Mapping[str, float]) -> None:
         self._insults = dict(insults)
         self._grammar = build_grammar()
-        self._triggers = TermFinder([*insults, *WORD_CLASSES["violence"].split()])
+        self._spellings = ahocorasick.Automaton()
+        for term in [*insults, *WORD_CLASSES["violence"].split()]:
+            spelling = term.removesuffix(STEM_MARK)
+            self._spellings.add_word(spelling, (len(spelling), spelling + STEM_MARK in insults))
+        self._spellings.make_automaton()
 
     def match(self, text: str) -> list[Clause]:
         """The clauses of positive weight. One without an insult or a word of violence has no path."""
         # The dotted capital I is the one letter whose lower case is longer.
         lowered = text.replace("İ", "i").lower()
-        triggers = [position for position, _ in self._triggers.find(lowered)]
+        triggers = list(self._triggers(lowered))
         if not triggers:
             return []
         ends = [mark.start() for mark in _CLAUSE_END.finditer(lowered)]
@@ -166,6 +149,13 @@ class ClauseMatcher:
                 clauses.append(Clause(start, end, weight))
         return clauses
 
+    def _triggers(self, lowered: str) -> Iterator[int]:
+        """Where the words begin that can attack, found in one pass whatever the lexicon's size."""
+        for last, (length, is_stem) in self._spellings.iter(lowered):
+            start = last + 1 - length
+            if not lowered[start - 1 : start].isalnum() and (is_stem or not lowered[last + 1 : last + 2].isalnum()):
+                yield start
+
     def _weigh(self, clause: str) -> float:
         for short, long in _CONTRACTIONS.items():
             clause = clause.replace(short, long)
@@ -175,11 +165,9 @@ class ClauseMatcher:
         """A word that can attack is also read as a plain one, for the paths on which another attacks."""
         symbol = _CLASS_OF.get(word, "other")
         readings = [(symbol, 1.0), ("other", 1.0)] if symbol == "violence" else [(symbol, 1.0)]
-        harmless = 1 - self._insults.get(word, 0)
-        for length in STEM_LENGTHS:
-            if length <= len(word):
-                harmless *= 1 - self._insults.get(word[:length] + STEM_MARK, 0)
-        return readings if harmless == 1 else [*readings, ("insult", 1 - harmless)]
+        stems = (word[:length] + STEM_MARK for length in STEM_LENGTHS)
+        severity = max(self._insults.get(term, 0) for term in (word, *stems))
+        return [*readings, ("insult", severity)] if severity else readings
 
 
 def _quotation_bounds(text: str) -> list[int]:

@@ -4,37 +4,44 @@ Labelled documents teach two things, in whatever languages they have: which word
 and how the weights of a text's clauses turn into a probability. Scoring is one pass with no shuffle.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.abuse_grammar import COMMON_INSULTS, STEM_LENGTHS, STEM_MARK, ClauseMatcher, TermFinder
+from haulwatch.llm.abuse_grammar import COMMON_INSULTS, STEM_LENGTHS, STEM_MARK, ClauseMatcher
 from haulwatch.llm.frames import spare_name, text_of, with_fields
-from haulwatch.llm.learning import fit_logistic, sample_labels
-from haulwatch.session import cached
+from haulwatch.llm.learning import fit_logistic, sample_labels, sigmoid
+from haulwatch.llm.minhash import Banding, band_hashes, ngram_sets
+from haulwatch.session import cached, held_in_plan
 
 # What the calibration sees of a text: a constant, its worst clause, all its clauses, and their density.
 _EVIDENCE = (
     "1d",
     "least(coalesce(array_max(clauses.weight), 0d), 1d)",
     "log1p(abuse)",
-    "log1p(1000 * abuse_per_char)",
+    "log1p(abuse_density)",
 )
+# Added to every length, so that a faint clause does not make a very short text dense.
+_PADDING_CHARS = 200
 # Without labels, an insult or a threat aimed at someone makes a text toxic. An unaimed insult does not.
 _DEFAULT_CALIBRATION = (-4.5, 5.5, 1.0, 0.25)
 _COMMON_SEVERITY = 0.8
 _RIDGE = 0.25
 
-# A candidate counts as seen in this many more clean documents than it was.
-_DOUBT = 1.0
-_MIN_TOXIC_DOCS = 2
-_MIN_SEVERITY = 0.05
-_EM_STEPS = 500
+# The odds that a term is an insult before it is seen, and the beta prior of an insult's toxic share.
+_INSULT_ODDS = 1e-4
+_INSULT_RATE = (4, 1)
+# A term's toxic share must be this far on the way from the usual one to 1.
+_MIN_LEAN = 0.25
+_MIN_SEVERITY = 0.2
+
+_COPY_NGRAM = 5
+_COPY_BANDING = Banding(bands=8, rows=3)
 
 
 @dataclass(frozen=True)
@@ -56,8 +63,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a lexicon of up to ``max_terms`` entries from up to ``max_labelled`` labelled documents.
 
-    Null labels are ignored, an id counts once, and conflicting labels mean toxic. Unless there are both
-    toxic and clean documents to learn from, the result is the default model, which knows only English.
+    Null labels are ignored, conflicting labels mean toxic, and an id or a group of near copies counts once.
+    Without both toxic and clean documents, the result is the default model, which knows only English.
     """
     labelled = (
         docs.select(F.col(id_column).alias("id"), text_of(text).alias("text"))
@@ -65,7 +72,8 @@ def fit_toxicity(
         .groupBy("id", "label")
         .agg(F.max("text").alias("text"))
     )
-    with cached(labelled) as sample:
+    with cached(labelled):
+        sample = _without_near_copies(labelled)
         if sample.select("label").distinct().count() < 2:
             return ToxicityModel()
         insults = _learn_insults(sample, max_terms)
@@ -77,16 +85,16 @@ def fit_toxicity(
 
 
 def match_clauses(docs: DataFrame, insults: Mapping[str, float], text: str = "text") -> DataFrame:
-    """Add the abusive ``clauses`` (start, end, weight), their total ``abuse``, and ``abuse_per_char``."""
+    """Add the abusive ``clauses`` (start, end, weight), their total ``abuse``, and that per 1,000 characters."""
     matcher = ClauseMatcher(insults)
 
     def compute(texts: pa.Array) -> tuple:
         values = texts.to_pylist()
         clauses = list(map(matcher.match, values))
         totals = np.array([sum(clause.weight for clause in each) for each in clauses], float)
-        return clauses, totals, totals / np.maximum(list(map(len, values)), 1)
+        return clauses, totals, 1000 * totals / np.add(list(map(len, values)), _PADDING_CHARS)
 
-    schema = "clauses array<struct<start: long, end: long, weight: double>>, abuse double, abuse_per_char double"
+    schema = "clauses array<struct<start: long, end: long, weight: double>>, abuse double, abuse_density double"
     return with_fields(docs, text_of(text), compute, schema)
 
 
@@ -107,23 +115,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", thresh
     return score_toxicity(packed, model).where(F.col("score") < threshold).select(f"{row}.*")
 
 
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """Keep a document only if it has the least id in each of its MinHash buckets.
+
+    Otherwise every word of a much-copied toxic text would look like an insult.
+    """
+
+    def sign(texts: pa.Array) -> tuple:
+        return (list(band_hashes(ngram_sets(texts, _COPY_NGRAM), _COPY_BANDING, seed=0)),)
+
+    signed = with_fields(labelled, F.col("text"), sign, "bands array<long>")
+    buckets = signed.select("id", F.explode("bands").alias("bucket")).groupBy("bucket").agg(F.min("id").alias("id"))
+    originals = buckets.groupBy("id").count().where(F.col("count") >= _COPY_BANDING.bands)
+    # These are no more ids than were sampled.
+    return labelled.join(F.broadcast(held_in_plan(originals)), "id", "semi")
+
+
 def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
+    """Collect the terms that lean most surely toward toxic documents, by the binomial likelihood ratio."""
     with cached(_term_counts(sample)) as counts:
-        candidates = _candidates(counts, max_terms)
+        usual = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5d)").first()[0]
+        surprise = f"toxic * ln(share / {usual}d) + coalesce(clean * ln((1 - share) / {1 - usual}d), 0)"
+        leaning = (
+            counts.withColumn("share", F.expr("toxic / (toxic + clean)"))
+            .where(F.col("share") >= usual + _MIN_LEAN * (1 - usual))
+            .orderBy(F.expr(surprise).desc(), "term")
+            .take(max_terms)
+        )
         common = counts.where(F.col("term").isin(COMMON_INSULTS)).collect()
+
     # A common insult is the milder, the more of the documents with it are labelled clean.
     insults = dict(ToxicityModel().insults)
     insults |= {row.term: _COMMON_SEVERITY * (row.toxic + 1) / (row.toxic + row.clean + 1) for row in common}
-
-    finder = TermFinder(candidates["term"].tolist())
-
-    def terms_in(texts: pa.Array) -> tuple:
-        return ([sorted({number for _, number in finder.find(text.lower())}) for text in texts.to_pylist()],)
-
-    found = with_fields(sample.where("label"), F.col("text"), terms_in, "terms array<int>").select("id", "terms")
-    severities = _noisy_or(found.toArrow().sort_by("id")["terms"].combine_chunks(), candidates["clean"].to_numpy())
-    for term, severity in zip(candidates["term"], severities.tolist()):
-        insults[term] = max(insults.get(term, 0), severity)
+    insults |= {row.term: max(insults.get(row.term, 0), _severity(row.toxic, row.clean, usual)) for row in leaning}
     return {term: severity for term, severity in insults.items() if severity >= _MIN_SEVERITY}
 
 
@@ -143,31 +167,15 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(counts: DataFrame, max_terms: int) -> pd.DataFrame:
-    """The terms that lean most surely toward toxic documents, by the binomial likelihood ratio."""
-    usual = counts.selectExpr("coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5d)").first()[0]
-    surprise = f"toxic * ln(share / {usual}d) + coalesce(clean * ln((1 - share) / {1 - usual}d), 0)"
-    return (
-        counts.withColumn("share", F.expr("toxic / (toxic + clean)"))
-        .where(f"toxic >= {_MIN_TOXIC_DOCS} AND share >= {(1 + usual) / 2}d")
-        .orderBy(F.expr(surprise).desc(), "term")
-        .limit(max_terms)
-        .toArrow()
-        .to_pandas()
-    )
+def _severity(toxic: int, clean: int, usual: float) -> float:
+    """The chance that a term is an insult, times the share of toxic documents among those with it.
 
+    An ordinary term is in toxic documents at the ``usual`` rate, and an insult at a beta-distributed one.
+    """
+    as_insult = _log_beta(toxic + _INSULT_RATE[0], clean + _INSULT_RATE[1]) - _log_beta(*_INSULT_RATE)
+    as_ordinary = toxic * math.log(usual) + clean * math.log(1 - usual)
+    return float(sigmoid(math.log(_INSULT_ODDS) + as_insult - as_ordinary)) * toxic / (toxic + clean + 1)
 
-def _noisy_or(toxic_docs: pa.ListArray, clean_counts: np.ndarray) -> np.ndarray:
-    """Each term's chance of making a document toxic by itself, by expectation maximisation.
 
-    Terms compete to explain the toxic documents that they are in. A word that merely keeps company with
-    insults, as all words of a much-copied toxic text do, is left with nothing to explain.
-    """
-    terms = toxic_docs.flatten().to_numpy()
-    docs = np.repeat(np.arange(len(toxic_docs)), toxic_docs.value_lengths().to_numpy())
-    exposure = np.bincount(terms, minlength=len(clean_counts)) + clean_counts + _DOUBT
-    rates = np.full(len(clean_counts), 0.1)
-    for _ in range(_EM_STEPS):
-        explained = -np.expm1(-np.bincount(docs, rates[terms]))
-        rates *= np.bincount(terms, 1 / explained[docs], len(rates)) / exposure
-    return -np.expm1(-rates)
+def _log_beta(a: float, b: float) -> float:
+    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
