@@ -3,21 +3,26 @@
 A word's symbols form a doubly linked list. A priority queue holds the mergeable neighbours by rank
 and position, and an entry that an earlier merge has made stale is skipped when it comes up. A word
 of n bytes thus takes O(n log n). Decoding concatenates vocabulary strings. Neither step shuffles.
+
+Which words a text has can depend on the version of Unicode. So a text with characters that Unicode has
+added or changed since version 3.2 is split into words by the ``tokenizers`` library, with its own tables.
 """
 
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +50,7 @@ class Tokenizer:
 
     normalizers: tuple[Callable[[str], str], ...]
     word_pattern: str
+    library_steps: tuple
     special_ids: dict[str, int]
     inner_byte_ids: list[int]
     final_byte_ids: list[int]
@@ -69,9 +75,11 @@ class Tokenizer:
         ids, alphabet = model["vocab"], _byte_alphabet()
         special_ids = {token["content"]: token["id"] for token in added}
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        library = tokenizers.Tokenizer.from_file(path)
         return cls(
             tuple(map(_normalizer, _steps(spec["normalizer"], "normalizers"))),
             _word_pattern(_steps(spec["pre_tokenizer"], "pretokenizers")),
+            (library.normalizer, library.pre_tokenizer),
             special_ids,
             [ids[letter] for letter in alphabet],
             [ids[letter + (model.get("end_of_word_suffix") or "")] for letter in alphabet],
@@ -165,7 +173,9 @@ class _Encoder(dict):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__()
         self._tokenizer = tokenizer
-        self._words = regex.compile(tokenizer.word_pattern)
+        self._word = regex.compile(tokenizer.word_pattern)
+        self._unsettled = _unsettled_characters()
+        self._to_bytes = {ord(letter): byte for byte, letter in enumerate(_byte_alphabet())}
         longest_first = sorted(tokenizer.special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
 
@@ -186,10 +196,26 @@ class _Encoder(dict):
         for position, piece in enumerate(self._specials.split(text)):
             if position % 2:
                 yield array("i", [self._tokenizer.special_ids[piece]]).tobytes()
-                continue
+            else:
+                yield b"".join(map(self.__getitem__, self._words(piece)))
+
+    def _words(self, text: str) -> list[str]:
+        if text.isascii() or not self._unsettled.search(text):
             for normalize in self._tokenizer.normalizers:
-                piece = normalize(piece)
-            yield b"".join(map(self.__getitem__, self._words.findall(piece, concurrent=False)))
+                text = normalize(text)
+            return self._word.findall(text, concurrent=False)
+        normalizer, splitter = self._tokenizer.library_steps
+        words = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer is not None else text)
+        return [word.translate(self._to_bytes).encode("latin-1").decode() for word, _ in words]
+
+
+@cache
+def _unsettled_characters() -> re.Pattern:
+    def is_settled(letter: str) -> bool:
+        return unicodedata.ucd_3_2_0.category(letter) == unicodedata.category(letter) != "Cn"
+
+    runs = (list(run) for settled, run in groupby(map(chr, range(0x10000)), is_settled) if settled)
+    return re.compile("[^" + "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs) + "]")
 
 
 def _byte_alphabet() -> list[str]:
