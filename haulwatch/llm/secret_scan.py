@@ -94,18 +94,19 @@ def find_secrets(text: str, max_inflated_bytes: int = 32 << 20) -> list[Secret]:
     """The secrets of one text, each with the fewest encodings that lead to it."""
     source = text.encode()
     allowance = max_inflated_bytes + _UNFOLDING_FACTOR * len(source)
-    worklist = deque([(source, None)])
+    worklist = deque([(source, None, (0, len(source)))])
     seen = {(_digest(source), 0, len(source))}
     found = {}
     while worklist:
-        data, layer = worklist.popleft()
+        data, layer, whole = worklist.popleft()
         for kind, span in _matches(data):
             found.setdefault((kind, *_origin(layer, *span)), layer)
         for decoded in unwrap(data, max_inflated_bytes + len(data) + 1):
             if len(decoded.data) < _SHORTEST_MATCH:
                 continue
             inner = _Layer(decoded.encoding, decoded.locate, layer)
-            origin = _origin(inner, 0, len(decoded.data))
+            span = decoded.locate(0, len(decoded.data))
+            origin = whole if span == (0, len(data)) else _origin(layer, *span)
             if (identity := (_digest(decoded.data), *origin)) in seen:
                 continue
             seen.add(identity)
@@ -113,7 +114,7 @@ def find_secrets(text: str, max_inflated_bytes: int = 32 << 20) -> list[Secret]:
                 found.setdefault((OPAQUE, *origin), inner)
             else:
                 allowance -= len(decoded.data)
-                worklist.append((decoded.data, inner))
+                worklist.append((decoded.data, inner, origin))
     return _in_code_points(source, found)
 
 
