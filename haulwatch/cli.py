@@ -7,7 +7,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -24,19 +24,21 @@ from haulwatch.plans.catalog import QUERIES
 from haulwatch.session import checkpoint, create_session
 from haulwatch.sources.database import DatabaseLog
 from haulwatch.sources.model_store import ModelStore
-from haulwatch.sources.search_index import BulkFiles, HttpBulk
-from haulwatch.sources.tables import DataFolder, read_log, read_stream
+from haulwatch.sources.search_index import BulkFiles, Destination, HttpBulk
+from haulwatch.sources.tables import DataFolder, latest_cursor, read_log, read_stream
+from haulwatch.sources.versions import VersionedFolder
 from haulwatch.streaming.detection import Anomalies, AnomalyEpisodes, AnomalyRate
 from haulwatch.streaming.exports import ExportIngest
-from haulwatch.streaming.feed import CurrentVerdicts, FeedLateness, UnfinishedTransfers
+from haulwatch.streaming.feed import CurrentVerdicts, FeedLateness, LiveAlerts, UnfinishedTransfers
 from haulwatch.streaming.job import StreamJob
 from haulwatch.streaming.retraining import RetrainingPolicy, SwappingDetector
 from haulwatch.streaming.views import FeatureMoments, TransferStats, VolumeViews
 
 Command = Callable[[SparkSession, Namespace], None]
 
+_ALERTING_STREAMS = {"anomalies": Anomalies, "alerts": LiveAlerts}
 _SCORING_STREAMS = {
-    "anomalies": Anomalies,
+    **_ALERTING_STREAMS,
     "anomaly-rate": AnomalyRate,
     "episodes": AnomalyEpisodes,
     "verdicts": CurrentVerdicts,
@@ -72,6 +74,8 @@ _OPTIONS = {
     "--model": dict(required=True, help="the model folder"),
     "--output": dict(required=True, help="the folder to write to"),
     "--grain": dict(choices=GRAINS, default="second"),
+    "--zone": dict(default="UTC", help="the time zone of dates and labels, such as Europe/Paris"),
+    "--into": dict(metavar="FOLDER", help="a new folder for the result"),
     "--view": dict(choices=_STORED_VIEWS, required=True),
     "--k": dict(type=int, default=KMeansSettings.k, help="number of clusters"),
     "--starts": dict(type=int, default=KMeansSettings.starts, help="number of random starts"),
@@ -80,11 +84,14 @@ _OPTIONS = {
     "--percent": dict(type=int, choices=THRESHOLD_PERCENTS, default=ALERT_PERCENT),
     "--strict": dict(action="store_true", help="fail on a protocol that the model does not know"),
     "--cursor": dict(type=datetime.fromisoformat, help="where detection begins; UTC by default"),
+    "--cursor-table": dict(help="a table in the log's database, or else Parquet, that holds the cursor"),
+    "--since": dict(type=datetime.fromisoformat, help="leave earlier documents alone; UTC by default"),
     "--until": dict(type=datetime.fromisoformat, help="where the poll ends; UTC by default"),
     "--period": dict(type=int, default=DAY, help="seconds between polls"),
     "--lookback": dict(type=int, default=0, help="seconds that each poll looks back for late rows"),
     "--once": dict(action="store_true", help="work off what is there and stop"),
     "--retrain-after": dict(type=int, metavar="ROWS", help="retrain after judging this many rows"),
+    "--retrain-days": dict(type=float, metavar="DAYS", help="retrain on only so many days, not on all rows"),
     "--index": dict(required=True, help="a search index's URL, or a folder for request files"),
     "--index-prefix": dict(default="", help="goes before each view's name in its index's name"),
     "--headers": dict(type=_json_file, default={}, metavar="FILE", help="JSON of HTTP headers"),
@@ -92,12 +99,19 @@ _OPTIONS = {
     "name": dict(choices=QUERIES, metavar="NAME", help="one of those that 'queries' lists"),
 }
 _LOG = ("--log", "--database")
+_INDEX = ("--index-prefix", "--headers")
+_ALERTS = ("--index?", *_INDEX, "--zone")
 _FIT = ("--k", "--starts", "--seed")
 
 
 def _rollups(spark: SparkSession, args: Namespace) -> None:
     """Publish the percentile view and the two volume views."""
-    rollups.publish_views(_log(spark, args), args.output, args.grain)
+    rollups.publish_views(_log(spark, args), args.output, args.grain, args.zone)
+
+
+def _daily_report(spark: SparkSession, args: Namespace) -> None:
+    """Publish each protocol's volume, transfer times and busiest second per local date."""
+    rollups.publish_daily_report(_log(spark, args), args.output, args.zone)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -124,7 +138,7 @@ def _recalibrate(spark: SparkSession, args: Namespace) -> None:
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Publish the flagged transfers of the whole log."""
     model = _model(spark, args)
-    detection.detect_anomalies(_log(spark, args), model, args.output, args.percent, args.strict)
+    detection.detect_anomalies(_log(spark, args), model, args.output, args.percent, args.strict, args.zone)
 
 
 def _train_then_detect(spark: SparkSession, args: Namespace) -> None:
@@ -134,12 +148,16 @@ def _train_then_detect(spark: SparkSession, args: Namespace) -> None:
 
 def _poll(spark: SparkSession, args: Namespace) -> None:
     """Detect in the rows since the last poll: once up to --until, or else every five seconds."""
-    start = args.cursor or (_database(args).earliest_time(spark) if args.database else None)
-    poller = polling.LogPoller(spark, _model(spark, args), args.output, start, args.lookback)
+    start = args.cursor or (latest_cursor(_cursor_table(spark, args)) if args.cursor_table else None)
+    poller = polling.LogPoller(spark, _model(spark, args), args.output, start, args.lookback, _alerting(args))
+
+    def source() -> DataFrame | DatabaseLog:
+        return _database(args) if _is_database(args) else read_log(spark, args.log)
+
     if args.until:
-        poller.poll(_live_log(spark, args), args.until)
+        poller.poll(source(), args.until)
     else:
-        poller.follow(lambda: _live_log(spark, args))
+        poller.follow(source)
 
 
 def _poll_feed(spark: SparkSession, args: Namespace) -> None:
@@ -151,15 +169,23 @@ def _poll_feed(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job."""
-    if args.job in _SCORING_STREAMS:
-        _run_stream(_SCORING_STREAMS[args.job](spark, args.output, _model(spark, args)), args)
+    _run_stream(_stream_job(spark, args), args)
+
+
+def _stream_result(spark: SparkSession, args: Namespace) -> None:
+    """Show what a streaming job has stored so far, or write it to --into as JSON."""
+    model = [None] if args.job in _SCORING_STREAMS else []
+    result = (_SCORING_STREAMS | _OTHER_STREAMS)[args.job](spark, args.output, *model).result()
+    if args.into:
+        result.write.json(args.into)
     else:
-        _run_stream(_OTHER_STREAMS[args.job](spark, args.output), args)
+        result.show(truncate=False)
 
 
 def _stream_with_newest_model(spark: SparkSession, args: Namespace) -> None:
     """Score a stream with whichever model is newest, and optionally retrain along the way."""
-    policy = args.retrain_after and RetrainingPolicy(args.retrain_after, settings=_fit_settings(args))
+    history = None if args.retrain_days is None else timedelta(days=args.retrain_days)
+    policy = args.retrain_after and RetrainingPolicy(args.retrain_after, history, _fit_settings(args))
     _run_stream(SwappingDetector(spark, args.output, args.model, policy or None), args)
 
 
@@ -175,12 +201,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Store the log with one folder per date."""
-    ingest.archive_log(_log(spark, args), args.output)
+    ingest.archive_log(_log(spark, args, whole=True), args.output)
 
 
 def _copy_log(spark: SparkSession, args: Namespace) -> None:
     """Store a copy of the log for merge-feed to keep current."""
-    refresh.LogCopy(spark, args.output).store(_log(spark, args))
+    refresh.LogCopy(spark, args.output).store(_log(spark, args, whole=True))
 
 
 def _merge_feed(spark: SparkSession, args: Namespace) -> None:
@@ -200,11 +226,14 @@ def _refresh_view(spark: SparkSession, args: Namespace) -> None:
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Send the documents of all four views to a search index."""
-    is_url = args.index.startswith(("http://", "https://"))
-    transport = HttpBulk(args.index, args.headers) if is_url else BulkFiles(args.index)
-    log, model = _log(spark, args), _model(spark, args)
-    documents = delivery.addressed_documents(log, model, args.index_prefix)
-    delivery.deliver(documents, transport, args.output)
+    documents = delivery.addressed_documents(_log(spark, args), _model(spark, args), args.index_prefix, args.since)
+    delivery.deliver(documents, _destination(args), args.output, since=args.since)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the subfolders of an output folder that its current version does not need."""
+    for path in VersionedFolder(spark, args.output).superseded():
+        print(path)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -218,17 +247,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 # Each command with its options. A question mark makes a required option optional.
 _COMMANDS: dict[Command, Sequence[str]] = {
-    _rollups: (*_LOG, "--output", "--grain"),
+    _rollups: (*_LOG, "--output", "--grain", "--zone"),
+    _daily_report: (*_LOG, "--output", "--zone"),
     _train: (*_LOG, "--model", *_FIT, "--sample"),
     _train_per_protocol: (*_LOG, "--model"),
     _import_model: ("--data", "--model"),
     _recalibrate: (*_LOG, "--model"),
-    _detect: (*_LOG, "--model", "--output", "--percent", "--strict"),
+    _detect: (*_LOG, "--model", "--output", "--percent", "--strict", "--zone"),
     _train_then_detect: (*_LOG, "--cursor", "--output", *_FIT),
-    _poll: (*_LOG, "--model", "--output", "--cursor", "--until", "--lookback"),
+    _poll: (*_LOG, "--model", "--output", "--cursor", "--cursor-table", "--until", "--lookback", *_ALERTS),
     _poll_feed: ("--feed", "--model", "--output", "--until", "--period", "--lookback"),
-    _stream: ("job", "--input", "--output", "--model?", "--once"),
-    _stream_with_newest_model: ("--input", "--output", "--model", "--once", "--retrain-after", *_FIT),
+    _stream: ("job", "--input", "--output", "--model?", "--once", *_ALERTS),
+    _stream_result: ("job", "--output", "--into"),
+    _stream_with_newest_model: ("--input", "--output", "--model", "--once", "--retrain-after", "--retrain-days", *_FIT),
     _extract: (*_LOG, "--output"),
     _ingest: ("--lines", "--output"),
     _archive: (*_LOG, "--output"),
@@ -236,7 +267,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     _merge_feed: ("--feed", "--output"),
     _store_view: ("--view", *_LOG, "--output"),
     _refresh_view: ("--view", *_LOG, "--feed", "--output"),
-    _deliver: (*_LOG, "--model", "--output", "--index", "--index-prefix", "--headers"),
+    _deliver: (*_LOG, "--model", "--output", "--index", *_INDEX, "--since"),
+    _superseded: ("--output",),
     _query: ("name", "--data", "--output?"),
 }
 
@@ -277,22 +309,52 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The log, for a job that reads it more than once and has to find the same rows each time."""
-    log = _live_log(spark, args)
-    return checkpoint(log) if args.database else log
+def _log(spark: SparkSession, args: Namespace, whole: bool = False) -> DataFrame:
+    """The log, for a job that reads it more than once and has to find the same rows each time.
 
+    Unless the job needs the ``whole`` log, a database is asked for only its outbound rows.
+    """
+    if not _is_database(args):
+        return read_log(spark, args.log)
+    return checkpoint(_database(args).read(spark) if whole else _database(args).read_outbound(spark))
 
-def _live_log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _database(args).read(spark) if args.log.startswith("jdbc:") else read_log(spark, args.log)
+
+def _is_database(args: Namespace) -> bool:
+    return args.log.startswith("jdbc:")
 
 
 def _database(args: Namespace) -> DatabaseLog:
-    if not args.log.startswith("jdbc:") or not args.database:
+    if not _is_database(args) or not args.database:
         raise SetupError("reading a database takes a jdbc: URL as --log, and --database")
     return DatabaseLog(args.log, **args.database)
 
 
+def _cursor_table(spark: SparkSession, args: Namespace) -> DataFrame:
+    if _is_database(args):
+        return _database(args).read_other(spark, args.cursor_table)
+    return spark.read.parquet(args.cursor_table)
+
+
+def _destination(args: Namespace) -> Destination:
+    is_url = args.index.startswith(("http://", "https://"))
+    return HttpBulk(args.index, args.headers) if is_url else BulkFiles(args.index)
+
+
+def _alerting(args: Namespace) -> detection.Alerting:
+    sink = delivery.AlertSink(_destination(args), args.index_prefix) if args.index else None
+    return detection.Alerting(sink, args.zone)
+
+
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    if args.job in _ALERTING_STREAMS:
+        return _ALERTING_STREAMS[args.job](spark, args.output, _model(spark, args), _alerting(args))
+    if _alerting(args) != detection.Alerting():
+        raise SetupError(f"only {' and '.join(_ALERTING_STREAMS)} take --index and --zone")
+    if args.job in _SCORING_STREAMS:
+        return _SCORING_STREAMS[args.job](spark, args.output, _model(spark, args))
+    return _OTHER_STREAMS[args.job](spark, args.output)
+
+
 def _model(spark: SparkSession, args: Namespace) -> Models:
     if not args.model:
         raise SetupError("this job needs --model")

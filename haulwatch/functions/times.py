@@ -6,9 +6,11 @@ instead, so a bucket, date or label is the same in every session.
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from haulwatch.errors import SetupError
+
 SECOND = 1
 MINUTE = 60
 HOUR = 3_600
@@ -103,3 +105,16 @@ def parse_time(text: Column) -> Column:
 def parse_label(label: Column) -> Column:
     """The inverse of ``time_label``, which does not pad even the year."""
     return parse_time(F.concat(F.repeat(F.lit("0"), 5 - F.instr(label, "-")), label))
+
+
+def local_clock(time: Column | str, zone: str) -> Column:
+    """The instant whose UTC reading is what clocks in ``zone`` show at ``time``.
+
+    The other functions here then give local buckets, dates and labels. Raises SetupError unless ``zone``
+    is in the time zone database, like ``Europe/Paris``.
+    """
+    if zone == "UTC":
+        return F.col(time) if isinstance(time, str) else time
+    if not SparkSession.active().sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds().contains(zone):
+        raise SetupError(f"{zone!r} is not a known time zone")
+    return F.from_utc_timestamp(time, zone)

@@ -1,61 +1,85 @@
-"""Keeping a search index equal to the four views."""
+"""Keeping a search index equal to the four views, and sending it alerts as they are raised."""
 
+from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.errors import DeliveryError
+from haulwatch.functions.times import instant, parse_label
 from haulwatch.jobs.reporting import publish
-from haulwatch.operators.documents import ANOMALIES, ROLLUP_VIEWS, anomaly_documents, rollup_documents
+from haulwatch.operators.documents import ANOMALIES, ROLLUP_VIEWS, View, anomaly_documents, rollup_documents
 from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import scorable_in_time
 from haulwatch.schemas import conform
 from haulwatch.session import observed
 from haulwatch.sources.keyed_table import KeyedTable
-from haulwatch.sources.search_index import BulkSettings, Transport, send
+from haulwatch.sources.search_index import BulkSettings, Destination, send
 from haulwatch.sources.versions import Version, VersionedFolder
 
 _ADDRESS = ["index_name", "document_id"]
-_LEDGER_COLUMNS = {"index_name": "string", "document_id": "string", "fingerprint": "bigint"}
+_LEDGER_COLUMNS = {"index_name": "string", "document_id": "string", "second_start": "timestamp", "fingerprint": "bigint"}
 _IS_ACCEPTED = "http_status BETWEEN 200 AND 299"
 
 
-def addressed_documents(log: DataFrame, model: Models, index_prefix: str = "") -> DataFrame:
-    """The documents of all four views as (``index_name``, ``document_id``, JSON ``body``).
+@dataclass(frozen=True)
+class AlertSink:
+    """Adds alerts to the anomalies' index. It never changes or deletes a document that the index holds.
 
-    Each view has its own index, and a document's id is a digest of its key.
+    An alert's id is its transfer's, so sending it again after a stop leaves no duplicate.
     """
-    log = conform(log)
+
+    destination: Destination
+    index_prefix: str = ""
+    settings: BulkSettings = BulkSettings()
+
+    def send(self, alerts: DataFrame) -> None:
+        """Send cached or stored documents. Raises DeliveryError unless the index has accepted all."""
+        addressed = alerts.select(_address_and_body(ANOMALIES, self.index_prefix))
+        if refused := send(addressed, self.destination, self.settings, "create").where(f"NOT {_IS_ACCEPTED}").count():
+            raise DeliveryError(f"the index refused {refused:,} alerts, which the next run sends again")
+
+
+def addressed_documents(
+    log: DataFrame, model: Models, index_prefix: str = "", since: datetime | None = None
+) -> DataFrame:
+    """The documents of all four views as (``index_name``, ``document_id``, JSON ``body``, ``second_start``).
+
+    Each view has its own index, and a document's id is a digest of its key. With ``since``, only the log
+    from that second on is read.
+    """
+    log = conform(log).where(_is_since("inserted_time", since))
     views = [(view, rollup_documents(log, view)) for view in ROLLUP_VIEWS]
     views.append((ANOMALIES, anomaly_documents(score(scorable_in_time(log), model))))
-    addressed = [
-        documents.select(
-            F.lit(index_prefix + view.name).alias("index_name"),
-            F.sha1(F.to_json(F.struct(*view.key))).alias("document_id"),
-            F.to_json(F.struct(*view.fields)).alias("body"),
-        )
-        for view, documents in views
-    ]
-    return reduce(DataFrame.union, addressed)
+    second = parse_label(F.col("insertedat")).alias("second_start")
+    return reduce(DataFrame.union, (each.select(*_address_and_body(view, index_prefix), second) for view, each in views))
 
 
 def deliver(
-    documents: DataFrame, transport: Transport, state: str, settings: BulkSettings = BulkSettings()
+    documents: DataFrame,
+    destination: Destination,
+    state: str,
+    settings: BulkSettings = BulkSettings(),
+    since: datetime | None = None,
 ) -> Version:
     """Make the index hold exactly ``documents``, and publish the ``receipts`` of what was sent.
 
     A ledger under ``state`` records what the index has accepted. A rerun sends only the documents
-    that are new, changed or were refused before, and deletes those that no longer exist. Raises
-    DeliveryError, once the rest is recorded, if the index refused any.
+    that are new, changed or were refused before, and deletes those that no longer exist. With ``since``,
+    all of this is limited to the documents from that second on, so that a run's cost follows what is new.
+    Raises DeliveryError, once the rest is recorded, if the index refused any.
     """
-    spark = documents.sparkSession
+    spark, is_due = documents.sparkSession, _is_since("second_start", since)
     ledger = KeyedTable(spark, f"{state}/ledger", _LEDGER_COLUMNS, _ADDRESS)
     differing = (
-        documents.withColumn("fingerprint", F.xxhash64("body"))
-        .join(ledger.read().withColumnRenamed("fingerprint", "delivered"), _ADDRESS, "full")
+        documents.where(is_due)
+        .withColumn("fingerprint", F.xxhash64("body"))
+        .join(ledger.read().where(is_due).toDF(*_ADDRESS, "delivered_second", "delivered"), _ADDRESS, "full")
         .where("(fingerprint = delivered) IS NOT TRUE")
-        .drop("delivered")
+        .withColumn("second_start", F.coalesce("second_start", "delivered_second"))
+        .drop("delivered_second", "delivered")
     )
     run = VersionedFolder(spark, f"{state}/runs").begin()
     run.write("outbox", differing)
@@ -64,7 +88,7 @@ def deliver(
     # lets the next run put it right even if this one dies while it is sending.
     ledger.upsert(pending.withColumn("fingerprint", F.lit(None).cast("bigint")))
     receipts, outcome = observed(
-        send(pending, transport, settings),
+        send(pending, destination, settings),
         F.expr("count(*) AS sent"),
         F.expr("count_if(attempts > 1) AS retried"),
         F.expr(f"count_if(NOT {_IS_ACCEPTED}) AS refused"),
@@ -87,3 +111,31 @@ def summarize(receipts: DataFrame) -> DataFrame:
     }
     counts = [F.expr(f"count_if({test}) AS {name}") for name, test in counted_if.items()]
     return receipts.groupBy("index_name").agg(*counts)
+
+
+def summarize_requests(actions: DataFrame) -> DataFrame:
+    """Per index, from ``BulkFiles.read``: its deliveries, their actions, and the documents that these leave."""
+    documents = actions.groupBy(_ADDRESS).agg(
+        F.expr("count(*) AS actions"), F.expr("max(delivery) AS delivery"), F.expr("max_by(verb, delivery) AS verb")
+    )
+    deliveries = documents.groupBy("index_name", "delivery").agg(
+        F.expr("sum(actions) AS actions"), F.expr("count_if(verb != 'delete') AS documents")
+    )
+    return deliveries.groupBy("index_name").agg(
+        F.expr("count(*) AS delivery_count"),
+        F.expr("sum(actions) AS action_count"),
+        F.expr("sum(documents) AS document_count"),
+        F.expr("max_by(documents, delivery) AS newest_delivery_count"),
+    )
+
+
+def _address_and_body(view: View, index_prefix: str) -> list[Column]:
+    return [
+        F.lit(index_prefix + view.name).alias("index_name"),
+        F.sha1(F.to_json(F.struct(*view.key))).alias("document_id"),
+        F.to_json(F.struct("*")).alias("body"),
+    ]
+
+
+def _is_since(time: str, since: datetime | None) -> Column:
+    return F.lit(True) if since is None else F.col(time) >= instant(since.replace(microsecond=0))

@@ -1,52 +1,100 @@
 """Scoring transfers with a frozen model and publishing the flagged ones."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulwatch.errors import ModelError
+from haulwatch.jobs.delivery import AlertSink
 from haulwatch.jobs.reporting import publish
 from haulwatch.model import ALERT_PERCENT
 from haulwatch.operators.documents import ANOMALIES, anomaly_documents
+from haulwatch.operators.joins import Lookup
 from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import DETECTION_COLUMNS, is_usable, outbound, rejects
 from haulwatch.schemas import TRANSFER_COLUMNS, conform, ddl
-from haulwatch.session import cached, local_frame, observed
+from haulwatch.session import cached, in_parallel, local_frame, observed
 from haulwatch.sources.versions import Version, VersionedFolder
 
 
+@dataclass(frozen=True)
+class Alerting:
+    """Where a poller or a stream sends its alerts besides its output folder, and the zone of their labels."""
+
+    sink: AlertSink | None = None
+    zone: str = "UTC"
+
+
 def detect_anomalies(
-    log: DataFrame, model: Models, output: str, percent: int = ALERT_PERCENT, strict: bool = False
+    log: DataFrame, model: Models, output: str, percent: int = ALERT_PERCENT, strict: bool = False, zone: str = "UTC"
 ) -> Version:
     """Score the whole log and publish its anomalies, replacing those of any earlier run.
 
-    With ``strict``, a protocol that the model does not know fails the run instead of being flagged.
+    The unscorable rows go to ``quarantine``. With ``strict``, a protocol that the model does not know
+    fails the run instead of being flagged.
     """
-    log = conform(log)
-    version = VersionedFolder(log.sparkSession, output).begin()
-    return publish(version, "detect", **write_anomalies(version, log, model, percent, strict))
+    with _unusual_rows(conform(log), model, percent) as (unusual, seen):
+        flagged = unusual.where("is_checked")
+        if strict and (unknown := flagged.where("cluster_id IS NULL").first()):
+            raise ModelError(f"the model does not know the protocol {unknown.protocol!r}")
+        version = VersionedFolder(log.sparkSession, output).begin()
+        documents = version.write(ANOMALIES.name, anomaly_documents(flagged, zone), format="json")
+        quarantined = version.write("quarantine", rejects(unusual, DETECTION_COLUMNS))
+    return publish(version, "detect", **seen.get, flagged_count=documents, quarantined=quarantined)
 
 
-def write_anomalies(
-    version: Version, log: DataFrame, model: Models, percent: int = ALERT_PERCENT, strict: bool = False
+def append_anomalies(
+    version: Version, log: DataFrame, model: Models, alerting: Alerting, mark: Column | None = None
 ) -> dict[str, int]:
-    """Write the flagged transfers as JSON documents, and the unscorable ones to ``quarantine``.
+    """Add new rows' anomalies and quarantine to those so far, send the anomalies, and return the counts.
 
-    This is the step that batch, polling and streaming detection share, and it returns their counts.
-    The log is read once, so the two outputs agree even if it is a table that is being written to.
+    This is the step that polling and streaming share. It writes no file where it has no rows.
     """
-    rows = outbound(log).select(*TRANSFER_COLUMNS, is_usable(*DETECTION_COLUMNS).alias("is_checked"))
-    scored, seen = observed(score(rows, model, percent=percent), F.count_if("is_checked").alias("checked"))
-    with cached(scored.where("is_flagged OR NOT is_checked")) as unusual:
-        flagged = unusual.where("is_checked")
-        if strict and (unknown := flagged.where("cluster_id IS NULL").first()):
-            raise ModelError(f"the model does not know the protocol {unknown.protocol!r}")
-        documents = version.write(ANOMALIES.name, anomaly_documents(flagged), format="json")
-        quarantined = version.write("quarantine", rejects(unusual, DETECTION_COLUMNS))
-    return {"checked_count": seen.get["checked"], "flagged_count": documents, "quarantined": quarantined}
+    with _unusual_rows(log, model, ALERT_PERCENT) as (unusual, seen):
+        flagged, quarantined = unusual.selectExpr("count_if(is_checked)", "count_if(NOT is_checked)").first()
+        documents = anomaly_documents(unusual.where("is_checked"), alerting.zone)
+        in_parallel(
+            log.sparkSession,
+            lambda: version.append(ANOMALIES.name, documents, "json", mark, is_empty=not flagged),
+            lambda: version.append("quarantine", rejects(unusual, DETECTION_COLUMNS), mark=mark, is_empty=not quarantined),
+        )
+        if flagged and alerting.sink:
+            alerting.sink.send(documents)
+    return {**seen.get, "flagged_count": flagged, "quarantined": quarantined}
+
+
+def not_yet_in(folder: VersionedFolder, name: str, transfers: DataFrame) -> DataFrame:
+    """The ``transfers`` that a dataset lacks, which is appended to with the transfer id as its mark.
+
+    Only their own ids are looked up, and only in the parts that reach the lowest of them.
+    """
+    latest = folder.latest()
+    if latest is None:
+        return transfers
+    due = Lookup(transfers, ["transfer_id"])
+    if due.is_empty:
+        return due.table
+    (lowest,) = due.table.agg(F.min("transfer_id")).first()
+    stored = latest.read(name, marked_from=lowest).select("transfer_id").where(F.col("transfer_id") >= lowest)
+    return due.table.join(due.join(stored, None, "semi"), "transfer_id", "anti")
 
 
 def all_anomalies(folder: VersionedFolder) -> DataFrame:
     """Every document that a poller or a stream has added to ``folder`` so far."""
-    if folder.latest() is None:
-        return local_frame(folder.spark, [], ddl(ANOMALIES.fields))
-    return folder.read_all(ANOMALIES.name)
+    latest = folder.latest()
+    return latest.read(ANOMALIES.name) if latest else local_frame(folder.spark, [], ddl(ANOMALIES.fields))
+
+
+@contextmanager
+def _unusual_rows(log: DataFrame, model: Models, percent: int) -> Iterator[tuple[DataFrame, Observation]]:
+    """The outbound rows that are flagged or not ``is_checked``, and the ``checked_count`` of all.
+
+    The log is read once, so all outputs agree even if it is a table that is being written to.
+    """
+    rows = outbound(log).select(*TRANSFER_COLUMNS, is_usable(*DETECTION_COLUMNS).alias("is_checked"))
+    scored, seen = observed(score(rows, model, percent=percent), F.count_if("is_checked").alias("checked_count"))
+    with cached(scored.where("is_flagged OR NOT is_checked")) as unusual:
+        yield unusual, seen

@@ -8,13 +8,12 @@ Errors are never caught here: they end the run with the cursor where it was.
 import time
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, as_utc
-from haulwatch.jobs.detection import all_anomalies, write_anomalies
+from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, as_utc, to_micros
+from haulwatch.jobs.detection import Alerting, all_anomalies, append_anomalies, not_yet_in
 from haulwatch.jobs.reporting import publish
 from haulwatch.operators.alerts import verdict_counts
 from haulwatch.operators.changes import first_scorable_versions
@@ -22,7 +21,8 @@ from haulwatch.operators.documents import ANOMALIES
 from haulwatch.operators.scoring import Models, score
 from haulwatch.operators.validation import DETECTION_COLUMNS, is_usable, time_slice, time_span
 from haulwatch.schemas import FEED_COLUMNS, conform
-from haulwatch.session import observed
+from haulwatch.session import cached
+from haulwatch.sources.database import DatabaseLog
 from haulwatch.sources.versions import Version, VersionedFolder
 
 
@@ -43,30 +43,33 @@ class LogPoller:
         output: str,
         start: datetime | None = None,
         lookback: int = 0,
+        alerting: Alerting = Alerting(),
     ) -> None:
         self._model, self._start, self._lookback = model, start, timedelta(seconds=lookback)
-        self._output = VersionedFolder(spark, output)
+        self._output, self._alerting = VersionedFolder(spark, output), alerting
 
     @property
     def cursor(self) -> datetime | None:
         """The time before which everything has been polled."""
         return _saved_cursor(self._output) or self._start
 
-    def poll(self, log: DataFrame, end: datetime) -> Version | None:
-        """Publish the anomalies from the cursor up to ``end``, and move the cursor there.
+    def poll(self, log: DataFrame | DatabaseLog, end: datetime) -> Version | None:
+        """Publish and send the anomalies from the cursor up to ``end``, and move the cursor there.
 
-        An empty slice moves the cursor too. Nothing happens if ``end`` is not after the cursor, or
+        An empty slice saves only the cursor. Nothing happens if ``end`` is not after the cursor, or
         if there is neither a cursor nor a row to begin at.
         """
-        log = conform(log)
-        start = self.cursor or time_span(log)[0]
+        spark, is_live = self._output.spark, isinstance(log, DatabaseLog)
+        start = self.cursor or (log.earliest_time(spark) if is_live else time_span(conform(log))[0])
         if start is None or as_utc(end) <= as_utc(start):
             return None
-        version = self._output.begin()
-        counts = write_anomalies(version, self._unpublished(log, start, end), self._model)
+        reach = as_utc(start) - self._lookback
+        rows = log.read_outbound(spark, (reach, end)) if is_live else time_slice(conform(log), reach, end)
+        version, last_moment = self._output.begin(), F.lit(to_micros(end) - 1)
+        counts = append_anomalies(version, self._unpublished(rows, reach), self._model, self._alerting, last_moment)
         return publish(version, "poll", start=_text(start), cursor=_text(end), **counts)
 
-    def follow(self, read_log: Callable[[], DataFrame], every_seconds: float = POLL_SECONDS) -> None:
+    def follow(self, read_log: Callable[[], DataFrame | DatabaseLog], every_seconds: float = POLL_SECONDS) -> None:
         """Poll up to the present, again and again until interrupted."""
         while True:
             began, end = time.monotonic(), datetime.now(UTC)
@@ -77,16 +80,13 @@ class LogPoller:
         """The documents of all polls so far."""
         return all_anomalies(self._output)
 
-    def _unpublished(self, log: DataFrame, start: datetime, end: datetime) -> DataFrame:
-        """The slice with its lookback, less what the polls that it overlaps have published."""
-        reach = as_utc(start) - self._lookback
-        polls = takewhile(lambda poll: _cursor_after(poll) > reach, self._output.newest_first())
-        overlapping = [poll.number for poll in polls]
-        rows = time_slice(log, reach, end)
-        if not overlapping:
+    def _unpublished(self, rows: DataFrame, reach: datetime) -> DataFrame:
+        """``rows``, less what the polls that ended after ``reach`` have published."""
+        earlier = self._output.latest()
+        if earlier is None or not self._lookback:
             return rows
-        flagged = self._output.read_all(ANOMALIES.name, overlapping)
-        set_aside = self._output.read_all("quarantine", overlapping).withColumn("_is_sound", F.lit(False))
+        flagged = earlier.read(ANOMALIES.name, marked_from=to_micros(reach))
+        set_aside = earlier.read("quarantine", marked_from=to_micros(reach)).withColumn("_is_sound", F.lit(False))
         return (
             rows.withColumn("_is_sound", is_usable(*DETECTION_COLUMNS))
             .join(flagged, "transfer_id", "anti")
@@ -120,26 +120,22 @@ class LookbackPoller:
             return None
         feed = conform(feed, FEED_COLUMNS)
         due = first_scorable_versions(feed, cursor, until, self._period, self._lookback)
-        if cursor is not None:
-            due = due.join(self.scored(), "transfer_id", "anti")
+        due = not_yet_in(self._output, "scored", due)
         scored = score(due, self._model).select("transfer_id", "poll_end", "change_id", "is_flagged")
-        scored, verdicts = observed(scored, *verdict_counts())
         version = self._output.begin()
-        version.write("scored", scored)
-        return publish(version, "lookback", cursor=_text(until), **verdicts.get)
+        with cached(scored):
+            counts = scored.agg(*verdict_counts()).first()
+            version.append("scored", scored, mark=F.col("transfer_id"), is_empty=not counts.checked_count)
+        return publish(version, "lookback", cursor=_text(until), **counts.asDict())
 
     def scored(self) -> DataFrame:
         """Each transfer scored so far, with its poll, the version that was seen and the verdict."""
-        return self._output.read_all("scored")
+        return self._output.current().read("scored")
 
 
 def _saved_cursor(output: VersionedFolder) -> datetime | None:
     latest = output.latest()
-    return _cursor_after(latest) if latest else None
-
-
-def _cursor_after(poll: Version) -> datetime:
-    return datetime.fromisoformat(poll.details["cursor"])
+    return datetime.fromisoformat(latest.details["cursor"]) if latest else None
 
 
 def _text(moment: datetime) -> str:

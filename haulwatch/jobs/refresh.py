@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.errors import NothingPublishedError
+from haulwatch.functions.times import utc_date
 from haulwatch.jobs.reporting import report
 from haulwatch.operators import changes, rollups
-from haulwatch.operators.skew import prefilter
-from haulwatch.operators.validation import outbound
-from haulwatch.schemas import FEED_COLUMNS, conform
+from haulwatch.operators.joins import Lookup
+from haulwatch.operators.validation import distinct_dates, on_dates, outbound
+from haulwatch.schemas import FEED_COLUMNS, TRANSFER_COLUMNS, conform
 from haulwatch.session import checkpoint
 from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.sources.tables import log_copy_table
@@ -69,10 +70,11 @@ class StoredView:
         table = self.table(log.sparkSession, folder)
         if not table.exists():
             raise NothingPublishedError(f"{folder} holds no view to refresh")
-        in_touched_seconds = prefilter(_touched_seconds(log, feed))
-        touched = in_touched_seconds(outbound(log, "inserted_time").select("*", rollups.bucket()))
+        seconds = Lookup(_touched_seconds(log, feed), ["second_start"])
+        nearby = outbound(on_dates(log, distinct_dates(seconds.table, utc_date("second_start"))))
+        touched = seconds.join(nearby.select(*TRANSFER_COLUMNS, rollups.bucket()), "transfer_id", "semi")
         fresh = self.compute(checkpoint(changes.current_log(touched, feed)))
-        stored = table.read(in_touched_seconds)
+        stored = table.matching(seconds.table, on=seconds.keys)
         patch = checkpoint(changes.differences(stored, fresh, [*self.keys], [*self.values]))
         if patched := patch.count():
             table.upsert(patch, is_deleted=F.col("change_kind") == "delete")
@@ -96,4 +98,4 @@ def _touched_seconds(log: DataFrame, feed: DataFrame) -> DataFrame:
     """The seconds that any version of a changed transfer has ever been in."""
     replaced = log.join(feed.select("transfer_id").distinct(), "transfer_id", "semi")
     before, after = (outbound(rows, "inserted_time").select(rollups.bucket()) for rows in (replaced, feed))
-    return before.union(after)
+    return before.union(after).distinct()

@@ -1,40 +1,65 @@
 """Publishing the three views of outbound traffic."""
 
+from contextlib import nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.functions.times import local_clock
 from haulwatch.jobs.reporting import publish
-from haulwatch.operators import sketches
-from haulwatch.operators.documents import ROLLUP_VIEWS, View, rollup_documents
+from haulwatch.operators import rollups, sketches
+from haulwatch.operators.documents import API_VIEW, PROTOCOL_VIEW, ROLLUP_VIEWS, TRANSFER_STATS, View, as_documents
+from haulwatch.operators.percentiles import limit_for
 from haulwatch.operators.rollups import TIME_PERCENTILES, VOLUME_MEASURES
 from haulwatch.operators.validation import rejects
 from haulwatch.schemas import conform
-from haulwatch.session import in_parallel
+from haulwatch.session import cached, in_parallel
 from haulwatch.sources.versions import Version, VersionedFolder
 
 
-def publish_views(log: DataFrame, output: str, grain: str = "second") -> Version:
+def publish_views(log: DataFrame, output: str, grain: str = "second", zone: str = "UTC") -> Version:
     """Write each view to its own folder of JSON documents, replacing those of any earlier run.
 
-    Outbound rows that some view had to leave out go to ``quarantine`` with their reasons.
+    Buckets and labels follow the clocks of ``zone``. Outbound rows that some view had to leave out go
+    to ``quarantine`` with their reasons. The log is read three times: for the volumes, whose counts also
+    tell whether any group needs splitting, for the percentiles, and for the quarantine.
     """
-    log = conform(log)
-    version = VersionedFolder(log.sparkSession, output).begin()
+    log, spark = conform(log), log.sparkSession
+    local = log.withColumn("inserted_time", local_clock("inserted_time", zone))
+    version = VersionedFolder(spark, output).begin()
 
-    def write_view(view: View) -> int:
-        return version.write(view.name, rollup_documents(log, view, grain), format="json")
+    def write_percentiles() -> int:
+        timed, keys = rollups.timed_transfers(local, grain), [f"{grain}_start", "protocol", "filesize"]
+        with cached(timed) if group_limit else nullcontext():
+            groups = rollups.time_percentiles(timed, keys, group_limit=group_limit)
+            return version.write(TRANSFER_STATS.name, as_documents(groups, TRANSFER_STATS, grain), format="json")
 
-    *written, quarantined = in_parallel(
-        log.sparkSession,
-        *(partial(write_view, view) for view in ROLLUP_VIEWS),
-        partial(version.write, "quarantine", rejects(log)),
-    )
+    def write_volumes(view: View) -> int:
+        groups = volumes.where(F.col("view_name") == view.name)
+        named = groups.withColumnRenamed("group_value", rollups.VOLUME_VIEWS[view.name])
+        return version.write(view.name, as_documents(named, view, grain), format="json")
+
+    with cached(rollups.volume_views(local, grain)) as volumes:
+        group_limit = limit_for(volumes.agg(F.max("row_count")).first()[0] or 0)
+        *written, quarantined = in_parallel(
+            spark,
+            write_percentiles,
+            partial(write_volumes, PROTOCOL_VIEW),
+            partial(write_volumes, API_VIEW),
+            partial(version.write, "quarantine", rejects(log)),
+        )
     documents = {view.name: count for view, count in zip(ROLLUP_VIEWS, written)}
     return publish(version, "rollups", documents=documents, quarantined=quarantined)
 
 
+def publish_daily_report(log: DataFrame, output: str, zone: str = "UTC") -> Version:
+    """Write ``report``, a JSON document per date in ``zone`` and protocol, replacing any earlier one."""
+    days = rollups.daily_report(conform(log), zone)
+    version = VersionedFolder(log.sparkSession, output).begin()
+    return publish(version, "daily-report", zone=zone, documents=version.write("report", days, format="json"))
+
+
 def read_views(version: Version) -> DataFrame:
     """The published documents of all three views, with nulls for the fields that a view lacks."""
     views = [version.read(v.name).withColumn("view_name", F.lit(v.name)) for v in ROLLUP_VIEWS]

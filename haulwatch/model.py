@@ -20,10 +20,10 @@ PROTOCOL_FEATURE_PREFIX = "protocol="
 THRESHOLD_PERCENTS = (75, 80, 85, 90, 95, 99, 100)
 ALERT_PERCENT = 99
 
-# Models are collected and broadcast. These bounds are what makes that safe at any data size.
+# Models are collected and broadcast. These bounds are what makes that safe at any data size. Where
+# several models are in use at once, their protocols count together.
 MAX_PROTOCOLS = 100_000
 MAX_CLUSTERS = 1_000
-MAX_PERIODS = 10_000
 MAX_PROTOCOL_CLUSTER_PAIRS = 2_000_000
 
 
@@ -73,10 +73,11 @@ class Scaler:
 
     def vectors(self, points: Iterable[tuple[int, float, float]]) -> np.ndarray:
         """The full standardised vectors of (protocol position, scaled size, scaled time) points."""
-        points, present = list(points), self.indicator(1.0)
-        vectors = self.scale(np.zeros((len(points), self.width)))
-        for vector, (position, size, time) in zip(vectors, points):
-            vector[[position, -2, -1]] = present[position], size, time
+        points = np.array(list(points), float).reshape(-1, 3)
+        raw = np.zeros((len(points), self.width))
+        raw[np.arange(len(points)), points[:, 0].astype(np.intp)] = 1
+        vectors = self.scale(raw)
+        vectors[:, -2:] = points[:, 1:]
         return vectors
 
     def protocol_terms(self, centers: np.ndarray) -> np.ndarray:
@@ -86,30 +87,12 @@ class Scaler:
         dimensions of work per row and center, however large the vocabulary is.
         """
         shares = centers[:, : len(self.protocols)]
-        absent = np.pad((self.indicator(0.0) - shares) ** 2, ((0, 0), (1, 1)))
+        absent = np.zeros((len(centers), self.width))
+        absent[:, 1:-1] = (self.indicator(0.0) - shares) ** 2
         before = absent.cumsum(axis=1)[:, :-2]
         after = absent[:, ::-1].cumsum(axis=1)[:, ::-1][:, 2:]
         return (before + (self.indicator(1.0) - shares) ** 2 + after).T
 
-    def merged_with(self, other: "Scaler") -> "Scaler":
-        """The scaler of both scalers' rows together. New protocols go after the known ones."""
-        protocols = tuple(dict.fromkeys(self.protocols + other.protocols))
-        total = self.row_count + other.row_count
-        share = other.row_count / total if total else 0.0
-        own_mean, own_stdev = self._moments_over(protocols)
-        other_mean, other_stdev = other._moments_over(protocols)
-        gap = other_mean - own_mean
-        within = (1 - share) * own_stdev**2 + share * other_stdev**2
-        stdevs = np.sqrt(within + share * (1 - share) * gap**2)
-        means = own_mean + share * gap
-        return Scaler(protocols, tuple(means.tolist()), tuple(stdevs.tolist()), total)
-
-    def _moments_over(self, protocols: tuple[str, ...]) -> np.ndarray:
-        """Means and deviations for a wider vocabulary; a protocol never seen was always 0."""
-        moments = list(zip(self.means, self.stdevs))
-        known = dict(zip(self.protocols, moments))
-        return np.array([known.get(name, (0.0, 0.0)) for name in protocols] + moments[-2:]).T
-
 
 @dataclass(frozen=True)
 class Cluster:

@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from haulwatch.functions.numbers import power_of_two_floor
 from haulwatch.functions.times import EPOCH, POLL_SECONDS, floor_time, utc_date
 from haulwatch.model import Model
+from haulwatch.operators.joins import Lookup, join_group_values
 from haulwatch.operators.rollups import bucket, time_percentiles
 from haulwatch.operators.scoring import IS_ANOMALY, ClusterSpace, assign, score
-from haulwatch.operators.skew import join_group_values, prefilter
-from haulwatch.operators.validation import DETECTION_COLUMNS, FEATURE_COLUMNS, is_usable, time_span
+from haulwatch.operators.validation import (
+    DETECTION_COLUMNS,
+    FEATURE_COLUMNS,
+    distinct_dates,
+    is_usable,
+    on_dates,
+    time_span,
+)
 from haulwatch.session import checkpoint
 
 FLAGGED_RATE = "flagged_count / checked_count AS flagged_rate"
@@ -63,11 +70,12 @@ def among_peers(rows: DataFrame, model: Model) -> DataFrame:
     Few anomalous peers mark a lone outlier, and many a general slowdown.
     """
     keys = ["second_start", "protocol", "file_size"]
-    timed = rows.select("transfer_id", bucket(), *FEATURE_COLUMNS)
-    anomalies = checkpoint(score(timed, model).where("status = 'anomaly'").select(timed.columns))
-    troubled = anomalies.groupBy(keys).agg(F.count("*").alias("peer_anomalies"))
-    peers = timed.transform(prefilter(anomalies.select(keys)))
-    groups = time_percentiles(peers, keys).join(troubled, keys)
+    columns = ["transfer_id", bucket(), *FEATURE_COLUMNS]
+    anomalies = checkpoint(score(rows, model).where("status = 'anomaly'").select(columns))
+    troubled = Lookup(anomalies.groupBy(keys).agg(F.count("*").alias("peer_anomalies")), keys)
+    nearby = on_dates(rows, distinct_dates(troubled.table, utc_date("second_start"))).select(columns)
+    peers = checkpoint(troubled.join(nearby, "transfer_id", "semi"))
+    groups = time_percentiles(peers, keys).join(troubled.table, keys)
     return join_group_values(anomalies, groups, keys).selectExpr(
         "transfer_id",
         "second_start",

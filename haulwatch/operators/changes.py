@@ -22,8 +22,8 @@ from haulwatch.functions.times import (
     period_end,
 )
 from haulwatch.model import Model
+from haulwatch.operators.joins import Lookup
 from haulwatch.operators.scoring import score
-from haulwatch.operators.skew import broadcast_if_small, prefilter
 from haulwatch.operators.validation import (
     DETECTION_COLUMNS,
     FEATURE_COLUMNS,
@@ -97,9 +97,9 @@ def missed_by_cursor(log: DataFrame, feed: DataFrame, poll_seconds: int = POLL_S
     )
     late = checkpoint(transfers.where("ready_time >= slice_end"))
     # Looking the few late ids up in the log spares shuffling all of the log's.
-    late_ids = broadcast_if_small(late.select("transfer_id"))
+    logged = Lookup(late.select("transfer_id"), ["transfer_id"]).join(log.select("transfer_id"), None, "semi")
     return (
-        late.join(log.select("transfer_id").join(late_ids, "transfer_id", "semi"), "transfer_id", "anti")
+        late.join(logged, "transfer_id", "anti")
         .withColumn("delay", micros_between("slice_end", "ready_time"))
         .selectExpr(
             "transfer_id",
@@ -141,7 +141,10 @@ def first_scorable_versions(
     if after is not None:
         first_end = period_end(instant(after), period)
         in_reach = visible.where(F.col("inserted_time") >= add_seconds(first_end, -period - lookback))
-        visible = visible.transform(prefilter(in_reach.select("transfer_id")))
+        due = Lookup(in_reach.groupBy("transfer_id").agg(F.min("change_id").alias("oldest")), ["transfer_id"])
+        # Only a newer change can replace a version in reach, so the feed's older files are skipped.
+        (oldest,) = due.table.agg(F.min("oldest")).first()
+        visible = due.join(visible.where(F.col("change_id") >= F.lit(oldest)), "change_id", "semi")
         first_seen = F.greatest(first_seen, first_end)
 
     versions = visible.select(

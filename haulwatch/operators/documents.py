@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.evaluation import evaluated_once
-from haulwatch.functions.times import parse_label, time_label, utc_date
+from haulwatch.functions.times import local_clock, parse_label, time_label, utc_date
 from haulwatch.operators import rollups
 from haulwatch.operators.skew import with_running_sum
 
@@ -64,18 +64,24 @@ def rollup_documents(log: DataFrame, view: View, grain: str = "second") -> DataF
         groups = rollups.transfer_stats(log, grain)
     else:
         groups = rollups.volume(log, rollups.VOLUME_VIEWS[view.name], grain)
+    return as_documents(groups, view, grain)
+
+
+def as_documents(groups: DataFrame, view: View, grain: str = "second") -> DataFrame:
+    """A rollup's groups with their label, and with only the view's fields."""
     return groups.withColumn("insertedat", time_label(f"{grain}_start")).select(*view.fields)
 
 
-def anomaly_documents(scored: DataFrame) -> DataFrame:
+def anomaly_documents(scored: DataFrame, zone: str = "UTC", *extra: str) -> DataFrame:
     """A document for each flagged transfer, holding its raw values and why it was flagged."""
     return scored.where("is_flagged").select(
         "transfer_id",
         F.col("protocol").alias("transportprotocol"),
         F.col("file_size").alias("sizeoffile"),
         F.col("transfer_time").alias("timetotransfer"),
-        time_label("inserted_time").alias("insertedat"),
+        time_label(local_clock("inserted_time", zone)).alias("insertedat"),
         "status",
+        *extra,
     )
 
 

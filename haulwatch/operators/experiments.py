@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import week_start
-from haulwatch.model import ALERT_PERCENT, MAX_PERIODS, Model
+from haulwatch.model import ALERT_PERCENT, Model
 from haulwatch.operators.features import fit_scaler
 from haulwatch.operators.kmeans import (
     KMeansSettings,
@@ -17,11 +17,13 @@ from haulwatch.operators.kmeans import (
     fit_from_random_starts,
     refine,
 )
-from haulwatch.operators.scoring import IS_ANOMALY, assign, score
+from haulwatch.operators.percentiles import limit_when_repeated
+from haulwatch.operators.scoring import IS_ANOMALY, ClusterSpace, assign, score
 from haulwatch.operators.thresholds import distance_percentiles
 from haulwatch.operators.tiles import Tiles
 from haulwatch.operators.training import describe_all_clusters, train_models
-from haulwatch.session import collect_at_most, local_frame
+from haulwatch.operators.validation import distinct_dates
+from haulwatch.session import local_frame
 
 
 def sweep(
@@ -48,27 +50,14 @@ def restarts(rows: DataFrame, settings: KMeansSettings = KMeansSettings()) -> Da
     scaler = fit_scaler(rows)
     with Tiles(rows, {None: scaler}) as tiles:
         fits = fit_from_random_starts(tiles, settings).get((None, settings.k), [])
-    numbered = dict(enumerate(fits, start=1))
-    outcomes = local_frame(
-        rows.sparkSession,
-        [(no, fit.cost, fit is best_fit(fits), fit.centers.tolist()) for no, fit in numbered.items()],
-        "start_no int, total_cost double, is_best boolean, centers array<array<double>>",
-    )
-
-    keys = ["start_no", "cluster_id"]
-    models = {no: Model.of_centers(scaler, fit.centers) for no, fit in numbered.items()}
-    repeated = _once_for_each(rows, "start_no", range(1, settings.starts + 1))
-    distances = assign(repeated, models, "start_no")
-    # One row per start and cluster.
-    thresholds = distance_percentiles(distances, keys, [ALERT_PERCENT]).toDF(*keys, "n", "threshold")
-    alerts = (
-        distances.join(F.broadcast(thresholds), keys)
-        .groupBy("start_no")
-        .agg(F.expr(f"count_if({IS_ANOMALY}) AS anomaly_count"))
-    )
-    return alerts.join(F.broadcast(outcomes), "start_no").select(
-        "start_no", "total_cost", "anomaly_count", "is_best", "centers"
-    )
+        models = [Model.of_centers(scaler, fit.centers) for fit in fits]
+        alerts = _alerts_on_own_rows(tiles.located(), models) if fits else {}
+    outcomes = [
+        (index + 1, fit.cost, alerts[index], fit is best_fit(fits), fit.centers.tolist())
+        for index, fit in enumerate(fits)
+    ]
+    schema = "start_no int, total_cost double, anomaly_count bigint, is_best boolean, centers array<array<double>>"
+    return local_frame(rows.sparkSession, outcomes, schema)
 
 
 def reproducible_fit(rows: DataFrame, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
@@ -94,8 +83,7 @@ def reproducible_fit(rows: DataFrame, settings: KMeansSettings = KMeansSettings(
 def weekly_backtest(rows: DataFrame, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Judge each week's rows by a model trained on the week before; one row per cluster."""
     weekly = rows.withColumn("week_start", week_start("inserted_time"))
-    found = collect_at_most(weekly.select("week_start").distinct(), MAX_PERIODS, "weeks")
-    weeks = sorted(row.week_start for row in found)
+    weeks = distinct_dates(weekly, "week_start")
     judged = [week for before, week in pairwise(weeks) if week - before == timedelta(weeks=1)]
 
     # Filed under the week that it will judge, each week trains that week's model.
@@ -159,3 +147,15 @@ def changed_verdicts(rows: DataFrame, saved: Model, fresh: Model) -> DataFrame:
 
 def _once_for_each(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
+
+
+def _alerts_on_own_rows(located: DataFrame, models: Sequence[Model]) -> dict[int, int]:
+    """For each of several models with one scaler, the anomalies under thresholds from the same rows."""
+    repeated = _once_for_each(located.drop("scope"), "scope", range(len(models))).withColumn(
+        "slot", F.col("scope") * len(models[0].scaler.protocols) + F.col("position")
+    )
+    distances, keys = ClusterSpace(dict(enumerate(models))).place(repeated), ["scope", "nearest"]
+    thresholds = distance_percentiles(distances, keys, [ALERT_PERCENT], group_limit=limit_when_repeated(len(models)))
+    # One row per model and cluster.
+    judged = distances.join(F.broadcast(thresholds.toDF(*keys, "n", "threshold")), keys)
+    return dict(judged.groupBy("scope").agg(F.expr(f"count_if({IS_ANOMALY})")).collect())

@@ -10,14 +10,14 @@ mapping, and ``by``, the column that holds each row's key into it. A single mode
 from collections import defaultdict
 from collections.abc import Hashable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.numbers import stable_mean, stable_stdev
-from haulwatch.model import MAX_PROTOCOLS, Scaler
+from haulwatch.model import MAX_PROTOCOLS, PROTOCOL_FEATURE_PREFIX, Scaler
 from haulwatch.operators.skew import with_running_sum
 from haulwatch.operators.slots import Slots, constant_array
-from haulwatch.session import collect_at_most, local_frame
+from haulwatch.session import checkpoint, collect_at_most
 
 NO_ROWS = Scaler(protocols=(), means=(0.0, 0.0), stdevs=(0.0, 0.0))
 
@@ -52,12 +52,10 @@ def fit_scalers(rows: DataFrame, by: str | None = None) -> dict[Hashable, Scaler
 
     No 0/1 column is built: its mean and deviation follow from the protocol's share of the rows.
     """
-    scoped = rows.withColumn("scope", F.col(by) if by else F.lit(None).cast("int"))
-    moments = scoped.groupingSets([["scope", "protocol"], ["scope"]], "scope", "protocol").agg(
-        *measure_moments()
-    )
+    moments = _moments_by_protocol(rows, F.col(by) if by else F.lit(None).cast("int"))
     overall, counts = {}, defaultdict(dict)
-    for row in collect_at_most(moments, MAX_PROTOCOLS, "protocols"):
+    # Each scaler has a protocol at least, and one more row for its totals.
+    for row in collect_at_most(moments, 2 * MAX_PROTOCOLS, "protocols and totals"):
         if row.protocol is None:
             overall[row.scope] = row
         else:
@@ -78,11 +76,40 @@ def fit_scalers(rows: DataFrame, by: str | None = None) -> dict[Hashable, Scaler
     return scalers
 
 
-def describe_scaler(spark: SparkSession, scaler: Scaler) -> DataFrame:
-    """One row per feature, with the number of rows that its moments cover."""
-    moments = zip(scaler.features, scaler.means, scaler.stdevs)
-    rows = [(feature, scaler.row_count, mean, stdev) for feature, mean, stdev in moments]
-    return local_frame(spark, rows, "feature string, row_count bigint, mean double, stdev double")
+def feature_moments(rows: DataFrame) -> DataFrame:
+    """The scaler as a table, for any number of protocols: ``feature``, ``row_count``, ``mean``, ``stdev``."""
+    moments = checkpoint(_moments_by_protocol(rows, F.lit(0)))
+    overall = moments.where("protocol IS NULL")
+    total = sum(row.row_count for row in overall.collect())
+    measures = "stack(2, 'file_size', size_mean, size_stdev, 'transfer_time', time_mean, time_stdev)"
+    protocols = moments.where("protocol IS NOT NULL").selectExpr(
+        f"concat('{PROTOCOL_FEATURE_PREFIX}', protocol) AS feature",
+        f"row_count / {total or 1} AS mean",
+        f"sqrt(double(row_count) * ({total}L - row_count)) / {total or 1} AS stdev",
+    )
+    return protocols.union(overall.selectExpr(measures)).selectExpr("feature", f"{total}L AS row_count", "mean", "stdev")
+
+
+def merged_moments(old: DataFrame, old_rows: int, new: DataFrame) -> DataFrame:
+    """The ``feature_moments`` of the rows behind ``old`` and ``new`` together, and which feature ``is_new``.
+
+    A protocol that one of them lacks was 0 in all its rows.
+    """
+    total = old_rows + sum(row.row_count for row in new.take(1))
+    share = f"{(total - old_rows) / total if total else 0.0}d"
+    within = f"(1 - {share}) * pow(old_stdev, 2) + {share} * pow(stdev, 2)"
+    return (
+        old.selectExpr("feature", "false AS is_new", "mean AS old_mean", "stdev AS old_stdev")
+        .join(new, "feature", "full")
+        .fillna({"is_new": True, "old_mean": 0, "old_stdev": 0, "mean": 0, "stdev": 0})
+        .selectExpr(
+            "feature",
+            "is_new",
+            f"{total}L AS row_count",
+            f"old_mean + {share} * (mean - old_mean) AS mean",
+            f"sqrt({within} + {share} * (1 - {share}) * pow(mean - old_mean, 2)) AS stdev",
+        )
+    )
 
 
 def with_features(rows: DataFrame, scaler: Scaler) -> DataFrame:
@@ -94,3 +121,9 @@ def with_features(rows: DataFrame, scaler: Scaler) -> DataFrame:
                         slice({absent}, position + 2, {len(scaler.protocols)}),
                         array(scaled_size, scaled_time))"""
     return slots.locate(rows).select(*rows.columns, F.expr(vector).alias("features"))
+
+
+def _moments_by_protocol(rows: DataFrame, scope: Column) -> DataFrame:
+    """``measure_moments`` per scope and protocol, and with a null protocol those of the whole scope."""
+    grouped = rows.withColumn("scope", scope).groupingSets([["scope", "protocol"], ["scope"]], "scope", "protocol")
+    return grouped.agg(*measure_moments())

@@ -28,24 +28,32 @@ class Lookup:
         self.table = checkpoint(table)
         figures = measured.get
         self.is_empty = not figures["rows"]
-        self.is_small = (figures["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self.is_small = self.is_empty or figures["bytes"] <= broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)``, for an inner, left, semi or anti join.
+    def join(
+        self, rows: DataFrame, spread_by: Column | str | None, how: str = "inner", where: Column | None = None
+    ) -> DataFrame:
+        """``rows.join(table, keys, how)``: inner, left, or semi or anti with the further condition ``where``.
 
         If the table is not broadcast, a key's rows are dealt out by ``spread_by``, which should differ
         between them. The table's rows are copied to just those places, which takes a pass over the keys.
+        Pass None where no key can be hot.
         """
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-        copies = dealt.select(*self.keys, "_salt").distinct().join(self.table, self.keys)
-        return dealt.join(checkpoint(copies), [*self.keys, "_salt"], how).drop("_salt")
+        keys, table = self.keys, F.broadcast(self.table) if self.is_small else self.table
+        is_salted = not self.is_small and spread_by is not None
+        if is_salted:
+            rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+            table, keys = checkpoint(rows.select(*keys, "_salt").distinct().join(table, keys)), [*keys, "_salt"]
+        if where is not None:
+            table = table.withColumnsRenamed({key: f"_same_{key}" for key in keys})
+            keys = [*(F.col(key) == F.col(f"_same_{key}") for key in keys), where]
+        joined = rows.join(table, keys, how)
+        return joined.drop("_salt") if is_salted else joined
 
 
 def join_group_values(
     rows: DataFrame,
-    groups: DataFrame,
+    groups: DataFrame | Lookup,
     keys: Sequence[str],
     spread_by: Column | str = "transfer_id",
     group_limit: int = GROUP_LIMIT,
@@ -55,7 +63,7 @@ def join_group_values(
     Few groups are broadcast. Otherwise the join is shuffled, and each large group's rows are dealt
     out by ``spread_by`` over as many copies of its row as it takes to keep them under ``group_limit``.
     """
-    stored = Lookup(groups, keys)
+    stored = groups if isinstance(groups, Lookup) else Lookup(groups, keys)
     if stored.is_small:
         return stored.join(rows, spread_by)
 

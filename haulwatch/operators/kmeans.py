@@ -2,28 +2,30 @@
 
 Spark ML's KMeans offers none of the three, so it would take a separate fit, with its own passes
 over the data, for every start of every group. Here all runs advance together, one pass per
-iteration. Only centers and a bounded seeding sample ever leave the executors.
+iteration. Starts are drawn from all rows by k-means|| (Bahmani et al., "Scalable k-means++", 2012), in
+passes that all runs share too. Only centers and a few candidates per center ever leave the executors.
 """
 
-from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Row
 
 from haulwatch.errors import SetupError
 from haulwatch.model import MAX_CLUSTERS, Scaler
-from haulwatch.operators import tile_math
-from haulwatch.operators.tile_math import Points
-from haulwatch.operators.tiles import Tiles, short_form
+from haulwatch.operators.tiles import HeldSet, Tiles
 
-# Rows in the seeding sample of one training set, and in those of all sets together.
-_SAMPLE_ROWS = 4_096
-_ALL_SAMPLE_ROWS = 1 << 21
-# Starts take turns at how many candidates they try for each center. More give better starts on
-# average, but also more alike ones, and it is the best start that counts.
-_CANDIDATES = (4, 1)
+# After its first row, a start draws this many candidates per center, in each of this many passes.
+_OVERSAMPLING = 2
+_DRAWING_PASSES = 3
+# Of several training sets, one with no more rows than this is fitted inside a single task.
+_HELD_ROWS = 4_096
+_FIT_SCHEMA = "k long, start long, centers array<array<double>>, row_counts array<long>, cost double"
 
 
 @dataclass(frozen=True)
@@ -54,20 +56,37 @@ def fit_from_random_starts(
     tiles: Tiles, settings: KMeansSettings, ks: Sequence[int] | None = None
 ) -> dict[tuple[Hashable, int], list[Fit]]:
     """The fit of every start, for each training set and each k (by default ``settings.k``)."""
-    sample_rows = min(_SAMPLE_ROWS, _ALL_SAMPLE_ROWS // max(len(tiles.scalers), 1))
-    ks = ks or [settings.k]
-    samples = {
-        key: _with_enough_vectors(tiles, key, sample, max(ks))
-        for key, sample in tiles.seeding_samples(sample_rows, settings.seed).items()
-    }
-    problems = [(key, k) for key in samples for k in ks]
-    runs = [
-        (key, _random_start(tiles.scalers[key], samples[key], k, settings, start))
-        for key, k in problems
-        for start in range(settings.starts)
-    ]
-    fits = iter(refine(tiles, runs, settings))
-    return {problem: [next(fits) for _ in range(settings.starts)] for problem in problems}
+    ks, sets = ks or [settings.k], tiles.scalers
+    small = {key for key, scaler in sets.items() if len(sets) > 1 and 0 < scaler.row_count <= _HELD_ROWS}
+    fits = defaultdict(list, _fit_together(tiles, [key for key in sets if key not in small], settings, ks))
+    if small:
+        found = tiles.each_in_a_task(small, partial(_fit_held_set, settings, ks), _FIT_SCHEMA)
+        for key, row in sorted(found, key=lambda each: each[1]["start"]):
+            fits[key, row["k"]].append(Fit(np.array(row["centers"]), row["row_counts"], row["cost"]))
+    return {(key, k): fits[key, k] for key in sets for k in ks if (key, k) in fits}
+
+
+def random_starts(
+    tiles: "Tiles | HeldSet", runs: Sequence[tuple[Hashable, int, int]], seed: int
+) -> dict[tuple[Hashable, int, int], np.ndarray]:
+    """For each (training set, k, start) that has rows: k different rows as centers, or all that there are."""
+    candidates, drawing = dict.fromkeys(runs, np.empty((0, 3))), list(runs)
+
+    def picking(run: tuple[Hashable, int, int], how_many: int, step: int) -> tuple:
+        stream = np.random.SeedSequence([seed, *run[1:], step]).generate_state(1, np.uint64)[0]
+        return run[0], candidates[run], how_many, int(stream)
+
+    for step in count(1):
+        if not drawing:
+            break
+        drawn = tiles.draw([picking(run, _OVERSAMPLING * run[1] if step > 1 else 1, step) for run in drawing])
+        gained = {run: np.unique(np.vstack([candidates[run], new]), axis=0) for run, new in zip(drawing, drawn) if len(new)}
+        candidates |= gained
+        drawing = [run for run, known in gained.items() if step <= _DRAWING_PASSES or len(known) < run[1]]
+
+    seeded = [run for run in runs if len(candidates[run])]
+    chosen = tiles.choose([picking(run, run[1], 0) for run in seeded]) if seeded else []
+    return {run: tiles.scalers[run[0]].vectors(points) for run, points in zip(seeded, chosen)}
 
 
 def best_fit(fits: Sequence[Fit]) -> Fit:
@@ -76,7 +95,7 @@ def best_fit(fits: Sequence[Fit]) -> Fit:
 
 
 def refine(
-    tiles: Tiles, starts: Sequence[tuple[Hashable, np.ndarray]], settings: KMeansSettings
+    tiles: "Tiles | HeldSet", starts: Sequence[tuple[Hashable, np.ndarray]], settings: KMeansSettings
 ) -> list[Fit]:
     """Run Lloyd's iteration over all rows from each (training set, centers)."""
     runs = list(starts)
@@ -122,72 +141,28 @@ def mean_centers(scaler: Scaler, centers: np.ndarray, sums: np.ndarray) -> np.nd
     """Move each center to the mean of its rows. A center without rows stays where it is."""
     weights = sums[0].sum(axis=1, keepdims=True)
     divisor = np.where(weights > 0, weights, 1)
-    means = scaler.scale(np.pad(sums[0] / divisor, ((0, 0), (0, 2))))
+    means = scaler.scale(np.hstack([sums[0] / divisor, centers[:, -2:]]))
     means[:, -2:] = sums[1:3].sum(axis=2).T / divisor
     return np.where(weights > 0, means, centers)
 
 
-def _with_enough_vectors(tiles: Tiles, key: Hashable, sample: Points, k: int) -> Points:
-    """If the sample has fewer than ``k`` distinct vectors, add any others that the set has."""
-    if sample.weight.max() == 1:
-        return sample
-    distinct = sorted(set(zip(sample.position, sample.size, sample.time)))
-    for row in farthest_first(tiles, key, k, distinct):
-        sample = Points(*map(np.append, sample, (row.position, row.size, row.time, 1.0)))
-    return sample
-
-
-def _random_start(scaler: Scaler, sample: Points, k: int, settings: KMeansSettings, start: int) -> np.ndarray:
-    """Starting centers that already suit the sample, which saves passes over all rows.
-
-    Seeding tends to give every outlier a center of its own, and iterating never undoes that. So one
-    trade is tried as well: two clusters are merged, and the center that this frees is put elsewhere.
-    """
-    random = np.random.default_rng([settings.seed, k, start])
-    spread_out = partial(_spread_out, scaler, sample, _CANDIDATES[start % len(_CANDIDATES)], random)
-    centers = _settled(scaler, sample, spread_out(scaler.vectors([]), k), settings)
-    spare = spread_out(centers, k + 1)[k:]
-    if k == 1 or not len(spare):
-        return centers
-    traded = _settled(scaler, sample, np.vstack([_merge_cheapest(scaler, sample, centers), spare]), settings)
-    return min(centers, traded, key=lambda each: _sample_sums(scaler, sample, each)[-1].sum())
-
-
-def _spread_out(
-    scaler: Scaler, sample: Points, tries: int, random: np.random.Generator, centers: np.ndarray, k: int
-) -> np.ndarray:
-    """Extend ``centers`` to ``k`` by k-means++ (Arthur and Vassilvitskii, 2007), best of ``tries`` each."""
-    squared = tile_math.squared_distances(sample, short_form(scaler, centers)).min(axis=0, initial=np.inf)
-    while len(centers) < k and squared.any():
-        odds = sample.weight * squared if len(centers) else sample.weight
-        picks = random.choice(len(odds), tries if len(centers) else 1, p=odds / odds.sum())
-        candidates = scaler.vectors(zip(sample.position[picks], sample.size[picks], sample.time[picks]))
-        outcomes = np.minimum(squared, tile_math.squared_distances(sample, short_form(scaler, candidates)))
-        best = (outcomes * sample.weight).sum(axis=1).argmin()
-        centers, squared = np.vstack([centers, candidates[best]]), outcomes[best]
-    return centers
-
-
-def _settled(scaler: Scaler, sample: Points, centers: np.ndarray, settings: KMeansSettings) -> np.ndarray:
-    for _ in range(settings.max_iterations):
-        centers, before = mean_centers(scaler, centers, _sample_sums(scaler, sample, centers)), centers
-        if _longest_move(before, centers) <= settings.tolerance:
-            break
-    return centers
-
-
-def _merge_cheapest(scaler: Scaler, sample: Points, centers: np.ndarray) -> np.ndarray:
-    """Merge the two clusters whose union adds least to the cost (Ward's criterion)."""
-    sizes = _sample_sums(scaler, sample, centers)[0].sum(axis=1).clip(min=1e-9)
-    gaps = np.array([((centers - center) ** 2).sum(axis=1) for center in centers])
-    np.fill_diagonal(gaps, np.inf)
-    pair = list(divmod((gaps / np.add.outer(1 / sizes, 1 / sizes)).argmin(), len(centers)))
-    merged = np.average(centers[pair], axis=0, weights=sizes[pair])
-    return np.vstack([np.delete(centers, pair, axis=0), merged])
-
-
-def _sample_sums(scaler: Scaler, sample: Points, centers: np.ndarray) -> np.ndarray:
-    return tile_math.cluster_sums(sample, short_form(scaler, centers))
+def _fit_together(
+    tiles: "Tiles | HeldSet", keys: Collection[Hashable], settings: KMeansSettings, ks: Sequence[int]
+) -> dict[tuple[Hashable, int], list[Fit]]:
+    runs = [(key, k, start) for key in keys for k in ks for start in range(settings.starts)]
+    starts, fits = random_starts(tiles, runs, settings.seed), defaultdict(list)
+    for run, fit in zip(starts, refine(tiles, [(run[0], centers) for run, centers in starts.items()], settings)):
+        fits[run[:2]].append(fit)
+    return fits
+
+
+def _fit_held_set(settings: KMeansSettings, ks: Sequence[int], held: HeldSet) -> pa.Table:
+    rows = [
+        {"k": k, "start": start} | asdict(fit) | {"centers": fit.centers.tolist()}
+        for (_, k), fits in _fit_together(held, held.scalers, settings, ks).items()
+        for start, fit in enumerate(fits)
+    ]
+    return pa.Table.from_pylist(rows)
 
 
 def _longest_move(before: np.ndarray, after: np.ndarray) -> float:

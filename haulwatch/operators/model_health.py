@@ -1,5 +1,6 @@
 """How well a saved model still fits the traffic."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +11,7 @@ from haulwatch.model import Model, Scaler
 from haulwatch.operators.features import measure_moments
 from haulwatch.operators.scoring import ClusterSpace, assign, score
 from haulwatch.operators.slots import Slots
-from haulwatch.operators.validation import outbound
+from haulwatch.operators.validation import FEATURE_COLUMNS, outbound
 from haulwatch.session import local_frame
 
 
@@ -24,6 +25,27 @@ def cost(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def slowdown_detection(rows: DataFrame, model: Model, factors: Sequence[int] = (2, 5, 10, 100)) -> DataFrame:
+    """Per protocol and factor, what the detector would make of normal transfers that were so much slower.
+
+    Each is either caught, or absorbed by another cluster, or still normal in its own.
+    """
+    normal = score(rows.where("transfer_time > 0"), model).where("NOT is_flagged")
+    slowed = normal.select(
+        *FEATURE_COLUMNS, F.col("cluster_id").alias("own_cluster_id"), F.explode(F.lit(list(factors))).alias("factor")
+    ).withColumn("transfer_time", F.col("transfer_time") * F.col("factor"))
+    return (
+        score(slowed, model)
+        .groupBy("protocol", "factor")
+        .agg(
+            F.expr("count(*) AS tested_count"),
+            F.expr("count_if(is_flagged) AS caught_count"),
+            F.expr("count_if(NOT is_flagged AND cluster_id != own_cluster_id) AS absorbed_count"),
+        )
+        .selectExpr("*", "caught_count / tested_count AS caught_rate")
+    )
+
+
 def separation(rows: DataFrame, model: Model) -> DataFrame:
     """Per cluster, how much nearer its rows are to it than to the runner-up, and its usual rival.
 

@@ -9,19 +9,22 @@ Two definitions are in use, and neither is one of Spark's. For the values 1 to 1
 Ordinary groups are sorted by a window in one shuffle. A group too large for one task is thinned
 first: its value range is cut into slices, the slices are counted, and those far from every wanted
 rank are replaced by single rows that carry their counts. All ranks stay where they were, so the
-answer is exact. A sample decides which groups to thin and where to cut, which affects only speed.
+answer is exact. A sample of all rows decides which groups to thin and where to cut, which affects only
+speed. Any number of groups can be thinned, as their cuts are joined to the rows like any other table.
+A ``group_limit`` of None spares the sample, where the groups have been counted and none is large.
 
 The input may be read several times and has to be the same each time. Keys and values must not be
 null. With a ``weight`` column, a row stands for that many equal rows.
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.operators.skew import GROUP_LIMIT, estimated_source_rows, largest_groups
-from haulwatch.session import checkpoint, held_in_plan
+from haulwatch.operators.joins import GROUP_LIMIT, Lookup, join_group_values
+from haulwatch.session import checkpoint, observed
 
 # Both definitions use only values within this many ranks of p * n.
 _REACH = 2
@@ -30,13 +33,23 @@ _MAX_CUTS = 1_023
 _SAMPLED_AT_LIMIT = 256
 
 
+def limit_for(largest_group: int) -> int | None:
+    """The ``group_limit`` for groups that are known to have no more rows than this."""
+    return GROUP_LIMIT if largest_group > GROUP_LIMIT else None
+
+
+def limit_when_repeated(times: int) -> int:
+    """The ``group_limit`` for rows that are each in several groups: thinning then beats shuffling sooner."""
+    return max(GROUP_LIMIT // times, 4 * _MAX_CUTS)
+
+
 def ranked_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
     weight: str | None = None,
-    group_limit: int = GROUP_LIMIT,
+    group_limit: int | None = GROUP_LIMIT,
 ) -> DataFrame:
     """Per group, ``row_count`` and for each named fraction the value at index ``floor(n * p)``."""
     if not all(0 <= fraction < 1 for fraction in fractions.values()):
@@ -55,7 +68,7 @@ def interpolated_percentiles(
     value: str,
     fractions: Mapping[str, float],
     weight: str | None = None,
-    group_limit: int = GROUP_LIMIT,
+    group_limit: int | None = GROUP_LIMIT,
 ) -> DataFrame:
     """Per group, ``row_count`` and for each named fraction the value at rank ``p * (n + 1)``."""
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
@@ -81,13 +94,13 @@ def _ranked_near(
     value: str,
     fractions: Collection[float],
     weight: str | None,
-    group_limit: int,
+    group_limit: int | None,
 ) -> DataFrame:
     """The few rows of each group that lie around the fractions, with their ranks."""
-    if group_limit < _MAX_CUTS:
+    if group_limit is not None and group_limit < _MAX_CUTS:
         raise ValueError(f"thinning cannot bring a group below {_MAX_CUTS} rows")
     weighted = rows.selectExpr(*keys, f"{value} AS _value", f"bigint({weight or 1}) AS _weight")
-    if estimated_source_rows(weighted) > group_limit:
+    if group_limit is not None:
         weighted = _thin_large_groups(weighted, keys, fractions, group_limit)
     is_near = " OR ".join(f"{_has_reached(p)} AND NOT {_has_passed(p)}" for p in fractions)
     return _with_ranks(weighted, keys).where(is_near)
@@ -115,29 +128,33 @@ def _thin_large_groups(
     weighted: DataFrame, keys: list[str], fractions: Collection[float], group_limit: int
 ) -> DataFrame:
     """Rows with the same values around ``fractions`` as ``weighted``, but without large groups."""
-    large = largest_groups(_sample_cuts(weighted, keys, group_limit), "_sampled")
-    if large.isEmpty():
+    large = Lookup(_sample_cuts(weighted, keys, group_limit), keys)
+    if large.is_empty:
         return weighted
 
-    # These are a few rows per large group and fraction.
-    stretches = held_in_plan(_stretches(weighted.join(large, keys), keys, fractions))
-    closed = stretches.where("NOT _is_open")
-    is_within = F.col("_value").between(F.col("_bottom"), F.col("_top"))
-    same_group = [F.col(f"row.{key}") == F.col(f"stretch.{key}") for key in keys]
-    thinned = (
-        weighted.alias("row")
-        .join(F.broadcast(closed.alias("stretch")), [*same_group, is_within], "anti")
-        .union(closed.select(*keys, "_bottom", "_weight"))
-    )
-    if stretches.where(f"_open_rows > {group_limit}").isEmpty():
+    # A shuffled join deals a group's rows out by value, so equal values must be one row by then.
+    distinct = cache(partial(_with_distinct_values, weighted, keys))
+    sliced = join_group_values(weighted if large.is_small else distinct(), large, keys, "_value", group_limit)
+    stretches, widest = observed(_stretches(sliced, keys, fractions), F.max("_open_rows").alias("rows"))
+    stretches = Lookup(stretches.withColumnRenamed("_weight", "_total"), keys)
+
+    rows = weighted if large.is_small and stretches.is_small else distinct()
+    is_closed = F.expr("NOT _is_open AND _value BETWEEN _bottom AND _top")
+    closed = stretches.table.where("NOT _is_open").select(*keys, "_bottom", "_total")
+    thinned = stretches.join(rows, "_value", "anti", is_closed).union(closed)
+    if widest.get["rows"] <= group_limit:
         return thinned
-    still_large = checkpoint(thinned.join(large, keys, "semi"))
-    ordinary = weighted.join(large, keys, "anti")
+    still_large = checkpoint(large.join(thinned, "_value", "semi"))
+    ordinary = large.join(rows, "_value", "anti")
     return ordinary.unionByName(_thin_large_groups(still_large, keys, fractions, group_limit))
 
 
+def _with_distinct_values(weighted: DataFrame, keys: list[str]) -> DataFrame:
+    return checkpoint(weighted.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight")))
+
+
 def _sample_cuts(weighted: DataFrame, keys: list[str], group_limit: int) -> DataFrame:
-    """The groups that look larger than the limit, each with some of its values as ``_cuts``.
+    """The groups that look larger than the limit, each with a rough ``row_count`` and some ``_cuts``.
 
     Sampled rows compete for a fixed number of places per group, so the sample of even the largest
     group is reduced in parallel and ends as a short array.
@@ -150,6 +167,7 @@ def _sample_cuts(weighted: DataFrame, keys: list[str], group_limit: int) -> Data
         .groupBy(keys)
         .agg(F.expr("sort_array(collect_set(_cut)) AS _cuts"), F.expr("sum(_sampled) AS _sampled"))
         .where(f"_sampled > {_SAMPLED_AT_LIMIT}")
+        .selectExpr(*keys, "_cuts", f"_sampled * {group_limit} DIV {_SAMPLED_AT_LIMIT} AS row_count")
     )
 
 

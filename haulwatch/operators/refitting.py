@@ -5,13 +5,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import utc_date
-from haulwatch.model import ALERT_PERCENT, MAX_PERIODS, Model
+from haulwatch.model import ALERT_PERCENT, Model
 from haulwatch.operators.kmeans import KMeansSettings, cluster_sizes, mean_centers, refine
+from haulwatch.operators.percentiles import limit_for
 from haulwatch.operators.scoring import ClusterSpace
+from haulwatch.operators.slots import LOCATED_COLUMNS, Slots
 from haulwatch.operators.thresholds import distance_percentiles
 from haulwatch.operators.tiles import FiledTiles, Tiles
-from haulwatch.operators.validation import FEATURE_COLUMNS
-from haulwatch.session import collect_at_most, local_frame
+from haulwatch.operators.validation import FEATURE_COLUMNS, distinct_dates
+from haulwatch.session import cached, local_frame
 
 
 def warm_start(
@@ -33,9 +35,11 @@ def trimmed(rows: DataFrame, model: Model, iterations: int = 5) -> DataFrame:
     if iterations < 1:
         raise ValueError("a refit needs at least one iteration")
     scaler, centers = model.scaler, model.centers
-    for _ in range(iterations):
-        kept, left_out = _trimmed_sums(rows, Model.of_centers(scaler, centers))
-        centers = mean_centers(scaler, centers, kept)
+    with cached(Slots({None: scaler}).locate(rows).select(*LOCATED_COLUMNS)) as points:
+        group_limit = limit_for(points.count())
+        for _ in range(iterations):
+            kept, left_out = _trimmed_sums(points, Model.of_centers(scaler, centers), group_limit)
+            centers = mean_centers(scaler, centers, kept)
     counts = (cluster_sizes(sums).tolist() for sums in (kept, left_out))
     return local_frame(
         rows.sparkSession,
@@ -52,8 +56,7 @@ def daily_updates(rows: DataFrame, model: Model) -> DataFrame:
     dated = rows.where(F.col("protocol").isin(list(model.scaler.protocols))).select(
         "transfer_id", *FEATURE_COLUMNS, utc_date("inserted_time").alias("log_date")
     )
-    found = collect_at_most(dated.select("log_date").distinct(), MAX_PERIODS, "dates")
-    dates = sorted(row.log_date for row in found)
+    dates = distinct_dates(dated, "log_date")
     centers = model.centers
     weights = np.array([cluster.training_rows for cluster in model.clusters])
     history = []
@@ -73,17 +76,19 @@ def daily_updates(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _trimmed_sums(rows: DataFrame, model: Model) -> np.ndarray:
-    """Cluster sums of the rows within their cluster's threshold, and of those beyond it."""
-    measured = ClusterSpace(model).with_nearest(rows)
-    limits = [0.0] * len(model.clusters)
-    for nearest, _, limit in distance_percentiles(measured, ["nearest"], [ALERT_PERCENT]).collect():
-        limits[nearest] = limit
-    is_beyond = F.col("distance") > F.lit(limits)[F.col("nearest")]
-    totals = measured.groupBy(is_beyond, "nearest", "position").agg(
-        F.count("*"), F.sum("scaled_size"), F.sum("scaled_time")
-    )
-    sums = np.zeros((2, 3, len(model.clusters), len(model.scaler.protocols)))
-    for beyond, nearest, position, *amounts in totals.collect():
-        sums[int(beyond), :, nearest, position] = amounts
+def _trimmed_sums(points: DataFrame, model: Model, group_limit: int | None) -> np.ndarray:
+    """Cluster sums of the points within their cluster's threshold, and of those beyond it."""
+    placed = ClusterSpace(model).place(points).select("nearest", "distance", "position", "scaled_size", "scaled_time")
+    with cached(placed) as measured:
+        limits = [0.0] * len(model.clusters)
+        thresholds = distance_percentiles(measured, ["nearest"], [ALERT_PERCENT], group_limit=group_limit)
+        for nearest, _, limit in thresholds.collect():
+            limits[nearest] = limit
+        is_beyond = F.col("distance") > F.lit(limits)[F.col("nearest")]
+        totals = measured.groupBy(is_beyond, "nearest", "position").agg(
+            F.count("*"), F.sum("scaled_size"), F.sum("scaled_time")
+        )
+        sums = np.zeros((2, 3, len(model.clusters), len(model.scaler.protocols)))
+        for beyond, nearest, position, *amounts in totals.collect():
+            sums[int(beyond), :, nearest, position] = amounts
     return sums

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.functions.numbers import power_of_two_floor
-from haulwatch.functions.times import GRAINS, HOUR, floor_time
+from haulwatch.functions.numbers import is_finite, power_of_two_floor
+from haulwatch.functions.times import GRAINS, HOUR, SECOND, floor_time, local_clock, time_label, utc_date
+from haulwatch.operators.joins import GROUP_LIMIT
 from haulwatch.operators.percentiles import ranked_percentiles
-from haulwatch.operators.validation import outbound, scorable_in_time
+from haulwatch.operators.validation import FEATURE_COLUMNS, outbound, scorable_in_time
 from haulwatch.schemas import TRANSFER_COLUMNS
 
 TIME_PERCENTILES = {"percentile50": 0.5, "percentile90": 0.9, "percentile99": 0.99}
@@ -31,9 +32,11 @@ def timed_transfers(log: DataFrame, grain: str = "second") -> DataFrame:
     return scorable_in_time(log).select(bucket(grain), "protocol", filesize, "transfer_time")
 
 
-def time_percentiles(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+def time_percentiles(
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None, group_limit: int | None = GROUP_LIMIT
+) -> DataFrame:
     """Per group, ``row_count`` and the exact p50, p90 and p99 of ``transfer_time``."""
-    return ranked_percentiles(rows, keys, "transfer_time", TIME_PERCENTILES, weight)
+    return ranked_percentiles(rows, keys, "transfer_time", TIME_PERCENTILES, weight, group_limit)
 
 
 def transfer_stats(log: DataFrame, grain: str = "second") -> DataFrame:
@@ -87,6 +90,32 @@ def volume_by_grain(log: DataFrame, grains: Sequence[str] = COARSE_GRAINS) -> Da
     )
 
 
+def daily_report(log: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per local date and protocol: the volume, the percentiles of transfer time, and the busiest second.
+
+    Where clocks are put back, two seconds that read the same count as one. Ties go to the earliest.
+    """
+    keys, clock = ["local_date", "protocol"], local_clock("inserted_time", zone)
+    rows = outbound(log, "inserted_time", "protocol", "file_size").select(
+        utc_date(clock).alias("local_date"), floor_time(clock, SECOND).alias("second"), *FEATURE_COLUMNS
+    )
+    days = (
+        rows.groupBy(*keys, "second")
+        .agg(F.count("*").alias("row_count"), F.sum("file_size").alias("bytes"))
+        .groupBy(keys)
+        .agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(bytes) AS totaltransfer"),
+            time_label(F.expr("min_by(second, struct(~bytes, second))")).alias("peak_insertedat"),
+            F.expr("max(bytes) AS peak_transfer"),
+        )
+    )
+    times = time_percentiles(rows.where(is_finite("transfer_time")), keys).drop("row_count")
+    return days.join(times, keys, "left").select(
+        *keys, "row_count", "totaltransfer", *TIME_PERCENTILES, "peak_insertedat", "peak_transfer"
+    )
+
+
 def top_senders(log: DataFrame, places: int = 10) -> DataFrame:
     """Per hour, the protocols and the APIs that sent the most bytes, with their shares."""
     ranking = ["hour_start", "ranked_by"]

@@ -80,7 +80,11 @@ class ClusterSpace:
 
     def with_nearest(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add what ``Slots.locate`` adds, the index of the ``nearest`` cluster and its ``distance``."""
-        measured = self._with_squared_distances(rows, keep_unknown)
+        return self.place(self._slots.locate(rows, keep_unknown))
+
+    def place(self, located: DataFrame) -> DataFrame:
+        """``with_nearest`` for rows that have the ``LOCATED_COLUMNS`` of the same scalers already."""
+        measured = self._with_squared_distances(located)
         return _with_closest(measured, self._squared_columns, "nearest", "distance")
 
     def with_rival(self, rows: DataFrame) -> DataFrame:
@@ -108,7 +112,7 @@ class ClusterSpace:
         """SQL for what the protocol dimensions add to the squared distance to the nearest center."""
         return constant_at(f"slot * {self.k} + nearest", chain(*self._terms))
 
-    def _with_squared_distances(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    def _with_squared_distances(self, located: DataFrame) -> DataFrame:
         squares = []
         for index, name in enumerate(self._squared_columns):
             term = self._slots.constant(terms[index] for terms in self._terms)
@@ -116,7 +120,7 @@ class ClusterSpace:
             size = f"(scaled_size - {constant_at('scope', (center[-2] for center in centers))})"
             time = f"(scaled_time - {constant_at('scope', (center[-1] for center in centers))})"
             squares.append(f"{term} + {size} * {size} + {time} * {time} AS {name}")
-        return self._slots.locate(rows, keep_unknown).selectExpr("*", *squares)
+        return located.selectExpr("*", *squares)
 
     def _padded(self, per_cluster: list | tuple) -> list:
         return [*per_cluster, *[per_cluster[-1]] * (self.k - len(per_cluster))]

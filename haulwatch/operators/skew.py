@@ -1,93 +1,10 @@
-"""Joins and running sums that stay parallel when one key holds a large share of the rows."""
+"""Running sums that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.session import checkpoint, held_in_plan
-
-BROADCAST_BYTES = 64 << 20
-
-# A group with more rows than this is not left to a single task.
-GROUP_LIMIT = 100_000
-# The number of groups that are split at once, largest first, which bounds what is broadcast about
-# them. Any other group holds under 1/4096 of the rows and goes the ordinary, equally exact way.
-MAX_SPLIT_GROUPS = 4_096
-
-_STORED_BYTES_PER_VALUE = 5
-
-
-def estimated_source_rows(frame: DataFrame) -> int:
-    """Guess from the sizes of its sources how many rows ``frame`` reads; huge if one has no size."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(
-        int(str(source.stats().sizeInBytes())) // (_STORED_BYTES_PER_VALUE * max(source.output().size(), 1))
-        for source in map(leaves.apply, range(leaves.size()))
-    )
-
-
-def fits_broadcast(frame: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure a frame of atomic columns. Pass a stored one, as this reads it once."""
-    lengths = [
-        f"coalesce(octet_length({name}), 0)" for name, kind in frame.dtypes if kind == "string"
-    ]
-    row_bytes = " + ".join([f"{8 * (len(frame.columns) + 1)}L", *lengths])
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= max_bytes
-
-
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark ``frame`` for broadcast if it measures small enough.
-
-    A larger one is stored, so that a join shuffles both sides afresh. Only then can adaptive
-    execution split a hot key of the other side over several tasks.
-    """
-    return F.broadcast(frame) if fits_broadcast(frame) else checkpoint(frame)
-
-
-def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that keeps the rows with one of ``keys``, for where the others would only cost time.
-
-    It never shuffles the rows. If the keys are too many to broadcast, it lets all rows through.
-    """
-    keys = checkpoint(keys.distinct())
-    if not fits_broadcast(keys):
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "semi")
-
-
-def largest_groups(groups: DataFrame, size: str) -> DataFrame:
-    """Fix the ``MAX_SPLIT_GROUPS`` largest of ``groups`` as a broadcast table."""
-    return F.broadcast(held_in_plan(groups.orderBy(F.desc(size)).limit(MAX_SPLIT_GROUPS)))
-
-
-def join_group_values(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    max_bytes: int = BROADCAST_BYTES,
-    group_limit: int = GROUP_LIMIT,
-) -> DataFrame:
-    """Inner-join transfers to ``groups``, which has one row per key with its ``row_count``.
-
-    Few groups are broadcast. Otherwise the join is shuffled, and each large group's transfers
-    are dealt out over as many copies of its row as it takes to keep them under ``group_limit``.
-    """
-    keys = list(keys)
-    groups = checkpoint(groups)
-    if fits_broadcast(groups, max_bytes):
-        return rows.join(F.broadcast(groups), keys)
-
-    copies = F.ceil(F.col("row_count") / group_limit).alias("_copies")
-    split = largest_groups(groups.select(*keys, copies).where("_copies > 1"), "_copies")
-    dealt = rows.join(split, keys, "left").withColumn(
-        "_copy", F.expr("pmod(xxhash64(transfer_id), coalesce(_copies, 1))")
-    )
-    copied = groups.join(split, keys, "left").withColumn(
-        "_copy", F.expr("explode(sequence(0L, coalesce(_copies, 1) - 1))")
-    )
-    return dealt.join(copied, [*keys, "_copy"]).drop("_copy", "_copies")
-
 
 def with_running_sum(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: str, block: Column

@@ -17,6 +17,9 @@ from haulwatch.model import MAX_PROTOCOLS, Scaler
 from haulwatch.schemas import ddl
 from haulwatch.session import local_frame
 
+# What ``Slots.locate`` works out for a row, which is all that measuring its distances takes.
+LOCATED_COLUMNS = ("slot", "scope", "position", "scaled_size", "scaled_time")
+
 # Up to this many protocols, searching a list is quicker than joining a table.
 _MAX_SEARCHED = 64
 

@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.times import utc_date
 from haulwatch.model import ALERT_PERCENT, THRESHOLD_PERCENTS, Cluster, Model
-from haulwatch.operators.percentiles import interpolated_percentiles
-from haulwatch.operators.scoring import IS_ANOMALY, assign
-from haulwatch.operators.skew import join_group_values
-from haulwatch.session import in_parallel, local_frame
+from haulwatch.operators.joins import GROUP_LIMIT, join_group_values
+from haulwatch.operators.percentiles import interpolated_percentiles, limit_for, limit_when_repeated
+from haulwatch.operators.scoring import IS_ANOMALY, ClusterSpace, assign
+from haulwatch.operators.slots import Slots
+from haulwatch.session import cached, checkpoint, local_frame
 
 
 def distance_percentiles(
     distances: DataFrame,
     keys: Sequence[str] = ("cluster_id",),
     percents: Sequence[int] = THRESHOLD_PERCENTS,
+    weight: str | None = None,
+    group_limit: int | None = GROUP_LIMIT,
 ) -> DataFrame:
     """Per group, ``row_count`` and the exact percentiles of ``distance``, named like ``p99``."""
     fractions = {f"p{percent}": percent / 100 for percent in percents}
-    return interpolated_percentiles(distances, keys, "distance", fractions)
+    return interpolated_percentiles(distances, keys, "distance", fractions, weight, group_limit)
 
 
 def with_thresholds(cluster: Cluster, percentiles: Row | Mapping | None) -> Cluster:
@@ -40,20 +43,21 @@ def calibrate(rows: DataFrame, model: Model) -> Model:
 def calibrate_all(
     rows: DataFrame, models: Mapping[Hashable, Model], by: str | None = None
 ) -> dict[Hashable, Model]:
-    """Calibrate several models in the same passes. One row per cluster is collected."""
-    keys = [by, "cluster_id"] if by else ["cluster_id"]
-    distances = assign(rows, models, by).select(*keys, "distance")
-    totals = distances.groupBy(keys).agg(
-        F.expr("sum(distance * distance) AS cost"), F.expr("sum(distance) AS total_distance")
-    )
-    percentiles, costs = (
-        {(row[by] if by else None, row.cluster_id): row for row in found}
-        for found in in_parallel(
-            rows.sparkSession,
-            lambda: distance_percentiles(distances, keys).collect(),
-            totals.collect,
-        )
-    )
+    """Calibrate several models from one scan of ``rows``."""
+    slots = Slots({key: model.scaler for key, model in models.items()}, by)
+    return calibrate_located(slots.locate(rows), models)
+
+
+def calibrate_located(located: DataFrame, models: Mapping[Hashable, Model]) -> dict[Hashable, Model]:
+    """Calibrate from rows with the ``LOCATED_COLUMNS``. One row per cluster is collected."""
+    space, keys, names = ClusterSpace(models), ["scope", "cluster_id"], list(models)
+    placed = space.place(located).selectExpr("scope", f"{space.cluster_id()} AS cluster_id", "distance")
+    with cached(placed) as distances:
+        totals = distances.groupBy(keys).agg(F.count("*"), F.expr("sum(distance * distance)"), F.sum("distance"))
+        costs = {(names[row.scope], row.cluster_id): row[2:] for row in totals.collect()}
+        largest = max((rows for rows, *_ in costs.values()), default=0)
+        found = distance_percentiles(distances, keys, group_limit=limit_for(largest)).collect()
+    percentiles = {(names[row.scope], row.cluster_id): row for row in found}
 
     def measured(key: Hashable, cluster: Cluster) -> Cluster:
         *_, cost, total_distance = costs.get((key, cluster.cluster_id), (0.0, 0.0))
@@ -110,23 +114,28 @@ def sensitivity(rows: DataFrame, model: Model) -> DataFrame:
 def trailing_backtest(rows: DataFrame, model: Model, days: int = 7) -> DataFrame:
     """Judge each date's rows of a cluster by that cluster's distances on the ``days`` before."""
     keys = ["log_date", "cluster_id"]
-    distances = assign(rows, model).select(
-        "transfer_id", utc_date("inserted_time").alias("log_date"), "cluster_id", "distance"
+    # Equal distances become one weighted row before they are repeated for each day that they judge.
+    distances = checkpoint(
+        assign(rows, model)
+        .groupBy(utc_date("inserted_time").alias("log_date"), "cluster_id", "distance")
+        .agg(F.count("*").alias("copies"))
     )
     history = distances.withColumn("age", F.explode(F.lit(list(range(1, days + 1))))).withColumn(
         "log_date", F.date_add("log_date", "age")
     )
-    thresholds = distance_percentiles(history, keys, [ALERT_PERCENT]).toDF(
-        *keys, "history_count", "threshold"
+    thresholds = distance_percentiles(history, keys, [ALERT_PERCENT], "copies", limit_when_repeated(days))
+    groups = (
+        distances.groupBy(keys)
+        .agg(F.count("*").alias("row_count"))
+        .join(thresholds.toDF(*keys, "history_count", "threshold"), keys, "left")
     )
-    groups = distances.groupBy(keys).agg(F.count("*").alias("row_count"))
     return (
-        join_group_values(distances, groups.join(thresholds, keys, "left"), keys)
+        join_group_values(distances, groups, keys, spread_by="distance")
         .groupBy(keys)
         .agg(
-            F.expr("count(*) AS checked_count"),
+            F.expr("sum(copies) AS checked_count"),
             F.expr("coalesce(max(history_count), 0) AS history_count"),
             F.expr("max(threshold) AS threshold"),
-            F.expr(f"if(count(threshold) > 0, count_if({IS_ANOMALY}), NULL) AS anomaly_count"),
+            F.expr(f"if(count(threshold) > 0, sum(if({IS_ANOMALY}, copies, 0)), NULL) AS anomaly_count"),
         )
     )

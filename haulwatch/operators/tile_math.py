@@ -1,19 +1,14 @@
 """The arithmetic that tasks run on Arrow batches of tiles (see ``tiles``)."""
 
-import sys
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TILE_SCHEMA = """
-    scope int, position int, protocol_length double,
+    slot int, scope int, position int,
     weight long, size double, time double, variance double, reach double,
     transfer_ids array<long>, sizes array<double>, times array<double>
 """
@@ -103,9 +98,9 @@ def sum_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """One partition's cluster sums for the numbered ``runs`` of each scope."""
     totals = defaultdict(float)
-    for scope, tiles in _by_scope(batches):
+    for scope, tiles in by_scope(batches):
         means = Points(*(tiles[name].to_numpy() for name in Points._fields))
-        members = _members(tiles)
+        members = members_of(tiles)
         reach, variance = tiles["reach"].to_numpy(), tiles["variance"].to_numpy()
         for run, centers in runs[scope]:
             whole = _lead_of_nearest(means, centers) > 2 * reach + _SAFETY_MARGIN
@@ -126,8 +121,8 @@ def farthest_in_tiles(
     centers: Centers, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per batch, the point farthest from its nearest center; ties go to the lowest transfer id."""
-    for _, tiles in _by_scope(batches):
-        points, ids = _members(tiles), tiles["transfer_ids"].flatten().to_numpy()
+    for _, tiles in by_scope(batches):
+        points, ids = members_of(tiles), tiles["transfer_ids"].flatten().to_numpy()
         if len(centers.sizes):
             squared = nearest_centers(points, centers)[1]
         else:
@@ -139,11 +134,40 @@ def farthest_in_tiles(
         yield pa.record_batch([values[best] for values in columns], names=names)
 
 
+def by_scope(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut batches wherever the scope changes."""
+    for batch in batches:
+        scopes = batch["scope"].to_numpy()
+        starts = np.flatnonzero(np.diff(scopes, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(scopes)]):
+            yield int(scopes[start]), batch.slice(start, end - start)
+
+
+def members_of(tiles: pa.RecordBatch) -> Points:
+    """All the points in the tiles, tile by tile."""
+    sizes, times = (tiles[name].flatten().to_numpy() for name in ("sizes", "times"))
+    position = np.repeat(tiles["position"].to_numpy(), tiles["weight"].to_numpy())
+    return Points(position, sizes, times, np.broadcast_to(1.0, sizes.shape))
+
+
+def cell_middles(points: Points) -> Points:
+    """Each point moved to the middle of its grid cell."""
+    size, time = (
+        np.sinh((_cell_numbers(values) + 0.5 - _CELLS_PER_AXIS // 2) / _CELLS_PER_DEVIATION)
+        for values in (points.size, points.time)
+    )
+    return points._replace(size=size, time=time)
+
+
+def _cell_numbers(values: np.ndarray) -> np.ndarray:
+    line = np.arcsinh(values) * _CELLS_PER_DEVIATION + _CELLS_PER_AXIS // 2
+    return line.clip(0, _CELLS_PER_AXIS - 1).astype(np.int64)
+
+
 def _tiles_of(points: pa.Table) -> pa.RecordBatch:
     cells = points["slot"].to_numpy().astype(np.int64)
     for axis in ("size", "time"):
-        line = np.arcsinh(points[axis].to_numpy()) * _CELLS_PER_DEVIATION + _CELLS_PER_AXIS // 2
-        cells = cells * _CELLS_PER_AXIS + line.clip(0, _CELLS_PER_AXIS - 1).astype(np.int64)
+        cells = cells * _CELLS_PER_AXIS + _cell_numbers(points[axis].to_numpy())
     order = cells.argsort()
     starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
     offsets = np.append(starts, len(order)).astype(np.int32)
@@ -152,7 +176,7 @@ def _tiles_of(points: pa.Table) -> pa.RecordBatch:
     ids, sizes, times = (points[name].to_numpy()[order] for name in ("transfer_id", "size", "time"))
     size, time = (np.add.reduceat(values, starts) / weight for values in (sizes, times))
     from_mean = (sizes - size.repeat(weight)) ** 2 + (times - time.repeat(weight)) ** 2
-    shared = ("scope", "position", "protocol_length")
+    shared = ("slot", "scope", "position")
     members = {"transfer_ids": ids, "sizes": sizes, "times": times}
     return pa.record_batch(
         {
@@ -167,21 +191,6 @@ def _tiles_of(points: pa.Table) -> pa.RecordBatch:
     )
 
 
-def _by_scope(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut batches wherever the scope changes."""
-    for batch in batches:
-        scopes = batch["scope"].to_numpy()
-        starts = np.flatnonzero(np.diff(scopes, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(scopes)]):
-            yield int(scopes[start]), batch.slice(start, end - start)
-
-
-def _members(tiles: pa.RecordBatch) -> Points:
-    sizes, times = (tiles[name].flatten().to_numpy() for name in ("sizes", "times"))
-    position = np.repeat(tiles["position"].to_numpy(), tiles["weight"].to_numpy())
-    return Points(position, sizes, times, np.broadcast_to(1.0, sizes.shape))
-
-
 def _lead_of_nearest(points: Points, centers: Centers) -> np.ndarray:
     """How much closer each point is to its nearest center than to any other."""
     squared = squared_distances(points, centers)

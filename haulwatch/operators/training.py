@@ -12,7 +12,7 @@ from haulwatch.model import Model, Scaler
 from haulwatch.operators.features import fit_scalers
 from haulwatch.operators.kmeans import KMeansSettings, best_fit, fit_from_random_starts
 from haulwatch.operators.slots import Slots
-from haulwatch.operators.thresholds import calibrate_all
+from haulwatch.operators.thresholds import calibrate_all, calibrate_located
 from haulwatch.operators.tiles import Tiles
 from haulwatch.session import local_frame
 
@@ -50,20 +50,34 @@ def train_models(
 ) -> dict[Hashable, Model]:
     """Train a model for each value of ``by``.
 
-    All models share the same passes, and each is spread over all tasks, so neither many small
-    groups nor one large one is slow.
+    Large groups share the same passes, each spread over all tasks, and small ones are fitted side by
+    side. ``rows`` is read twice, and once more with ``sampling``.
     """
     scalers = fit_scalers(rows, by)
     if not scalers:
         return {}
-    fitted_on = _sample(rows, scalers, by, sampling, settings.seed) if sampling else rows
+    fitted_on = sample_rows(rows, scalers, by, sampling, settings.seed) if sampling else rows
     with Tiles(fitted_on, scalers, by) as tiles:
-        fits = fit_from_random_starts(tiles, settings)
-    models = {
-        key: Model.of_centers(scalers[key], best_fit(starts).centers)
-        for (key, _), starts in fits.items()
-    }
-    return calibrate_all(rows, models, by)
+        models = {
+            key: Model.of_centers(scalers[key], best_fit(starts).centers)
+            for (key, _), starts in fit_from_random_starts(tiles, settings).items()
+        }
+        return calibrate_all(rows, models, by) if sampling else calibrate_located(tiles.located(), models)
+
+
+def sample_rows(
+    rows: DataFrame,
+    scalers: Mapping[Hashable, Scaler],
+    by: str | None,
+    sampling: Sampling,
+    seed: int,
+) -> DataFrame:
+    """The rows that ``sampling`` draws, by a hash of their ids."""
+    slots = Slots(scalers, by)
+    sizes = (scalers[key].means[position] * scalers[key].row_count for key, position in slots.pairs)
+    chance = slots.constant(max(sampling.fraction, sampling.min_rows / size) for size in sizes)
+    is_drawn = uniform_draw("transfer_id", "sampling", seed) < F.expr(chance)
+    return slots.locate(rows).where(is_drawn).select(rows.columns)
 
 
 def with_subset(rows: DataFrame, train_share: float = 0.7, seed: int = 0) -> DataFrame:
@@ -107,17 +121,3 @@ def _cluster_rows(model: Model) -> list[tuple]:
         (cluster.cluster_id, cluster.center, cluster.training_rows, cluster.cost, cluster.threshold)
         for cluster in model.clusters
     ]
-
-
-def _sample(
-    rows: DataFrame,
-    scalers: Mapping[Hashable, Scaler],
-    by: str | None,
-    sampling: Sampling,
-    seed: int,
-) -> DataFrame:
-    slots = Slots(scalers, by)
-    sizes = (scalers[key].means[position] * scalers[key].row_count for key, position in slots.pairs)
-    chance = slots.constant(max(sampling.fraction, sampling.min_rows / size) for size in sizes)
-    is_drawn = uniform_draw("transfer_id", "sampling", seed) < F.expr(chance)
-    return slots.locate(rows).where(is_drawn).select(rows.columns)

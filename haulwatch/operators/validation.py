@@ -5,7 +5,7 @@ transfer that is still running counts towards the volumes though it has no time
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 from operator import and_
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.numbers import is_finite
-from haulwatch.functions.times import from_micros, instant
+from haulwatch.functions.times import as_utc, from_micros, instant, utc_date
 from haulwatch.schemas import TRANSFER_COLUMNS
 
 OUTBOUND = "send"
@@ -22,6 +22,8 @@ FEATURE_COLUMNS = ("protocol", "file_size", "transfer_time")
 DETECTION_COLUMNS = ("inserted_time", *FEATURE_COLUMNS)
 CHECKED_COLUMNS = (*DETECTION_COLUMNS, "api")
 
+_FILED_BY_DATE = {"utc_date_of": "inserted_time"}
+
 
 def is_usable(*needed: str) -> Column:
     """True for an outbound row that has every needed column, a needed time being finite."""
@@ -61,10 +63,35 @@ def rejects(log: DataFrame, needed: Sequence[str] = CHECKED_COLUMNS) -> DataFram
     )
 
 
+def filed_by_date(log: DataFrame) -> DataFrame:
+    """Vouch that ``log_date`` is the UTC date of ``inserted_time``, so time filters can skip folders."""
+    return log.withMetadata("log_date", _FILED_BY_DATE)
+
+
+def log_date_of(log: DataFrame) -> Column:
+    """The UTC date of ``inserted_time``: the partition column if the log is ``filed_by_date``."""
+    is_filed = "log_date" in log.columns and log.schema["log_date"].metadata == _FILED_BY_DATE
+    return F.col("log_date") if is_filed else utc_date("inserted_time")
+
+
 def time_slice(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Rows with ``start <= inserted_time < end``; adjoining slices never share a row."""
-    stamp = F.col("inserted_time")
-    return log.where((stamp >= instant(start)) & (stamp < instant(end)))
+    stamp, last = F.col("inserted_time"), as_utc(end) - timedelta(microseconds=1)
+    on_its_dates = log_date_of(log).between(utc_date(instant(start)), utc_date(instant(last)))
+    return log.where((stamp >= instant(start)) & (stamp < instant(end)) & on_its_dates)
+
+
+def on_dates(log: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The rows of the ascending UTC ``dates``, in a form that lets sources skip folders and row groups."""
+    if not dates:
+        return log.limit(0)
+    first, last = datetime.combine(dates[0], time.min), datetime.combine(dates[-1], time.max)
+    return log.where(F.col("inserted_time").between(instant(first), instant(last)) & log_date_of(log).isin(dates))
+
+
+def distinct_dates(rows: DataFrame, dates: Column | str) -> list[date]:
+    """The dates that occur, ascending. The calendar bounds their number, however many rows there are."""
+    return sorted(found for (found,) in rows.select(dates).dropna().distinct().collect())
 
 
 def time_span(

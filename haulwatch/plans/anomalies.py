@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, later
+from haulwatch.functions.times import DAY, EPOCH, POLL_SECONDS, from_micros, instant, later, to_micros
 from haulwatch.jobs import delivery
 from haulwatch.jobs.detection import detect_anomalies
 from haulwatch.jobs.polling import LogPoller, LookbackPoller
@@ -77,11 +77,18 @@ def anomaly_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_index_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver all four views as bulk request files, and sum up the receipts per index."""
+    """Deliver all four views in two overlapping runs, and sum up the request files per index.
+
+    The first run has the log's first two thirds in time, and the second looks back over its last two.
+    """
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "delivery")
-    documents = delivery.addressed_documents(data.log(), data.model())
-    run = delivery.deliver(documents, BulkFiles(f"{output}/requests"), f"{output}/state")
-    return delivery.summarize(run.read("receipts"))
+    log, requests = data.log(), BulkFiles(f"{output}/requests")
+    model, span = in_parallel(spark, data.model, lambda: time_span(log))
+    first, last = (to_micros(time or EPOCH) for time in span)
+    since, until = (from_micros(first + (last - first) // 3 * thirds).replace(microsecond=0) for thirds in (1, 2))
+    for rows, start in ((log.where(F.col("inserted_time") < instant(until)), None), (log, since)):
+        delivery.deliver(delivery.addressed_documents(rows, model, since=start), requests, f"{output}/state", since=start)
+    return delivery.summarize_requests(requests.read(spark))
 
 
 def farthest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,11 +85,18 @@ FROM earlier FULL JOIN later USING (transfer_id) JOIN latest USING (transfer_id)
 """
 
 DOCUMENTS_PER_INDEX = f"""
-SELECT index_name, count(*) AS indexed_count, 0::BIGINT AS deleted_count,
-       0::BIGINT AS retried_count, 0::BIGINT AS refused_count
-FROM (SELECT view_name AS index_name FROM ({ROLLUP_DOCUMENTS})
-      UNION ALL SELECT 'anomalies' FROM ({ANOMALY_DOCUMENTS}))
-GROUP BY 1
+WITH span AS (
+    SELECT min(epoch_us(inserted_time)) AS earliest, max(epoch_us(inserted_time)) AS latest FROM transfer_log),
+documents AS (
+    SELECT index_name,
+           (lpad(split_part(insertedat, '-', 1), 4, '0') || regexp_extract(insertedat, '-.*'))::TIMESTAMP
+               >= date_trunc('second', make_timestamp(earliest + (latest - earliest) // 3 * 2)) AS is_later
+    FROM span, (SELECT view_name AS index_name, insertedat FROM ({ROLLUP_DOCUMENTS})
+                UNION ALL SELECT 'anomalies', insertedat FROM ({ANOMALY_DOCUMENTS}))),
+deliveries AS (SELECT index_name, is_later, count(*) AS sent FROM documents GROUP BY ALL)
+SELECT index_name, count(*) AS delivery_count, sum(sent)::BIGINT AS action_count,
+       action_count AS document_count, arg_max(sent, is_later) AS newest_delivery_count
+FROM deliveries GROUP BY 1
 """
 
 FARTHEST_TRANSFERS = f"""

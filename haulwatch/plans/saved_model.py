@@ -1,13 +1,10 @@
 """Inspecting the saved model, checking it against current traffic, and adjusting it."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulwatch.jobs.training import recalibrate
 from haulwatch.operators import model_health, refitting, thresholds
-from haulwatch.operators.features import describe_scaler, fit_scaler
+from haulwatch.operators.features import feature_moments, merged_moments
 from haulwatch.operators.training import describe_in_raw_units
 from haulwatch.operators.validation import scorable, scorable_in_time
 from haulwatch.session import in_parallel, local_frame, scratch_folder
@@ -71,6 +68,12 @@ def clustering_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_health.cost(scorable(data.log()), data.centers())
 
 
+def slowdown_detection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many normal transfers the saved model would catch if they were 2, 5, 10 or 100 times slower."""
+    data = DataFolder(spark, data_dir)
+    return model_health.slowdown_detection(scorable(data.log()), data.model())
+
+
 def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How distinct each cluster is on the current log, and which other it blends into."""
     data = DataFolder(spark, data_dir)
@@ -98,17 +101,10 @@ def unseen_protocols(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaler over the old training rows and the log together, made without the old rows."""
     data = DataFolder(spark, data_dir)
-    saved, training_rows, current = in_parallel(
-        spark,
-        data.scaler,
-        data.table("model_distances").count,
-        lambda: fit_scaler(scorable(data.log())),
-    )
-    merged = replace(saved, row_count=training_rows).merged_with(current)
-    is_new = ~F.col("feature").isin(list(saved.features))
-    return describe_scaler(spark, merged).select(
-        "feature", is_new.alias("is_new"), "row_count", "mean", "stdev"
+    old_rows, current = in_parallel(
+        spark, data.table("model_distances").count, lambda: feature_moments(scorable(data.log()))
     )
+    return merged_moments(data.table("model_scaler"), old_rows, current)
 
 
 def refine_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

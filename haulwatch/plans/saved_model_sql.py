@@ -8,6 +8,7 @@ from haulwatch.plans.shared_sql import (
     SCORABLE_IN_TIME,
     THRESHOLDS,
     interpolated,
+    scored,
 )
 
 _PERCENTS = [75, 80, 85, 90, 95, 99, 100]
@@ -153,3 +154,18 @@ SELECT feature, feature NOT IN (SELECT feature FROM model_scaler) AS is_new,
        sqrt(sum(n * (pow(parts.stdev, 2) + pow(parts.mean - overall, 2))) / sum(n)) AS stdev
 FROM parts GROUP BY 1
 """
+
+_SLOWED_DOWN = f"""
+WITH {LOG}, {scored(f"SELECT * FROM log WHERE {SCORABLE} AND transfer_time > 0")}
+SELECT [transfer_id, factor] AS transfer_id, protocol, file_size, transfer_time * factor AS transfer_time,
+       cluster_id AS own_cluster_id, factor
+FROM scored, (VALUES (2), (5), (10), (100)) factors(factor) WHERE NOT is_flagged
+"""
+
+SLOWDOWN_DETECTION_RATES = f"""
+WITH slowed AS MATERIALIZED ({_SLOWED_DOWN}), {scored("FROM slowed")}
+SELECT protocol, factor, count(*) AS tested_count, count(*) FILTER (is_flagged) AS caught_count,
+       count(*) FILTER (NOT is_flagged AND cluster_id <> own_cluster_id) AS absorbed_count,
+       caught_count / tested_count AS caught_rate
+FROM scored GROUP BY 1, 2
+"""

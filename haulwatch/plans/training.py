@@ -19,8 +19,7 @@ def protocol_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of every feature: the scaler that training would fit."""
-    scaler = features.fit_scaler(_trainable(spark, data_dir))
-    return features.describe_scaler(spark, scaler).where("row_count > 0")
+    return features.feature_moments(_trainable(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.jobs.refresh import PERCENTILE_VIEW, VOLUME_VIEWS, StoredView
-from haulwatch.jobs.rollups import publish_views, read_views
+from haulwatch.jobs.rollups import publish_daily_report, publish_views, read_views
 from haulwatch.operators import rollups
 from haulwatch.operators.documents import API_VIEW, PROTOCOL_VIEW, TRANSFER_STATS, rollup_documents
 from haulwatch.session import scratch_folder
 from haulwatch.sources.tables import DataFolder
+from haulwatch.sources.versions import VersionedFolder
+
+SITE_ZONE = "Australia/Adelaide"
 
 
 def transfer_stats_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,13 @@ def rollup_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_views(publish_views(log, scratch_folder(spark, "views")))
 
 
+def local_daily_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each protocol's days by the site's own clocks, and read them back as a dashboard would."""
+    output = scratch_folder(spark, "daily-report")
+    publish_daily_report(DataFolder(spark, data_dir).log(), output, SITE_ZONE)
+    return VersionedFolder(spark, output).pointed_to().read("report")
+
+
 def transfer_stats_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentile view per minute, hour and day, for charts over longer spans."""
     return rollups.transfer_stats_by_grain(DataFolder(spark, data_dir).log())

@@ -140,3 +140,20 @@ FROM o FULL JOIN n USING (second_start, protocol, filesize)
 WHERE [o.percentile50, o.percentile90, o.percentile99]
       IS DISTINCT FROM [n.percentile50, n.percentile90, n.percentile99]
 """
+
+LOCAL_DAILY_REPORT = f"""
+WITH local AS (
+    SELECT * REPLACE (timezone('Australia/Adelaide', make_timestamptz(epoch_us(inserted_time))) AS inserted_time)
+    FROM transfer_log WHERE {SIZED} AND protocol IS NOT NULL),
+seconds AS (
+    SELECT inserted_time::DATE AS local_date, protocol, {SECOND} AS second, {LABEL} AS label,
+           count(*) AS transfers, sum(file_size) AS bytes
+    FROM local GROUP BY ALL),
+times AS (
+    SELECT inserted_time::DATE AS local_date, protocol, {PERCENTILES}
+    FROM local WHERE isfinite(transfer_time) GROUP BY 1, 2)
+SELECT local_date, protocol, sum(transfers)::BIGINT AS row_count, sum(bytes)::BIGINT AS totaltransfer,
+       percentile50, percentile90, percentile99,
+       first(label ORDER BY bytes DESC, second) AS peak_insertedat, max(bytes)::BIGINT AS peak_transfer
+FROM seconds LEFT JOIN times USING (local_date, protocol) GROUP BY ALL
+"""

@@ -9,13 +9,17 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import haulwatch
 from haulwatch.errors import ModelError, SetupError
 
+# Tasks receive this package's code with their closure, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(haulwatch)
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,7 +8,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._api = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._api.Path
         settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._system = self._hadoop_path(self.path).getFileSystem(settings)
 
@@ -39,14 +40,23 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file, which appears under its name only once it is whole."""
-        partial = self._locate(f"{name}.partial")
-        stream = self._system.create(partial, False)
+        if not self._system.rename(self._drafted(f"{name}.partial", text), self._locate(name)):
+            raise OSError(f"could not finish writing {self.path}/{name}")
+
+    def replace_text(self, name: str, text: str, draft: str) -> None:
+        """Give a file new content as a whole, by way of the new file ``draft``."""
+        overwrite = self._gateway.new_array(self._api.Options.Rename, 1)
+        overwrite[0] = self._api.Options.Rename.OVERWRITE
+        source, target = map(self._system.makeQualified, (self._drafted(draft, text), self._locate(name)))
+        self._api.FileContext.getFileContext(target.toUri(), self._system.getConf()).rename(source, target, overwrite)
+
+    def _drafted(self, name: str, text: str):
+        stream = self._system.create(self._locate(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(partial, self._locate(name)):
-            raise OSError(f"could not finish writing {self.path}/{name}")
+        return self._locate(name)
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.times import utc_date
 from haulwatch.operators.changes import newest_per_key
-from haulwatch.operators.skew import broadcast_if_small
+from haulwatch.operators.joins import Lookup
+from haulwatch.operators.validation import distinct_dates
 from haulwatch.schemas import ddl
 from haulwatch.session import cached, local_frame
 from haulwatch.sources.versions import Version, VersionedFolder
 
 _MAX_PARTS = 6
-# A lookup that touches more dates than this reads all of them rather than listing them.
-_MAX_LISTED_DATES = 1_000
 
 
 class _Part(NamedTuple):
@@ -75,8 +74,9 @@ class KeyedTable:
         if not self.exists():
             return self.read()
         on = list(on or self.keys)
-        wanted, is_near = broadcast_if_small(rows.select(on).distinct()), self._on_dates_of(rows)
-        return self.read(lambda part: part.where(is_near).join(wanted, on, "semi"))
+        wanted, is_near = Lookup(rows.select(on).distinct(), on), self._on_dates_of(rows)
+        spread_by = None if on == self.keys else F.struct(*self.keys)
+        return self.read(lambda part: wanted.join(part.where(is_near), spread_by, "semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which has one row per key, the whole table."""
@@ -158,12 +158,11 @@ class KeyedTable:
         return rows.withColumn("log_date", utc_date(self._time_key))
 
     def _on_dates_of(self, rows: DataFrame) -> Column:
-        if self._time_key:
-            found = self._dated(rows).select("log_date").distinct().take(_MAX_LISTED_DATES + 1)
-            if len(found) <= _MAX_LISTED_DATES:
-                return F.col("log_date").isin([date for (date,) in found])
-        return F.lit(True)
+        if not self._time_key:
+            return F.lit(True)
+        return F.col("log_date").isin(distinct_dates(rows, utc_date(self._time_key)))
 
 
 def _commit(version: Version, earlier: list[_Part], batch_id: int | None) -> None:
+    version.build_on(*(part.version for part in earlier))
     version.commit(parts=[*earlier, _Part(version.number, version.files.size("rows"))], batch_id=batch_id)

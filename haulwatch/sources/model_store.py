@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.errors import ModelError
-from haulwatch.model import MAX_CLUSTERS, MAX_PROTOCOLS, THRESHOLD_PERCENTS, Cluster, Model, Scaler
+from haulwatch.model import MAX_CLUSTERS, MAX_PROTOCOLS, MEASURES, THRESHOLD_PERCENTS, Cluster, Model, Scaler
 from haulwatch.operators.thresholds import distance_percentiles, with_thresholds
 from haulwatch.session import collect_at_most, in_parallel
 from haulwatch.sources.versions import VersionedFolder
@@ -21,6 +21,7 @@ from haulwatch.sources.versions import VersionedFolder
 Records = Sequence[Mapping]
 
 _FORMAT = "haulwatch-model-1"
+_MAX_FEATURES = MAX_PROTOCOLS + len(MEASURES)
 _TABLES = ("vocabulary", "scaler", "centers", "thresholds")
 
 
@@ -73,7 +74,7 @@ class ModelStore:
 
 def import_scaler(protocols: DataFrame, scaler: DataFrame) -> Scaler:
     """Check and combine a vocabulary (protocol, idx) and moments (idx, feature, mean, stdev)."""
-    readers = [partial(_collect, table, MAX_PROTOCOLS, "features") for table in (protocols, scaler)]
+    readers = [partial(_collect, table, _MAX_FEATURES, "features") for table in (protocols, scaler)]
     return _scaler_from(*in_parallel(protocols.sparkSession, *readers))
 
 
@@ -97,7 +98,7 @@ def import_model(
         *in_parallel(
             protocols.sparkSession,
             partial(_collect, protocols, MAX_PROTOCOLS, "protocols"),
-            partial(_collect, scaler, MAX_PROTOCOLS, "features"),
+            partial(_collect, scaler, _MAX_FEATURES, "features"),
             partial(_collect, centroids, MAX_CLUSTERS, "centers"),
             thresholds,
         )

@@ -5,9 +5,7 @@ leaves the index as sending it once would.
 """
 
 import json
-import os
 import random
-import sys
 import time
 import urllib.error
 import urllib.request
@@ -17,13 +15,12 @@ from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from haulwatch.schemas import ddl
+from haulwatch.session import local_frame
+from haulwatch.sources.files import Folder
 
 # Takes the actions of one request and returns an HTTP status for each. An OSError means "try again".
 Transport = Callable[[Sequence[bytes]], Sequence[int]]
@@ -31,6 +28,10 @@ Transport = Callable[[Sequence[bytes]], Sequence[int]]
 _OK = 200
 _UNAVAILABLE = 503
 _WORTH_RETRYING = {408, 429, 500, 502, _UNAVAILABLE, 504}
+# Deleting a document that is gone, or creating one that is there.
+_AS_WANTED_ALREADY = {("delete", 404, "not_found"), ("create", 409, None)}
+# A deletion is one line, and any other action two.
+_ACTION_LINES = r'\{"delete":[^\n]*|[^\n]+\n[^\n]+'
 
 
 @dataclass(frozen=True)
@@ -59,48 +60,66 @@ class HttpBulk:
                 items = json.load(response)["items"]
         except urllib.error.HTTPError as refusal:
             return [refusal.code] * len(actions)
-        # Deleting a document that is already gone has the wanted effect.
-        outcomes = [outcome for item in items for outcome in item.values()]
-        return [_OK if each.get("result") == "not_found" else each["status"] for each in outcomes]
+        outcomes = [(verb, each["status"], each.get("result")) for item in items for verb, each in item.items()]
+        return [_OK if outcome in _AS_WANTED_ALREADY else outcome[1] for outcome in outcomes]
 
 
 @dataclass(frozen=True)
 class BulkFiles:
-    """Leaves each request as a file in a shared folder, for an index that Spark cannot reach.
+    """Leaves requests as text files, for an index that Spark cannot reach.
 
-    Whatever posts the files should take them in order of name, which is their order in time.
+    Spark's own writer puts each delivery into a new subfolder, with a request per file. Whatever posts
+    them should take the subfolders in order of name, which is their order in time.
     """
 
     folder: str
 
-    def __call__(self, actions: Sequence[bytes]) -> list[int]:
-        location = self.folder if ":/" in self.folder else os.path.abspath(self.folder)
-        system, folder = pyarrow.fs.FileSystem.from_uri(location)
-        system.create_dir(folder)
-        name = f"{folder}/{time.time_ns()}-{uuid.uuid4().hex}"
-        with system.open_output_stream(f"{name}.partial") as stream:
-            stream.write(b"".join(actions))
-        system.move(f"{name}.partial", f"{name}.ndjson")
-        return [_OK] * len(actions)
+    def write(self, actions: DataFrame, settings: BulkSettings) -> None:
+        """Write a column of actions as one delivery."""
+        writer = actions.write.option("maxRecordsPerFile", settings.max_actions)
+        writer.text(f"{self.folder}/{time.time_ns()}-{uuid.uuid4().hex}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All actions so far: the name of their ``delivery``, ``verb``, ``index_name``, ``document_id``, ``body``."""
+        if not Folder(spark, self.folder).exists(""):
+            return local_frame(spark, [], "delivery string, verb string, index_name string, document_id string, body string")
+        requests = spark.read.text(self.folder, wholetext=True, recursiveFileLookup=True)
+        action = F.explode(F.regexp_extract_all("value", F.lit(_ACTION_LINES), 0))
+        heading = "from_json(split_part(action, '\\n', 1), 'map<string, struct<_index: string, _id: string>>')"
+        return (
+            requests.select(F.expr("split_part(_metadata.file_path, '/', -2) AS delivery"), action.alias("action"))
+            .selectExpr("delivery", f"explode({heading}) AS (verb, target)", "nullif(split_part(action, '\\n', 2), '') AS body")
+            .selectExpr("delivery", "verb", "target._index AS index_name", "target._id AS document_id", "body")
+        )
+
+    def created_documents(self, spark: SparkSession, fields: Mapping[str, str]) -> DataFrame:
+        """The documents of the "create" actions. As in an index, the first for each id is the one that counts."""
+        created = self.read(spark).where("verb = 'create'").groupBy("index_name", "document_id")
+        return created.agg(F.from_json(F.min_by("body", "delivery"), ddl(fields)).alias("first")).select("first.*")
+
+
+Destination = Transport | BulkFiles
 
 
 def send(
-    documents: DataFrame, transport: Transport, settings: BulkSettings = BulkSettings()
+    documents: DataFrame, destination: Destination, settings: BulkSettings = BulkSettings(), verb: str = "index"
 ) -> DataFrame:
     """Receipts for (``index_name``, ``document_id``, ``body``) rows; a null body is a deletion.
 
-    Sending happens as the result is computed, from all tasks at once. A receipt has the row's
-    columns but for ``body``, the last ``http_status``, and the number of ``attempts`` made.
+    With the ``verb`` "create", a document that the index holds already is left as it is. A transport is
+    called as the result is computed, from all tasks at once. Files are written before this returns, and
+    ``documents`` is then read again. A receipt has the row's columns but for ``body``, the last
+    ``http_status``, and the number of ``attempts`` made.
     """
     target = "named_struct('_index', index_name, '_id', document_id)"
-    action = F.expr(
-        f"""if(body IS NULL,
-               concat(to_json(named_struct('delete', {target})), '\\n'),
-               concat(to_json(named_struct('index', {target})), '\\n', body, '\\n'))"""
-    )
-    schema = f"{documents.drop('body').schema.toDDL()}, http_status bigint, attempts bigint"
-    actions = documents.withColumn("action", action.cast("binary")).drop("body")
-    return actions.mapInArrow(partial(_send_batches, transport, settings), schema)
+    heading = f"to_json(map(if(body IS NULL, 'delete', '{verb}'), {target}))"
+    action, receipts = F.expr(f"concat_ws('\\n', {heading}, body)"), documents.drop("body")
+    if isinstance(destination, BulkFiles):
+        destination.write(documents.select(action), settings)
+        return receipts.selectExpr("*", f"{_OK}L AS http_status", "1L AS attempts")
+    schema = f"{receipts.schema.toDDL()}, http_status bigint, attempts bigint"
+    actions = documents.withColumn("action", F.concat(action, F.lit("\n")).cast("binary")).drop("body")
+    return actions.mapInArrow(partial(_send_batches, destination, settings), schema)
 
 
 def _send_batches(

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.model import Model, Scaler
-from haulwatch.operators.validation import time_span
+from haulwatch.operators.validation import filed_by_date, time_span
 from haulwatch.schemas import EXPORT_COLUMNS, FEED_COLUMNS, TRANSFER_COLUMNS, conform, ddl
 from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.sources.model_store import import_model, import_scaler
@@ -35,7 +35,15 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     published = VersionedFolder(spark, path).latest()
     if published is None:
         return read_table(spark, path)
-    return log_copy_table(spark, path).read() if "parts" in published.details else published.read("transfers")
+    if "parts" in published.details:
+        return log_copy_table(spark, path).read()
+    transfers = published.read("transfers")
+    return filed_by_date(transfers) if "log_date" in transfers.columns else transfers
+
+
+def latest_cursor(table: DataFrame) -> datetime | None:
+    """How far a detector has polled, by a table whose first column is that time; None if it is empty."""
+    return time_span(conform(table.select(table[0].alias("cursor")), {"cursor": "timestamp"}), "cursor")[1]
 
 
 def log_copy_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -97,7 +105,7 @@ class DataFolder:
 
     def cursor(self) -> datetime | None:
         """How far the detector has polled; None before its first run."""
-        return time_span(self.table("scan_cursor"), "insertedtime")[1]
+        return latest_cursor(self.table("scan_cursor"))
 
     def scaler(self) -> Scaler:
         """The saved vocabulary and scaler."""

@@ -1,40 +1,53 @@
 """Output that appears all at once or not at all.
 
-Each run of a job writes a new numbered subfolder, and a manifest as its very last act::
+Each run of a job writes a new numbered subfolder, then its manifest, and then points to it::
 
-    output/v00000001/anomalies/part-*.json
-    output/v00000001/quarantine/part-*.parquet
-    output/v00000001/_manifest.json
+    output/v00000002/anomalies/part-*.json
+    output/v00000002/_manifest.json
+    output/_current.json
 
 Readers ignore a version without a manifest. So a rerun replaces the output in one step, a run that
-dies leaves the earlier output in force, and nothing has to be deleted or overwritten. The manifest
+dies leaves the earlier output in force, and no data has to be deleted or overwritten. The manifest
 also holds what must be saved together with the data, such as a cursor or the run's counts.
+
+``_current.json`` is a copy of the newest manifest, and the one place that a reader without this library
+has to know. Under ``datasets`` it gives each dataset's ``format`` and its ``parts``, whose ``path`` is
+relative to the output folder. Together these hold exactly one current copy.
+
+A dataset that is appended to lists the parts of earlier versions too. Small ones are folded together
+as they pile up, so the number of files to open does not grow with the number of runs.
 """
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatch.errors import NothingPublishedError, SetupError
-from haulwatch.session import observed
+from haulwatch.session import local_frame, observed
 from haulwatch.sources.files import Folder
 
 MANIFEST = "_manifest.json"
+POINTER = "_current.json"
+
+# A dataset has no more parts than this, besides those that are full and so are never written again.
+_MAX_OPEN_PARTS = 8
+_FULL_PART_ROWS = 1_000_000
+
+Manifest = dict[str, Any]
 
 
 class Version:
     """One run's datasets. It is written to until ``commit``, and only read after that."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, number: int, manifest: dict[str, Any] | None = None
-    ) -> None:
-        self.spark, self.path, self.number = spark, path, number
-        self._manifest = manifest or {"datasets": {}, "details": {}}
+    def __init__(self, folder: "VersionedFolder", manifest: Manifest) -> None:
+        self.spark, self._folder, self._manifest = folder.spark, folder, manifest
+        self.number = manifest["version"]
+        self.path = f"{folder.files.path}/{_name(self.number)}"
 
     @property
     def details(self) -> dict[str, Any]:
@@ -46,50 +59,101 @@ class Version:
         """The version's folder, for files that are too small to be worth a Spark job."""
         return Folder(self.spark, self.path)
 
+    @property
+    def needed_versions(self) -> set[int]:
+        """This version and the earlier ones whose files it builds on."""
+        parts = (part for dataset in self._manifest["datasets"].values() for part in dataset["parts"])
+        return {self.number, *self._manifest["builds_on"], *(part["version"] for part in parts)}
+
     def write(
         self, name: str, frame: DataFrame, format: str = "parquet", partition_by: str | None = None
     ) -> int:
-        """Write ``frame`` to the subfolder ``name``, and return its number of rows."""
-        if partition_by:
-            # Gives each partition few files, yet splits a large one over many tasks.
-            frame = frame.hint("rebalance", partition_by)
-        frame, written = observed(frame, F.expr("count(*) AS rows"))
-        frame.write.save(f"{self.path}/{name}", format, partitionBy=partition_by)
-        self._manifest["datasets"][name] = {"format": format, "schema": frame.schema.jsonValue()}
-        return written.get["rows"]
+        """Make ``frame`` the whole dataset, in the subfolder ``name``, and return its number of rows."""
+        part = self._write_part(name, frame, format, partition_by)
+        self._describe(name, frame, format, [part])
+        return part["rows"]
+
+    def append(
+        self, name: str, frame: DataFrame, format: str = "parquet", mark: Column | None = None, is_empty: bool = False
+    ) -> int:
+        """Add ``frame`` to the dataset as the version before left it, and return the number of new rows.
+
+        Each part notes the greatest ``mark``, an integer, of its rows, so that ``read`` can skip it.
+        No file is written for a frame that the caller knows to be empty.
+        """
+        previous = self._folder.latest()
+        parts = self._folded(name, previous) if previous and name in previous._manifest["datasets"] else []
+        added = [] if is_empty else [self._write_part(name, frame, format, mark=mark)]
+        self._describe(name, frame, format, [part for part in (*parts, *added) if part["rows"]])
+        return sum(part["rows"] for part in added)
+
+    def build_on(self, *numbers: int) -> None:
+        """Note that readers of this version need these earlier ones too."""
+        self._manifest["builds_on"] += numbers
 
     def commit(self, **details: Any) -> None:
         """Make the version visible, along with ``details`` that JSON can hold."""
         self._manifest["details"] = details
-        self.files.write_text(MANIFEST, json.dumps(self._manifest))
+        text = json.dumps(self._manifest)
+        self._folder.files.write_text(f"{_name(self.number)}/{MANIFEST}", text)
+        self._folder.files.replace_text(POINTER, text, draft=f"{_name(self.number)}/{POINTER}.partial")
 
-    def read(self, name: str) -> DataFrame:
-        """A dataset, with the schema that it was written with."""
-        return self.reader(name).load(f"{self.path}/{name}")
+    def read(self, name: str, marked_from: int | None = None) -> DataFrame:
+        """A dataset, with the schema that it was written with. A damaged record fails the read.
 
-    def reader(self, name: str) -> DataFrameReader:
-        """A reader for a dataset's format and schema, which fails on a damaged record."""
-        dataset = self._manifest["datasets"].get(name)
-        if dataset is None:
+        With ``marked_from``, the parts in which no row was appended with at least that mark are left out.
+        """
+        if name not in self._manifest["datasets"]:
             raise NothingPublishedError(f"{self.path} has no dataset named {name}")
-        reader = self.spark.read.format(dataset["format"]).option("mode", "FAILFAST")
-        return reader.schema(StructType.fromJson(dataset["schema"]))
+        parts = self._manifest["datasets"][name]["parts"]
+        return self._read_parts(name, [part for part in parts if marked_from is None or part["mark"] >= marked_from])
+
+    def _describe(self, name: str, frame: DataFrame, format: str, parts: list[dict]) -> None:
+        self._manifest["datasets"][name] = {"format": format, "parts": parts, "schema": frame.schema.jsonValue()}
+
+    def _write_part(
+        self, name: str, frame: DataFrame, format: str, partition_by: str | None = None, mark: Column | None = None
+    ) -> dict:
+        if partition_by:
+            # Gives each partition few files, yet splits a large one over many tasks.
+            frame = frame.hint("rebalance", partition_by)
+        frame, written = observed(frame, F.count("*").alias("rows"), F.max(F.lit(0) if mark is None else mark).alias("mark"))
+        frame.write.save(f"{self.path}/{name}", format, partitionBy=partition_by)
+        return {"path": f"{_name(self.number)}/{name}", "version": self.number, **written.get}
+
+    def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
+        dataset = self._manifest["datasets"][name]
+        schema = StructType.fromJson(dataset["schema"])
+        if not parts:
+            return local_frame(self.spark, [], schema.toDDL())
+        paths = [f"{self._folder.files.path}/{part['path']}" for part in parts]
+        return self.spark.read.load(paths, dataset["format"], schema, mode="FAILFAST")
+
+    def _folded(self, name: str, previous: "Version") -> list[dict]:
+        """The earlier parts, with room for one more. A part is rewritten once the newer ones outweigh it."""
+        dataset = previous._manifest["datasets"][name]
+        unfilled = [part for part in dataset["parts"] if part["rows"] < _FULL_PART_ROWS]
+        if len(unfilled) < _MAX_OPEN_PARTS:
+            return dataset["parts"]
+        rows = [part["rows"] for part in unfilled]
+        small = unfilled[next((index for index, own in enumerate(rows) if own <= sum(rows[index + 1 :])), -2) :]
+        folded = self._write_part(f"{name}-folded", previous._read_parts(name, small).hint("rebalance"), dataset["format"])
+        return [*(part for part in dataset["parts"] if part not in small), folded | {"mark": max(part["mark"] for part in small)}]
 
 
 class VersionedFolder:
     """The output folder of a job. It may have many readers, but one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self._folder = Folder(spark, path)
-        self._last_seen = max(self._numbers("v*"), default=0)
+        self.spark, self.files = spark, Folder(spark, path)
+        self._last_seen = pointed.number if (pointed := self.pointed_to()) else 0
 
     def begin(self) -> Version:
         """Start the next version."""
         number = self._newest() + 1
-        while not self._folder.claim(f"{_name(number)}/_started"):
+        while not self.files.claim(f"{_name(number)}/_started"):
             number += 1
-        return Version(self.spark, self.path_of(number), number)
+        return Version(self, {"version": number, "datasets": {}, "builds_on": [], "details": {}})
 
     def begin_batch(self, batch_id: int) -> Version | None:
         """``begin`` for a micro-batch, or None if Spark is replaying one that is already here.
@@ -99,55 +163,48 @@ class VersionedFolder:
         latest = self.latest()
         stored = latest.details.get("batch_id") if latest else None
         if stored is not None and batch_id < stored:
-            raise SetupError(f"{self._folder.path} was written by a stream with another checkpoint")
+            raise SetupError(f"{self.files.path} was written by a stream with another checkpoint")
         return None if batch_id == stored else self.begin()
 
-    def newest_first(self) -> Iterator[Version]:
-        """The finished versions, each read only when it is asked for."""
-        return map(self.version, filter(self._is_finished, range(self._newest(), 0, -1)))
+    def pointed_to(self) -> Version | None:
+        """The version that outside readers see. It lags only if a run died just after its manifest."""
+        return Version(self, json.loads(self.files.read_text(POINTER))) if self.files.exists(POINTER) else None
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
-        return next(self.newest_first(), None)
+        return next(map(self.version, filter(self._is_finished, range(self._newest(), 0, -1))), None)
 
     def current(self) -> Version:
         """The newest finished version. Raises NothingPublishedError if there is none."""
         if latest := self.latest():
             return latest
-        raise NothingPublishedError(f"{self._folder.path} holds no finished version")
+        raise NothingPublishedError(f"{self.files.path} holds no finished version")
 
     def version(self, number: int) -> Version:
         """A finished version by number."""
         if not self._is_finished(number):
-            raise NothingPublishedError(f"{self.path_of(number)} is missing or unfinished")
-        manifest = json.loads(self._folder.read_text(f"{_name(number)}/{MANIFEST}"))
-        return Version(self.spark, self.path_of(number), number, manifest)
-
-    def finished(self) -> list[int]:
-        """The numbers of all finished versions, ascending."""
-        return sorted(self._numbers(f"v*/{MANIFEST}"))
-
-    def read_all(self, name: str, numbers: Sequence[int] | None = None) -> DataFrame:
-        """A dataset from the given versions, by default all finished ones, for runs that add up."""
-        paths = [f"{self.path_of(number)}/{name}" for number in numbers or self.finished()]
-        return self.current().reader(name).load(paths)
-
-    def path_of(self, number: int) -> str:
-        """Where a version lies."""
-        return f"{self._folder.path}/{_name(number)}"
+            raise NothingPublishedError(f"{self.files.path}/{_name(number)} is missing or unfinished")
+        return Version(self, json.loads(self.files.read_text(f"{_name(number)}/{MANIFEST}")))
+
+    def superseded(self) -> Iterator[str]:
+        """The paths of the earlier versions that no current reader needs, for a retention job to remove."""
+        pointed = self.pointed_to()
+        needed = pointed.needed_versions if pointed else set()
+        for path in self.files.glob("v*") if pointed else ():
+            found = re.search(r"/v([0-9]{8,})$", path)
+            if found and int(found[1]) < pointed.number and int(found[1]) not in needed:
+                yield path
 
     def _newest(self) -> int:
-        """Look ahead from the last version seen, so a long-running job lists the folder once."""
-        while self._folder.exists(_name(self._last_seen + 1)):
+        """Look ahead from the last version seen, or from the pointer if that is gone. Nothing is listed."""
+        if not self.files.exists(_name(self._last_seen)) and (pointed := self.pointed_to()):
+            self._last_seen = pointed.number
+        while self.files.exists(_name(self._last_seen + 1)):
             self._last_seen += 1
         return self._last_seen
 
     def _is_finished(self, number: int) -> bool:
-        return self._folder.exists(f"{_name(number)}/{MANIFEST}")
-
-    def _numbers(self, pattern: str) -> list[int]:
-        ending = re.compile(rf"/v([0-9]{{8,}})(/{MANIFEST})?$")
-        return [int(found[1]) for found in map(ending.search, self._folder.glob(pattern)) if found]
+        return self.files.exists(f"{_name(number)}/{MANIFEST}")
 
 
 def _name(number: int) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import MINUTE, add_seconds, floor_time, instant
-from haulwatch.jobs.detection import all_anomalies, write_anomalies
+from haulwatch.jobs.detection import Alerting, all_anomalies, append_anomalies
 from haulwatch.jobs.reporting import publish
 from haulwatch.operators import episodes
 from haulwatch.operators.alerts import FLAGGED_RATE, verdict_counts
@@ -18,16 +18,16 @@ from haulwatch.streaming.job import StreamJob
 
 
 class Anomalies(StreamJob):
-    """Appends a document for each flagged transfer, and reports every batch's counts."""
+    """Appends and sends a document for each flagged transfer, and reports every batch's counts."""
 
-    def __init__(self, spark: SparkSession, output: str, model: Models) -> None:
+    def __init__(self, spark: SparkSession, output: str, model: Models, alerting: Alerting = Alerting()) -> None:
         super().__init__(spark, output)
-        self._model = model
+        self._model, self._alerting = model, alerting
         self._batches = VersionedFolder(spark, f"{output}/batches")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if version := self._batches.begin_batch(batch_id):
-            counts = write_anomalies(version, batch, self._model)
+            counts = append_anomalies(version, batch, self._model, self._alerting)
             publish(version, "stream", batch_id=batch_id, **counts)
 
     def result(self) -> DataFrame:

@@ -37,8 +37,8 @@ class ExportIngest(StreamJob):
             if version := self._batches.begin_batch(batch_id):
                 good, bad = in_parallel(
                     self.spark,
-                    partial(version.write, "transfers", exports.good_lines(parsed)),
-                    partial(version.write, "quarantine", exports.bad_lines(parsed)),
+                    partial(version.append, "transfers", exports.good_lines(parsed)),
+                    partial(version.append, "quarantine", exports.bad_lines(parsed)),
                 )
                 publish(version, "stream", batch_id=batch_id, kept=good, quarantined=bad)
             sums = [F.sum(name).alias(name) for name in self._COUNTS]
@@ -49,8 +49,8 @@ class ExportIngest(StreamJob):
 
     def transfers(self) -> DataFrame:
         """The typed rows of all good lines so far."""
-        return self._batches.read_all("transfers")
+        return self._batches.current().read("transfers")
 
     def quarantine(self) -> DataFrame:
         """All bad lines so far, with file, text and reason."""
-        return self._batches.read_all("quarantine")
+        return self._batches.current().read("quarantine")

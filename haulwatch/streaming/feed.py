@@ -4,15 +4,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.functions.times import DAY, HOUR, MICROS_PER_SECOND, floor_time, micros_between
+from haulwatch.jobs.detection import Alerting, not_yet_in
+from haulwatch.jobs.reporting import publish
 from haulwatch.operators.changes import latest_versions, newest_per_key
+from haulwatch.operators.documents import ANOMALIES, anomaly_documents
 from haulwatch.operators.scoring import Models, score
-from haulwatch.operators.validation import FEATURE_COLUMNS, is_usable, outbound
+from haulwatch.operators.validation import DETECTION_COLUMNS, FEATURE_COLUMNS, is_usable, outbound
 from haulwatch.schemas import FEED_COLUMNS
 from haulwatch.session import cached
 from haulwatch.sources.keyed_table import KeyedTable
+from haulwatch.sources.versions import Version, VersionedFolder
 from haulwatch.streaming.job import StreamJob
 
 
+class LiveAlerts(StreamJob):
+    """Sends one alert per transfer, for the first of its versions that is flagged.
+
+    Later versions and repeated rows never send, change or retract it. A batch is recorded only once the
+    index has accepted all its alerts, so a stop or a refusal loses none.
+    """
+
+    input_columns = FEED_COLUMNS
+    fields = {**ANOMALIES.fields, "change_id": "bigint"}
+
+    def __init__(self, spark: SparkSession, output: str, model: Models, alerting: Alerting = Alerting()) -> None:
+        super().__init__(spark, output)
+        self._model, self._alerting = model, alerting
+        self._sent = VersionedFolder(spark, f"{output}/alerts")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        scored = score(outbound(stream, *DETECTION_COLUMNS).select(*FEED_COLUMNS), self._model)
+        return anomaly_documents(scored, self._alerting.zone, "change_id", "visible_time")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        version = self._sent.begin_batch(batch_id)
+        if version is None:
+            return
+        first = F.min_by(F.struct(*self.fields), F.struct("visible_time", "change_id")).alias("first")
+        alerts = batch.groupBy("transfer_id").agg(first).select("first.*")
+        with cached(not_yet_in(self._sent, "alerts", alerts)) as new:
+            sent = version.append("alerts", new, "json", F.col("transfer_id"), is_empty=new.isEmpty())
+            if sent and self._alerting.sink:
+                self._alerting.sink.send(new)
+        publish(version, "stream", batch_id=batch_id, sent=sent)
+
+    def result(self) -> DataFrame:
+        return self._sent.current().read("alerts")
+
+
 class CurrentVerdicts(StreamJob):
     """The verdict on each transfer's latest version.
 
@@ -49,7 +88,9 @@ class CurrentVerdicts(StreamJob):
 class UnfinishedTransfers(StreamJob):
     """Outbound transfers that have no transfer time yet, or got it only after too long.
 
-    The detector cannot see such transfers, as it has nothing to score them by.
+    The detector cannot see such transfers, as it has nothing to score them by. Each batch appends a JSON
+    document to ``alerts`` for every transfer that is newly overdue by the feed's latest ``visible_time``.
+    The result also lists those that are open but not yet overdue.
     """
 
     input_columns = FEED_COLUMNS
@@ -64,6 +105,7 @@ class UnfinishedTransfers(StreamJob):
             ["transfer_id"],
             merge=_earliest_times,
         )
+        self._alerts = VersionedFolder(spark, f"{output}/alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return outbound(stream).selectExpr(
@@ -73,13 +115,34 @@ class UnfinishedTransfers(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._progress.upsert(_earliest_times(batch), batch_id=batch_id)
+        with cached(_earliest_times(batch)) as news:
+            self._progress.upsert(news, batch_id=batch_id)
+            if version := self._alerts.begin_batch(batch_id):
+                publish(version, "stream", batch_id=batch_id, **self._raise_alerts(version, news))
 
     def result(self) -> DataFrame:
+        return self._suspects(self._progress.read())
+
+    def _raise_alerts(self, version: Version, news: DataFrame) -> dict:
+        """Judge the transfers in ``news``, and those that earlier batches left ``waiting``."""
+        before, suspects = self._alerts.latest(), self._suspects(news)
+        (clock,) = news.agg(F.unix_micros(F.max(F.greatest("opened_time", "finished_time")))).first()
+        clock = max(clock or 0, before.details["clock"] if before else 0)
+        if before:
+            unchanged = before.read("waiting").join(news, "transfer_id", "anti")
+            suspects = self._suspects(self._progress.matching(news)).union(unchanged)
+
+        ended = F.coalesce("finished_time", F.timestamp_micros(F.lit(clock)))
+        is_overdue = micros_between("opened_time", ended) > self._patience
+        with cached(suspects), cached(not_yet_in(self._alerts, "alerts", suspects.where(is_overdue))) as new:
+            raised = version.append("alerts", new, "json", F.col("transfer_id"), is_empty=new.isEmpty())
+            return {"clock": clock, "raised": raised, "waiting": version.write("waiting", suspects.where(~is_overdue))}
+
+    def _suspects(self, progress: DataFrame) -> DataFrame:
         kind = F.when(F.isnull("finished_time"), "never_finished").when(
             micros_between("opened_time", "finished_time") > self._patience, "finished_late"
         )
-        return self._progress.read().withColumn("alert_kind", kind).where("alert_kind IS NOT NULL")
+        return progress.withColumn("alert_kind", kind).where("alert_kind IS NOT NULL")
 
 
 class FeedLateness(StreamJob):

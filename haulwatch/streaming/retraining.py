@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.functions.times import from_micros, instant
+from haulwatch.functions.times import from_micros, instant, to_micros
 from haulwatch.jobs.reporting import publish, report
 from haulwatch.model import Model
 from haulwatch.operators.alerts import verdict_counts
@@ -22,10 +22,13 @@ from haulwatch.streaming.job import StreamJob
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """Retrain once a model has judged ``after_rows`` transfers, on the last ``history`` of them."""
+    """Retrain once a model has judged ``after_rows`` transfers, on all transfers judged so far.
+
+    With a ``history``, only on those stamped no longer than that before the last batch's median stamp.
+    """
 
     after_rows: int = 1_000_000
-    history: timedelta = timedelta(days=7)
+    history: timedelta | None = None
     settings: KMeansSettings = KMeansSettings()
 
 
@@ -67,7 +70,7 @@ class SwappingDetector(StreamJob):
         median_stamp = F.expr("percentile_approx(unix_micros(inserted_time), 0.5, 100) AS stamp")
         verdicts = score(batch, self._model(number)).withColumn("model_version", F.lit(number))
         verdicts, seen = observed(verdicts, *verdict_counts(), median_stamp)
-        version.write("verdicts", verdicts)
+        version.append("verdicts", verdicts, mark=F.unix_micros("inserted_time"))
         counts = dict(seen.get)
         stamp = from_micros(counts.pop("stamp"))
         publish(
@@ -81,7 +84,7 @@ class SwappingDetector(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._batches.read_all("verdicts")
+        return self._batches.current().read("verdicts")
 
     def _model(self, number: int) -> Model:
         if number not in self._loaded:
@@ -89,8 +92,11 @@ class SwappingDetector(StreamJob):
         return self._loaded[number]
 
     def _retrain(self, now: datetime) -> int:
-        recent = self.result().where(F.col("inserted_time") >= instant(now - self._policy.history))
-        model = train_model(recent.select("transfer_id", *DETECTION_COLUMNS), self._policy.settings)
+        judged = self.result()
+        if self._policy.history is not None:
+            start = now - self._policy.history
+            judged = self._batches.current().read("verdicts", to_micros(start)).where(F.col("inserted_time") >= instant(start))
+        model = train_model(judged.select("transfer_id", *DETECTION_COLUMNS), self._policy.settings)
         number = self._models.save(model, training_rows=model.training_rows)
         report("retrain", version=number, training_rows=model.training_rows)
         return number

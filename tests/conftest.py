@@ -8,6 +8,7 @@ from haulwatch.session import create_session
 from haulwatch.sources.tables import DataFolder
 from haulwatch.sources.versions import Version
 from tests.awkward_tables import write_awkward_tables
+from tests.plans import without_settings
 
 
 @pytest.fixture(scope="session")
@@ -72,3 +73,10 @@ def stopping_at_commit(monkeypatch):
             yield
 
     return block
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Joins take the way that they take when no side is small."""
+    with without_settings(spark, "spark.sql.autoBroadcastJoinThreshold"):
+        yield

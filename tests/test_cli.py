@@ -1,13 +1,23 @@
+import json
 from pathlib import Path
 
 import pytest
 
 from haulwatch import cli
-from haulwatch.plans import anomalies_sql, logs_sql, views_sql
+from haulwatch.operators.documents import ANOMALIES
+from haulwatch.plans import anomalies_sql, logs_sql, streams_sql, views_sql
 from haulwatch.sources.model_store import ModelStore
+from haulwatch.sources.search_index import BulkFiles
 from haulwatch.sources.tables import read_log
 from haulwatch.sources.versions import VersionedFolder
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, database_of
+
+
+def read_without_the_library(folder, name):
+    """A published dataset, found the way that a dashboard would find it."""
+    parts = json.loads(Path(folder, "_current.json").read_text())["datasets"][name]["parts"]
+    files = [file for part in parts for file in Path(folder, part["path"]).glob("*.json")]
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
 @pytest.fixture
@@ -33,12 +43,47 @@ def test_batch_polling_and_streaming_detection_publish_the_same(spark, sample, f
     haulwatch("detect --log LOG --model OUT/model --output OUT/batch")
     haulwatch("poll --log LOG --model OUT/model --output OUT/polls --until 2024-10-01T12:00")
     haulwatch("poll --log LOG --model OUT/model --output OUT/polls --until 2025-01-01")
-    haulwatch("stream anomalies --input LOG --model OUT/model --output OUT/stream --once")
+    haulwatch("stream anomalies --input LOG --model OUT/model --output OUT/stream --once --index OUT/sent")
+    sent = BulkFiles(f"{folder}/sent").created_documents(spark, ANOMALIES.fields)
+    assert_matches_sql(sent, anomalies_sql.ANOMALY_DOCUMENTS, sample.path)
     for output in ("batch", "polls", "stream/batches"):
-        documents = VersionedFolder(spark, f"{folder}/{output}").read_all("anomalies")
+        documents = VersionedFolder(spark, f"{folder}/{output}").current().read("anomalies")
         assert_matches_sql(documents, anomalies_sql.ANOMALY_DOCUMENTS, sample.path)
 
 
+def test_a_first_poll_resumes_from_a_cursor_table_and_sends_its_alerts(spark, sample, folder, haulwatch):
+    haulwatch("import-model --data DATA --model OUT/model")
+    options = "--cursor-table DATA/scan_cursor.parquet --index OUT/sent --until 2025-01-01"
+    haulwatch(f"poll --log LOG --model OUT/model --output OUT/polls {options}")
+    sent = BulkFiles(f"{folder}/sent").created_documents(spark, ANOMALIES.fields)
+    assert_matches_sql(sent.drop("status"), anomalies_sql.ANOMALIES_SINCE_CURSOR, sample.path)
+
+
+@pytest.mark.parametrize(
+    ("command", "dataset", "statement"),
+    [("rollups", "protocolview", views_sql.PROTOCOL_VIEW), ("daily-report", "report", views_sql.LOCAL_DAILY_REPORT)],
+    ids=["rollups", "daily-report"],
+)
+def test_an_outside_reader_finds_one_copy_after_a_rerun(sample, folder, haulwatch, capsys, command, dataset, statement):
+    totals = []
+    for zone in ("UTC", "Australia/Adelaide"):
+        haulwatch(f"{command} --log LOG --output OUT --zone {zone}")
+        totals.append({json.dumps(each): each["totaltransfer"] for each in read_without_the_library(folder, dataset)})
+    assert len(read_without_the_library(folder, dataset)) == len(database_of(sample.path).sql(statement))
+    assert totals[0] != totals[1] and sum(totals[0].values()) == sum(totals[1].values())
+    haulwatch("superseded --output OUT")
+    assert capsys.readouterr().out.split() == [f"file:{folder}/v00000001"]
+
+
+def test_the_alerts_and_the_result_of_a_stream_can_be_read(spark, sample, folder, haulwatch):
+    haulwatch("stream unfinished --input FEED --output OUT --once")
+    haulwatch("stream-result unfinished --output OUT --into OUT/result")
+    expected = {row[0] for row in database_of(sample.path).sql(streams_sql.UNFINISHED_TRANSFERS).fetchall()}
+    assert {row.transfer_id for row in spark.read.json(f"{folder}/result").collect()} == expected
+    raised = [alert["transfer_id"] for alert in read_without_the_library(f"{folder}/alerts", "alerts")]
+    assert 0.9 * len(expected) <= len(raised) == len(expected.intersection(raised))
+
+
 def test_one_jobs_output_is_the_next_ones_log(spark, folder, haulwatch):
     haulwatch("ingest --lines DATA/export_lines.parquet --output OUT/typed")
     haulwatch("archive --log OUT/typed --output OUT/archive")
@@ -47,7 +92,7 @@ def test_one_jobs_output_is_the_next_ones_log(spark, folder, haulwatch):
     haulwatch("recalibrate --log LOG --model OUT/model")
     haulwatch("deliver --log OUT/typed --model OUT/model --output OUT/state --index OUT/requests")
     assert len(ModelStore(spark, f"{folder}/model").load(2).clusters) == 2
-    assert list(Path(folder, "requests").rglob("*.ndjson"))
+    assert list(Path(folder, "requests").rglob("part-*"))
 
 
 def test_detection_works_with_a_model_per_protocol(spark, folder, haulwatch):
@@ -65,7 +110,7 @@ def test_the_feed_commands(spark, sample, folder, haulwatch):
     haulwatch("import-model --data DATA --model OUT/model")
     haulwatch("poll-feed --feed FEED --model OUT/model --output OUT/polls --lookback 86400")
     assert_matches_sql(read_log(spark, f"{folder}/copy"), logs_sql.MERGED_LOG, sample.path)
-    scored = VersionedFolder(spark, f"{folder}/polls").read_all("scored")
+    scored = VersionedFolder(spark, f"{folder}/polls").current().read("scored")
     assert_matches_sql(scored, anomalies_sql.SCORED_WITH_LOOKBACK, sample.path)
 
 

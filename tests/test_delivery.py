@@ -10,9 +10,11 @@ from unittest.mock import Mock
 import pytest
 
 from haulwatch.errors import DeliveryError
-from haulwatch.jobs.delivery import addressed_documents, deliver, summarize
+from haulwatch.jobs.delivery import AlertSink, addressed_documents, deliver, summarize, summarize_requests
+from haulwatch.jobs.detection import Alerting
+from haulwatch.jobs.polling import LogPoller
 from haulwatch.sources.search_index import BulkFiles, BulkSettings, HttpBulk, send
-from tests.builders import FIVE_SECOND_MODEL, log_of, transfer
+from tests.builders import FIVE_SECOND_MODEL, at, log_of, transfer
 from tests.comparison import assert_same_rows
 
 HASTY = BulkSettings(max_actions=3, attempts=3, first_wait_seconds=0)
@@ -29,12 +31,14 @@ def as_index(documents) -> dict:
 
 def apply_requests(index: dict, folder: str) -> dict:
     """Do to a dict what the request files would do to a search index."""
-    for file in sorted(Path(folder).glob("*.ndjson")):
+    for file in sorted(Path(folder).glob("*/part-*")):
         lines = iter(file.read_text().splitlines())
         for line in lines:
             ((verb, target),) = json.loads(line).items()
             if verb == "delete":
                 del index[target["_index"], target["_id"]]
+            elif verb == "create":
+                index.setdefault((target["_index"], target["_id"]), next(lines))
             else:
                 index[target["_index"], target["_id"]] = next(lines)
     return index
@@ -53,6 +57,35 @@ def test_reruns_send_only_the_difference_and_leave_the_index_equal_to_the_views(
     assert_same_rows(summary, [("transferstats", 1, 0, 0, 0), ("anomalies", 0, 1, 0, 0)])
 
 
+def test_a_run_since_some_time_leaves_earlier_documents_alone(spark, folder, documents_of):
+    requests, slow = BulkFiles(f"{folder}/sent"), transfer(0, transfer_time=9.0)
+    deliver(documents_of(slow, transfer(1, transfer_time=9.0)), requests, folder)
+    deliver(documents_of(transfer(0), transfer(1)), requests, folder, since=at(1.5))
+    assert apply_requests({}, requests.folder) == as_index(documents_of(slow, transfer(1)))
+    assert_same_rows(
+        summarize_requests(requests.read(spark)).select("index_name", "action_count", "document_count"),
+        [("transferstats", 3, 2), ("protocolview", 2, 2), ("apiview", 2, 2), ("anomalies", 3, 1)],
+    )
+
+
+def test_polls_send_only_new_alerts_and_lose_none_to_a_refusal_or_a_stop(spark, folder, stopping_at_commit):
+    log, requests = log_of(spark, *(transfer(second, transfer_time=9.0) for second in range(3))), BulkFiles(f"{folder}/sent")
+
+    def poll(destination, end):
+        alerting = Alerting(AlertSink(destination, settings=HASTY))
+        LogPoller(spark, FIVE_SECOND_MODEL, folder, alerting=alerting).poll(log, at(end))
+
+    poll(requests, 1)
+    with pytest.raises(DeliveryError, match="refused 1 "):
+        poll(lambda actions: [429] * len(actions), 2)
+    with stopping_at_commit():
+        poll(requests, 2)
+    poll(requests, 3)
+    poll(requests, 4)
+    assert [row["count"] for row in requests.read(spark).groupBy("delivery").count().orderBy("delivery").collect()] == [1, 1, 2]
+    assert sorted(json.loads(body)["transfer_id"] for body in apply_requests({}, requests.folder).values()) == [1, 2, 3]
+
+
 def test_what_a_run_sent_before_it_died_is_put_right_by_the_next(folder, documents_of, stopping_at_commit):
     transport, wanted = BulkFiles(f"{folder}/sent"), documents_of(transfer(0))
     deliver(wanted, transport, folder)
@@ -97,11 +130,12 @@ def test_an_index_that_stays_out_of_reach_fails_the_run(folder, documents_of):
 
 def test_the_http_transport_reads_a_status_for_each_action(monkeypatch):
     items = [{"index": {"status": 429}}, {"delete": {"status": 404, "result": "not_found"}}]
+    items += [{"create": {"status": 409}}, {"index": {"status": 409}}]
     overloaded = urllib.error.HTTPError("", 503, "", {}, None)
     urlopen = Mock(side_effect=[io.StringIO(json.dumps({"items": items})), overloaded])
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     transport = HttpBulk("https://search.example/")
-    assert transport([b"a\n", b"b\n"]) == [429, 200]
+    assert transport([b"a\n", b"b\n"] * 2) == [429, 200, 200, 409]
     assert transport([b"a\n", b"b\n"]) == [503, 503]
     (request,) = urlopen.call_args.args
     assert (request.full_url, request.data) == ("https://search.example/_bulk", b"a\nb\n")

@@ -1,6 +1,12 @@
+from itertools import repeat
+
 import pytest
 
-from haulwatch.operators.features import NO_ROWS, fit_scaler, vocabulary, with_features
+from haulwatch.errors import ModelError
+from haulwatch.functions.times import utc_date
+from haulwatch.model import MAX_PROTOCOLS
+from haulwatch.operators.features import NO_ROWS, feature_moments, fit_scaler, merged_moments, vocabulary, with_features
+from haulwatch.operators.slots import Slots
 from haulwatch.operators.training import with_subset
 from haulwatch.operators.validation import scorable
 from haulwatch.plans.training import train_test_split
@@ -31,13 +37,24 @@ def test_the_vocabulary_numbers_protocols_as_the_scaler_does(awkward):
     assert_same_rows(vocabulary(rows).select("idx", "protocol"), enumerate(fit_scaler(rows).protocols))
 
 
-def test_merged_scalers_equal_the_scaler_of_all_rows(awkward):
+def test_merged_moments_equal_the_scaler_of_all_rows(awkward):
     rows = scorable(awkward.log())
     is_old = (rows.transfer_time < 1) & (rows.protocol != "FTP")
-    merged = fit_scaler(rows.where(is_old)).merged_with(fit_scaler(rows.where(~is_old)))
-    whole = fit_scaler(rows)
-    assert merged.row_count == whole.row_count
-    assert_same_rows(*(zip(each.features, each.means, each.stdevs) for each in (merged, whole)))
+    old, new = rows.where(is_old), rows.where(~is_old)
+    merged, whole = merged_moments(feature_moments(old), old.count(), feature_moments(new)), fit_scaler(rows)
+    assert_same_rows(merged.drop("is_new"), zip(whole.features, repeat(whole.row_count), whole.means, whole.stdevs))
+
+
+def test_moments_have_no_limit_on_protocols_and_models_have_the_stated_one(spark):
+    def one_row_each(count):
+        return spark.range(count).selectExpr("string(id) AS protocol", "id % 2 AS file_size", "1d AS transfer_time")
+
+    moments = feature_moments(one_row_each(MAX_PROTOCOLS + 25_000))
+    merged = merged_moments(moments, MAX_PROTOCOLS + 25_000, moments)
+    assert_same_rows(merged.groupBy("row_count", "mean").count(), [(250_000, 8e-6, 125_000), (250_000, 0.5, 1), (250_000, 1.0, 1)])
+    assert len(Slots({None: fit_scaler(one_row_each(MAX_PROTOCOLS))}).pairs) == MAX_PROTOCOLS
+    with pytest.raises(ModelError):
+        Slots({None: fit_scaler(one_row_each(MAX_PROTOCOLS + 1))})
 
 
 def test_protocol_terms_equal_the_distance_over_the_protocol_dimensions(awkward_model):
@@ -49,13 +66,13 @@ def test_protocol_terms_equal_the_distance_over_the_protocol_dimensions(awkward_
 
 
 @pytest.mark.parametrize("tables", ["larger_sample", "awkward"])
-def test_the_split_is_seventy_to_thirty_within_every_protocol(spark, request, tables):
+def test_the_split_is_seventy_to_thirty_within_every_protocol_and_date(spark, request, tables):
     data = request.getfixturevalue(tables)
     split = train_test_split(spark, data.path).join(data.log(), "transfer_id")
-    counts = split.groupBy("protocol").pivot("subset", ["train", "test"]).count().fillna(0)
     assert split.count() == data.log().where("direction = 'send'").count()
-    for _, train, test in counts.collect():
-        assert abs(train - 0.7 * (train + test)) <= 2 * (train + test) ** 0.5
+    for group in ("direction", "protocol", utc_date("inserted_time")):
+        for _, train, test in split.groupBy(group).pivot("subset", ["train", "test"]).count().fillna(0).collect():
+            assert abs(train - 0.7 * (train + test)) <= 2 * (train + test) ** 0.5
 
 
 def test_the_split_depends_on_the_seed_but_not_on_the_partitioning(sample):

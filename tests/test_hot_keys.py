@@ -4,10 +4,14 @@ from unittest.mock import Mock
 
 import pytest
 
-from haulwatch.operators import percentiles
-from haulwatch.operators.skew import GROUP_LIMIT
+from haulwatch.jobs.rollups import publish_views
+from haulwatch.jobs.training import train_and_save
+from haulwatch.operators import percentiles, refitting
+from haulwatch.operators.joins import GROUP_LIMIT
+from haulwatch.operators.kmeans import KMeansSettings
+from haulwatch.operators.validation import scorable
 from haulwatch.plans import anomalies, saved_model, streams, views
-from haulwatch.sources.tables import DECLARED_SCHEMAS
+from haulwatch.sources.tables import DECLARED_SCHEMAS, DataFolder
 from tests.comparison import assert_matches_sql, database_of
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -55,3 +59,24 @@ def test_a_query_thins_the_burst_and_still_matches_its_statement(spark, bursting
     monkeypatch.setattr(percentiles, "_stretches", stretches)
     assert_matches_sql(query(spark, bursting), STATEMENTS[query], bursting)
     assert stretches.called
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        pytest.param(lambda log, data, folder: publish_views(log, folder), 3, id="rollups"),
+        pytest.param(lambda log, data, folder: train_and_save(log, folder, KMeansSettings(2, 2, 2)), 3, id="training"),
+        pytest.param(lambda log, data, folder: refitting.trimmed(scorable(log), data.centers(), 2), 1, id="trimming"),
+    ],
+)
+def test_a_job_thins_the_burst_without_reading_the_log_more_often(spark, bursting, folder, monkeypatch, job, scans):
+    data, rows_read, stretches = DataFolder(spark, bursting), spark.sparkContext.accumulator(0), Mock(wraps=percentiles._stretches)
+    monkeypatch.setattr(percentiles, "_stretches", stretches)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job(data.log().mapInArrow(counted, data.log().schema), data, folder)
+    assert stretches.called and rows_read.value == scans * data.log().count()

@@ -8,7 +8,7 @@ from haulwatch.functions.times import as_utc
 from haulwatch.jobs.ingest import archive_log, extract_outbound, ingest_export, read_archive
 from haulwatch.jobs.polling import LogPoller
 from haulwatch.operators.exports import parse_lines
-from haulwatch.operators.validation import outbound, time_slice
+from haulwatch.operators.validation import outbound
 from haulwatch.schemas import LOG_POSITIONS, LOG_WIDTH
 from haulwatch.sources.database import DatabaseLog
 from haulwatch.sources.tables import read_log
@@ -106,10 +106,11 @@ def test_a_missing_or_mistyped_position_is_refused(spark, database, position):
 
 
 def test_a_poll_has_the_database_select_its_slice(spark, folder, database):
-    live = database().read(spark)
-    assert "*GreaterThanOrEqual(c36" in plan_of(time_slice(live, at(0), at(5)), "formatted")
+    plan = plan_of(database().read_outbound(spark, (at(0), at(5))), "formatted")
+    assert "*GreaterThanOrEqual(c36" in plan and "*StringStartsWith(c1,send)" in plan
+    assert database().read_outbound(spark, (at(-9), at(-4))).rdd.getNumPartitions() == 1
     poller = LogPoller(spark, FIVE_SECOND_MODEL, folder)
-    poller.poll(live, at(5))
+    poller.poll(database(), at(5))
     assert_same_rows(poller.anomalies().select("transfer_id"), [(2**40,)])
 
 

@@ -1,3 +1,6 @@
+from pathlib import Path
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -6,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from haulwatch.operators import percentiles
+from haulwatch.operators.joins import Lookup
 from haulwatch.operators.percentiles import interpolated_percentiles, ranked_percentiles
 from haulwatch.session import local_frame
 from tests.comparison import assert_same_rows
@@ -115,6 +119,36 @@ def test_no_large_group_reaches_the_sort(lopsided):
     assert {key: weight for key, _, weight in sizes} == {key: len(own) for key, own in groups.items()}
 
 
+@pytest.fixture
+def largest_sort(monkeypatch):
+    """Tells how many rows the largest group had in the last sort."""
+    spy = Mock(wraps=percentiles._with_ranks)
+    monkeypatch.setattr(percentiles, "_with_ranks", spy)
+    return lambda: spy.call_args.args[0].groupBy("key").count().agg(F.max("count")).first()[0]
+
+
+def test_a_large_group_in_a_tiny_file_is_thinned(spark, folder, largest_sort):
+    spark.range(2_000_000).selectExpr("0 AS key", "double(id DIV 200000) AS value").write.parquet(folder)
+    assert sum(file.stat().st_size for file in Path(folder).iterdir()) < 50_000
+    assert_same_rows(ranked_percentiles(spark.read.parquet(folder), ["key"], "value", RANKED), [(0, 2_000_000, 5.0, 9.0, 9.0)])
+    assert largest_sort() < 20
+
+
+def test_more_large_groups_than_fit_a_broadcast_are_all_thinned(spark, largest_sort):
+    rows = spark.range(4_200 * 2_000).selectExpr("id DIV 2000 AS key", "double(id % 2000) AS value")
+    assert not Lookup(percentiles._sample_cuts(rows.toDF("key", "_value"), ["key"], 1_100), ["key"]).is_small
+    found = ranked_percentiles(rows, ["key"], "value", RANKED, group_limit=1_100)
+    assert_same_rows(found, [(key, 2_000, 1_000.0, 1_800.0, 1_980.0) for key in range(4_200)])
+    assert largest_sort() < 200
+
+
+def test_tied_and_huge_groups_are_thinned_without_any_broadcast(lopsided, largest_sort, without_broadcasts):
+    rows, groups = lopsided
+    found = ranked_percentiles(rows, ["key"], "value", RANKED, group_limit=LIMIT)
+    assert_same_rows(found, [ranked_by_hand(*group) for group in groups.items()])
+    assert largest_sort() <= 1.5 * LIMIT
+
+
 def test_fractions_outside_a_definition_are_refused(counting_up):
     with pytest.raises(ValueError):
         ranked_percentiles(counting_up, ["n"], "value", {"all": 1.0})

@@ -1,11 +1,16 @@
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from haulwatch.functions.times import as_utc
+from haulwatch.jobs.ingest import archive_log
 from haulwatch.jobs.polling import LogPoller, LookbackPoller
 from haulwatch.plans.anomalies_sql import SCORED_WITH_LOOKBACK
+from haulwatch.sources import versions
+from haulwatch.sources.files import Folder
+from haulwatch.sources.tables import read_log
 from haulwatch.sources.versions import VersionedFolder
 from tests.builders import FIVE_SECOND_MODEL, at, feed_of, log_of, transfer
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -48,6 +53,36 @@ def test_an_empty_slice_moves_the_cursor_but_an_empty_log_starts_none(spark, res
     assert restarted().cursor == as_utc(at(5))
 
 
+def test_an_empty_slice_writes_no_data_file(restarted, log, folder):
+    restarted().poll(log, at(5))
+    idle = restarted().poll(log, at(10))
+    assert sorted(file.name for file in Path(idle.path).rglob("[!.]*")) == ["_manifest.json", "_started"]
+    assert flagged(restarted()) == [1, 2, 3]
+
+
+def test_the_files_that_a_poll_opens_do_not_grow_with_the_polls_before_it(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "_MAX_OPEN_PARTS", 3)
+    log, calls, per_poll = log_of(spark, *(transfer(second, transfer_time=9.0) for second in range(10))), [], []
+    for name in ("exists", "glob", "read_text"):
+        monkeypatch.setattr(Folder, name, lambda self, path, real=getattr(Folder, name): calls.append(path) or real(self, path))
+    for end in range(1, 11):
+        calls.clear()
+        polled = LogPoller(spark, FIVE_SECOND_MODEL, folder, lookback=86_400).poll(log, at(end))
+        per_poll.append(len(calls))
+        assert len(polled.read("anomalies").inputFiles()) <= 3 * 2 and "*" not in "".join(calls)
+    assert max(per_poll[2:]) == per_poll[2]
+    assert flagged(LogPoller(spark, FIVE_SECOND_MODEL, folder)) == list(range(1, 11))
+
+
+def test_a_poll_of_an_archive_opens_only_its_own_date(spark, folder):
+    archive = archive_log(log_of(spark, transfer(1, transfer_time=9.0), transfer(86_400)), f"{folder}/archive")
+    (next_day,) = Path(archive.path).glob("transfers/log_date=2016-01-08/*.parquet")
+    next_day.write_text("made-up damage that would fail any read of this file")
+    poller = LogPoller(spark, FIVE_SECOND_MODEL, f"{folder}/polls", at(0))
+    poller.poll(read_log(spark, f"{folder}/archive"), at(5))
+    assert flagged(poller) == [1]
+
+
 def test_a_stop_between_documents_and_cursor_leaves_no_duplicates(restarted, log, stopping_at_commit):
     with stopping_at_commit():
         restarted().poll(log, at(4))
@@ -77,7 +112,7 @@ def test_looking_back_in_the_log_finds_late_rows_and_publishes_nothing_twice(spa
         poller = LogPoller(spark, FIVE_SECOND_MODEL, folder, lookback=10)
         poller.poll(log_of(spark, *rows), at(end))
     assert flagged(poller) == [1, 2, 3]
-    assert VersionedFolder(spark, folder).read_all("quarantine").count() == 1
+    assert VersionedFolder(spark, folder).current().read("quarantine").count() == 1
 
 
 def test_the_lookback_scores_late_rows_and_late_times_once(spark, folder):

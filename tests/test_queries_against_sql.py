@@ -23,6 +23,7 @@ STATEMENTS = {
     views.protocol_view: views_sql.PROTOCOL_VIEW,
     views.api_view: views_sql.API_VIEW,
     views.rollup_views_job: views_sql.ROLLUP_DOCUMENTS,
+    views.local_daily_report_job: views_sql.LOCAL_DAILY_REPORT,
     views.transfer_stats_by_grain: views_sql.TRANSFER_STATS_BY_GRAIN,
     views.volume_by_grain: views_sql.VOLUME_BY_GRAIN,
     views.size_band_percentiles: views_sql.SIZE_BAND_PERCENTILES,
@@ -60,6 +61,7 @@ STATEMENTS = {
     saved_model.trailing_thresholds: saved_model_sql.TRAILING_THRESHOLDS,
     saved_model.recalibrate_thresholds: saved_model_sql.RECALIBRATED_THRESHOLDS,
     saved_model.clustering_cost: saved_model_sql.CLUSTERING_COST,
+    saved_model.slowdown_detection_rates: saved_model_sql.SLOWDOWN_DETECTION_RATES,
     saved_model.cluster_separation: saved_model_sql.CLUSTER_SEPARATION,
     saved_model.cluster_share_drift: saved_model_sql.CLUSTER_SHARE_DRIFT,
     saved_model.feature_drift_daily: saved_model_sql.FEATURE_DRIFT_DAILY,

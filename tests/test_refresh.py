@@ -1,8 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from haulwatch.errors import NothingPublishedError
 from haulwatch.jobs.refresh import PERCENTILE_VIEW, VOLUME_VIEWS, LogCopy
-from haulwatch.operators import skew
 from haulwatch.operators.changes import current_log
 from haulwatch.plans.logs import log_upsert_job
 from haulwatch.plans.logs_sql import MERGED_LOG
@@ -44,18 +45,25 @@ def test_a_transfer_that_moves_twice_leaves_no_document_behind(spark, folder):
     assert_same_rows(patch.select("second_start", "change_kind"), [(at(1), "delete"), (at(2), "insert")])
 
 
-def test_the_patch_is_the_same_when_too_many_seconds_are_touched_to_list(folder, awkward, monkeypatch):
-    monkeypatch.setattr(skew, "fits_broadcast", lambda seconds: False)
+def test_the_patch_is_the_same_when_too_many_seconds_are_touched_to_list(folder, awkward, without_broadcasts):
     VOLUME_VIEWS.store(awkward.log(), folder)
     patch = VOLUME_VIEWS.refresh(awkward.log(), awkward.feed(), folder)
     assert_matches_sql(patch, VOLUME_VIEW_CHANGES, awkward.path)
 
 
-def test_the_merge_is_the_same_when_the_changes_are_too_many_to_broadcast(spark, awkward, monkeypatch):
-    monkeypatch.setattr(skew, "fits_broadcast", lambda ids: False)
+def test_the_merge_is_the_same_when_the_changes_are_too_many_to_broadcast(spark, awkward, without_broadcasts):
     assert_matches_sql(log_upsert_job(spark, awkward.path), MERGED_LOG, awkward.path)
 
 
+def test_a_refresh_reads_only_the_touched_dates_even_without_broadcasts(spark, folder, without_broadcasts):
+    log = log_of(spark, transfer(0), transfer(86_400))
+    PERCENTILE_VIEW.store(log, folder)
+    (other_date,) = Path(folder).glob("*/rows/log_date=2016-01-08/*.parquet")
+    other_date.write_text("made-up damage that would fail any read of this file")
+    patch = PERCENTILE_VIEW.refresh(log, feed_of(spark, transfer(0, transfer_id=1, transfer_time=3.0)), folder)
+    assert_same_rows(patch.select("second_start", "change_kind"), [(at(0), "update")])
+
+
 def test_a_view_that_was_never_stored_cannot_be_refreshed(folder, awkward):
     with pytest.raises(NothingPublishedError):
         VOLUME_VIEWS.refresh(awkward.log(), awkward.feed(), folder)

@@ -3,7 +3,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from haulwatch.operators.skew import fits_broadcast, join_group_values, with_running_sum
+from haulwatch.operators.joins import Lookup, join_group_values
+from haulwatch.operators.skew import with_running_sum
 from tests.comparison import assert_same_rows
 from tests.plans import plan_of, without_settings
 
@@ -17,17 +18,26 @@ def transfers(spark):
     return spark.range(ROWS).selectExpr("id AS transfer_id", key)
 
 
-def test_long_text_counts_towards_the_broadcast_limit(spark):
-    short, long = (spark.range(10).select(F.lit("x" * size).alias("text")) for size in (1, 1_000))
-    assert fits_broadcast(short, max_bytes=5_000)
-    assert not fits_broadcast(long, max_bytes=5_000)
+def test_long_text_and_arrays_count_towards_the_broadcast_limit(spark):
+    payloads = ("'x'", "repeat('x', 2000000)", "array_repeat(id, 200000)")
+    assert [Lookup(spark.range(10).selectExpr("id", f"{each} AS value"), ["id"]).is_small for each in payloads] == [True, False, False]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, transfers, how):
+    table = spark.range(int(how == "anti"), ROWS, 2).selectExpr("id AS key", "-id AS value")
+    expected = transfers.join(table, "key", how).collect()
+    with without_settings(spark, "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"):
+        joined = Lookup(table, ["key"]).join(transfers, "transfer_id", how)
+        assert_same_rows(joined, expected)
+        assert joined.select("key", F.spark_partition_id()).distinct().where("key = 0").count() > 1
 
 
 def test_groups_too_many_to_broadcast_are_joined_evenly_and_whole(spark, transfers):
     groups = transfers.groupBy("key").agg(F.count("*").alias("row_count"))
     expected = transfers.join(groups, "key").collect()
     with without_settings(spark, "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"):
-        joined = join_group_values(transfers, groups, ["key"], max_bytes=100, group_limit=200)
+        joined = join_group_values(transfers, groups, ["key"], group_limit=200)
         assert_same_rows(joined, expected)
         busiest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
         assert "SortMergeJoin" in plan_of(joined)

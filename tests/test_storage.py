@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.errors import ModelError, NothingPublishedError, SetupError
 from haulwatch.session import collect_at_most, local_frame, shared_folder
-from haulwatch.sources import keyed_table
+from haulwatch.sources import keyed_table, versions
 from haulwatch.sources.keyed_table import KeyedTable
 from haulwatch.sources.model_store import ModelStore, import_model
 from haulwatch.sources.versions import VersionedFolder
@@ -31,12 +31,29 @@ def test_a_run_that_dies_leaves_the_earlier_output_in_force(spark, folder):
     for value, finishes in ((1, True), (2, False), (3, True), (4, False)):
         version = output.begin()
         version.write("rows", pairs(spark, {0: value}))
+        version.append("history", pairs(spark, {0: value}))
         if finishes:
             version.commit(value=value)
     reopened = VersionedFolder(spark, folder)
     assert reopened.current().details == {"value": 3}
     assert_same_rows(reopened.current().read("rows"), [(0, 3)])
-    assert_same_rows(reopened.read_all("rows"), [(0, 1), (0, 3)])
+    assert_same_rows(reopened.current().read("history"), [(0, 1), (0, 3)])
+    assert [Path(path).name for path in reopened.superseded()] == ["v00000002"]
+
+
+def test_appended_parts_are_folded_until_they_are_full_and_are_skipped_by_their_marks(spark, folder, monkeypatch):
+    monkeypatch.setattr(versions, "_MAX_OPEN_PARTS", 3)
+    monkeypatch.setattr(versions, "_FULL_PART_ROWS", 5)
+    output = VersionedFolder(spark, folder)
+    for key in range(12):
+        version = output.begin()
+        version.append("rows", pairs(spark, {key: 0}), mark=F.col("key"))
+        version.commit()
+        assert_same_rows(version.read("rows"), [(each, 0) for each in range(key + 1)])
+        assert len(version.read("rows").inputFiles()) <= 3 + key // 5
+    assert {10, 11} <= {row.key for row in version.read("rows", marked_from=10).collect()} <= set(range(5, 12))
+    needed = {Path(file).parts[-3] for file in version.read("rows").inputFiles()}
+    assert {Path(path).name for path in output.superseded()} == {path.name for path in Path(folder).glob("v*")} - needed
 
 
 def test_a_keyed_table_behaves_like_a_dict_through_its_compactions(spark, folder, monkeypatch):
@@ -49,6 +66,8 @@ def test_a_keyed_table_behaves_like_a_dict_through_its_compactions(spark, folder
         table.upsert(pairs(spark, changes), is_deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_same_rows(table.read(), expected.items())
+        superseded = {Path(path).name for path in VersionedFolder(spark, folder).superseded()}
+        assert not superseded & {Path(file).parts[-3] for file in table.read().inputFiles()}
     table.compact()
     assert_same_rows(table.read(), expected.items())
     assert "Join" not in plan_of(table.read())

@@ -1,18 +1,22 @@
 """However rows arrive and wherever a stream is cut off, its result is that of the whole table."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from haulwatch.jobs.delivery import AlertSink
+from haulwatch.jobs.detection import Alerting
 from haulwatch.operators.kmeans import KMeansSettings
 from haulwatch.plans import anomalies_sql, streams_sql
 from haulwatch.sources.model_store import ModelStore
+from haulwatch.sources.search_index import BulkFiles
 from haulwatch.sources.tables import read_stream
 from haulwatch.sources.versions import VersionedFolder
 from haulwatch.streaming.detection import Anomalies, AnomalyEpisodes, AnomalyRate
 from haulwatch.streaming.exports import ExportIngest
-from haulwatch.streaming.feed import CurrentVerdicts, FeedLateness, UnfinishedTransfers
+from haulwatch.streaming.feed import CurrentVerdicts, FeedLateness, LiveAlerts, UnfinishedTransfers
 from haulwatch.streaming.retraining import RetrainingPolicy, SwappingDetector
 from haulwatch.streaming.views import FeatureMoments, TransferStats, VolumeViews
 from tests.builders import (
@@ -20,6 +24,7 @@ from tests.builders import (
     at,
     cluster,
     export_line,
+    feed_of,
     lines_of,
     log_of,
     plane_model,
@@ -61,7 +66,7 @@ def run(spark, inbox):
             (TransferStats, "transfer_log", 2, streams_sql.COUNTED_TRANSFER_STATS),
             (FeatureMoments, "transfer_log", 1, streams_sql.MOMENTS_PER_PROTOCOL),
             (CurrentVerdicts, "transfer_feed", 1, streams_sql.CURRENT_VERDICTS),
-            (UnfinishedTransfers, "transfer_feed", 1, streams_sql.UNFINISHED_TRANSFERS),
+            (UnfinishedTransfers, "transfer_feed", 2, streams_sql.UNFINISHED_TRANSFERS),
             (FeedLateness, "transfer_feed", 2, streams_sql.FEED_LATENESS),
             (ExportIngest, "export_lines", 2, streams_sql.EXPORT_TALLY),
         ]
@@ -117,6 +122,44 @@ def test_a_following_stream_picks_up_new_files_and_reports_each_batch(spark, fol
     assert counts == {"batch_id": 0, "checked_count": 2, "flagged_count": 1, "quarantined": 0}
 
 
+def test_a_transfer_alerts_once_for_its_first_flagged_version(spark, folder, run, stopping_at_commit):
+    requests = BulkFiles(f"{folder}/sent")
+
+    def arrive(*versions):
+        feed = feed_of(spark, *(transfer(second, change_id=change, transfer_id=key, transfer_time=time) for second, change, key, time in versions))
+        return run(LiveAlerts(spark, folder, FIVE_SECOND_MODEL, Alerting(AlertSink(requests))), feed)
+
+    arrive((2, 1, 1, 8.0), (1, 2, 1, 9.0), (1, 3, 2, 1.0))
+    with stopping_at_commit():
+        arrive((3, 4, 1, 1.0), (3, 5, 2, 7.0), (3, 5, 2, 7.0))
+    stored = arrive((4, 6, 1, 6.0), (4, 7, 2, 6.0))
+    for alerts in (stored, requests.created_documents(spark, LiveAlerts.fields)):
+        assert_same_rows(alerts.select("transfer_id", "change_id", "timetotransfer"), [(1, 2, 9.0), (2, 5, 7.0)])
+    assert_same_rows(requests.read(spark).groupBy("verb").count(), [("create", 3)])
+
+
+def test_a_running_stream_raises_each_overdue_transfer_once(spark, folder, run, stopping_at_commit):
+    def arrive(*versions):
+        feed = feed_of(spark, *(transfer(second, transfer_id=key, transfer_time=time) for second, key, time in versions))
+        run(UnfinishedTransfers(spark, folder), feed)
+        return VersionedFolder(spark, f"{folder}/alerts").current().read("alerts").select("transfer_id", "alert_kind")
+
+    assert arrive((0, 1, None), (0, 2, None), (0, 3, None), (600, 4, None)).isEmpty()
+    with stopping_at_commit(2):
+        arrive((600, 2, 1.0), (601, 3, 1.0))
+    assert_same_rows(arrive((700, 1, 1.0)), [(1, "never_finished"), (3, "finished_late")])
+
+
+@pytest.mark.parametrize(("history", "trained_on"), [(None, 3), (timedelta(days=7), 2)])
+def test_retraining_uses_all_rows_unless_it_is_given_a_window(spark, folder, run, history, trained_on):
+    store = ModelStore(spark, f"{folder}/models")
+    store.save(FIVE_SECOND_MODEL)
+    detector = SwappingDetector(spark, folder, f"{folder}/models", RetrainingPolicy(3, history, KMeansSettings(k=1, starts=1)))
+    run(detector, log_of(spark, transfer(-30 * 86_400), transfer(), transfer()))
+    run(detector, log_of(spark, transfer(transfer_id=4)))
+    assert store.load().training_rows == trained_on
+
+
 def test_a_model_saved_by_another_job_judges_only_later_rows(spark, folder, run):
     store = ModelStore(spark, f"{folder}/models")
     detector = SwappingDetector(spark, folder, f"{folder}/models")

@@ -9,11 +9,11 @@ import pytest
 
 from haulwatch.errors import NoTrainingRowsError, SetupError
 from haulwatch.jobs.training import recalibrate, train_and_save, train_then_detect
-from haulwatch.operators import kmeans, tile_math, tiles
-from haulwatch.operators.features import fit_scaler
+from haulwatch.operators import kmeans, seeding, tile_math, tiles
+from haulwatch.operators.features import fit_scaler, fit_scalers
 from haulwatch.operators.kmeans import KMeansSettings
 from haulwatch.operators.scoring import score
-from haulwatch.operators.training import train_model
+from haulwatch.operators.training import Sampling, sample_rows, train_model, train_models
 from haulwatch.operators.validation import scorable
 from haulwatch.plans import training
 from haulwatch.sources.model_store import ModelStore
@@ -97,6 +97,46 @@ def test_centers_from_a_sample_get_their_thresholds_from_all_rows(spark, data):
     assert clusters.cluster_cost.sum() <= 2 * len(vectors)
 
 
+def test_sampling_draws_a_tenth_but_about_a_hundred_rows_of_each_protocol(spark):
+    protocol = "CASE WHEN id < 60 THEN 'all' WHEN id < 360 THEN 'floor' ELSE 'tenth' END AS protocol"
+    rows = spark.range(50_360).selectExpr("id AS transfer_id", protocol, "id AS file_size", "1d AS transfer_time")
+    drawn = sample_rows(rows, fit_scalers(rows), None, Sampling(), seed=0)
+    counts = dict(drawn.groupBy("protocol").count().collect())
+    assert counts == {"all": 60, "floor": pytest.approx(100, abs=25), "tenth": pytest.approx(5_000, abs=200)}
+
+    model = train_model(rows, KMeansSettings(k=1, starts=1), Sampling())
+    assert model.scaler.unscale(model.centers)[0, -2] == pytest.approx(drawn.selectExpr("avg(file_size)").first()[0])
+    assert model.training_rows == 50_360
+
+
+def test_a_race_draws_rows_in_proportion_to_their_squared_distance():
+    points = tile_math.Points(np.zeros(3, int), np.array([0.0, 1.0, 3.0]), np.zeros(3), np.ones(3))
+    origin, streams = tile_math.Centers(np.zeros((1, 1)), np.zeros(1), np.zeros(1)), np.random.default_rng(0).integers(0, 2**63, 3_000)
+    winners = [seeding.race(points, np.arange(3), seeding.Race(origin, 1, int(stream)))[0, 2] for stream in streams]
+    assert [winners.count(size) / 3_000 for size in (0, 1, 3)] == pytest.approx([0, 0.1, 0.9], abs=0.02)
+
+
+def test_each_start_is_rows_of_the_log_followed_by_no_more_than_twenty_iterations(spark, sample):
+    rows, vectors = scorable(sample.log()), standardised(trainable_rows(sample))
+    with tiles.Tiles(rows.repartition(3), {None: fit_scaler(rows)}) as packed:
+        starts = kmeans.random_starts(packed, [(None, 13, start) for start in range(10)], seed=0).values()
+    fits = sorted(training.kmeans_restarts(spark, sample.path).collect())
+    for start, fit in zip(starts, fits, strict=True):
+        assert len(np.unique(start, axis=0)) == 13 and brute_force.nearest(start, vectors)[1].max() < 1e-9
+        assert np.array(fit.centers) == pytest.approx(brute_force.lloyd(vectors, start), abs=1e-9)
+    assert len({round(fit.total_cost, 3) for fit in fits}) > 2
+
+
+def test_small_sets_get_the_same_fit_inside_a_task_as_in_shared_passes(awkward, monkeypatch):
+    rows, settings = scorable(awkward.log()).repartition(3), KMeansSettings(k=3, starts=2)
+    in_tasks = train_models(rows, "protocol", settings)
+    monkeypatch.setattr(kmeans, "_HELD_ROWS", 0)
+    monkeypatch.setattr(tiles, "_DIRECT_SUM_ROWS", 0)
+    for protocol, model in train_models(rows, "protocol", settings).items():
+        assert model.centers == pytest.approx(in_tasks.pop(protocol).centers)
+    assert not in_tasks
+
+
 def test_each_protocol_gets_a_good_model_on_its_own_scale(spark, data):
     clusters = training.per_protocol_models(spark, data.path).toPandas()
     for protocol, rows in trainable_rows(data).groupby("protocol"):
@@ -204,7 +244,7 @@ def test_a_planted_outlier_is_detected_and_published(spark, folder):
     assert ModelStore(spark, f"{folder}/model").load().training_rows == 10
 
 
-def test_fewer_distinct_vectors_than_k_each_get_a_center_even_if_the_sample_misses_one(spark):
+def test_fewer_distinct_vectors_than_k_each_get_a_center_however_rare(spark):
     copies = spark.range(100_000).selectExpr(
         "id AS transfer_id",
         "'FTP' AS protocol",
