@@ -10,6 +10,9 @@
 
 No bucket and no list of partners is capped. A link can be missed only by the chance that the banding
 leaves, and a false one could come only from a collision of 64-bit n-gram hashes.
+
+Counting the links among n different near copies takes n * n / 2 comparisons, however they are spread.
+Deduplication needs only the classes, so it skips the pairs that are known to be connected already.
 """
 
 from collections.abc import Iterable, Iterator
@@ -34,6 +37,8 @@ from haulwatch.session import checkpoint, releasing_shuffles, shuffle_partitions
 
 _TILE = ("bucket", "low_block", "high_block")
 _OUTPUT_ROWS = 10_000
+# From here on, checking a bucket's blocks against themselves first costs less than it saves.
+_IS_CROWDED = "blocks > 4"
 
 
 @dataclass(frozen=True)
@@ -82,7 +87,7 @@ def jaccard_join(
     """
     with releasing_shuffles(docs.sparkSession):
         rows = _signed(docs, settings, id_column, text)
-        texts = _classified_texts(docs, rows, settings, text)
+        texts = _classified_texts(docs, rows, settings, text, count_links=True)
         return join_group_values(rows.select("id", "digest", "row"), texts, ["digest"], spread_by="row").select(
             F.col("id").alias(id_column),
             F.expr("if(size > 0, keeper.id, id) AS class_id"),
@@ -100,7 +105,7 @@ def drop_near_duplicates(
     """
     with releasing_shuffles(docs.sparkSession):
         rows = _signed(docs, settings, id_column, text)
-        texts = _classified_texts(docs, rows, settings, text)
+        texts = _classified_texts(docs, rows, settings, text, count_links=False)
         keepers = texts.where("size > 0 AND digest = keeper.digest").select("keeper.id", "digest")
         wordless = rows.where("size = 0").select("id", "digest").distinct()
         kept = checkpoint(keepers.union(wordless).select(F.struct("id", "digest").alias("key")))
@@ -125,22 +130,23 @@ def _signed(docs: DataFrame, settings: JaccardSettings, id_column: str, text: st
     return checkpoint(signed.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _classified_texts(docs: DataFrame, rows: DataFrame, settings: JaccardSettings, text: str) -> DataFrame:
+def _classified_texts(
+    docs: DataFrame, rows: DataFrame, settings: JaccardSettings, text: str, count_links: bool
+) -> DataFrame:
     """Per distinct text: ``size``, ``row_count``, ``links`` to rows of other texts, and its class's ``keeper``."""
     texts = checkpoint(rows.groupBy("digest", "size", "bands").agg(F.count("*").alias("copies"), F.min("id").alias("id")))
     signatures = texts.where("size > 0").drop("id")
-    needed = _per_tile(
-        _tile_members(signatures, settings).join(signatures, "digest"),
-        partial(_needed_members, settings),
-        "bucket long, low_block long, high_block long, digest binary, block long, band int",
-    )
-    contents = docs.select(_digest(text), text_of(text).alias("text")).dropDuplicates(["digest"])
-    verified = _per_tile(
-        checkpoint(needed).join(signatures, "digest").join(contents, "digest"),
-        partial(_verified_links, settings),
-        "digest binary, root binary, links long",
-    )
-    verified = checkpoint(verified.groupBy("digest", "root").agg(F.sum("links").alias("links")))
+    verify = partial(_verified_tiles, signatures, docs.select(_digest(text), text_of(text).alias("text")), settings)
+
+    banded = signatures.select("digest", "size", F.posexplode("bands").alias("band", "bucket"))
+    blocked = checkpoint(_in_blocks(banded.withColumn("is_settled", F.lit(False)), settings))
+    crowded = blocked.where(_IS_CROWDED)
+    if count_links or crowded.isEmpty():
+        verified = verify(_with_other_blocks(blocked))
+    else:
+        within_blocks = verify(crowded.withColumn("other", F.col("block")))
+        blocked = blocked.where(f"NOT {_IS_CROWDED}").unionByName(_with_settled_families(crowded, within_blocks, settings))
+        verified = within_blocks.union(verify(_with_other_blocks(blocked)))
 
     components = connected_components(verified.select("digest", "root")).toDF("digest", "component")
     links = verified.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -164,21 +170,68 @@ def _classified_texts(docs: DataFrame, rows: DataFrame, settings: JaccardSetting
     )
 
 
-def _tile_members(signatures: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each text once for every tile of every bucket that it shares with another text."""
-    banded = signatures.select("digest", "size", F.posexplode("bands").alias("band", "bucket"))
-    fullness = f"greatest(count(*) / {settings.block_texts}, sum(size) / {settings.block_ngrams})"
-    buckets = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("row_count"), F.expr(f"least(ceil({fullness}), count(*)) AS blocks"))
-        .where("row_count > 1")
+def _in_blocks(banded: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Give a ``block`` to each text of each bucket with a pair to check, of which one must not be settled.
+
+    The first ``open_blocks`` of a bucket's ``blocks`` hold its open texts, and the rest the settled ones.
+    """
+
+    def blocks_for(members: str) -> str:
+        texts, ngrams = f"count_if({members})", f"sum(if({members}, size, 0))"
+        return f"least(ceil(greatest({texts} / {settings.block_texts}, {ngrams} / {settings.block_ngrams})), {texts})"
+
+    buckets = banded.groupBy("bucket").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"{blocks_for('NOT is_settled')} AS open_blocks"),
+        F.expr(f"{blocks_for('NOT is_settled')} + {blocks_for('is_settled')} AS blocks"),
     )
-    return (
-        join_group_values(banded.drop("size"), buckets, ["bucket"], spread_by="digest")
-        .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-        .withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
-        .selectExpr("bucket", "least(block, other) AS low_block", "greatest(block, other) AS high_block", "digest", "block", "band")
+    shared = join_group_values(banded, buckets.where("row_count > 1 AND open_blocks > 0"), ["bucket"], "digest")
+    lot = "xxhash64(digest, bucket)"
+    block = f"if(is_settled, open_blocks + pmod({lot}, blocks - open_blocks), pmod({lot}, open_blocks))"
+    return shared.withColumn("block", F.expr(block)).drop("row_count")
+
+
+def _with_other_blocks(blocked: DataFrame) -> DataFrame:
+    """Each text once for every ``other`` block that it has to meet. Settled ones need not meet each other."""
+    return blocked.withColumn("other", F.expr("explode(sequence(0L, if(is_settled, open_blocks, blocks) - 1))"))
+
+
+def _with_settled_families(crowded: DataFrame, within_blocks: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Block crowded buckets anew, with each one's largest family settled: known to be of one class.
+
+    The families come from checking each block only against itself, which takes linear time. As every band
+    deals its blocks differently, that connects nearly all of a large group of near copies.
+    """
+    families = connected_components(within_blocks.select("digest", "root")).toDF("digest", "family")
+    members = crowded.join(families, "digest", "left").selectExpr(
+        "digest", "size", "band", "bucket", "coalesce(family, digest) AS family"
+    )
+    largest = (
+        members.groupBy("bucket", "family")
+        .agg(F.count("*").alias("texts"))
+        .groupBy("bucket")
+        .agg(F.max_by("family", F.struct("texts", "family")).alias("largest"), F.sum("texts").alias("row_count"))
+    )
+    marked = join_group_values(members, largest, ["bucket"], spread_by="digest")
+    return _in_blocks(marked.selectExpr("digest", "size", "band", "bucket", "family = largest AS is_settled"), settings)
+
+
+def _verified_tiles(signatures: DataFrame, contents: DataFrame, settings: JaccardSettings, meetings: DataFrame) -> DataFrame:
+    """Check each text's ``block`` against the ``other`` blocks given for it: ``digest``, ``root``, ``links``."""
+    members = meetings.selectExpr(
+        "bucket", "least(block, other) AS low_block", "greatest(block, other) AS high_block", "digest", "block", "band"
+    )
+    needed = _per_tile(
+        members.join(signatures, "digest"),
+        partial(_needed_members, settings),
+        "bucket long, low_block long, high_block long, digest binary, block long, band int",
+    )
+    verified = _per_tile(
+        checkpoint(needed).join(signatures, "digest").join(contents.dropDuplicates(["digest"]), "digest"),
+        partial(_verified_links, settings),
+        "digest binary, root binary, links long",
     )
+    return checkpoint(verified.groupBy("digest", "root").agg(F.sum("links").alias("links")))
 
 
 def _per_tile(members: DataFrame, work: partial, schema: str) -> DataFrame:

@@ -1,10 +1,11 @@
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from haulwatch.errors import SetupError
-from haulwatch.llm import queries
+from haulwatch.llm import jaccard, queries
 from haulwatch.llm.components import connected_components
 from haulwatch.llm.jaccard import JaccardSettings, drop_near_duplicates, jaccard_join
 from haulwatch.llm.minhash import Banding, band_hashes, overlaps
@@ -86,6 +87,15 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(rows_of(kept, "doc_id", "text")) == [(key, texts[key]) for key in sorted(classes)]
 
 
+def test_deduplication_skips_most_pairs_of_a_crowded_bucket_and_finds_the_same_classes(spark, monkeypatch):
+    texts, verify = families() + [edited(prose(1, 120), seed, 1) for seed in range(100, 300)], Mock(wraps=jaccard._verified_tiles)
+    monkeypatch.setattr(jaccard, "_verified_tiles", verify)
+    kept = drop_near_duplicates(documents(spark, texts), JaccardSettings(block_texts=16))
+    assert {key for (key,) in rows_of(kept, "doc_id")} == {row[1] for row in by_brute_force(dict(enumerate(texts)))}
+    crowded = verify.call_args.args[-1].where("blocks > 8")
+    assert 0 < crowded.count() < 3 * crowded.select("digest", "bucket").distinct().count()
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_ngram(spark):
     letters = "a b c d e f g h i"
     texts = [letters, letters[:-2].upper(), letters[:-4], "two words", "Two\n words", "two words more"]
