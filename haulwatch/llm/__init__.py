@@ -7,13 +7,3 @@ Nothing else in the library depends on this package. Its operators share these r
 * Columns that an operator does not name never affect it. Where it passes them through, a column
   that it adds replaces an input column of the same name.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-from haulwatch import errors
-
-# Tasks receive this package's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(errors)

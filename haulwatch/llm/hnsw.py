@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm import hnsw_graph
-from haulwatch.llm.vectors import best_hits, finite_vectors, in_blocks, search_shards
+from haulwatch.llm.vectors import best_hits, finite_vectors, in_blocks, search_shards, vector_type
 
 # Equal vectors share a node. Node i stands for ids[id_offsets[i]:id_offsets[i + 1]], which ascend.
 _SHARD_SCHEMA = """
-    ids array<long>, id_offsets array<int>, vectors array<double>,
+    ids array<long>, id_offsets array<int>, vectors {vector_type},
     degree int, layer_sizes array<int>, neighbours array<int>
 """
 
@@ -39,8 +39,8 @@ def build_index(
     """
     if degree < 2 or beam < 1:
         raise ValueError("a graph needs a degree of at least 2 and a beam of at least 1")
-    build = partial(_build_shard, degree, beam, seed)
-    return in_blocks(_usable(rows, id_column, vector), shard_rows, build, _SHARD_SCHEMA)
+    usable, build = _usable(rows, id_column, vector), partial(_build_shard, degree, beam, seed)
+    return in_blocks(usable, shard_rows, build, _SHARD_SCHEMA.format(vector_type=vector_type(usable)))
 
 
 def nearest_neighbours(
@@ -83,7 +83,7 @@ def _build_shard(degree: int, beam: int, seed: int, ids: np.ndarray, matrix: np.
 
 
 def _search_shard(k: int, beam: int, shard: dict, query_ids: np.ndarray, points: np.ndarray) -> tuple:
-    vectors = shard["vectors"].reshape(-1, shard["dimensions"])
+    vectors, points = shard["vectors"].reshape(-1, shard["dimensions"]).astype(float), points.astype(float)
     layers = hnsw_graph.layer_views(shard["neighbours"], shard["layer_sizes"].tolist(), shard["degree"])
     found, squared = hnsw_graph.search(vectors, layers, points, beam)
 

@@ -68,7 +68,7 @@ def _squared_distances(vectors: np.ndarray, points: np.ndarray, nodes: np.ndarra
     rows, columns = np.nonzero(nodes != NO_NODE)
     gaps = vectors.take(nodes[rows, columns], axis=0)
     gaps -= points.take(rows, axis=0)
-    squared[rows, columns] = np.minimum(np.einsum("ij,ij->i", gaps, gaps), np.finfo(float).max)
+    squared[rows, columns] = np.minimum(np.einsum("ij,ij->i", gaps, gaps), np.finfo(gaps.dtype).max)
     return squared
 
 

@@ -4,7 +4,6 @@ An index is a table with one row per shard, and the queries are a table with one
 block visits every shard through an ordinary shuffle, so neither side is broadcast or collected.
 """
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from haulwatch.session import checkpoint, shuffle_partitions
+from haulwatch.session import checkpoint, releasing_shuffles, shuffle_partitions
 
 # Given a shard, and the ids and vectors of queries: the query id, row id and score of each hit.
 ShardSearch = Callable[[dict, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -23,10 +22,18 @@ _SHARD_KEY = "dimensions int, block long, blocks long"
 
 
 def finite_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
-    """``id`` and ``vector``, in doubles, of the rows with an id and with only finite components."""
-    return rows.select(
-        F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
-    ).where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
+    """``id`` and ``vector`` of the rows with an id and with only finite components.
+
+    Floats stay floats, which halves what is shuffled and stored. Other numbers become doubles.
+    """
+    kind = "array<float>" if vector_type(rows.select(F.col(vector).alias("vector"))) == "array<float>" else "array<double>"
+    vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"))
+    return vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
+
+
+def vector_type(vectors: DataFrame) -> str:
+    """The SQL type of the column ``vector``."""
+    return vectors.schema["vector"].dataType.simpleString()
 
 
 def in_blocks(
@@ -48,17 +55,17 @@ def in_blocks(
         matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), block["dimensions"])
         return pa.Table.from_pylist([block | build(rows["id"].to_numpy(), matrix)], arrow_schema)
 
-    distinct = vectors.groupBy("id").agg(F.min("vector").alias("vector"))
-    distinct = checkpoint(distinct.withColumn("dimensions", F.size("vector")))
+    distinct = vectors.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dimensions", F.size("vector"))
     # One row per length that occurs, so no more rows than the longest vector has components.
-    lengths = distinct.groupBy("dimensions").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    return checkpoint(
-        distinct.join(F.broadcast(lengths), "dimensions")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        .repartition(shuffle_partitions(vectors.sparkSession), "dimensions", "block", "blocks")
-        .groupBy("dimensions", "block", "blocks")
-        .applyInArrow(build_block, fields)
-    )
+    lengths = vectors.groupBy(F.size("vector").alias("dimensions")).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    with releasing_shuffles(vectors.sparkSession):
+        return checkpoint(
+            distinct.join(F.broadcast(lengths), "dimensions")
+            .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+            .repartition(shuffle_partitions(vectors.sparkSession), "dimensions", "block", "blocks")
+            .groupBy("dimensions", "block", "blocks")
+            .applyInArrow(build_block, fields)
+        )
 
 
 def search_shards(
@@ -69,7 +76,7 @@ def search_shards(
         queries,
         block_rows,
         lambda ids, matrix: {"query_ids": ids, "query_vectors": matrix.ravel()},
-        f"query_ids array<long>, query_vectors {queries.schema['vector'].dataType.simpleString()}",
+        f"query_ids array<long>, query_vectors {vector_type(queries)}",
     ).withColumnsRenamed({"block": "query_block", "blocks": "query_blocks"})
 
     def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

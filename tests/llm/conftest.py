@@ -33,11 +33,3 @@ def odd_docs(spark):
         (None, "İstanbul ΟΔΟΣ 🙂 é 東京\x00", "el", "a", 1),
     ]
     return with_clashing_columns(local_frame(spark, rows, DOCUMENT_SCHEMA))
-
-
-@pytest.fixture
-def without_broadcasts(spark):
-    """Joins take the way that they take when no side is small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

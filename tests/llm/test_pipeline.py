@@ -17,6 +17,7 @@ def outputs_of(spark, docs, data_dir):
 def unlabelled(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("unlabelled")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(folder / "labels.parquet"))
+    documents(spark, []).write.parquet(str(folder / "documents.parquet"))
     return str(folder)
 
 
