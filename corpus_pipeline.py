@@ -14,9 +14,9 @@ from haulwatch.session import releasing_shuffles, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels, and drop the toxic documents. Null and empty texts stay."""
-    model = toxicity.fit_toxicity(docs, CorpusFolder(spark, sf_dir).training_labels())
-    return toxicity.drop_toxic(docs, model)
+    """Learn from the folder's labelled documents, and drop the toxic ones. Null and empty texts stay."""
+    data = CorpusFolder(spark, sf_dir)
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(data.table("documents"), data.training_labels()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
