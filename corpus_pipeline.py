@@ -44,7 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's BPE ids in place of its text, with a digest of what they decode to. A null text has none."""
     encoded = bpe.encode_and_decode(docs, standard_tokenizer())
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select(
+        "doc_id", "lang", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [

@@ -20,7 +20,9 @@ from haulwatch.sources.search_index import BulkSettings, Destination, send
 from haulwatch.sources.versions import Version, VersionedFolder
 
 _ADDRESS = ["index_name", "document_id"]
-_LEDGER_COLUMNS = {"index_name": "string", "document_id": "string", "second_start": "timestamp", "fingerprint": "bigint"}
+_LEDGER_COLUMNS = {
+    "index_name": "string", "document_id": "string", "second_start": "timestamp", "fingerprint": "bigint"
+}
 _IS_ACCEPTED = "http_status BETWEEN 200 AND 299"
 
 
@@ -54,7 +56,9 @@ def addressed_documents(
     views = [(view, rollup_documents(log, view)) for view in ROLLUP_VIEWS]
     views.append((ANOMALIES, anomaly_documents(score(scorable_in_time(log), model))))
     second = parse_label(F.col("insertedat")).alias("second_start")
-    return reduce(DataFrame.union, (each.select(*_address_and_body(view, index_prefix), second) for view, each in views))
+    return reduce(
+        DataFrame.union, (each.select(*_address_and_body(view, index_prefix), second) for view, each in views)
+    )
 
 
 def deliver(

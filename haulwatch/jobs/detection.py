@@ -59,7 +59,9 @@ def append_anomalies(
         in_parallel(
             log.sparkSession,
             lambda: version.append(ANOMALIES.name, documents, "json", mark, is_empty=not flagged),
-            lambda: version.append("quarantine", rejects(unusual, DETECTION_COLUMNS), mark=mark, is_empty=not quarantined),
+            lambda: version.append(
+                "quarantine", rejects(unusual, DETECTION_COLUMNS), mark=mark, is_empty=not quarantined
+            ),
         )
         if flagged and alerting.sink:
             alerting.sink.send(documents)

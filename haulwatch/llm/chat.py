@@ -85,7 +85,9 @@ def format_conversations(
 
     rows = turns.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
     parts = _in_parts(rows, part_turns)
-    formatted = with_fields(parts, F.col("members"), lambda each: list(zip(*map(format_part, each.to_pylist()))), _PART_SCHEMA)
+    formatted = with_fields(
+        parts, F.col("members"), lambda each: list(zip(*map(format_part, each.to_pylist()))), _PART_SCHEMA
+    )
     return formatted.drop("members")
 
 
@@ -96,7 +98,9 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> Rendering:
         output = template(turns[:count])
         if not output.startswith(before):
             return _locate_in_whole(template, turns)
-        spans.append(Span(len(before), len(output), *_text_span(template, turns[:count], count - 1, output, len(before))))
+        spans.append(
+            Span(len(before), len(output), *_text_span(template, turns[:count], count - 1, output, len(before)))
+        )
         before = output
     return Rendering(before, spans, False)
 
@@ -157,7 +161,9 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
         return placed.groupBy("conv_id", "part", "parts").agg(F.expr(members))
 
     content = F.struct("turn", "text")
-    whole = gathered(long.join(rows, content, "anti").selectExpr("*", "0L AS part", "1L AS parts", "false AS is_context"))
+    whole = gathered(
+        long.join(rows, content, "anti").selectExpr("*", "0L AS part", "1L AS parts", "false AS is_context")
+    )
     if long.is_empty:
         return whole
     own, following = f"position div {part_turns}", f"(position + {_CONTEXT_TURNS}) div {part_turns}"
@@ -188,7 +194,9 @@ def _numbered(rows: DataFrame) -> DataFrame:
         )
     )
     joined = Lookup(blocks, ["key", "block"]).join(stored, spread_by="row")
-    return joined.where("row - first_row BETWEEN 0 AND turns - 1").withColumn("position", F.expr("before + row - first_row"))
+    return joined.where("row - first_row BETWEEN 0 AND turns - 1").withColumn(
+        "position", F.expr("before + row - first_row")
+    )
 
 
 def _continuation(template: Template, turns: list[Turn], context: int) -> Rendering | None:
@@ -214,7 +222,9 @@ def _locate_in_whole(template: Template, turns: Sequence[Turn]) -> Rendering:
 
 def _text_span(template: Template, turns: Sequence[Turn], index: int, output: str, if_dropped: int) -> tuple[int, int]:
     """The part of ``output`` that changes with the text of one turn."""
-    first, second = (template([*turns[:index], Turn(turns[index].role, text), *turns[index + 1 :]]) for text in _STAND_INS)
+    first, second = (
+        template([*turns[:index], Turn(turns[index].role, text), *turns[index + 1 :]]) for text in _STAND_INS
+    )
     if first == second == output:
         return if_dropped, if_dropped
     shortest = min(map(len, (first, second, output)))

@@ -109,7 +109,9 @@ def drop_near_duplicates(
         keepers = texts.where("size > 0 AND digest = keeper.digest").select("keeper.id", "digest")
         wordless = rows.where("size = 0").select("id", "digest").distinct()
         kept = checkpoint(keepers.union(wordless).select(F.struct("id", "digest").alias("key")))
-    keyed = docs.select(F.struct(F.col(id_column).alias("id"), _digest(text)).alias("key"), F.struct("*").alias("document"))
+    keyed = docs.select(
+        F.struct(F.col(id_column).alias("id"), _digest(text)).alias("key"), F.struct("*").alias("document")
+    )
     return keyed.dropDuplicates(["key"]).join(kept, "key").select("document.*")
 
 
@@ -134,7 +136,9 @@ def _classified_texts(
     docs: DataFrame, rows: DataFrame, settings: JaccardSettings, text: str, count_links: bool
 ) -> DataFrame:
     """Per distinct text: ``size``, ``row_count``, ``links`` to rows of other texts, and its class's ``keeper``."""
-    texts = checkpoint(rows.groupBy("digest", "size", "bands").agg(F.count("*").alias("copies"), F.min("id").alias("id")))
+    texts = checkpoint(
+        rows.groupBy("digest", "size", "bands").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    )
     signatures = texts.where("size > 0").drop("id")
     verify = partial(_verified_tiles, signatures, docs.select(_digest(text), text_of(text).alias("text")), settings)
 
@@ -145,7 +149,9 @@ def _classified_texts(
         verified = verify(_with_other_blocks(blocked))
     else:
         within_blocks = verify(crowded.withColumn("other", F.col("block")))
-        blocked = blocked.where(f"NOT {_IS_CROWDED}").unionByName(_with_settled_families(crowded, within_blocks, settings))
+        blocked = blocked.where(f"NOT {_IS_CROWDED}").unionByName(
+            _with_settled_families(crowded, within_blocks, settings)
+        )
         verified = within_blocks.union(verify(_with_other_blocks(blocked)))
 
     components = connected_components(verified.select("digest", "root")).toDF("digest", "component")
@@ -216,7 +222,9 @@ def _with_settled_families(crowded: DataFrame, within_blocks: DataFrame, setting
     return _in_blocks(marked.selectExpr("digest", "size", "band", "bucket", "family = largest AS is_settled"), settings)
 
 
-def _verified_tiles(signatures: DataFrame, contents: DataFrame, settings: JaccardSettings, meetings: DataFrame) -> DataFrame:
+def _verified_tiles(
+    signatures: DataFrame, contents: DataFrame, settings: JaccardSettings, meetings: DataFrame
+) -> DataFrame:
     """Check each text's ``block`` against the ``other`` blocks given for it: ``digest``, ``root``, ``links``."""
     members = meetings.selectExpr(
         "bucket", "least(block, other) AS low_block", "greatest(block, other) AS high_block", "digest", "block", "band"

@@ -46,7 +46,9 @@ class Recipe:
 
     def __post_init__(self) -> None:
         weights = [weight for level in self.levels for weight in (level.default_weight, *level.weights.values())]
-        if not self.levels or not all(0 <= value < float("inf") for value in (*weights, self.max_epochs, self.total_tokens or 0)):
+        if not self.levels or not all(
+            0 <= value < float("inf") for value in (*weights, self.max_epochs, self.total_tokens or 0)
+        ):
             raise SetupError("a recipe needs a level, and numbers that are finite and not negative")
 
 
@@ -98,7 +100,10 @@ def _names(recipe: Recipe) -> list[str]:
 
 def _leaf_and_size(recipe: Recipe, tokens: Column | None, text: str) -> list[Column]:
     size = count_words(text) if tokens is None else tokens
-    return [*(text_of(level.column).alias(name) for level, name in zip(recipe.levels, _names(recipe))), size.cast("long").alias("size")]
+    return [
+        *(text_of(level.column).alias(name) for level, name in zip(recipe.levels, _names(recipe))),
+        size.cast("long").alias("size"),
+    ]
 
 
 def _draw(recipe: Recipe, epoch: str) -> Column:

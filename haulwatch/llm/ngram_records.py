@@ -28,7 +28,9 @@ def occurrence_type(order: int) -> np.dtype:
     On its way through the tables it gets its word's training count, if the word is not a frequent one,
     and from the second order on its probability so far.
     """
-    return np.dtype([("gram", "u8", (order,)), ("count", "i8"), ("doc", "i8"), ("word_count", "i8"), ("probability", "f8")])
+    return np.dtype(
+        [("gram", "u8", (order,)), ("count", "i8"), ("doc", "i8"), ("word_count", "i8"), ("probability", "f8")]
+    )
 
 
 def entry_type(order: int) -> np.dtype:

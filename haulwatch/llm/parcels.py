@@ -74,7 +74,9 @@ class Records:
         return Records(dtype, (_gathered(parcels), read))
 
     def looked_up(
-        self, shard_of: Step, table: DataFrame, table_dtype: np.dtype, step: Callable[[np.ndarray, np.ndarray], np.ndarray]
+        self, shard_of: Step, table: DataFrame, table_dtype: np.dtype, step: Callable[
+            [np.ndarray, np.ndarray], np.ndarray
+        ]
     ) -> "Records":
         """Send records to their shard of ``table``, and apply ``step(entries, chunk)`` there.
 
@@ -94,14 +96,18 @@ class Records:
         requests = self.to_parcels(shard_of).withColumn("is_request", F.lit(True))
         return Records(dtype, (_gathered(requests.union(table.select("*", F.lit(False))), "is_request"), read))
 
-    def _through(self, change: Callable[[Iterable[np.ndarray]], Iterable[np.ndarray]], dtype: np.dtype | None = None) -> "Records":
+    def _through(
+        self, change: Callable[[Iterable[np.ndarray]], Iterable[np.ndarray]], dtype: np.dtype | None = None
+    ) -> "Records":
         sources = ((frame, partial(_changed, read, change)) for frame, read in self._sources)
         return Records(dtype or self.dtype, *sources)
 
 
 def _gathered(parcels: DataFrame, *order: str) -> DataFrame:
     partitions = shuffle_partitions(parcels.sparkSession)
-    return parcels.repartitionById(partitions, (F.col("shard") % partitions).cast("int")).sortWithinPartitions("shard", *order)
+    return parcels.repartitionById(
+        partitions, (F.col("shard") % partitions).cast("int")
+    ).sortWithinPartitions("shard", *order)
 
 
 def _changed(read: Reader, change: Callable, batches: Iterator[pa.RecordBatch]) -> Iterable[np.ndarray]:

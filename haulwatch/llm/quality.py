@@ -68,7 +68,9 @@ def fit_classifier(
     sample = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(
         sample_labels(labels, id_column, label, max_labelled), "id"
     )
-    measured = with_fields(sample, text_of("text"), lambda texts: (list(text_features(texts)),), "features array<double>")
+    measured = with_fields(
+        sample, text_of("text"), lambda texts: (list(text_features(texts)),), "features array<double>"
+    )
     rows = measured.groupBy("id", "label").agg(F.max("features").alias("features")).toArrow().sort_by("id")
     features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(FEATURES))
     is_good = rows["label"].to_numpy()
@@ -105,7 +107,9 @@ def shrink_toward_sites(scored: DataFrame) -> DataFrame:
     ``score`` is the row's own posterior. Where sites differ no more than by chance, it is ``text_score``.
     """
     rows = checkpoint(scored.withColumn("_row", F.monotonically_increasing_id()))
-    paths = checkpoint(rows.groupBy("host", "path").agg(F.expr("count(*) AS row_count"), F.expr("sum(text_score) AS _good")))
+    paths = checkpoint(
+        rows.groupBy("host", "path").agg(F.expr("count(*) AS row_count"), F.expr("sum(text_score) AS _good"))
+    )
     prior = _estimate_priors(rows, paths)
 
     def weighted(amount: str, documents: str) -> str:
@@ -113,7 +117,9 @@ def shrink_toward_sites(scored: DataFrame) -> DataFrame:
         return f"({amount}) / (({documents}) * {prior.between_paths}d + {prior.within_paths}d)"
 
     precision, evidence = weighted("row_count", "row_count"), weighted("_good", "row_count")
-    hosts = paths.groupBy("host").agg(F.expr(f"sum({precision}) AS _precision"), F.expr(f"sum({evidence}) AS _evidence"))
+    hosts = paths.groupBy("host").agg(
+        F.expr(f"sum({precision}) AS _precision"), F.expr(f"sum({evidence}) AS _evidence")
+    )
     sites = Lookup(hosts, ["host"]).join(paths, spread_by="path")
 
     others, from_others = weighted("row_count - 1", "row_count - 1"), weighted("_good - text_score", "row_count - 1")

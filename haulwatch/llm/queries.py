@@ -44,7 +44,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = "array_join(transform({}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)), ',')"
     return scanned.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter({plain}, secret -> secret.kind = '{kind}'))) AS n_{kind}" for kind in secret_scan.DETECTORS),
+        *(
+            f"bigint(size(filter({plain}, secret -> secret.kind = '{kind}'))) AS n_{kind}"
+            for kind in secret_scan.DETECTORS
+        ),
         f"sha2({listing.format(plain)}, 256) AS base_sha256",
         f"{listing.format('secrets')} AS spans",
     )

@@ -77,7 +77,9 @@ def fit_toxicity(
         if sample.select("label").distinct().count() < 2:
             return ToxicityModel()
         insults = _learn_insults(sample, max_terms)
-        evidence = match_clauses(sample, insults).selectExpr("id", "label", f"array({', '.join(_EVIDENCE)}) AS evidence")
+        evidence = match_clauses(sample, insults).selectExpr(
+            "id", "label", f"array({', '.join(_EVIDENCE)}) AS evidence"
+        )
         rows = evidence.toArrow().sort_by("id")
     features = rows["evidence"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     calibration = fit_logistic(features, rows["label"].to_numpy(), np.array(_DEFAULT_CALIBRATION), _RIDGE)

@@ -26,7 +26,9 @@ def finite_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 
     Floats stay floats, which halves what is shuffled and stored. Other numbers become doubles.
     """
-    kind = "array<float>" if vector_type(rows.select(F.col(vector).alias("vector"))) == "array<float>" else "array<double>"
+    kind = "array<float>" if vector_type(
+        rows.select(F.col(vector).alias("vector"))
+    ) == "array<float>" else "array<double>"
     vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"))
     return vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
 
@@ -57,7 +59,9 @@ def in_blocks(
 
     distinct = vectors.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dimensions", F.size("vector"))
     # One row per length that occurs, so no more rows than the longest vector has components.
-    lengths = vectors.groupBy(F.size("vector").alias("dimensions")).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    lengths = vectors.groupBy(F.size("vector").alias("dimensions")).agg(
+        F.ceil(F.count("*") / block_rows).alias("blocks")
+    )
     with releasing_shuffles(vectors.sparkSession):
         return checkpoint(
             distinct.join(F.broadcast(lengths), "dimensions")

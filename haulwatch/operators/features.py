@@ -87,7 +87,9 @@ def feature_moments(rows: DataFrame) -> DataFrame:
         f"row_count / {total or 1} AS mean",
         f"sqrt(double(row_count) * ({total}L - row_count)) / {total or 1} AS stdev",
     )
-    return protocols.union(overall.selectExpr(measures)).selectExpr("feature", f"{total}L AS row_count", "mean", "stdev")
+    return protocols.union(overall.selectExpr(measures)).selectExpr(
+        "feature", f"{total}L AS row_count", "mean", "stdev"
+    )
 
 
 def merged_moments(old: DataFrame, old_rows: int, new: DataFrame) -> DataFrame:

@@ -80,7 +80,9 @@ def random_starts(
         if not drawing:
             break
         drawn = tiles.draw([picking(run, _OVERSAMPLING * run[1] if step > 1 else 1, step) for run in drawing])
-        gained = {run: np.unique(np.vstack([candidates[run], new]), axis=0) for run, new in zip(drawing, drawn) if len(new)}
+        gained = {
+            run: np.unique(np.vstack([candidates[run], new]), axis=0) for run, new in zip(drawing, drawn) if len(new)
+        }
         candidates |= gained
         drawing = [run for run, known in gained.items() if step <= _DRAWING_PASSES or len(known) < run[1]]
 

@@ -89,7 +89,9 @@ def weigh_in_tiles(
         firsts = members_of(tiles).take(weight.cumsum() - weight)._replace(weight=weight)
         for run, candidates in runs[scope]:
             weights = candidate_weights(firsts, candidates)
-            yield pa.record_batch({"run": np.full(len(weights), run), "candidate": np.arange(len(weights)), "weight": weights})
+            yield pa.record_batch(
+                {"run": np.full(len(weights), run), "candidate": np.arange(len(weights)), "weight": weights}
+            )
 
 
 def choose(candidates: Points, as_centers: Centers, k: int, stream: int) -> list[int]:

@@ -144,7 +144,9 @@ class Tiles:
         )
         return ((all_keys[row.pop("scope")], row) for row in results.toArrow().to_pylist())
 
-    def _pass(self, tiles: DataFrame, kernel: Callable, runs: Sequence[tuple[Hashable, object]], schema: str) -> DataFrame:
+    def _pass(
+        self, tiles: DataFrame, kernel: Callable, runs: Sequence[tuple[Hashable, object]], schema: str
+    ) -> DataFrame:
         by_scope = defaultdict(list)
         for run, (key, argument) in enumerate(runs):
             by_scope[self._scopes[key]].append((run, argument))

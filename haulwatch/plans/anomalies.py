@@ -87,7 +87,9 @@ def search_index_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = (to_micros(time or EPOCH) for time in span)
     since, until = (from_micros(first + (last - first) // 3 * thirds).replace(microsecond=0) for thirds in (1, 2))
     for rows, start in ((log.where(F.col("inserted_time") < instant(until)), None), (log, since)):
-        delivery.deliver(delivery.addressed_documents(rows, model, since=start), requests, f"{output}/state", since=start)
+        delivery.deliver(
+            delivery.addressed_documents(rows, model, since=start), requests, f"{output}/state", since=start
+        )
     return delivery.summarize_requests(requests.read(spark))
 
 

@@ -82,13 +82,17 @@ class BulkFiles:
     def read(self, spark: SparkSession) -> DataFrame:
         """All actions so far: the name of their ``delivery``, ``verb``, ``index_name``, ``document_id``, ``body``."""
         if not Folder(spark, self.folder).exists(""):
-            return local_frame(spark, [], "delivery string, verb string, index_name string, document_id string, body string")
+            return local_frame(
+                spark, [], "delivery string, verb string, index_name string, document_id string, body string"
+            )
         requests = spark.read.text(self.folder, wholetext=True, recursiveFileLookup=True)
         action = F.explode(F.regexp_extract_all("value", F.lit(_ACTION_LINES), 0))
         heading = "from_json(split_part(action, '\\n', 1), 'map<string, struct<_index: string, _id: string>>')"
         return (
             requests.select(F.expr("split_part(_metadata.file_path, '/', -2) AS delivery"), action.alias("action"))
-            .selectExpr("delivery", f"explode({heading}) AS (verb, target)", "nullif(split_part(action, '\\n', 2), '') AS body")
+            .selectExpr(
+                "delivery", f"explode({heading}) AS (verb, target)", "nullif(split_part(action, '\\n', 2), '') AS body"
+            )
             .selectExpr("delivery", "verb", "target._index AS index_name", "target._id AS document_id", "body")
         )
 

@@ -117,7 +117,9 @@ class Version:
         if partition_by:
             # Gives each partition few files, yet splits a large one over many tasks.
             frame = frame.hint("rebalance", partition_by)
-        frame, written = observed(frame, F.count("*").alias("rows"), F.max(F.lit(0) if mark is None else mark).alias("mark"))
+        frame, written = observed(
+            frame, F.count("*").alias("rows"), F.max(F.lit(0) if mark is None else mark).alias("mark")
+        )
         frame.write.save(f"{self.path}/{name}", format, partitionBy=partition_by)
         return {"path": f"{_name(self.number)}/{name}", "version": self.number, **written.get}
 
@@ -137,8 +139,13 @@ class Version:
             return dataset["parts"]
         rows = [part["rows"] for part in unfilled]
         small = unfilled[next((index for index, own in enumerate(rows) if own <= sum(rows[index + 1 :])), -2) :]
-        folded = self._write_part(f"{name}-folded", previous._read_parts(name, small).hint("rebalance"), dataset["format"])
-        return [*(part for part in dataset["parts"] if part not in small), folded | {"mark": max(part["mark"] for part in small)}]
+        folded = self._write_part(
+            f"{name}-folded", previous._read_parts(name, small).hint("rebalance"), dataset["format"]
+        )
+        return [
+            *(part for part in dataset["parts"] if part not in small),
+            folded | {"mark": max(part["mark"] for part in small)},
+        ]
 
 
 class VersionedFolder:

@@ -95,7 +95,9 @@ class SwappingDetector(StreamJob):
         judged = self.result()
         if self._policy.history is not None:
             start = now - self._policy.history
-            judged = self._batches.current().read("verdicts", to_micros(start)).where(F.col("inserted_time") >= instant(start))
+            judged = self._batches.current().read("verdicts", to_micros(start)).where(
+                F.col("inserted_time") >= instant(start)
+            )
         model = train_model(judged.select("transfer_id", *DETECTION_COLUMNS), self._policy.settings)
         number = self._models.save(model, training_rows=model.training_rows)
         report("retrain", version=number, training_rows=model.training_rows)

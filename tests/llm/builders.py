@@ -19,7 +19,9 @@ def prose(seed, words, vocabulary=5_000):
 
 
 def documents(spark, texts):
-    return local_frame(spark, [(number, text, "en", "a", len(text or "")) for number, text in enumerate(texts)], DOCUMENT_SCHEMA)
+    return local_frame(
+        spark, [(number, text, "en", "a", len(text or "")) for number, text in enumerate(texts)], DOCUMENT_SCHEMA
+    )
 
 
 def embeddings(spark, rows):

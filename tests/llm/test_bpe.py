@@ -48,11 +48,16 @@ def test_every_character_of_the_first_planes_is_encoded_as_the_library_does(spar
     texts = [" ".join(f"a{letter}̣!" for letter in letters[at : at + 64]) for at in range(0, len(letters), 64)]
     encoded = bpe.encode(documents(spark, texts), standard_tokenizer()).toArrow().sort_by("doc_id")
     expected = [ids for ids, _ in by_the_library(TOKENIZER_FILE, texts)]
-    assert [hex(ord(text[1])) for text, one, other in zip(texts, encoded["token_ids"].to_pylist(), expected) if one != other] == []
+    assert [
+        hex(ord(text[1])) for text, one, other in zip(texts, encoded["token_ids"].to_pylist(), expected) if one != other
+    ] == []
 
 
 @settings(deadline=None)
-@given(st.text("abc", min_size=1, max_size=30), st.permutations(["a a", "a b", "b c", "ab c", "aa a", "a bc", "aa aa", "c a"]))
+@given(
+    st.text("abc", min_size=1, max_size=30),
+    st.permutations(["a a", "a b", "b c", "ab c", "aa a", "a bc", "aa aa", "c a"]),
+)
 def test_the_queue_merges_like_a_search_for_the_best_pair(word, pairs):
     ids = {token: number for number, token in enumerate(["a", "b", "c", *(pair.replace(" ", "") for pair in pairs)])}
     merges = {tuple(map(ids.get, pair.split())): (rank, ids[pair.replace(" ", "")]) for rank, pair in enumerate(pairs)}
@@ -89,7 +94,11 @@ def test_a_file_that_would_give_other_ids_is_refused(tmp_path):
 def test_the_query_digests_the_ids_and_the_decoded_text(spark, small_corpus):
     docs = small_corpus.table("documents").collect()
     expected = [
-        (doc.doc_id, len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), decoded)))
+        (
+            doc.doc_id,
+            len(ids),
+            *(hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), decoded)),
+        )
         for doc, (ids, decoded) in zip(docs, by_the_library(TOKENIZER_FILE, [doc.text for doc in docs]))
     ]
     assert sorted(rows_of(queries.document_tokens(spark, small_corpus.path))) == sorted(expected)

@@ -12,7 +12,12 @@ from haulwatch.session import local_frame
 from tests.llm.builders import rows_of, with_clashing_columns
 
 # All turns here are made up for the tests.
-TALK = [Turn("user", "a"), Turn("assistant", "<think>hm</think>user: a"), Turn("user", ""), Turn("assistant", "<think>so</think>b")]
+TALK = [
+    Turn("user", "a"),
+    Turn("assistant", "<think>hm</think>user: a"),
+    Turn("user", ""),
+    Turn("assistant", "<think>so</think>b"),
+]
 hostile_texts = st.lists(st.sampled_from([*CONTROL_STRINGS, *"\\ \n[]<>/ab🙂", "INST", "s"])).map("".join)
 hostile_turns = st.builds(Turn, st.sampled_from(["system", "user", "assistant"]) | hostile_texts, hostile_texts)
 
@@ -65,12 +70,16 @@ def test_turns_that_a_template_drops_have_empty_spans():
 @pytest.mark.parametrize("numbered", [False, True])
 def test_a_long_conversation_is_cut_into_parts_that_continue_only_if_the_template_allows(spark, numbered):
     def template(turns):
-        return "BEGIN" + "".join(f"|{number if numbered else ''}{turn.role}:{turn.text}" for number, turn in enumerate(turns))
+        return "BEGIN" + "".join(
+            f"|{number if numbered else ''}{turn.role}:{turn.text}" for number, turn in enumerate(turns)
+        )
 
     turns = [Turn(("user", "assistant")[number % 2], f"t{number}") for number in range(20)]
     frame = turns_frame(spark, [(1, number * 10, *turn) for number, turn in enumerate(turns)])
     parts = format_conversations(frame, template, part_turns=8).orderBy("part").collect()
-    assert [(part.part, part.parts, part.continues) for part in parts] == [(0, 3, False), (1, 3, not numbered), (2, 3, not numbered)]
+    assert [
+        (part.part, part.parts, part.continues) for part in parts
+    ] == [(0, 3, False), (1, 3, not numbered), (2, 3, not numbered)]
     whole = "".join(template(turns[at : at + 8]) for at in (0, 8, 16)) if numbered else template(turns)
     assert "".join(part.formatted for part in parts) == whole
     masked = [part.formatted[span.text_start : span.text_end] for part in parts for span in part.spans if span.in_loss]

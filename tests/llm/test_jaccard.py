@@ -20,7 +20,9 @@ def by_brute_force(texts):
         words = text.lower().split()
         sets[key] = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
     partners = {
-        key: [other for other in sets if other != key and 9 * len(own & sets[other]) >= 4 * (len(own) + len(sets[other]))]
+        key: [
+            other for other in sets if other != key and 9 * len(own & sets[other]) >= 4 * (len(own) + len(sets[other]))
+        ]
         for key, own in sets.items()
     }
     classes = {}
@@ -88,7 +90,9 @@ def test_one_document_of_each_class_stays(spark):
 
 
 def test_deduplication_skips_most_pairs_of_a_crowded_bucket_and_finds_the_same_classes(spark, monkeypatch):
-    texts, verify = families() + [edited(prose(1, 120), seed, 1) for seed in range(100, 300)], Mock(wraps=jaccard._verified_tiles)
+    texts, verify = families() + [
+        edited(prose(1, 120), seed, 1) for seed in range(100, 300)
+    ], Mock(wraps=jaccard._verified_tiles)
     monkeypatch.setattr(jaccard, "_verified_tiles", verify)
     kept = drop_near_duplicates(documents(spark, texts), JaccardSettings(block_texts=16))
     assert {key for (key,) in rows_of(kept, "doc_id")} == {row[1] for row in by_brute_force(dict(enumerate(texts)))}
@@ -113,7 +117,9 @@ def test_odd_rows(odd_docs):
 
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(40), 40)
-    edges = local_frame(spark, [*zip(path, path[1:]), *((900, spoke) for spoke in range(100, 400)), (77, 77)], "a long, b long")
+    edges = local_frame(
+        spark, [*zip(path, path[1:]), *((900, spoke) for spoke in range(100, 400)), (77, 77)], "a long, b long"
+    )
     expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in (*range(101, 400), 900)]
     assert sorted(rows_of(connected_components(edges))) == expected
 

@@ -27,7 +27,9 @@ class Textbook:
             for start in range(order):
                 self.followers[context[start:]][word] += 1
         self.discounts = [
-            good_turing_discounts(Counter(n for context, seen in self.followers.items() if len(context) == length for n in seen.values()))
+            good_turing_discounts(
+                Counter(n for context, seen in self.followers.items() if len(context) == length for n in seen.values())
+            )
             for length in range(order)
         ]
 
@@ -54,7 +56,9 @@ class Textbook:
 def test_good_turing_discounts_by_hand():
     # With 6 n6 / n1 = 0.12, a count of 1 keeps (2 * 300 / 1000 - 0.12) / 0.88.
     discounts = good_turing_discounts({1: 1000, 2: 300, 3: 150, 4: 120, 5: 40, 6: 20})
-    assert discounts[1:] == pytest.approx([0.48 / 0.88, 0.63 / 0.88, 2.5 / 3, (200 / 480 - 0.12) / 0.88, 0.48 / 0.88, 1])
+    assert discounts[1:] == pytest.approx(
+        [0.48 / 0.88, 0.63 / 0.88, 2.5 / 3, (200 / 480 - 0.12) / 0.88, 0.48 / 0.88, 1]
+    )
     assert good_turing_discounts({})[1:3] == pytest.approx([0.5, 0.75])
 
 
@@ -63,7 +67,9 @@ def test_scores_equal_the_textbook_recursion_however_the_tables_are_spread(spark
     texts = [f"Hot pair {prose(seed, 60, 400)} hot PAIR" for seed in range(90)] + ["", "solo"]
     KatzModel.fit(documents(spark, texts[20:]), settings, folder)
     scored = KatzModel.load(spark, folder).score(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.score for row in scored] == pytest.approx(list(map(Textbook(texts[20:], settings.order).score, texts)), abs=1e-7)
+    assert [row.score for row in scored] == pytest.approx(
+        list(map(Textbook(texts[20:], settings.order).score, texts)), abs=1e-7
+    )
 
 
 def test_the_probabilities_after_every_context_sum_to_one():
@@ -99,5 +105,7 @@ def test_the_query_states_the_add_one_baseline_and_beats_it_on_held_out_texts(sp
     for row in result:
         seen = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(seen), sum(map(bool, seen)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in seen), rel=1e-10)
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (total + len(counts) + 1)) for n in seen), rel=1e-10
+        )
     assert sum(row.score - row.base_score for row in result if row.held_out) > 0

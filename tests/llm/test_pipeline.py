@@ -23,10 +23,14 @@ def unlabelled(spark, tmp_path_factory):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, unlabelled):
     # The insult and the password are made up for the test.
-    texts = [f"{prose(1, 200)}. You idiot", prose(1, 200), prose(1, 199), f"{prose(2, 50)} password=madeUp42", prose(3, 9)]
+    texts = [
+        f"{prose(1, 200)}. You idiot", prose(1, 200), prose(1, 199), f"{prose(2, 50)} password=madeUp42", prose(3, 9)
+    ]
     docs = documents(spark, texts)
     outputs = outputs_of(spark, docs, unlabelled)
-    assert [[key for (key,) in rows_of(output, "doc_id")] for output in outputs.values()] == [[1, 2, 3, 4]] + [[1, 3, 4]] * 4
+    assert [
+        [key for (key,) in rows_of(output, "doc_id")] for output in outputs.values()
+    ] == [[1, 2, 3, 4]] + [[1, 3, 4]] * 4
     assert all(output.dtypes == docs.dtypes for output in list(outputs.values())[:-1])
     redacted = f"{prose(2, 50)} password=[SECRET]"
     assert rows_of(outputs["mixing"], "doc_id", "text", "n_chars") == [
@@ -51,5 +55,8 @@ def test_a_run_leaves_no_toxic_document_and_no_copy(spark, small_corpus):
 
 def test_redaction_leaves_no_secret_in_the_sample(spark, corpus):
     docs = corpus.table("documents")
-    before, after = (scan_secrets(each).where("size(secrets) > 0").count() for each in (docs, corpus_pipeline.redact_secrets(spark, docs, corpus.path)))
+    before, after = (
+        scan_secrets(each).where("size(secrets) > 0").count()
+        for each in (docs, corpus_pipeline.redact_secrets(spark, docs, corpus.path))
+    )
     assert before > 0 == after

@@ -12,7 +12,11 @@ from tests.llm.builders import rows_of
 
 
 def shrunk(spark, rows):
-    frame = local_frame(spark, [(number, *row) for number, row in enumerate(rows)], "id long, host string, path string, text_score double")
+    frame = local_frame(
+        spark,
+        [(number, *row) for number, row in enumerate(rows)],
+        "id long, host string, path string, text_score double",
+    )
     return shrink_toward_sites(frame).orderBy("id").collect()
 
 
@@ -35,18 +39,30 @@ def test_posteriors_of_a_balanced_design_equal_the_best_linear_prediction(spark)
     shared = of_hosts * np.equal.outer(hosts, hosts) + of_paths * np.equal.outer(paths, paths)
     for row in shrunk(spark, zip(map(str, hosts), map(str, paths), scores.tolist())):
         others = np.arange(8) != row.id
-        prior = 0.5 + shared[row.id, others] @ np.linalg.solve(shared[others][:, others] + within * np.eye(7), scores[others] - 0.5)
+        prior = 0.5 + shared[row.id, others] @ np.linalg.solve(
+            shared[others][:, others] + within * np.eye(7), scores[others] - 0.5
+        )
         assert row.path_score == pytest.approx(prior)
-        assert row.score == pytest.approx(prior * row.text_score / (prior * row.text_score + (1 - prior) * (1 - row.text_score)))
+        assert row.score == pytest.approx(
+            prior * row.text_score / (prior * row.text_score + (1 - prior) * (1 - row.text_score))
+        )
 
 
 def test_a_doubtful_text_follows_its_site_as_far_as_the_site_has_a_record(spark, without_broadcasts):
     chance = random.Random(0)
-    records = {("good", "news"): (0.95, 600), ("good", "ads"): (0.1, 60), ("spam", "a"): (0.05, 99), ("spam", "b"): (0.05, 99)}
+    records = {
+        ("good", "news"): (0.95, 600), ("good", "ads"): (0.1, 60), ("spam", "a"): (0.05, 99), ("spam", "b"): (0.05, 99)
+    }
     records |= {(f"host{host}", path): (0.95, 30) for host in range(6) for path in "ab"} | {("sparse", "a"): (0.0, 1)}
-    rows = [(*site, 0.98 if chance.random() < rate else 0.02) for site, (rate, count) in records.items() for _ in range(count)]
+    rows = [
+        (*site, 0.98 if chance.random() < rate else 0.02)
+        for site, (rate, count) in records.items()
+        for _ in range(count)
+    ]
     probes = [("good", "news"), ("unseen", "a"), ("sparse", "a"), ("spam", "a"), ("good", "ads"), ("spam", "unseen")]
-    news, unseen, sparse, spam, ads, new_path = (row.score for row in shrunk(spark, [(*site, 0.5) for site in probes] + rows)[:6])
+    news, unseen, sparse, spam, ads, new_path = (
+        row.score for row in shrunk(spark, [(*site, 0.5) for site in probes] + rows)[:6]
+    )
     assert news > 0.7 and unseen == pytest.approx(0.5) and spam < sparse < 0.5 and ads < 0.2 and spam < new_path < 0.5
 
 
@@ -56,7 +72,11 @@ def test_sites_that_differ_only_by_chance_change_nothing(spark):
 
 
 def test_hosts_and_sections_of_urls(spark):
-    urls = local_frame(spark, [("https://WWW.Example.org:8/en/7?x=/y/",), ("http://example.org/7",), ("no url",), (None,)], "url string")
+    urls = local_frame(
+        spark,
+        [("https://WWW.Example.org:8/en/7?x=/y/",), ("http://example.org/7",), ("no url",), (None,)],
+        "url string",
+    )
     assert list(map(tuple, urls.select(host_of("url"), section_of("url")).collect())) == [
         ("example.org", "en"), ("example.org", ""), (None, None), (None, None),
     ]
@@ -80,7 +100,9 @@ def test_the_query_is_accurate_on_labels_that_it_never_saw(spark, corpus):
 
 
 def test_every_page_is_scored_under_its_own_host(spark, corpus):
-    urls, scored = dict(rows_of(corpus.table("pages"), "page_id", "url")), queries.page_quality(spark, corpus.path).collect()
+    urls, scored = dict(
+        rows_of(corpus.table("pages"), "page_id", "url")
+    ), queries.page_quality(spark, corpus.path).collect()
     assert sorted(row.page_id for row in scored) == sorted(urls)
     assert all(f"{row.host}/{row.path}" in urls[row.page_id].lower() for row in scored)
     assert 0.5 < np.mean([row.score >= 0.5 for row in scored]) < 1

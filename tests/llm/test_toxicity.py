@@ -18,7 +18,9 @@ MATCHER = ClauseMatcher({"idiot": 0.8, "dimw*": 0.5})
 def test_composition_feeds_outputs_on_and_sums_the_products_of_all_paths():
     either = Transducer(0, lambda state, symbol: [Arc("x", 0, 0.5), Arc("y", 0, 0.25)])
     ends_in_y = Transducer(False, lambda state, symbol: [Arc(symbol, symbol == "y", 2.0)], float)
-    assert tabulate(compose(either, ends_in_y), "a").total_weight([[("a", 1.0)], [("a", 0.1)]]) == pytest.approx(1.5 * 0.05)
+    assert tabulate(
+        compose(either, ends_in_y), "a"
+    ).total_weight([[("a", 1.0)], [("a", 0.1)]]) == pytest.approx(1.5 * 0.05)
 
 
 @pytest.mark.parametrize(

@@ -30,7 +30,9 @@ def test_the_nearest_neighbour_query_has_high_recall_and_exact_distances(spark,
     true = ranked(vectors, sorted(key for key in vectors if key % 100 == 0), 10, math.dist)
     assert [row[:2] for row in found] == [row[:2] for row in true]
     assert len({row[::2] for row in found} & {row[::2] for row in true}) >= 0.95 * len(true)
-    assert [row[3] for row in found] == pytest.approx([math.dist(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-12)
+    assert [row[3] for row in found] == pytest.approx(
+        [math.dist(vectors[row[0]], vectors[row[2]]) for row in found], rel=1e-12
+    )
 
 
 def test_shards_of_a_stored_index_merge_into_high_recall_around_a_dense_cluster(spark, folder):
@@ -42,7 +44,9 @@ def test_shards_of_a_stored_index_merge_into_high_recall_around_a_dense_cluster(
     index = spark.read.parquet(folder)
     assert sorted(each for (ids,) in rows_of(index, "ids") for each in ids) == list(vectors) and index.count() == 3
 
-    found = rows_of(hnsw.nearest_neighbours(index, rows.where("vec_id % 50 = 0"), 10, block_rows=25), "query_id", "vec_id")
+    found = rows_of(
+        hnsw.nearest_neighbours(index, rows.where("vec_id % 50 = 0"), 10, block_rows=25), "query_id", "vec_id"
+    )
     true = {row[::2] for row in ranked(vectors, range(0, 3_000, 50), 10, math.dist)}
     assert len(found) == len(true) and len(true.intersection(found)) >= 0.95 * len(true)
 
@@ -61,10 +65,14 @@ def test_the_graph_has_shrinking_layers_whose_links_stay_inside_them():
 
 def test_nearest_neighbours_of_odd_rows(spark):
     copies = [(number, [3.0, 4.0]) for number in range(10, 80)]
-    rows = embeddings(spark, [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 0.0]), (3, [1.0]), (4, [3.0]), (5, []), *copies, *UNUSABLE])
+    rows = embeddings(
+        spark, [(1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [0.0, 0.0]), (3, [1.0]), (4, [3.0]), (5, []), *copies, *UNUSABLE]
+    )
     index = hnsw.build_index(rows)
     found = hnsw.nearest_neighbours(index, rows.where("vec_id NOT BETWEEN 11 AND 79"), 2)
-    assert sorted(rows_of(found)) == [(1, 1, 10, 4), (1, 2, 11, 4), (3, 1, 4, 2), (4, 1, 3, 2), (10, 1, 11, 0), (10, 2, 12, 0)]
+    assert sorted(rows_of(found)) == [
+        (1, 1, 10, 4), (1, 2, 11, 4), (3, 1, 4, 2), (4, 1, 3, 2), (10, 1, 11, 0), (10, 2, 12, 0)
+    ]
     assert hnsw.nearest_neighbours(hnsw.build_index(rows.limit(0)), rows, 2).isEmpty()
     assert hnsw.nearest_neighbours(index, rows.limit(0), 2).isEmpty()
 
@@ -91,11 +99,15 @@ def test_inner_products_are_exact_across_shards_with_ties_and_extreme_values(spa
     vectors |= {85: [8e6, -8e6], 86: [-8e6, 8e6], 87: [7.9e6, -8e6], 88: [0.0, 0.0]}
     rows = embeddings(spark, [*vectors.items(), (7, vectors[7]), (89, [1e300, 1.0]), (94, []), *UNUSABLE])
     found = bit_sliced.top_inner_products(bit_sliced.build_index(rows, shard_rows=30), rows, 5, block_rows=40)
-    true = ranked(vectors, vectors, 5, lambda *pair: -sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(*pair)))
+    true = ranked(
+        vectors, vectors, 5, lambda *pair: -sum(math.floor(256 * x) * math.floor(256 * y) for x, y in zip(*pair))
+    )
     assert sorted(rows_of(found)) == [(*row[:3], -row[3]) for row in true]
 
 
 def test_inner_products_with_fewer_rows_than_asked_for(spark):
     rows = embeddings(spark, [(1, [1.0]), (2, [-0.5]), (3, [1.0, 1.0])])
-    assert rows_of(bit_sliced.top_inner_products(bit_sliced.build_index(rows), rows, 5)) == [(1, 1, 2, -32_768), (2, 1, 1, -32_768)]
+    assert rows_of(
+        bit_sliced.top_inner_products(bit_sliced.build_index(rows), rows, 5)
+    ) == [(1, 1, 2, -32_768), (2, 1, 1, -32_768)]
     assert bit_sliced.top_inner_products(bit_sliced.build_index(rows.limit(0)), rows.limit(0), 5).isEmpty()

@@ -17,7 +17,9 @@ TWO_CENTERS = plane_model(cluster(1, 0.0, 0.0, 5.0), cluster(2, 0.0, 100.0, 30.0
 @pytest.fixture
 def scattered(spark):
     """At distances of 5, 13, 5 and 50, the last midway between the centers; and one unknown protocol."""
-    points = [transfer(file_size=size, transfer_time=time) for size, time in ((3, 4.0), (5, 112.0), (3, 4.0), (0, 50.0))]
+    points = [
+        transfer(file_size=size, transfer_time=time) for size, time in ((3, 4.0), (5, 112.0), (3, 4.0), (0, 50.0))
+    ]
     return scorable(log_of(spark, *points, transfer(protocol="new", file_size=999)))
 
 
@@ -44,7 +46,9 @@ def test_unreadable_measures_become_a_marked_zero(spark):
 
 def test_the_farthest_transfers_break_ties_by_id_and_ignore_thresholds(scattered):
     first = alerts.farthest(scattered, TWO_CENTERS, places=3)
-    assert_same_rows(first, [(1, 4, 1, 50.0, "FTP", 0, 50.0), (2, 2, 2, 13.0, "FTP", 5, 112.0), (3, 1, 1, 5.0, "FTP", 3, 4.0)])
+    assert_same_rows(
+        first, [(1, 4, 1, 50.0, "FTP", 0, 50.0), (2, 2, 2, 13.0, "FTP", 5, 112.0), (3, 1, 1, 5.0, "FTP", 3, 4.0)]
+    )
 
 
 def test_the_cost_squares_distances_and_the_mean_does_not(scattered):
@@ -53,7 +57,9 @@ def test_the_cost_squares_distances_and_the_mean_does_not(scattered):
 
 
 def test_equal_distances_take_separate_places_at_both_ends(spark):
-    distances = local_frame(spark, [(1, 2.0), (1, 9.0), (1, 9.0), (1, 1.0), (7, 4.0)], "cluster_id long, distance double")
+    distances = local_frame(
+        spark, [(1, 2.0), (1, 9.0), (1, 9.0), (1, 1.0), (7, 4.0)], "cluster_id long, distance double"
+    )
     assert_same_rows(
         thresholds.distance_extremes(distances, places=2),
         [
@@ -69,7 +75,9 @@ def test_equal_distances_take_separate_places_at_both_ends(spark):
 
 def test_only_rows_equal_in_all_but_their_id_are_repeats(spark):
     same, running = transfer(1, file_size=7), transfer(1, file_size=7, transfer_time=None)
-    log = log_of(spark, transfer(1.000001, file_size=7), same, running, same, same, running, same | {"direction": "receive"})
+    log = log_of(
+        spark, transfer(1.000001, file_size=7), same, running, same, same, running, same | {"direction": "receive"}
+    )
     repeats = rollups.repeated_transfers(log).select("first_transfer_id", "row_count", "extra_bytes")
     assert_same_rows(repeats, [(2, 3, 14), (3, 2, 7)])
 
@@ -110,7 +118,10 @@ def test_the_daily_report_follows_local_dates_through_a_repeated_hour(spark):
     sent = {(26, 21): (1, None), (26, 22): (7, 1.0), (27, 0): (4, 2.0), (27, 1): (4, 3.0), (27, 9): (8, None)}
     log = log_of(
         spark,
-        *(transfer(inserted_time=datetime(2024, 10, *when, 30), file_size=size, transfer_time=time) for when, (size, time) in sent.items()),
+        *(
+            transfer(inserted_time=datetime(2024, 10, *when, 30), file_size=size, transfer_time=time)
+            for when, (size, time) in sent.items()
+        ),
     )
     assert_same_rows(
         rollups.daily_report(log, "Europe/Paris"),

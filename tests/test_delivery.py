@@ -69,7 +69,9 @@ def test_a_run_since_some_time_leaves_earlier_documents_alone(spark, folder, doc
 
 
 def test_polls_send_only_new_alerts_and_lose_none_to_a_refusal_or_a_stop(spark, folder, stopping_at_commit):
-    log, requests = log_of(spark, *(transfer(second, transfer_time=9.0) for second in range(3))), BulkFiles(f"{folder}/sent")
+    log, requests = log_of(
+        spark, *(transfer(second, transfer_time=9.0) for second in range(3))
+    ), BulkFiles(f"{folder}/sent")
 
     def poll(destination, end):
         alerting = Alerting(AlertSink(destination, settings=HASTY))
@@ -82,7 +84,9 @@ def test_polls_send_only_new_alerts_and_lose_none_to_a_refusal_or_a_stop(spark,
         poll(requests, 2)
     poll(requests, 3)
     poll(requests, 4)
-    assert [row["count"] for row in requests.read(spark).groupBy("delivery").count().orderBy("delivery").collect()] == [1, 1, 2]
+    assert [
+        row["count"] for row in requests.read(spark).groupBy("delivery").count().orderBy("delivery").collect()
+    ] == [1, 1, 2]
     assert sorted(json.loads(body)["transfer_id"] for body in apply_requests({}, requests.folder).values()) == [1, 2, 3]
 
 

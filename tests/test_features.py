@@ -51,7 +51,9 @@ def test_moments_have_no_limit_on_protocols_and_models_have_the_stated_one(spark
 
     moments = feature_moments(one_row_each(MAX_PROTOCOLS + 25_000))
     merged = merged_moments(moments, MAX_PROTOCOLS + 25_000, moments)
-    assert_same_rows(merged.groupBy("row_count", "mean").count(), [(250_000, 8e-6, 125_000), (250_000, 0.5, 1), (250_000, 1.0, 1)])
+    assert_same_rows(
+        merged.groupBy("row_count", "mean").count(), [(250_000, 8e-6, 125_000), (250_000, 0.5, 1), (250_000, 1.0, 1)]
+    )
     assert len(Slots({None: fit_scaler(one_row_each(MAX_PROTOCOLS))}).pairs) == MAX_PROTOCOLS
     with pytest.raises(ModelError):
         Slots({None: fit_scaler(one_row_each(MAX_PROTOCOLS + 1))})

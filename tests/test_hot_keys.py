@@ -70,7 +70,9 @@ def test_a_query_thins_the_burst_and_still_matches_its_statement(spark, bursting
     ],
 )
 def test_a_job_thins_the_burst_without_reading_the_log_more_often(spark, bursting, folder, monkeypatch, job, scans):
-    data, rows_read, stretches = DataFolder(spark, bursting), spark.sparkContext.accumulator(0), Mock(wraps=percentiles._stretches)
+    data, rows_read, stretches = DataFolder(spark, bursting), spark.sparkContext.accumulator(0), Mock(
+        wraps=percentiles._stretches
+    )
     monkeypatch.setattr(percentiles, "_stretches", stretches)
 
     def counted(batches):

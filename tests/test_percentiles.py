@@ -130,7 +130,9 @@ def largest_sort(monkeypatch):
 def test_a_large_group_in_a_tiny_file_is_thinned(spark, folder, largest_sort):
     spark.range(2_000_000).selectExpr("0 AS key", "double(id DIV 200000) AS value").write.parquet(folder)
     assert sum(file.stat().st_size for file in Path(folder).iterdir()) < 50_000
-    assert_same_rows(ranked_percentiles(spark.read.parquet(folder), ["key"], "value", RANKED), [(0, 2_000_000, 5.0, 9.0, 9.0)])
+    assert_same_rows(
+        ranked_percentiles(spark.read.parquet(folder), ["key"], "value", RANKED), [(0, 2_000_000, 5.0, 9.0, 9.0)]
+    )
     assert largest_sort() < 20
 
 

@@ -64,7 +64,9 @@ def test_the_files_that_a_poll_opens_do_not_grow_with_the_polls_before_it(spark,
     monkeypatch.setattr(versions, "_MAX_OPEN_PARTS", 3)
     log, calls, per_poll = log_of(spark, *(transfer(second, transfer_time=9.0) for second in range(10))), [], []
     for name in ("exists", "glob", "read_text"):
-        monkeypatch.setattr(Folder, name, lambda self, path, real=getattr(Folder, name): calls.append(path) or real(self, path))
+        monkeypatch.setattr(
+            Folder, name, lambda self, path, real=getattr(Folder, name): calls.append(path) or real(self, path)
+        )
     for end in range(1, 11):
         calls.clear()
         polled = LogPoller(spark, FIVE_SECOND_MODEL, folder, lookback=86_400).poll(log, at(end))

@@ -20,7 +20,9 @@ def transfers(spark):
 
 def test_long_text_and_arrays_count_towards_the_broadcast_limit(spark):
     payloads = ("'x'", "repeat('x', 2000000)", "array_repeat(id, 200000)")
-    assert [Lookup(spark.range(10).selectExpr("id", f"{each} AS value"), ["id"]).is_small for each in payloads] == [True, False, False]
+    assert [
+        Lookup(spark.range(10).selectExpr("id", f"{each} AS value"), ["id"]).is_small for each in payloads
+    ] == [True, False, False]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

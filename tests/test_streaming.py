@@ -126,7 +126,13 @@ def test_a_transfer_alerts_once_for_its_first_flagged_version(spark, folder, run
     requests = BulkFiles(f"{folder}/sent")
 
     def arrive(*versions):
-        feed = feed_of(spark, *(transfer(second, change_id=change, transfer_id=key, transfer_time=time) for second, change, key, time in versions))
+        feed = feed_of(
+            spark,
+            *(
+                transfer(second, change_id=change, transfer_id=key, transfer_time=time)
+                for second, change, key, time in versions
+            ),
+        )
         return run(LiveAlerts(spark, folder, FIVE_SECOND_MODEL, Alerting(AlertSink(requests))), feed)
 
     arrive((2, 1, 1, 8.0), (1, 2, 1, 9.0), (1, 3, 2, 1.0))
@@ -140,7 +146,9 @@ def test_a_transfer_alerts_once_for_its_first_flagged_version(spark, folder, run
 
 def test_a_running_stream_raises_each_overdue_transfer_once(spark, folder, run, stopping_at_commit):
     def arrive(*versions):
-        feed = feed_of(spark, *(transfer(second, transfer_id=key, transfer_time=time) for second, key, time in versions))
+        feed = feed_of(
+            spark, *(transfer(second, transfer_id=key, transfer_time=time) for second, key, time in versions)
+        )
         run(UnfinishedTransfers(spark, folder), feed)
         return VersionedFolder(spark, f"{folder}/alerts").current().read("alerts").select("transfer_id", "alert_kind")
 
@@ -154,7 +162,9 @@ def test_a_running_stream_raises_each_overdue_transfer_once(spark, folder, run,
 def test_retraining_uses_all_rows_unless_it_is_given_a_window(spark, folder, run, history, trained_on):
     store = ModelStore(spark, f"{folder}/models")
     store.save(FIVE_SECOND_MODEL)
-    detector = SwappingDetector(spark, folder, f"{folder}/models", RetrainingPolicy(3, history, KMeansSettings(k=1, starts=1)))
+    detector = SwappingDetector(
+        spark, folder, f"{folder}/models", RetrainingPolicy(3, history, KMeansSettings(k=1, starts=1))
+    )
     run(detector, log_of(spark, transfer(-30 * 86_400), transfer(), transfer()))
     run(detector, log_of(spark, transfer(transfer_id=4)))
     assert store.load().training_rows == trained_on

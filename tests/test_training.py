@@ -111,7 +111,9 @@ def test_sampling_draws_a_tenth_but_about_a_hundred_rows_of_each_protocol(spark)
 
 def test_a_race_draws_rows_in_proportion_to_their_squared_distance():
     points = tile_math.Points(np.zeros(3, int), np.array([0.0, 1.0, 3.0]), np.zeros(3), np.ones(3))
-    origin, streams = tile_math.Centers(np.zeros((1, 1)), np.zeros(1), np.zeros(1)), np.random.default_rng(0).integers(0, 2**63, 3_000)
+    origin, streams = tile_math.Centers(
+        np.zeros((1, 1)), np.zeros(1), np.zeros(1)
+    ), np.random.default_rng(0).integers(0, 2**63, 3_000)
     winners = [seeding.race(points, np.arange(3), seeding.Race(origin, 1, int(stream)))[0, 2] for stream in streams]
     assert [winners.count(size) / 3_000 for size in (0, 1, 3)] == pytest.approx([0, 0.1, 0.9], abs=0.02)
 
