@@ -20,6 +20,7 @@ import json
 import math
 from dataclasses import dataclass, field
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -170,9 +171,8 @@ class KatzModel:
         ids = F.coalesce(F.col(id_column).cast("long"), F.lit(_NULL_ID))
         scored = self._evaluated(docs.select(ids.alias("doc"), text_of(text).alias("text")), len(self._levels))
         partitions = shuffle_partitions(self.spark)
-        sums = scored.map(
-            partial(_doc_sums, self._unigrams, self.tokens + self.distinct_words + 1), ngrams.SUMS
-        ).reduced(
+        doc_sums = partial(_doc_sums, self._unigrams, self.tokens + self.distinct_words + 1)
+        sums = scored.map(doc_sums, ngrams.SUMS).reduced(
             lambda each: sequence_hashes([each["doc"].astype(np.uint64)], len(each)) % np.uint64(partitions),
             ngrams.sum_by_doc,
         )
@@ -209,9 +209,7 @@ class KatzModel:
         shards = max(shuffle_partitions(self.spark), math.ceil(self.tokens / settings.shard_tokens))
         if order == 1:
             layout = _Layout(order, shards, sequence_hashes([], 1))
-            found, lower = Records(
-                ngrams.occurrence_type(1), (texts, ngrams.word_counts)
-            ), lambda each: each["probability"]
+            found, lower = Records(ngrams.occurrence_type(1), (texts, ngrams.word_counts)), itemgetter("probability")
         else:
             layout = _Layout(order, shards, self._hot_contexts(hot_count))
             found, lower = self._evaluated(texts, order), self._unigrams.probability_so_far
@@ -245,9 +243,8 @@ class KatzModel:
         summary = json.loads(Folder(self.spark, self.folder).read_text(f"order-{order}/{_SUMMARY}"))
         layout = _Layout(order, summary["shards"], np.array(summary["spread_contexts"], np.uint64))
         figures = (np.array(summary[name]) for name in ("discounts", "spread_totals", "spread_backoffs"))
-        frequent = _frequent_entries(
-            Records.in_parcels(self._table(order), ngrams.entry_type(order)), summary["frequent_from"]
-        )
+        entries = Records.in_parcels(self._table(order), ngrams.entry_type(order))
+        frequent = _frequent_entries(entries, summary["frequent_from"])
         self._levels.append(level := _Level(layout, *figures, frequent))
         if order == 1:
             self.tokens, self.distinct_words = summary["tokens"], summary["ngrams"]
@@ -285,9 +282,8 @@ def _count_histogram(counts: Records) -> tuple[dict[int, int], int]:
         dropped = np.maximum(np.frexp(values)[1] - 4, 0)
         return {"count": values >> dropped << dropped, "ngrams": times, "tokens": values * times}
 
-    rows = counts.to_frame(
-        tally, "count long, ngrams long, tokens long"
-    ).groupBy("count").sum("ngrams", "tokens").collect()
+    tallies = counts.to_frame(tally, "count long, ngrams long, tokens long")
+    rows = tallies.groupBy("count").sum("ngrams", "tokens").collect()
     return {count: times for count, times, _ in rows}, sum(tokens for *_, tokens in rows)
 
 
@@ -362,8 +358,7 @@ def _with_word_counts(entries: np.ndarray, records: np.ndarray) -> np.ndarray:
 def _doc_sums(unigrams: _Unigrams, base_total: int, records: np.ndarray) -> np.ndarray:
     counts, sums = unigrams.counts(records), np.zeros(len(records), ngrams.SUMS)
     sums["doc"], sums["n_tokens"], sums["n_unknown"] = records["doc"], 1, counts == 0
-    for name, probability in (
-        ("base_score", (counts + 1) / base_total), ("score", unigrams.probability_so_far(records))
-    ):
+    probabilities = {"base_score": (counts + 1) / base_total, "score": unigrams.probability_so_far(records)}
+    for name, probability in probabilities.items():
         sums[name] = np.rint(np.log10(probability) / _LOG_GRAIN) * _LOG_GRAIN
     return ngrams.sum_by_doc(sums)

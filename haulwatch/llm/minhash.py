@@ -52,9 +52,8 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     words = split_words(texts)
     # Each text is followed by n - 1 empty places, so that no n-gram reaches into the next.
     padded = np.zeros(len(words.index) + (len(texts) + 1) * (n - 1), np.uint64)
-    padded[
-        np.arange(len(words.index)) + words.owners * (n - 1)
-    ] = string_hashes(pc.utf8_lower(words.distinct))[words.index]
+    places = np.arange(len(words.index)) + words.owners * (n - 1)
+    padded[places] = string_hashes(pc.utf8_lower(words.distinct))[words.index]
     count = len(padded) - (n - 1)
     hashes = sequence_hashes((padded[shift : shift + count] for shift in range(n)), count)
 

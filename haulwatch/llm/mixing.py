@@ -46,9 +46,8 @@ class Recipe:
 
     def __post_init__(self) -> None:
         weights = [weight for level in self.levels for weight in (level.default_weight, *level.weights.values())]
-        if not self.levels or not all(
-            0 <= value < float("inf") for value in (*weights, self.max_epochs, self.total_tokens or 0)
-        ):
+        numbers = (*weights, self.max_epochs, self.total_tokens or 0)
+        if not self.levels or not all(0 <= number < float("inf") for number in numbers):
             raise SetupError("a recipe needs a level, and numbers that are finite and not negative")
 
 

@@ -21,6 +21,7 @@ from haulwatch.session import shuffle_partitions
 PARCEL_SCHEMA = "shard long, parcel binary"
 
 Step = Callable[[np.ndarray], np.ndarray]
+LookupStep = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 # Tasks work on about this many records at a time.
@@ -73,11 +74,7 @@ class Records:
         parcels = self._through(partial(_combined, combine, _CHUNK_RECORDS // 2)).to_parcels(shard_of)
         return Records(dtype, (_gathered(parcels), read))
 
-    def looked_up(
-        self, shard_of: Step, table: DataFrame, table_dtype: np.dtype, step: Callable[
-            [np.ndarray, np.ndarray], np.ndarray
-        ]
-    ) -> "Records":
+    def looked_up(self, shard_of: Step, table: DataFrame, table_dtype: np.dtype, step: LookupStep) -> "Records":
         """Send records to their shard of ``table``, and apply ``step(entries, chunk)`` there.
 
         Only the shard's entries are held. Any number of records may stream past them.
@@ -105,9 +102,8 @@ class Records:
 
 def _gathered(parcels: DataFrame, *order: str) -> DataFrame:
     partitions = shuffle_partitions(parcels.sparkSession)
-    return parcels.repartitionById(
-        partitions, (F.col("shard") % partitions).cast("int")
-    ).sortWithinPartitions("shard", *order)
+    partition = (F.col("shard") % partitions).cast("int")
+    return parcels.repartitionById(partitions, partition).sortWithinPartitions("shard", *order)
 
 
 def _changed(read: Reader, change: Callable, batches: Iterator[pa.RecordBatch]) -> Iterable[np.ndarray]:

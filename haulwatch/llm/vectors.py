@@ -26,9 +26,8 @@ def finite_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 
     Floats stay floats, which halves what is shuffled and stored. Other numbers become doubles.
     """
-    kind = "array<float>" if vector_type(
-        rows.select(F.col(vector).alias("vector"))
-    ) == "array<float>" else "array<double>"
+    given = vector_type(rows.select(F.col(vector).alias("vector")))
+    kind = given if given == "array<float>" else "array<double>"
     vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast(kind).alias("vector"))
     return vectors.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))")
 
