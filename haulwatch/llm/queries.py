@@ -38,18 +38,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a digest of the secrets in plain sight, and the spans of all its secrets."""
+    """Per document, counts and a digest of the secrets in plain sight, and the spans of all matches."""
     scanned = secret_scan.scan_secrets(CorpusFolder(spark, data_dir).table("documents"))
     plain = "filter(secrets, secret -> size(secret.encodings) = 0)"
-    listing = "array_join(transform({}, secret -> concat_ws(':', secret.kind, secret.start, secret.end)), ',')"
     return scanned.selectExpr(
         "doc_id",
         *(
             f"bigint(size(filter({plain}, secret -> secret.kind = '{kind}'))) AS n_{kind}"
             for kind in secret_scan.DETECTORS
         ),
-        f"sha2({listing.format(plain)}, 256) AS base_sha256",
-        f"{listing.format('secrets')} AS spans",
+        f"sha2({_listed_matches(plain)}, 256) AS base_sha256",
+        f"{_listed_matches('secrets')} AS spans",
     )
 
 
@@ -102,5 +101,13 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_join(CorpusFolder(spark, data_dir).table("documents"))
 
 
+def _listed_matches(secrets: str) -> str:
+    """SQL for the whole matches as ``kind:start:end``, by start and then kind, joined by commas."""
+    rank = f"array_position(array({', '.join(map(repr, secret_scan.KINDS))}), secret.kind)"
+    entry = "concat_ws(':', secret.kind, secret.match_start, secret.end)"
+    keyed = f"transform({secrets}, secret -> struct(secret.match_start, {rank} AS rank, secret.end, {entry} AS entry))"
+    return f"array_join(sort_array({keyed}).entry, ',')"
+
+
 def _verdict() -> list[Column]:
     return [is_held_out().alias("held_out"), F.col("score"), (F.col("score") >= 0.5).cast("int").alias("predicted")]

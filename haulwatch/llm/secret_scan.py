@@ -29,7 +29,7 @@ DETECTORS = {
 # The kind of a span that unfolds into more than may be read, and so cannot be called clean.
 OPAQUE = "opaque"
 KINDS = (*DETECTORS, OPAQUE)
-SECRETS_TYPE = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
+SECRETS_TYPE = "array<struct<kind: string, start: long, end: long, encodings: array<string>, match_start: long>>"
 
 _PATTERNS = [(kind, re.compile(pattern.encode()), least) for kind, (pattern, least) in DETECTORS.items()]
 _WORTH_A_LOOK = "|".join([*(pattern for pattern, _ in DETECTORS.values()), ANY_ENCODING])
@@ -39,12 +39,16 @@ _UNFOLDING_FACTOR = 64
 
 
 class Secret(NamedTuple):
-    """A span in code points, its end exclusive, and the encodings around it from the outside in."""
+    """A span in code points, its end exclusive, and the encodings around it from the outside in.
+
+    The detector's whole match begins at ``match_start``: for an assigned value, that is at its name.
+    """
 
     kind: str
     start: int
     end: int
     encodings: list[str]
+    match_start: int
 
 
 class _Layer(NamedTuple):
@@ -99,8 +103,9 @@ def find_secrets(text: str, max_inflated_bytes: int = 32 << 20) -> list[Secret]:
     found = {}
     while worklist:
         data, layer, whole = worklist.popleft()
-        for kind, span in _matches(data):
-            found.setdefault((kind, *_origin(layer, *span)), layer)
+        for kind, match in _matches(data):
+            match_start, _ = _origin(layer, *match.span())
+            found.setdefault((kind, *_origin(layer, *match.span(1))), (layer, match_start))
         for decoded in unwrap(data, max_inflated_bytes + len(data) + 1):
             if len(decoded.data) < _SHORTEST_MATCH:
                 continue
@@ -111,7 +116,7 @@ def find_secrets(text: str, max_inflated_bytes: int = 32 << 20) -> list[Secret]:
                 continue
             seen.add(identity)
             if len(decoded.data) > min(allowance, max_inflated_bytes + len(data)):
-                found.setdefault((OPAQUE, *origin), inner)
+                found.setdefault((OPAQUE, *origin), (inner, origin[0]))
             else:
                 allowance -= len(decoded.data)
                 worklist.append((decoded.data, inner, origin))
@@ -126,9 +131,9 @@ def _find_in_all(texts: pa.Array, max_inflated_bytes: int) -> list[list[Secret]]
     return found
 
 
-def _matches(data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
+def _matches(data: bytes) -> Iterator[tuple[str, re.Match]]:
     for kind, pattern, least in _PATTERNS:
-        yield from ((kind, match.span(1)) for match in pattern.finditer(data) if len(match[1]) >= least)
+        yield from ((kind, match) for match in pattern.finditer(data) if len(match[1]) >= least)
 
 
 def _digest(data: bytes) -> bytes:
@@ -147,14 +152,14 @@ def _origin(layer: _Layer | None, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def _in_code_points(source: bytes, found: dict[tuple[str, int, int], _Layer | None]) -> list[Secret]:
+def _in_code_points(source: bytes, found: dict[tuple[str, int, int], tuple[_Layer | None, int]]) -> list[Secret]:
     if not found:
         return []
     first_bytes = np.flatnonzero(np.frombuffer(source, np.uint8) & 0xC0 != 0x80)
-    secrets = [
-        Secret(kind, *first_bytes.searchsorted(span).tolist(), [step.encoding for step in _outward(layer)][::-1])
-        for (kind, *span), layer in found.items()
-    ]
+    secrets = []
+    for (kind, *span), (layer, match_byte) in found.items():
+        start, end, match_start = first_bytes.searchsorted([*span, match_byte]).tolist()
+        secrets.append(Secret(kind, start, end, [step.encoding for step in _outward(layer)][::-1], match_start))
     return sorted(secrets, key=lambda secret: (secret.start, KINDS.index(secret.kind), secret.end))
 
 
