@@ -52,9 +52,9 @@ def restarts(rows: DataFrame, settings: KMeansSettings = KMeansSettings()) -> Da
         fits = fit_from_random_starts(tiles, settings).get((None, settings.k), [])
         models = [Model.of_centers(scaler, fit.centers) for fit in fits]
         alerts = _alerts_on_own_rows(tiles.located(), models) if fits else {}
+    cheapest = min(fits, key=lambda fit: fit.cost, default=None)
     outcomes = [
-        (index + 1, fit.cost, alerts[index], fit is best_fit(fits), fit.centers.tolist())
-        for index, fit in enumerate(fits)
+        (index + 1, fit.cost, alerts[index], fit is cheapest, fit.centers.tolist()) for index, fit in enumerate(fits)
     ]
     schema = "start_no int, total_cost double, anomaly_count bigint, is_best boolean, centers array<array<double>>"
     return local_frame(rows.sparkSession, outcomes, schema)

@@ -25,6 +25,8 @@ _OVERSAMPLING = 2
 _DRAWING_PASSES = 3
 # Of several training sets, one with no more rows than this is fitted inside a single task.
 _HELD_ROWS = 4_096
+# Costs that differ by no more than this, as a share or outright, differ only in how their sums were rounded.
+_COST_NOISE = 1e-9
 _FIT_SCHEMA = "k long, start long, centers array<array<double>>, row_counts array<long>, cost double"
 
 
@@ -92,8 +94,14 @@ def random_starts(
 
 
 def best_fit(fits: Sequence[Fit]) -> Fit:
-    """The first of the fits with the lowest cost."""
-    return min(fits, key=lambda fit: fit.cost)
+    """The first of the fits with the lowest cost, rounding errors aside.
+
+    Starts often reach the same centers in different orders. Were the last digits of their costs to decide
+    between them, the clusters' ids would depend on how the rows happen to be split over tasks.
+    """
+    least = min(fit.cost for fit in fits)
+    as_good = least + _COST_NOISE * max(least, 1)
+    return min(fits, key=lambda fit: max(fit.cost, as_good))
 
 
 def refine(

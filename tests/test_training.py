@@ -111,9 +111,8 @@ def test_sampling_draws_a_tenth_but_about_a_hundred_rows_of_each_protocol(spark)
 
 def test_a_race_draws_rows_in_proportion_to_their_squared_distance():
     points = tile_math.Points(np.zeros(3, int), np.array([0.0, 1.0, 3.0]), np.zeros(3), np.ones(3))
-    origin, streams = tile_math.Centers(
-        np.zeros((1, 1)), np.zeros(1), np.zeros(1)
-    ), np.random.default_rng(0).integers(0, 2**63, 3_000)
+    origin = tile_math.Centers(np.zeros((1, 1)), np.zeros(1), np.zeros(1))
+    streams = np.random.default_rng(0).integers(0, 2**63, 3_000)
     winners = [seeding.race(points, np.arange(3), seeding.Race(origin, 1, int(stream)))[0, 2] for stream in streams]
     assert [winners.count(size) / 3_000 for size in (0, 1, 3)] == pytest.approx([0, 0.1, 0.9], abs=0.02)
 
@@ -129,6 +128,15 @@ def test_each_start_is_rows_of_the_log_followed_by_no_more_than_twenty_iteration
     assert len({round(fit.total_cost, 3) for fit in fits}) > 2
 
 
+@pytest.mark.parametrize(
+    ("costs", "best"),
+    [([9.0, 5.0 + 1e-14, 5.0], 1), ([9.0, 5.0, 5.0 + 1e-14], 1), ([5.000001, 5.0], 1), ([1e-28, 0.0], 0)],
+)
+def test_rounding_errors_do_not_decide_between_starts(costs, best):
+    fits = [kmeans.Fit(np.zeros((1, 3)), [1], cost) for cost in costs]
+    assert kmeans.best_fit(fits) is fits[best]
+
+
 def test_small_sets_get_the_same_fit_inside_a_task_as_in_shared_passes(awkward, monkeypatch):
     rows, settings = scorable(awkward.log()).repartition(3), KMeansSettings(k=3, starts=2)
     in_tasks = train_models(rows, "protocol", settings)
