@@ -1,7 +1,9 @@
 """Adding computed columns to a table of texts, whatever other columns it has."""
 
+import ctypes
+import sys
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # Tasks work on this many bytes at a time, whatever the session's Arrow batch size is.
 _SLICE_BYTES = 4 << 20
+# Work that treats each row by itself gains nothing from slices that long, and needs many times their size.
+ROW_WISE_BYTES = 1 << 20
 
 
 def text_of(column: str | Column) -> Column:
@@ -36,28 +40,46 @@ def unpack(frame: DataFrame, struct: str) -> DataFrame:
     return frame.drop(*fields).select("*", F.inline(F.array(struct))).drop(struct)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of a few megabytes. A larger value is never split."""
+def slices(values: pa.Array, run_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of about ``run_bytes``. A larger value is never split."""
     if pa.types.is_nested(values.type):
         sizes = np.full(len(values), values.nbytes // max(len(values), 1))
     else:
         sizes = pc.binary_length(values).to_numpy()
-    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
+    run = (np.cumsum(sizes, dtype=np.int64) - sizes) // run_bytes
     bounds = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(values)]
     return (slice(start, end) for start, end in pairwise(bounds))
 
 
+def releasing_memory(batches: Iterable) -> Iterator:
+    """A task's batches. Before the first and after each, freed memory goes back to the operating system.
+
+    Spark reuses its Python workers, and Arrow and the C library each keep what they once allocated.
+    A worker would otherwise hold both their peaks, from all earlier stages, for as long as it lives.
+    """
+    _release_memory()
+    for batch in batches:
+        yield batch
+        _release_memory()
+
+
 def with_fields(frame: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for each array of ``source`` values."""
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
     def computed_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices(batch):
+        for batch in releasing_memory(batches):
+            for part in slices(batch, ROW_WISE_BYTES):
                 columns = zip(compute(batch[part]), arrow_fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     computed = spare_name()
     return unpack(frame.withColumn(computed, F.arrow_udf(computed_fields, fields)(source)), computed)
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

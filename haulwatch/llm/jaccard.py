@@ -30,13 +30,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulwatch.llm.components import connected_components
-from haulwatch.llm.frames import slices, text_of, with_fields
+from haulwatch.llm.frames import ROW_WISE_BYTES, releasing_memory, slices, text_of, with_fields
 from haulwatch.llm.minhash import Banding, band_hashes, ngram_sets, overlaps
 from haulwatch.operators.joins import join_group_values
 from haulwatch.session import checkpoint, releasing_shuffles, shuffle_partitions
 
 _TILE = ("bucket", "low_block", "high_block")
 _OUTPUT_ROWS = 10_000
+# A full tile has about a million pairs, of which this many are worked on at a time.
+_PAIRS_AT_ONCE = 1 << 16
 # From here on, checking a bucket's blocks against themselves first costs less than it saves.
 _IS_CROWDED = "blocks > 4"
 
@@ -248,7 +250,7 @@ def _per_tile(members: DataFrame, work: partial, schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(fields)
 
     def work_on_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batched(work(batches), _OUTPUT_ROWS):
+        for rows in batched(work(releasing_memory(batches)), _OUTPUT_ROWS):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return (
@@ -275,13 +277,21 @@ def _candidates(members: Iterable[_Member], threshold: float) -> Iterator[tuple[
             left, right = ([member for member in left if member.block == block] for block in (low_block, high_block))
         if not (left and right):
             continue
-        one, other = (np.array([member.size for member in side]) for side in (left, right))
-        wanted = np.minimum.outer(one, other) / np.maximum.outer(one, other) >= threshold
+        sizes, other_sizes = (np.array([member.size for member in side]) for side in (left, right))
         one, other = (np.array([member.earlier for member in side]).T.copy() for side in (left, right))
-        wanted &= (one[:, :, None] != other[:, None, :]).all(axis=0)
+        wanted = np.empty((len(left), len(right)), bool)
+        for rows in _strips(wanted):
+            ratios = np.minimum.outer(sizes[rows], other_sizes) / np.maximum.outer(sizes[rows], other_sizes)
+            wanted[rows] = (ratios >= threshold) & (one[:, rows, None] != other[:, None, :]).all(axis=0)
         yield left, right, np.triu(wanted, 1) if left is right else wanted
 
 
+def _strips(pairs: np.ndarray) -> Iterator[slice]:
+    """Cut a matrix of pairs into runs of whole rows."""
+    height = max(_PAIRS_AT_ONCE // pairs.shape[1], 1)
+    return (slice(top, top + height) for top in range(0, len(pairs), height))
+
+
 def _needed_members(settings: JaccardSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     members = (member for batch in batches for member in _members(batch, [None] * len(batch)))
     for left, right, wanted in _candidates(members, settings.threshold):
@@ -291,7 +301,7 @@ def _needed_members(settings: JaccardSettings, batches: Iterator[pa.RecordBatch]
 
 
 def _verified_links(settings: JaccardSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    parts = (batch[part] for batch in batches for part in slices(batch["text"]))
+    parts = (batch[part] for batch in batches for part in slices(batch["text"], ROW_WISE_BYTES))
     members = (member for part in parts for member in _members(part, ngram_sets(part["text"], settings.n)))
     for left, right, wanted in _candidates(members, settings.threshold):
         left_sets = [member.ngrams for member in left]
@@ -299,21 +309,21 @@ def _verified_links(settings: JaccardSettings, batches: Iterator[pa.RecordBatch]
 
         everyone = sorted(left if left is right else [*left, *right], key=attrgetter("digest"))
         number = {member.digest: index for index, member in enumerate(everyone)}
-        one, other = (
-            np.array([number[member.digest] for member in side], np.int32)[picks]
-            for side, picks in zip((left, right), np.nonzero(wanted))
-        )
+        lefts, rights = (np.array([number[member.digest] for member in side]) for side in (left, right))
         sizes, copies = np.array([(member.size, member.copies) for member in everyone]).T
-        is_link = common / (sizes[one] + sizes[other] - common) >= settings.threshold
-        one, other = np.append(one[is_link], other[is_link]), np.append(other[is_link], one[is_link])
-
-        links, roots = np.bincount(one, copies[other], len(everyone)), _least_connected(one, other, len(everyone))
+        links, roots = np.zeros(len(everyone)), np.arange(len(everyone))
+        for rows in _strips(wanted):
+            one, other = (side[picks] for side, picks in zip((lefts[rows], rights), np.nonzero(wanted[rows])))
+            shared, common = common[: len(one)], common[len(one) :]
+            is_link = shared / (sizes[one] + sizes[other] - shared) >= settings.threshold
+            one, other = np.append(one[is_link], other[is_link]), np.append(other[is_link], one[is_link])
+            links += np.bincount(one, copies[other], len(everyone))
+            roots = _least_connected(one, other, roots)
         yield from ((everyone[i].digest, everyone[roots[i]].digest, int(links[i])) for i in np.flatnonzero(links))
 
 
-def _least_connected(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` nodes, the least that it is connected to. Edges are given both ways."""
-    roots = np.arange(count)
+def _least_connected(one: np.ndarray, other: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """For each node, the least that it is connected to, given the ``roots`` so far and more edges, each both ways."""
     while (apart := roots[one] != roots[other]).any():
         one, other = one[apart], other[apart]
         np.minimum.at(roots, roots[one], roots[other])

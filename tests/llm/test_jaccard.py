@@ -1,7 +1,9 @@
 import random
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from haulwatch.errors import SetupError
@@ -100,6 +102,37 @@ def test_deduplication_skips_most_pairs_of_a_crowded_bucket_and_finds_the_same_c
     assert 0 < crowded.count() < 3 * crowded.select("digest", "bucket").distinct().count()
 
 
+def tile_of(texts):
+    """The texts as one block whose pairs have met in none of 30 earlier bands."""
+    members = [
+        dict.fromkeys(("bucket", "low_block", "high_block", "block"), 0)
+        | {"digest": key.to_bytes(2), "size": len(text.split()) - 4, "copies": 1, "earlier": [key] * 30, "text": text}
+        for key, text in enumerate(texts)
+    ]
+    return pa.RecordBatch.from_pylist(members)
+
+
+def test_a_full_tile_of_near_copies_is_verified_in_little_memory():
+    opening = " ".join(f"word{number}" for number in range(30))
+    tile = tile_of([f"{opening} end{key}" for key in range(1_024)])
+    tracemalloc.start()
+    try:
+        found = list(jaccard._verified_links(JaccardSettings(), [tile]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [(key.to_bytes(2), bytes(2), 1_023) for key in range(1_024)]
+    assert peak < 24 << 20
+
+
+def test_chains_that_run_all_over_a_large_tile_stay_connected():
+    starts = [start for start in random.Random(0).sample(range(600), 600) if start % 100]
+    texts = [" ".join(f"word{number}" for number in range(start, start + 14)) for start in starts]
+    found = jaccard._verified_links(JaccardSettings(), [tile_of(texts)])
+    numbered = [(int.from_bytes(digest), int.from_bytes(root), links, 0) for digest, root, links in found]
+    assert numbered == by_brute_force(dict(enumerate(texts)))
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_ngram(spark):
     letters = "a b c d e f g h i"
     texts = [letters, letters[:-2].upper(), letters[:-4], "two words", "Two\n words", "two words more"]
