@@ -24,6 +24,16 @@ _LEDGER_COLUMNS = {
     "index_name": "string", "document_id": "string", "second_start": "timestamp", "fingerprint": "bigint"
 }
 _IS_ACCEPTED = "http_status BETWEEN 200 AND 299"
+_FINGERPRINT = "if(body IS NULL, NULL, xxhash64(body))"
+# Hexadecimal ids are most of what is stored and shuffled, and Spark's default codecs cannot shorten them.
+# So the state has a codec that can, and shuffles carry them as bytes, behind a mark that other ids lack.
+_STATE_CODEC = "zstd"
+_PACKED_ID = (
+    "if(lower(hex(unhex(document_id))) = document_id, x'01' || unhex(document_id), x'00' || binary(document_id))"
+)
+_UNPACKED_ID = (
+    "if(substr(document_id, 1, 1) = x'01', lower(hex(substr(document_id, 2))), string(substr(document_id, 2)))"
+)
 
 
 @dataclass(frozen=True)
@@ -76,21 +86,19 @@ def deliver(
     Raises DeliveryError, once the rest is recorded, if the index refused any.
     """
     spark, is_due = documents.sparkSession, _is_since("second_start", since)
-    ledger = KeyedTable(spark, f"{state}/ledger", _LEDGER_COLUMNS, _ADDRESS)
-    differing = (
-        documents.where(is_due)
-        .withColumn("fingerprint", F.xxhash64("body"))
-        .join(ledger.read().where(is_due).toDF(*_ADDRESS, "delivered_second", "delivered"), _ADDRESS, "full")
-        .where("(fingerprint = delivered) IS NOT TRUE")
-        .withColumn("second_start", F.coalesce("second_start", "delivered_second"))
-        .drop("delivered_second", "delivered")
-    )
-    run = VersionedFolder(spark, f"{state}/runs").begin()
-    run.write("outbox", differing)
-    pending = run.read("outbox")
-    # Until its receipt is in, nobody knows what the index holds of a document. Noting that first
-    # lets the next run put it right even if this one dies while it is sending.
-    ledger.upsert(pending.withColumn("fingerprint", F.lit(None).cast("bigint")))
+    ledger = KeyedTable(spark, f"{state}/ledger", _LEDGER_COLUMNS, _ADDRESS, compression=_STATE_CODEC)
+    outboxes = VersionedFolder(spark, f"{state}/outbox", _STATE_CODEC)
+    # Until its receipt is in, nobody knows what the index holds of a document. So the outbox is committed
+    # before it is sent, and if the ledger never got that batch, its documents are now noted as unknown.
+    if last := outboxes.latest():
+        unknown = last.read("documents").withColumn("fingerprint", F.lit(None).cast("bigint"))
+        ledger.upsert(unknown, batch_id=last.number)
+    outbox = outboxes.begin()
+    outbox.write("documents", _differing(documents.where(is_due), ledger.read().where(is_due)))
+    outbox.commit()
+
+    pending = outbox.read("documents").withColumn("fingerprint", F.expr(_FINGERPRINT))
+    run = VersionedFolder(spark, f"{state}/runs", _STATE_CODEC).begin()
     receipts, outcome = observed(
         send(pending, destination, settings),
         F.expr("count(*) AS sent"),
@@ -99,7 +107,8 @@ def deliver(
     )
     run.write("receipts", receipts)
     publish(run, "deliver", **outcome.get)
-    ledger.upsert(run.read("receipts").where(_IS_ACCEPTED), is_deleted=F.isnull("fingerprint"))
+    answered = run.read("receipts").withColumn("fingerprint", F.expr(f"if({_IS_ACCEPTED}, fingerprint, NULL)"))
+    ledger.upsert(answered, is_deleted=F.expr(f"{_IS_ACCEPTED} AND fingerprint IS NULL"), batch_id=outbox.number)
     if refused := run.details["refused"]:
         raise DeliveryError(f"the index refused {refused:,} documents; see {run.path}/receipts")
     return run
@@ -119,7 +128,7 @@ def summarize(receipts: DataFrame) -> DataFrame:
 
 def summarize_requests(actions: DataFrame) -> DataFrame:
     """Per index, from ``BulkFiles.read``: its deliveries, their actions, and the documents that these leave."""
-    documents = actions.groupBy(_ADDRESS).agg(
+    documents = _with_packed_ids(actions).groupBy(_ADDRESS).agg(
         F.expr("count(*) AS actions"), F.expr("max(delivery) AS delivery"), F.expr("max_by(verb, delivery) AS verb")
     )
     deliveries = documents.groupBy("index_name", "delivery").agg(
@@ -133,6 +142,22 @@ def summarize_requests(actions: DataFrame) -> DataFrame:
     )
 
 
+def _differing(documents: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The documents that the index is not known to hold as they are, and without a body those that it should lose."""
+    return (
+        _with_packed_ids(documents)
+        .join(_with_packed_ids(delivered).toDF(*_ADDRESS, "delivered_second", "delivered"), _ADDRESS, "full")
+        .where(f"({_FINGERPRINT} = delivered) IS NOT TRUE")
+        .withColumn("document_id", F.expr(_UNPACKED_ID))
+        .withColumn("second_start", F.coalesce("second_start", "delivered_second"))
+        .drop("delivered_second", "delivered")
+    )
+
+
+def _with_packed_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("document_id", F.expr(_PACKED_ID))
+
+
 def _address_and_body(view: View, index_prefix: str) -> list[Column]:
     return [
         F.lit(index_prefix + view.name).alias("index_name"),

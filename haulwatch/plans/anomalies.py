@@ -82,7 +82,7 @@ def search_index_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run has the log's first two thirds in time, and the second looks back over its last two.
     """
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "delivery")
-    log, requests = data.log(), BulkFiles(f"{output}/requests")
+    log, requests = data.log(), BulkFiles(f"{output}/requests", compression="gzip")
     model, span = in_parallel(spark, data.model, lambda: time_span(log))
     first, last = (to_micros(time or EPOCH) for time in span)
     since, until = (from_micros(first + (last - first) // 3 * thirds).replace(microsecond=0) for thirds in (1, 2))

@@ -39,6 +39,8 @@ class KeyedTable:
 
     An upserted row replaces its key's stored row. If ``merge`` is given, it decides instead: it
     reduces any rows of a key to one, and must not depend on their order or on how they are batched.
+
+    ``compression`` names a codec for new files, in place of the session's.
     """
 
     def __init__(
@@ -49,10 +51,11 @@ class KeyedTable:
         keys: Sequence[str],
         time_key: str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        compression: str | None = None,
     ) -> None:
         self.spark, self.columns, self.keys = spark, columns, list(keys)
         self._time_key, self._merge = time_key, merge
-        self._versions = VersionedFolder(spark, folder)
+        self._versions = VersionedFolder(spark, folder, compression)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""

@@ -69,14 +69,16 @@ class BulkFiles:
     """Leaves requests as text files, for an index that Spark cannot reach.
 
     Spark's own writer puts each delivery into a new subfolder, with a request per file. Whatever posts
-    them should take the subfolders in order of name, which is their order in time.
+    them should take the subfolders in order of name, which is their order in time. With the
+    ``compression`` "gzip", a file is posted as it is, under the header ``Content-Encoding: gzip``.
     """
 
     folder: str
+    compression: str = "none"
 
     def write(self, actions: DataFrame, settings: BulkSettings) -> None:
         """Write a column of actions as one delivery."""
-        writer = actions.write.option("maxRecordsPerFile", settings.max_actions)
+        writer = actions.write.options(maxRecordsPerFile=settings.max_actions, compression=self.compression)
         writer.text(f"{self.folder}/{time.time_ns()}-{uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:

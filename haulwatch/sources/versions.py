@@ -120,7 +120,7 @@ class Version:
         frame, written = observed(
             frame, F.count("*").alias("rows"), F.max(F.lit(0) if mark is None else mark).alias("mark")
         )
-        frame.write.save(f"{self.path}/{name}", format, partitionBy=partition_by)
+        frame.write.save(f"{self.path}/{name}", format, partitionBy=partition_by, **self._folder.write_options)
         return {"path": f"{_name(self.number)}/{name}", "version": self.number, **written.get}
 
     def _read_parts(self, name: str, parts: list[dict]) -> DataFrame:
@@ -149,10 +149,14 @@ class Version:
 
 
 class VersionedFolder:
-    """The output folder of a job. It may have many readers, but one writer at a time."""
+    """The output folder of a job. It may have many readers, but one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``compression`` names a codec for new datasets, in place of the session's.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compression: str | None = None) -> None:
         self.spark, self.files = spark, Folder(spark, path)
+        self.write_options = {"compression": compression} if compression else {}
         self._last_seen = pointed.number if (pointed := self.pointed_to()) else 0
 
     def begin(self) -> Version:

@@ -1,5 +1,6 @@
 """Delivery is tested against stand-in transports; no test opens a connection."""
 
+import gzip
 import io
 import json
 import urllib.error
@@ -13,6 +14,7 @@ from haulwatch.errors import DeliveryError
 from haulwatch.jobs.delivery import AlertSink, addressed_documents, deliver, summarize, summarize_requests
 from haulwatch.jobs.detection import Alerting
 from haulwatch.jobs.polling import LogPoller
+from haulwatch.session import local_frame
 from haulwatch.sources.search_index import BulkFiles, BulkSettings, HttpBulk, send
 from tests.builders import FIVE_SECOND_MODEL, at, log_of, transfer
 from tests.comparison import assert_same_rows
@@ -100,6 +102,44 @@ def test_what_a_run_sent_before_it_died_is_put_right_by_the_next(folder, documen
     assert apply_requests({}, transport.folder) == as_index(wanted)
 
 
+def test_runs_that_die_one_after_another_leave_nothing_stale(folder, documents_of, stopping_at_commit):
+    transport, wanted = BulkFiles(f"{folder}/sent"), documents_of(transfer(0))
+    for second in (1, 2):
+        with stopping_at_commit(3):
+            deliver(documents_of(transfer(1), transfer(second)), transport, folder)
+    assert len(apply_requests({}, transport.folder)) == 6
+    assert [deliver(wanted, transport, folder).details["sent"] for _ in range(2)] == [9, 0]
+    assert apply_requests({}, transport.folder) == as_index(wanted)
+
+
+def test_the_state_of_a_delivery_takes_few_bytes_per_document(spark, folder):
+    sizes = spark.range(20_000).toDF("file_size")
+    log = log_of(spark, transfer()).drop("transfer_id", "file_size").crossJoin(sizes)
+    documents = addressed_documents(log.withColumn("transfer_id", log.file_size), FIVE_SECOND_MODEL)
+    sent = deliver(documents, lambda actions: [200] * len(actions), folder).details["sent"]
+    assert sent > 20_000
+    assert sum(file.stat().st_size for file in Path(folder).rglob("part-*")) < 140 * sent
+
+
+def test_compressed_requests_hold_the_same_actions(spark, folder, documents_of):
+    plain, packed = BulkFiles(f"{folder}/plain"), BulkFiles(f"{folder}/packed", compression="gzip")
+    for requests in (plain, packed):
+        send(documents_of(transfer()).coalesce(1), requests)
+    (text,), (archive,) = (Path(requests.folder).glob("*/part-*") for requests in (plain, packed))
+    assert gzip.decompress(archive.read_bytes()) == text.read_bytes()
+    assert packed.read(spark).drop("delivery").collect() == plain.read(spark).drop("delivery").collect()
+
+
+def test_ids_of_any_form_stay_apart_and_unchanged(spark, folder):
+    ids, requests = ["6162", "ab", "AB", "0abc", "abc", "", "\x01", "é/1"], BulkFiles(f"{folder}/sent")
+    schema = "index_name string, document_id string, body string, second_start timestamp"
+    for wanted in (ids, ids[::2]):
+        documents = local_frame(spark, [("any", each, "{}", at(0)) for each in wanted], schema)
+        deliver(documents, requests, folder)
+        assert apply_requests({}, requests.folder) == as_index(documents)
+    assert_same_rows(summarize_requests(requests.read(spark)).select("action_count", "document_count"), [(12, 4)])
+
+
 def test_only_what_the_index_was_too_busy_for_is_sent_again(documents_of):
     seen = set()
 
