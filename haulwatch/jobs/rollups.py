@@ -32,7 +32,7 @@ def publish_views(log: DataFrame, output: str, grain: str = "second", zone: str
     def write_percentiles() -> int:
         timed, keys = rollups.timed_transfers(local, grain), [f"{grain}_start", "protocol", "filesize"]
         with cached(timed) if group_limit else nullcontext():
-            groups = rollups.time_percentiles(timed, keys, group_limit=group_limit)
+            groups = rollups.time_percentiles(timed, keys, group_limit=group_limit, total_rows=total_rows or 0)
             return version.write(TRANSFER_STATS.name, as_documents(groups, TRANSFER_STATS, grain), format="json")
 
     def write_volumes(view: View) -> int:
@@ -41,7 +41,9 @@ def publish_views(log: DataFrame, output: str, grain: str = "second", zone: str
         return version.write(view.name, as_documents(named, view, grain), format="json")
 
     with cached(rollups.volume_views(local, grain)) as volumes:
-        group_limit = limit_for(volumes.agg(F.max("row_count")).first()[0] or 0)
+        by_protocol = F.when(F.col("view_name") == PROTOCOL_VIEW.name, F.col("row_count"))
+        largest_group, total_rows = volumes.agg(F.max("row_count"), F.sum(by_protocol)).first()
+        group_limit = limit_for(largest_group or 0)
         *written, quarantined = in_parallel(
             spark,
             write_percentiles,

@@ -11,26 +11,30 @@ first: its value range is cut into slices, the slices are counted, and those far
 rank are replaced by single rows that carry their counts. All ranks stay where they were, so the
 answer is exact. A sample of all rows decides which groups to thin and where to cut, which affects only
 speed. Any number of groups can be thinned, as their cuts are joined to the rows like any other table.
+The sample also tells how many tasks the sort needs, so that a task's share does not grow with the input.
 A ``group_limit`` of None spares the sample, where the groups have been counted and none is large.
+``total_rows`` should then say about how many rows they have together.
 
 The input may be read several times and has to be the same each time. Keys and values must not be
 null. With a ``weight`` column, a row stands for that many equal rows.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from haulwatch.operators.joins import GROUP_LIMIT, Lookup, join_group_values
-from haulwatch.session import checkpoint, observed
+from haulwatch.session import checkpoint, observed, shuffle_partitions
 
 # Both definitions use only values within this many ranks of p * n.
 _REACH = 2
 _MAX_CUTS = 1_023
 # The sample has about this many rows of a group that is just at the limit.
 _SAMPLED_AT_LIMIT = 256
+_ROWS_PER_TASK = 500_000
 
 
 def limit_for(largest_group: int) -> int | None:
@@ -50,11 +54,12 @@ def ranked_percentiles(
     fractions: Mapping[str, float],
     weight: str | None = None,
     group_limit: int | None = GROUP_LIMIT,
+    total_rows: int = 0,
 ) -> DataFrame:
     """Per group, ``row_count`` and for each named fraction the value at index ``floor(n * p)``."""
     if not all(0 <= fraction < 1 for fraction in fractions.values()):
         raise ValueError("a ranked percentile needs a fraction of at least 0 and below 1")
-    near = _ranked_near(rows, list(keys), value, fractions.values(), weight, group_limit)
+    near = _ranked_near(rows, list(keys), value, fractions.values(), weight, group_limit, total_rows)
     picks = [
         F.expr(f"{_value_at(f'floor(row_count * {fraction}d) + 1')} AS {name}")
         for name, fraction in fractions.items()
@@ -69,11 +74,12 @@ def interpolated_percentiles(
     fractions: Mapping[str, float],
     weight: str | None = None,
     group_limit: int | None = GROUP_LIMIT,
+    total_rows: int = 0,
 ) -> DataFrame:
     """Per group, ``row_count`` and for each named fraction the value at rank ``p * (n + 1)``."""
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError("an interpolated percentile needs a fraction from 0 to 1")
-    near = _ranked_near(rows, list(keys), value, fractions.values(), weight, group_limit)
+    near = _ranked_near(rows, list(keys), value, fractions.values(), weight, group_limit, total_rows)
     picks = []
     for name, fraction in fractions.items():
         rank = f"least({fraction}d * (row_count + 1d), row_count)"
@@ -95,15 +101,29 @@ def _ranked_near(
     fractions: Collection[float],
     weight: str | None,
     group_limit: int | None,
+    total_rows: int,
 ) -> DataFrame:
     """The few rows of each group that lie around the fractions, with their ranks."""
     if group_limit is not None and group_limit < _MAX_CUTS:
         raise ValueError(f"thinning cannot bring a group below {_MAX_CUTS} rows")
     weighted = rows.selectExpr(*keys, f"{value} AS _value", f"bigint({weight or 1}) AS _weight")
     if group_limit is not None:
-        weighted = _thin_large_groups(weighted, keys, fractions, group_limit)
+        estimate = Observation()
+        weighted = _thin_large_groups(weighted, keys, fractions, group_limit, estimate)
+        total_rows = estimate.get["rows"] or 0
     is_near = " OR ".join(f"{_has_reached(p)} AND NOT {_has_passed(p)}" for p in fractions)
-    return _with_ranks(weighted, keys).where(is_near)
+    return _with_ranks(_in_bounded_tasks(weighted, keys, total_rows), keys).where(is_near)
+
+
+def _in_bounded_tasks(rows: DataFrame, keys: list[str], total_rows: int) -> DataFrame:
+    """Deal the groups out over enough tasks for ``total_rows``, unless the session's own shuffle does.
+
+    Spark sizes tasks by compressed bytes, and these narrow rows take many times that once they are sorted.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(total_rows / _ROWS_PER_TASK)
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(tasks, *keys)
 
 
 def _has_reached(fraction: float) -> str:
@@ -125,10 +145,14 @@ def _with_ranks(weighted: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _thin_large_groups(
-    weighted: DataFrame, keys: list[str], fractions: Collection[float], group_limit: int
+    weighted: DataFrame,
+    keys: list[str],
+    fractions: Collection[float],
+    group_limit: int,
+    estimate: Observation | None = None,
 ) -> DataFrame:
     """Rows with the same values around ``fractions`` as ``weighted``, but without large groups."""
-    large = Lookup(_sample_cuts(weighted, keys, group_limit), keys)
+    large = Lookup(_sample_cuts(weighted, keys, group_limit, estimate), keys)
     if large.is_empty:
         return weighted
 
@@ -153,22 +177,27 @@ def _with_distinct_values(weighted: DataFrame, keys: list[str]) -> DataFrame:
     return checkpoint(weighted.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight")))
 
 
-def _sample_cuts(weighted: DataFrame, keys: list[str], group_limit: int) -> DataFrame:
+def _sample_cuts(
+    weighted: DataFrame, keys: list[str], group_limit: int, estimate: Observation | None = None
+) -> DataFrame:
     """The groups that look larger than the limit, each with a rough ``row_count`` and some ``_cuts``.
 
     Sampled rows compete for a fixed number of places per group, so the sample of even the largest
-    group is reduced in parallel and ends as a short array.
+    group is reduced in parallel and ends as a short array. ``estimate`` gets the rough number of
+    ``rows`` that all groups together have once none is over the limit.
     """
-    return (
+    groups = (
         weighted.sample(_SAMPLED_AT_LIMIT / group_limit, seed=1)
         .selectExpr("*", f"int(rand(2) * {_MAX_CUTS}) AS _place", "rand(3) AS _ticket")
         .groupBy(*keys, "_place")
         .agg(F.expr("min_by(_value, _ticket) AS _cut"), F.expr("count(*) AS _sampled"))
         .groupBy(keys)
         .agg(F.expr("sort_array(collect_set(_cut)) AS _cuts"), F.expr("sum(_sampled) AS _sampled"))
-        .where(f"_sampled > {_SAMPLED_AT_LIMIT}")
         .selectExpr(*keys, "_cuts", f"_sampled * {group_limit} DIV {_SAMPLED_AT_LIMIT} AS row_count")
     )
+    if estimate is not None:
+        groups = groups.observe(estimate, F.expr(f"sum(least(row_count, {group_limit})) AS rows"))
+    return groups.where(f"row_count > {group_limit}")
 
 
 def _stretches(rows: DataFrame, keys: list[str], fractions: Collection[float]) -> DataFrame:

@@ -33,10 +33,14 @@ def timed_transfers(log: DataFrame, grain: str = "second") -> DataFrame:
 
 
 def time_percentiles(
-    rows: DataFrame, keys: Sequence[str], weight: str | None = None, group_limit: int | None = GROUP_LIMIT
+    rows: DataFrame,
+    keys: Sequence[str],
+    weight: str | None = None,
+    group_limit: int | None = GROUP_LIMIT,
+    total_rows: int = 0,
 ) -> DataFrame:
     """Per group, ``row_count`` and the exact p50, p90 and p99 of ``transfer_time``."""
-    return ranked_percentiles(rows, keys, "transfer_time", TIME_PERCENTILES, weight, group_limit)
+    return ranked_percentiles(rows, keys, "transfer_time", TIME_PERCENTILES, weight, group_limit, total_rows)
 
 
 def transfer_stats(log: DataFrame, grain: str = "second") -> DataFrame:

@@ -21,10 +21,11 @@ def distance_percentiles(
     percents: Sequence[int] = THRESHOLD_PERCENTS,
     weight: str | None = None,
     group_limit: int | None = GROUP_LIMIT,
+    total_rows: int = 0,
 ) -> DataFrame:
     """Per group, ``row_count`` and the exact percentiles of ``distance``, named like ``p99``."""
     fractions = {f"p{percent}": percent / 100 for percent in percents}
-    return interpolated_percentiles(distances, keys, "distance", fractions, weight, group_limit)
+    return interpolated_percentiles(distances, keys, "distance", fractions, weight, group_limit, total_rows)
 
 
 def with_thresholds(cluster: Cluster, percentiles: Row | Mapping | None) -> Cluster:
@@ -55,8 +56,9 @@ def calibrate_located(located: DataFrame, models: Mapping[Hashable, Model]) -> d
     with cached(placed) as distances:
         totals = distances.groupBy(keys).agg(F.count("*"), F.expr("sum(distance * distance)"), F.sum("distance"))
         costs = {(names[row.scope], row.cluster_id): row[2:] for row in totals.collect()}
-        largest = max((rows for rows, *_ in costs.values()), default=0)
-        found = distance_percentiles(distances, keys, group_limit=limit_for(largest)).collect()
+        sizes = [rows for rows, *_ in costs.values()]
+        group_limit = limit_for(max(sizes, default=0))
+        found = distance_percentiles(distances, keys, group_limit=group_limit, total_rows=sum(sizes)).collect()
     percentiles = {(names[row.scope], row.cluster_id): row for row in found}
 
     def measured(key: Hashable, cluster: Cluster) -> Cluster:

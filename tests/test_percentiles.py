@@ -151,6 +151,16 @@ def test_tied_and_huge_groups_are_thinned_without_any_broadcast(lopsided, larges
     assert largest_sort() <= 1.5 * LIMIT
 
 
+@pytest.mark.parametrize("known", [{}, {"group_limit": None, "total_rows": 3_000_000}], ids=["sampled", "counted"])
+def test_many_small_groups_are_sorted_by_more_tasks_than_the_session_has(spark, known):
+    rows = spark.range(3_000_000).selectExpr("id DIV 10 AS key", "double(id % 10 + 1) AS value")
+    found = ranked_percentiles(rows, ["key"], "value", RANKED, **known).withColumn("task", F.spark_partition_id())
+    tasks = found.groupBy("task", *RANKED).agg(F.sum("row_count").alias("rows")).collect()
+    assert {(task.p50, task.p90, task.p99) for task in tasks} == {(6.0, 10.0, 10.0)}
+    assert sum(task.rows for task in tasks) == 3_000_000
+    assert max(task.rows for task in tasks) < 550_000
+
+
 def test_fractions_outside_a_definition_are_refused(counting_up):
     with pytest.raises(ValueError):
         ranked_percentiles(counting_up, ["n"], "value", {"all": 1.0})
